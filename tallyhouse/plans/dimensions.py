@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rules import PURCHASED
 from tallyhouse.functions.times import day_of, month_label
 from tallyhouse.operators import quantiles
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.staging import typed
 from tallyhouse.sources.schemas import COLUMNS
 
@@ -56,6 +57,12 @@ def zip_positions(points: DataFrame) -> DataFrame:
     )
 
 
+def with_position(rows: DataFrame, positions: DataFrame, zip_column: str, name: str) -> DataFrame:
+    """Add the struct ``name`` with the latitude and longitude of the zip prefix, null if that is unknown."""
+    located = positions.select(F.col(ZIP).alias(zip_column), F.struct("latitude", "longitude").alias(name))
+    return lookup(rows, located, zip_column)
+
+
 def geolocation_dimension(points: DataFrame) -> DataFrame:
     """``zip_positions`` with the commonest spelling of each prefix's city and state."""
     fields = ["city", "state"]

@@ -18,12 +18,12 @@ def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def with_order(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each item of a known order once, with that order's columns.
+    """Each item of a known order once, with that order's columns. ``orders`` must hold each order once.
 
     Copies of items are dropped after the join, which has already brought them together. The largest table is
     thus shuffled once, and a second time only if a hot order had to be split.
     """
-    return lookup(items, orders.dropDuplicates(["order_id"]), "order_id", "inner").dropDuplicates(ITEM_KEY)
+    return lookup(items, orders, "order_id", "inner").dropDuplicates(ITEM_KEY)
 
 
 def order_fact(
@@ -62,7 +62,7 @@ def order_fact(
 
 def item_fact(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per unit of a known order. Canceled orders keep their values, so this does not add up to GMV."""
-    return with_order(items, orders).select(
+    return with_order(items, orders.dropDuplicates(["order_id"])).select(
         *ITEM_KEY,
         "product_id",
         "seller_id",
