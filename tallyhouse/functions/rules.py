@@ -59,3 +59,8 @@ def item_total_value() -> Column:
 def valid_score() -> Column:
     """The review score, or null if it is off the scale."""
     return F.when(F.col("review_score").isin(*REVIEW_SCORES), F.col("review_score"))
+
+
+def is_low_score() -> Column:
+    """Whether the review is a poor one; null without a score on the scale."""
+    return valid_score().isin(*LOW_SCORES)

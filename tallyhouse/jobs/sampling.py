@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrow_to
 from tallyhouse.plans.warehouse import open_star
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.exports import Exports
@@ -37,7 +37,7 @@ def sample_orders(tables: Mapping[str, DataFrame], fraction: float) -> dict[str,
 
     def related(rows: DataFrame, key: str) -> DataFrame:
         candidates = rows.where(is_chosen(fraction)) if key == "order_id" else rows
-        return lookup(candidates, orders.select(key).distinct(), key, "left_semi").select(*rows.columns)
+        return narrow_to(candidates, orders, key).select(*rows.columns)
 
     return {"orders": orders, **{table: related(tables[table], key) for table, key in RELATED_KEYS.items()}}
 

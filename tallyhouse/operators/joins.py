@@ -23,6 +23,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return rows.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), on, how)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. Repeats on either side neither multiply rows nor crowd one task."""
+    return lookup(rows, wanted.select(key).distinct(), key, "left_semi")
+
+
 def same_values(columns: Sequence[str], left: str, right: str) -> Column:
     """Whether two aliased tables, or two struct columns, agree in ``columns``. Null equals null."""
     agreements = (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns)

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import narrow_to
 from tallyhouse.plans.models import MODELS
 from tallyhouse.sources.schemas import RELATED_KEYS
 
@@ -48,7 +48,7 @@ class Star(Mapping[str, DataFrame]):
         """The star of just these staged orders. Related rows are narrowed down before they are rolled up."""
 
         def related(table: str, key: str) -> DataFrame:
-            return lookup(self[table], orders.select(key).distinct(), key, "left_semi")
+            return narrow_to(self[table], orders, key)
 
         narrowed = {f"stg_{table}": partial(related, f"stg_{table}", key) for table, key in RELATED_KEYS.items()}
         return self.reading(stg_orders=lambda: orders, **narrowed)

@@ -126,6 +126,6 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.groupBy(group.alias("delay_group")).agg(
         F.count("*").alias("order_count"),
         F.count(score).alias("reviewed_orders"),
-        F.count_if(score.isin(*rules.LOW_SCORES)).alias("low_score_orders"),
+        F.count_if(rules.is_low_score()).alias("low_score_orders"),
         F.avg(score).alias("avg_review_score"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,15 +34,20 @@ class RawZone:
     def write(self, table: str, rows: DataFrame) -> int:
         """Replace the days that occur in ``rows`` and leave all others as they are. Returns the rows written."""
         written = Observation()
-        declared = [F.col(field.name).cast(field.dataType) for field in _schema(table)]
         (
-            rows.select(*declared)
+            rows.select(*_declared(table))
             .observe(written, F.count("*").alias("rows"))
             .write.options(partitionOverwriteMode="dynamic", compression="snappy")
             .parquet(self.path(table), mode="overwrite", partitionBy=INGESTION_DATE)
         )
         return written.get["rows"]
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to their days."""
+        # Under a shared attempt id, the commit would also publish the finished tasks of an earlier, dead job.
+        writer = rows.select(*_declared(table)).write.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
+        writer.parquet(self.path(table), mode="append", partitionBy=INGESTION_DATE, compression="snappy")
+
     def landed(self, table: str) -> DataFrame:
         """Everything landed so far, with its ``ingestion_date``."""
         paths = [self.path(table)] if self.root.has(table) else []
@@ -96,5 +102,9 @@ class RawZone:
         return days.groupBy("source_table", INGESTION_DATE).agg(F.count("*").alias("row_count"))
 
 
+def _declared(table: str) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in _schema(table)]
+
+
 def _schema(table: str) -> StructType:
     return ORDER_UPDATES if table == FEED_TABLE else text_schema(table).add(INGESTION_DATE, "string")

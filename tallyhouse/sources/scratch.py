@@ -39,19 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a measured size, by which Spark decides whether to broadcast it, and
     each reader scans only the columns it needs.
     """
-    return _through_parquet(rows, scratch_path(rows.sparkSession, "table"))
+    return _through_parquet(rows, scratch_path(rows.sparkSession, "table"), rows.sparkSession)
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table is removed when the block ends."""
+def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed when the block ends. Another session may be the ``reader``."""
     folder = OwnFolder(shared_folder(rows.sparkSession), "table")
     try:
-        yield _through_parquet(rows, folder.path)
+        yield _through_parquet(rows, folder.path, reader or rows.sparkSession)
     finally:
         folder.remove()
 
 
-def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+def _through_parquet(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
