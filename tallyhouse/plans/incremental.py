@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +29,7 @@ def lookback_start(lookback_days: int = LOOKBACK_DAYS) -> Column:
 def refresh_fact(
     table: MonthlyTable,
     name: str,
-    star_of_days: Callable[[Column | None], Star],
+    star: Star,
     *,
     lookback_days: int = LOOKBACK_DAYS,
     backfill: tuple[date, date] | None = None,
@@ -40,11 +39,11 @@ def refresh_fact(
 
     The lookback counts from the fact's own newest purchase. Older orders are not looked at, however much they
     changed, unless they lie in the inclusive range of days ``backfill``. Rows land on their order's purchase
-    day, so ``star_of_days`` gets a condition on ``ingestion_date`` by which it may skip all other partitions.
+    day, so the raw partitions of all other days are not read.
     """
     table.recover()
     if full_refresh or not table.exists():
-        table.replace(star_of_days(None).plan(name))
+        table.replace(star.plan(name))
         return
     cutoff = table.read().agg(lookback_start(lookback_days)).first()[0]
     wanted = F.col(PURCHASED) >= time_literal(cutoff)
@@ -53,7 +52,7 @@ def refresh_fact(
         first, last = (day.isoformat() for day in backfill)
         wanted |= day_of(PURCHASED).between(first, last)
         days |= F.col(INGESTION_DATE).between(first, last)
-    star = star_of_days(days)
+    star = star.of_days(days)
     with scratch_table(star["stg_orders"].where(wanted)) as orders:
         merge(table, star.of_orders(orders).plan(name), FACT_KEYS[name])
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tallyhouse.operators.joins import narrow_to
 from tallyhouse.plans.models import MODELS
-from tallyhouse.sources.schemas import RELATED_KEYS
+from tallyhouse.sources.schemas import DAILY_TABLES, INGESTION_DATE, RELATED_KEYS
 
 Reader = Callable[[], DataFrame]
 
@@ -41,8 +41,16 @@ class Star(Mapping[str, DataFrame]):
         return model.plan(*(self[source] for source in model.inputs))
 
     def reading(self, **readers: Reader) -> Star:
-        """The same star with some tables taken from elsewhere."""
-        return Star({**self._readers, **readers})
+        """The same star with some tables taken from elsewhere. The others are not opened a second time."""
+        return Star({**{name: partial(self.__getitem__, name) for name in self._readers}, **readers})
+
+    def of_days(self, days: Column) -> Star:
+        """The star of the raw partitions whose ``ingestion_date`` meets a condition. Flat exports stay whole."""
+
+        def pruned(name: str) -> DataFrame:
+            return self[name].where(days) if INGESTION_DATE in self[name].columns else self[name]
+
+        return self.reading(**{f"raw_{table}": partial(pruned, f"raw_{table}") for table in DAILY_TABLES})
 
     def of_orders(self, orders: DataFrame) -> Star:
         """The star of just these staged orders. Related rows are narrowed down before they are rolled up."""

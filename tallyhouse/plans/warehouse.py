@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyhouse.functions.rules import PURCHASED
 from tallyhouse.operators.history import first_versions, history_table
@@ -13,7 +13,7 @@ from tallyhouse.plans.star import Reader, Star
 from tallyhouse.sources.exports import EXPORTED_AT, Exports
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.raw_zone import RawZone
-from tallyhouse.sources.schemas import DAILY_TABLES, RAW_TABLES, SEED
+from tallyhouse.sources.schemas import RAW_TABLES, SEED
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.stored import MonthlyTable, StoredTable
 
@@ -41,10 +41,10 @@ class Warehouse:
             self._tables[name] = layout(self.spark, path)
         return self._tables[name]
 
-    def star(self, days: Column | None = None) -> Star:
-        """The stored models, and lazy staging over all raw partitions or those that meet the condition ``days``."""
+    def star(self) -> Star:
+        """The stored models, and lazy staging over the raw zone. Each table is listed when it is first used."""
         stored = {name: self.table(name).read for name, model in MODELS.items() if model.is_stored}
-        return Star({**_raw_readers(self._sources, days), **stored})
+        return Star({**_raw_readers(self._sources), **stored})
 
 
 def by_purchase_month(spark: SparkSession, path: str) -> MonthlyTable:
@@ -60,6 +60,6 @@ def open_star(spark: SparkSession, data_dir: str) -> Star:
     return star.reading(**{HISTORY: lambda: first_versions(star.plan(HISTORY), EXPORTED_AT)})
 
 
-def _raw_readers(sources: RawZone | Exports, days: Column | None = None) -> dict[str, Reader]:
-    readers = {table: partial(sources.read, table, days if table in DAILY_TABLES else None) for table in RAW_TABLES}
-    return {"raw_order_updates": sources.order_updates, **{f"raw_{table}": read for table, read in readers.items()}}
+def _raw_readers(sources: RawZone | Exports) -> dict[str, Reader]:
+    readers = {f"raw_{table}": partial(sources.read, table) for table in RAW_TABLES}
+    return {**readers, "raw_order_updates": sources.order_updates}

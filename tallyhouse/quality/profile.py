@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.warehouse import open_star
-from tallyhouse.sources.schemas import DAILY_TABLES
+from tallyhouse.sources.schemas import COLUMNS, DAILY_TABLES
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -47,4 +47,4 @@ def _cells(name: str, table: DataFrame) -> DataFrame:
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the five daily sources."""
     star = open_star(spark, data_dir)
-    return profile({table: star[f"raw_{table}"] for table in DAILY_TABLES})
+    return profile({table: star[f"raw_{table}"].select(*COLUMNS[table]) for table in DAILY_TABLES})

@@ -22,6 +22,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_FEWEST_LISTING_TASKS = 16
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -38,7 +40,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in ``RUNTIME_DEFAULTS``, leaving alone whatever the session's owner has set."""
-    for name, value in RUNTIME_DEFAULTS.items():
+    # Spark would list a raw table with one task per day folder; one wave of tasks is several times faster.
+    listing_tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
+    defaults = {**RUNTIME_DEFAULTS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,7 @@ class Exports:
         self.spark = apply_defaults(spark)
         self.folder = folder
 
-    def read(self, table: str, days: Column | None = None) -> DataFrame:
-        """All rows of a source table. Exports have no day partitions, so ``days`` skips nothing."""
+    def read(self, table: str) -> DataFrame:
         return self._read(f"raw_{table}", text_schema(table))
 
     def create(self, table: str, rows: DataFrame) -> None:

@@ -48,18 +48,13 @@ class RawZone:
         writer = rows.select(*_declared(table)).write.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
         writer.parquet(self.path(table), mode="append", partitionBy=INGESTION_DATE, compression="snappy")
 
-    def landed(self, table: str) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """Everything landed so far, with its ``ingestion_date``."""
         paths = [self.path(table)] if self.root.has(table) else []
         return self.spark.read.schema(_schema(table)).parquet(*paths)
 
-    def read(self, table: str, days: Column | None = None) -> DataFrame:
-        """The source columns of all partitions, or of those whose ``ingestion_date`` meets the condition ``days``."""
-        rows = self.landed(table)
-        return (rows if days is None else rows.where(days)).drop(INGESTION_DATE)
-
     def order_updates(self) -> DataFrame:
-        return self.landed(FEED_TABLE)
+        return self.read(FEED_TABLE)
 
     def path(self, table: str) -> str:
         return f"{self.root.path}/{table}"
