@@ -43,5 +43,5 @@ def customer_clusters(
     if habits.isEmpty():
         return habits.withColumn("cluster_id", F.lit(0))
     model = learn_clusters(habits)
-    model.write().overwrite().save(model_dir or scratch_path(spark, "model"))
+    model.save(model_dir or scratch_path(spark, "model"))
     return with_cluster(model, habits)

@@ -31,7 +31,6 @@ from tallyhouse.plans.star import Star
 from tallyhouse.plans.views import dated
 from tallyhouse.plans.warehouse import open_star
 from tallyhouse.sources.scratch import materialize, scratch_path
-from tallyhouse.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -91,17 +90,16 @@ class DeliveryModel:
 
     @classmethod
     def train(cls, history: Shipments, label: Column, family: str, folder: str) -> DeliveryModel:
-        """Learn from delivered orders and store the result in ``folder``."""
-        table = StoredTable(history.orders.sparkSession, f"{folder}/paces")
-        table.replace(_paces(history))
-        paces = table.read()
+        """Learn from delivered orders and store the result in ``folder``, which must not hold a model yet."""
+        _paces(history).write.parquet(f"{folder}/paces")
+        paces = history.orders.sparkSession.read.parquet(f"{folder}/paces")
         fitted = linear.fit(_described(history, paces, in_training=True), _features(), label, family)
-        fitted.write().overwrite().save(f"{folder}/linear")
+        fitted.save(f"{folder}/linear")
         return cls(paces, fitted)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DeliveryModel:
-        return cls(StoredTable(spark, f"{folder}/paces").read(), LinearModel.load(f"{folder}/linear"))
+        return cls(spark.read.parquet(f"{folder}/paces"), LinearModel.load(f"{folder}/linear"))
 
     def score(self, shipments: Shipments) -> DataFrame:
         """Each order with its ``prediction``, which uses no time but the purchase and the estimate."""

@@ -48,7 +48,7 @@ def low_review_model(
     orders = materialize(dated(labelled).dropna(subset="is_low_score").drop(rules.PERSON, "customer_state"))
     is_new = F.col(PURCHASED) >= time_literal(cutoff)
     model = linear.fit(orders.where(~is_new), _features(), F.col("is_low_score"), "binomial")
-    model.write().overwrite().save(model_dir or scratch_path(spark, "model"))
+    model.save(model_dir or scratch_path(spark, "model"))
     scored = with_low_score_probability(model, orders.where(is_new))
     result = scored.select("order_id", "is_low_score", "low_score_probability")
     log.info("low reviews: area under ROC %.3f", linear.area_under_roc(result, "is_low_score", "low_score_probability"))

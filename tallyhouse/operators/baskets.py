@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_table
 
 TILE_ITEMS = 128
 _ITERATIONS_PER_CUT = 4
@@ -25,8 +25,8 @@ _ITERATIONS_PER_CUT = 4
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """Each ``(basket, item)`` once, with the basket's ``size``. Rows with a null in either are ignored."""
-    members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
-    return materialize(lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket", "inner"))
+    with scratch_table(rows.select(basket, item).toDF("basket", "item").dropna().distinct()) as members:
+        return materialize(lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
 
 
 def shared_pairs(members: DataFrame) -> DataFrame:
@@ -78,21 +78,24 @@ def _pair_up(items: DataFrame, partners: DataFrame) -> DataFrame:
 def pagerank(members: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``item`` and its ``score`` in the graph whose edges are weighted by the number of shared baskets.
 
-    An item hands the same portion to each other member of each of its baskets. So it receives, per basket, the
-    sum of all portions in it less its own.
+    An item hands the same portion to each other member of each of its baskets. So it receives the sum of all
+    portions in each basket, less its own. A private hub per item takes those back, so that an iteration reads the
+    scores only once and several iterations can share one plan and its shuffles of the links.
     """
     shared = members.where("size > 1")
     degrees = shared.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"))
     nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()))
     hubs = materialize(shared.select("basket").distinct().withColumn("hub", F.monotonically_increasing_id()))
-    links = materialize(lookup(lookup(shared, nodes, "item"), hubs, "basket").select("node", "hub"))
+    to_baskets = lookup(lookup(shared, nodes, "item"), hubs, "basket").selectExpr("node", "hub", "weight", "1 AS times")
+    links = materialize(to_baskets.union(nodes.selectExpr("node", "-1 - node", "weight", "-baskets")))
     node_count = max(nodes.count(), 1)
 
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
-    portion = F.col("score") / F.col("weight")
-    for _ in range(iterations):
-        pooled = lookup(links, scores, "node", "inner").groupBy("hub").agg(F.sum(portion).alias("pool"))
-        received = lookup(links, pooled, "hub", "inner").groupBy("node").agg(F.sum("pool").alias("pool"))
-        score = (1 - damping) / node_count + damping * (F.col("pool") - F.col("baskets") * portion)
-        scores = materialize(received.join(scores, "node").withColumn("score", score).drop("pool"))
-    return scores.select("item", "score")
+    pool = F.sum(F.col("score") / F.col("weight")).alias("pool")
+    score = ((1 - damping) / node_count + damping * F.sum(F.col("pool") * F.col("times"))).alias("score")
+    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+    for iteration in range(1, iterations + 1):
+        pooled = lookup(links, scores, "node").groupBy("hub").agg(pool)
+        scores = lookup(links, pooled, "hub").groupBy("node").agg(score)
+        if iteration % _ITERATIONS_PER_CUT == 0:
+            scores = materialize(scores)
+    return scores.join(nodes, "node").select("item", "score")

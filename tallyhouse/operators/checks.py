@@ -109,10 +109,12 @@ class Relationship(Check):
     field: str | None = None
 
     def violations(self, rows, tables=None):
-        # Both sides are reduced to one row per value first, so a hot key weighs no more than any other.
+        # Both sides are counted per value first, so a hot key weighs no more than any other, and the parent's
+        # shuffle is the very one that its own Unique check needs.
+        field = self.field or self.column
         used = _counted(rows.where(F.col(self.column).isNotNull()), self.column)
-        known = tables[self.parent].select(F.col(self.field or self.column).alias(self.column)).distinct()
-        return used.join(known.withColumn("_known", F.lit(True)), self.column, "left").where("_known IS NULL").drop("_known")
+        known = _counted(tables[self.parent].where(F.col(field).isNotNull()), field).toDF(self.column, "_parents")
+        return used.join(known, self.column, "left").where("_parents IS NULL").drop("_parents")
 
     def failures(self):
         return or_zero(F.sum("row_count"))

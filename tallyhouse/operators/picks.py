@@ -1,13 +1,22 @@
-"""One row per key, chosen by aggregation so that each task reduces a hot key before the shuffle."""
+"""One row per key. Each task makes its own choice before the shuffle, so a hot key weighs no more than any other."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row, where rows with equal keys are copies.
+
+    Spark runs this as a group limit, which on wide rows is much cheaper than the aggregate of ``dropDuplicates``.
+    """
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return rows.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``by`` columns. Null loses, and the remaining columns break ties."""
     return _pick(F.max, rows, keys, by)

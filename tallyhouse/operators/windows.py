@@ -1,9 +1,9 @@
 """Window functions for groups too big for one task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task, and a window without keys sorts the whole table
-there. ``split_window`` cuts the sorted table into even blocks instead, wherever the key boundaries fall. Each
-*piece*, the rows of one key in one block, is windowed on its own. Only a block's first and last piece can
-continue elsewhere, so two summary rows per block suffice to correct the results across the cuts.
+there. ``split_window`` cuts the table's sort order into even blocks instead, wherever the key boundaries fall. Each
+*piece*, the rows of one key in one block, is windowed on its own. The few keys that were cut are then corrected
+from one summary row per piece.
 """
 
 from __future__ import annotations
@@ -11,15 +11,20 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import same_values
 from tallyhouse.sources.scratch import materialize
 
-_BLOCK = "_block"
-_POSITION = "_position"
+_PLACE, _GROUP, _BLOCK = "_place", "_group", "_block"
+_SAMPLES_PER_BLOCK = 8
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 class Measure(ABC):
@@ -29,13 +34,9 @@ class Measure(ABC):
     def within(self, piece: WindowSpec) -> Column:
         """The result if the piece were the whole group."""
 
-    def handed_on(self, partial: Column) -> Column:
-        """What a row at the edge of a piece tells the other pieces."""
-        return partial
-
     @abstractmethod
-    def across(self, first: Column, last: Column, pieces: WindowSpec) -> Column:
-        """A piece's correction, from what the first and last row of each of the group's pieces hand on."""
+    def correction(self, pieces: WindowSpec) -> Column:
+        """What the group's other pieces contribute: a window function over an aggregate of each piece."""
 
     @abstractmethod
     def corrected(self, partial: Column, correction: Column) -> Column:
@@ -46,13 +47,13 @@ class RunningSum(Measure):
     """The sum through the current row, counting null as 0."""
 
     def __init__(self, value: Column | str):
-        self.value = or_zero(value)
+        self.sum = F.sum(or_zero(value))
 
     def within(self, piece):
-        return F.sum(self.value).over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return self.sum.over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    def across(self, first, last, pieces):
-        return F.sum(last).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
+    def correction(self, pieces):
+        return F.sum(self.sum).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
 
     def corrected(self, partial, correction):
         return partial + or_zero(correction)
@@ -69,25 +70,29 @@ class GroupSum(Measure):
     """The sum over the whole group, counting null as 0."""
 
     def __init__(self, value: Column | str):
-        self.value = or_zero(value)
+        self.sum = F.sum(or_zero(value))
 
     def within(self, piece):
-        return F.sum(self.value).over(piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return self.sum.over(piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
-    def across(self, first, last, pieces):
-        return F.sum(last).over(pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    def correction(self, pieces):
+        return F.sum(self.sum).over(pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
     def corrected(self, partial, correction):
         return F.coalesce(correction, partial)
 
 
+class GroupSize(GroupSum):
+    """The number of rows in the group."""
+
+    def __init__(self):
+        super().__init__(F.lit(1))
+
+
 class _Neighbour(Measure):
     def __init__(self, *columns: str):
         self.row = F.struct(*columns)
 
-    def handed_on(self, partial):
-        return self.row
-
     def corrected(self, partial, correction):
         return F.coalesce(partial, correction)
 
@@ -98,8 +103,8 @@ class Previous(_Neighbour):
     def within(self, piece):
         return F.lag(self.row).over(piece)
 
-    def across(self, first, last, pieces):
-        return F.lag(last).over(pieces)
+    def correction(self, pieces):
+        return F.lag(F.max_by(self.row, _PLACE)).over(pieces)
 
 
 class Next(_Neighbour):
@@ -108,61 +113,57 @@ class Next(_Neighbour):
     def within(self, piece):
         return F.lead(self.row).over(piece)
 
-    def across(self, first, last, pieces):
-        return F.lead(first).over(pieces)
+    def correction(self, pieces):
+        return F.lead(F.min_by(self.row, _PLACE)).over(pieces)
 
 
-def split_window(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
-) -> DataFrame:
-    """Add one column per measure, computed for each key in the given order, which must have no ties.
+def split_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
+    """Add one column per measure, computed for each key; without keys, the whole table is one group.
 
-    Without keys, the whole table is one group. The windowed pieces are written to the shared folder at once:
-    the cuts come from a sample, and recomputing could move them.
+    ``order`` is ascending with nulls first and must have no ties. Negate a number to sort it descending.
     """
-    piece = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
-    blocks = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-    partials = {name: measure.within(piece) for name, measure in measures.items()}
-    windowed = materialize(blocks.withColumns({_POSITION: F.row_number().over(piece), **partials}))
-
-    # At most two rows per shuffle partition, whatever the size of the data.
-    corrections = F.broadcast(_corrections(windowed, keys, measures))
-    joined = windowed.alias("own").join(corrections.alias("cut"), same_values([_BLOCK, *keys], "own", "cut"), "left")
-    return joined.select(
-        *(f"own.{name}" for name in rows.columns),
-        *(
-            measure.corrected(F.col(f"own.{name}"), F.col(f"cut.{name}")).alias(name)
-            for name, measure in measures.items()
-        ),
-    )
-
-
-def _corrections(windowed: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    """One row for the first and for the last piece of each block.
-
-    Both come from just the block's first and last row. A piece that ends inside its block thus reports a wrong
-    last row, but no piece of its key follows it, and likewise for first rows.
-    """
-    place = F.struct(*keys, _POSITION)
-    edge = F.struct(*keys, _POSITION, *(measure.handed_on(F.col(name)).alias(name) for name, measure in measures.items()))
-    edges = (
-        windowed.groupBy(_BLOCK)
-        .agg(F.array(F.min_by(edge, place), F.max_by(edge, place)).alias("edges"))
-        .select(_BLOCK, F.inline("edges"))
-    )
-    handed_on = F.struct(*measures)
-    summaries = edges.groupBy(_BLOCK, *keys).agg(
-        F.min_by(handed_on, _POSITION).alias("_first"), F.max_by(handed_on, _POSITION).alias("_last")
-    )
-    pieces = Window.partitionBy(*keys).orderBy(_BLOCK)
-    return summaries.select(
-        _BLOCK,
-        *keys,
-        *(
-            measure.across(F.col(f"_first.{name}"), F.col(f"_last.{name}"), pieces).alias(name)
-            for name, measure in measures.items()
-        ),
-    )
+    placed = materialize(rows).withColumns({_PLACE: F.struct(*keys, *order), _GROUP: F.xxhash64(F.lit(0), *keys)})
+    cuts = _cuts(placed)
+    blocks = _with_block(placed, cuts)
+    piece = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    partials = blocks.withColumns({name: measure.within(piece) for name, measure in measures.items()})
+    # Two rows per cut at most. The cuts are set by the number of shuffle partitions, not by the size of the data.
+    corrections = F.broadcast(_corrections(blocks, cuts, keys, measures))
+    joined = partials.alias("own").join(corrections.alias("cut"), same_values([*keys, _BLOCK], "own", "cut"), "left")
+    results = {name: measure.corrected(F.col(f"own.{name}"), F.col(f"cut.{name}")) for name, measure in measures.items()}
+    return joined.select(*(f"own.{name}" for name in rows.columns), *(results[name].alias(name) for name in results))
+
+
+def _cuts(placed: DataFrame) -> list[Row]:
+    """The ``text`` and ``group`` of the rows that end all blocks but the last. The blocks number a power of two."""
+    blocks = 2 << int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(placed.count(), 1))
+    described = F.struct(_PLACE, F.to_json(_PLACE, _EXACT_TIMES).alias("text"), F.col(_GROUP).alias("group"))
+    in_order = F.transform(F.sort_array(F.collect_list(described)), lambda row: row.dropFields(_PLACE))
+    sample = placed.sample(fraction, seed=0).agg(in_order).first()[0]
+    return [sample[len(sample) * number // blocks] for number in range(1, blocks)] if sample else []
+
+
+def _with_block(placed: DataFrame, cuts: Sequence[Row]) -> DataFrame:
+    """Find each row's block by binary search. The cuts are constants, so a task that is run again finds the same."""
+    cut_type, block = ArrayType(placed.schema[_PLACE].dataType), F.col(_BLOCK)
+    placed, stride = placed.withColumn(_BLOCK, F.lit(0)), len(cuts) + 1
+    while stride > 1:
+        middles = ",".join(cut.text for cut in cuts[stride // 2 - 1 :: stride])
+        middle = F.from_json(F.lit(f"[{middles}]"), cut_type, _EXACT_TIMES)[block]
+        placed = placed.withColumn(_BLOCK, 2 * block + (F.col(_PLACE) > middle).cast("int"))
+        stride //= 2
+    return placed
+
+
+def _corrections(
+    blocks: DataFrame, cuts: Sequence[Row], keys: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """One row for each piece of the keys in which a cut falls."""
+    cut_groups = ", ".join(map(str, {cut.group for cut in cuts})) or "NULL"
+    pieces = Window.partitionBy(*keys, _GROUP).orderBy(_BLOCK)
+    summaries = blocks.where(f"{_GROUP} IN ({cut_groups})").groupBy(*keys, _GROUP, _BLOCK)
+    return summaries.agg(*(measure.correction(pieces).alias(name) for name, measure in measures.items()))
 
 
 def tile(position: Column, size: Column, tiles: int) -> Column:

@@ -9,6 +9,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.rules import APPROVED, DELIVERED, ESTIMATED, PERSON, PURCHASED
 from tallyhouse.functions.times import whole_days_between
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.picks import without_copies
 from tallyhouse.plans.rollups import ITEM_KEY
 
 
@@ -23,7 +24,7 @@ def with_order(items: DataFrame, orders: DataFrame) -> DataFrame:
     Copies of items are dropped after the join, which has already brought them together. The largest table is
     thus shuffled once, and a second time only if a hot order had to be split.
     """
-    return lookup(items, orders, "order_id", "inner").dropDuplicates(ITEM_KEY)
+    return without_copies(lookup(items, orders, "order_id", "inner"), ITEM_KEY)
 
 
 def order_fact(

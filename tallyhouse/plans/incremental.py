@@ -45,7 +45,7 @@ def refresh_fact(
     if full_refresh or not table.exists():
         table.replace(star.plan(name))
         return
-    cutoff = table.read().agg(lookback_start(lookback_days)).first()[0]
+    cutoff = table.read_newest_month().agg(lookback_start(lookback_days)).first()[0]
     wanted = F.col(PURCHASED) >= time_literal(cutoff)
     days = F.col(INGESTION_DATE) >= cutoff.date().isoformat()
     if backfill:

@@ -206,7 +206,7 @@ def _follow_feed(warehouse: Warehouse, data_dir: str, fact: str, days: Sequence[
     star, table = open_star(warehouse.spark, data_dir), warehouse.table(fact)
 
     def refresh(orders: DataFrame) -> None:
-        incremental.refresh_fact(table, fact, lambda _: star.reading(raw_orders=lambda: orders))
+        incremental.refresh_fact(table, fact, star.reading(raw_orders=lambda: orders))
 
     if not table.exists():
         refresh(star["raw_orders"])

@@ -15,19 +15,19 @@ def items_per_order(items: DataFrame) -> DataFrame:
     """Counts and sums of each order's items; copies of an item count once.
 
     The order value adds the two sums, not the items' totals, so an item without freight still brings its price.
+    Products and sellers are counted apart, which keeps their long ids out of the shuffle that removes the copies.
     """
     price, freight = F.sum("price"), F.sum("freight_value")
-    return (
-        items.dropDuplicates(ITEM_KEY)
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("item_count"),
-            F.count_distinct("product_id").alias("distinct_product_count"),
-            F.count_distinct("seller_id").alias("distinct_seller_count"),
-            price.alias("total_item_price"),
-            freight.alias("total_freight_value"),
-            (price + freight).cast(AMOUNT).alias("total_order_value"),
-        )
+    sums = {"total_item_price": price, "total_freight_value": freight, "total_order_value": price + freight}
+    totals = items.dropDuplicates(ITEM_KEY).groupBy("order_id").agg(
+        F.count("*").alias("item_count"), *(amount.cast(AMOUNT).alias(name) for name, amount in sums.items())
+    )
+    variety = items.groupBy("order_id").agg(
+        F.count_distinct("product_id").alias("distinct_product_count"),
+        F.count_distinct("seller_id").alias("distinct_seller_count"),
+    )
+    return totals.join(variety, "order_id", "left").select(
+        "order_id", "item_count", "distinct_product_count", "distinct_seller_count", *sums
     )
 
 

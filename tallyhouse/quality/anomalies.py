@@ -9,6 +9,7 @@ from tallyhouse.functions.rules import APPROVED, DELIVERED, HANDED_OVER, PURCHAS
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.operators import quantiles
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.picks import without_copies
 from tallyhouse.plans.rollups import ITEM_KEY
 from tallyhouse.plans.warehouse import open_star
 
@@ -48,7 +49,7 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: int = 5, min_item
     items = open_star(spark, data_dir)["stg_order_items"].dropna(subset=["product_id", "price"])
     price, median = F.col("price"), F.col("median_price")
     usual = (
-        quantiles.distribution(items.dropDuplicates(ITEM_KEY), ["product_id"], "price")
+        quantiles.distribution(without_copies(items, ITEM_KEY), ["product_id"], "price")
         .agg(quantiles.percentile(50).alias("median_price"), quantiles.size().alias("product_items"))
         .where((F.col("product_items") >= min_items) & (median > 0))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import fields, is_record, null_if_token
+from tallyhouse.functions.csv_text import fields, is_record, null_if_token, unquote
 from tallyhouse.plans.staging import TEXT_FORMS, typed
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.exports import Exports
@@ -23,14 +23,14 @@ def vet(records: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     text, columns = F.col("record_text"), COLUMNS[table]
     # Exploding keeps the filters below from repeating the split for every column.
     split = records.withColumn("cells", F.explode(F.array(F.when(is_record(text, len(columns)), fields(text)))))
-    rows = split.withColumns({name: null_if_token(F.get("cells", index)) for index, name in enumerate(columns)})
-    faults = F.array(
+    cells = {name: null_if_token(unquote(F.get("cells", index))) for index, name in enumerate(columns)}
+    faults = [
         F.when(F.col("cells").isNull(), _fault("record", text)),
         *(F.when(form.is_malformed(name), _fault(name, F.col(name))) for name, form in TEXT_FORMS[table].items()),
-    )
-    judged = rows.withColumn("faults", F.array_compact(faults))
-    accepted = typed(judged.where(F.size("faults") == 0), table).select("record_id", *columns)
-    return accepted, judged.where(F.size("faults") > 0).select("record_id", text, "faults")
+    ]
+    rows, is_sound = split.withColumns(cells), F.coalesce(*faults).isNull()
+    accepted = typed(rows.where(is_sound), table).select("record_id", *columns)
+    return accepted, rows.where(~is_sound).select("record_id", text, F.array_compact(F.array(*faults)).alias("faults"))
 
 
 def _fault(column: str, value: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import AMOUNT, share, total
 from tallyhouse.functions.rules import ADDRESS, PERSON, PURCHASED, is_sale
 from tallyhouse.functions.times import day_of, month_label, month_number, whole_days_between
-from tallyhouse.operators.windows import GroupSum, Previous, RowNumber, RunningSum, split_window, tile
+from tallyhouse.operators.windows import GroupSize, GroupSum, Previous, RowNumber, RunningSum, split_window, tile
 from tallyhouse.plans.customers import purchases
 from tallyhouse.plans.star import Star
 from tallyhouse.plans.views import dated, orders_of_people
@@ -25,7 +25,7 @@ def customer_gmv_segments(spark: SparkSession, data_dir: str, segments: int = 4)
     """Split all buyers into equal-sized segments by total GMV; 1 holds the top spenders."""
     orders = orders_of_people(open_star(spark, data_dir))
     people = orders.groupBy(PERSON).agg(F.count("*").alias("order_count"), total("gmv").alias("gmv"))
-    ranked = split_window(people, [], [F.desc("gmv"), PERSON], position=RowNumber(), people=GroupSum(F.lit(1)))
+    ranked = split_window(people, [], [-F.col("gmv"), PERSON], position=RowNumber(), people=GroupSize())
     return ranked.select(*people.columns, tile(F.col("position"), F.col("people"), segments).alias("segment"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rules import PERSON, PURCHASED
 from tallyhouse.functions.times import month_label, month_number
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.picks import without_copies
 from tallyhouse.plans.facts import with_customer
 from tallyhouse.plans.rollups import ITEM_KEY
 from tallyhouse.plans.views import dated, with_category
@@ -59,7 +60,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str, sketch_dir: str
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of item prices per category, each a price that really occurs."""
     star = open_star(spark, data_dir)
-    items = with_category(star["stg_order_items"].dropna(subset="price"), star).dropDuplicates(ITEM_KEY)
+    items = without_copies(with_category(star["stg_order_items"].dropna(subset="price"), star), ITEM_KEY)
     percents = (50, 90, 99)
     prices = F.percentile_approx("price", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return items.groupBy("product_category").agg(

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero, share, total
-from tallyhouse.functions.rules import PURCHASED
+from tallyhouse.functions.money import share, total
+from tallyhouse.functions.rules import PURCHASED, is_sale
 from tallyhouse.functions.times import month_label, month_number
 from tallyhouse.operators import baskets
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.windows import Next, RowNumber, split_window
+from tallyhouse.operators.joins import lookup, narrow_to
+from tallyhouse.operators.windows import GroupSize, Next, Previous, RowNumber, split_window
 from tallyhouse.plans.rollups import ITEM_KEY
 from tallyhouse.plans.views import dated, sold_items, with_category
 from tallyhouse.plans.warehouse import open_star
@@ -54,16 +54,15 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which a seller charged one price for a product, as seen in its consecutive sales."""
     offer, in_time = ["product_id", "seller_id"], [PURCHASED, *ITEM_KEY]
     items = open_star(spark, data_dir)["fct_order_items"].select(*offer, *in_time, "price").dropna()
-    # Counted from the newest sale, a period's first item knows how many items the later periods and its own hold.
-    backwards = split_window(items, offer, [F.desc(name) for name in in_time], to_go=RowNumber(), earlier=Next("price"))
-    starts = backwards.where(~F.col("earlier.price").eqNullSafe(F.col("price")))
-    starts = starts.select(*offer, "price", "to_go", F.col(PURCHASED).alias("valid_from"))
-    periods = split_window(starts, offer, [F.desc("to_go")], period_no=RowNumber(), later=Next("to_go", "valid_from"))
+    sales = split_window(items, offer, in_time, sale_no=RowNumber(), sales=GroupSize(), earlier=Previous("price"))
+    starts = sales.where(~F.col("earlier.price").eqNullSafe(F.col("price")))
+    starts = starts.select(*offer, "price", "sale_no", "sales", F.col(PURCHASED).alias("valid_from"))
+    periods = split_window(starts, offer, ["sale_no"], period_no=RowNumber(), later=Next("sale_no", "valid_from"))
     return periods.select(
         *offer,
         "period_no",
         "price",
-        (F.col("to_go") - or_zero("later.to_go")).alias("item_count"),
+        (F.coalesce("later.sale_no", F.col("sales") + 1) - F.col("sale_no")).alias("item_count"),
         "valid_from",
         F.col("later.valid_from").alias("valid_to"),
     )
@@ -71,7 +70,9 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that were sold together at least twice, with confidence and lift."""
-    members = baskets.memberships(sold_items(open_star(spark, data_dir)), "order_id", "product_id")
+    star = open_star(spark, data_dir)
+    sold = narrow_to(star["stg_order_items"], star["stg_orders"].where(is_sale()), "order_id")
+    members = baskets.memberships(sold, "order_id", "product_id")
     all_orders = members.agg(F.count_distinct("basket")).scalar()
     orders = members.groupBy("item").count()
     pairs = baskets.shared_pairs(members).toDF("product_a", "product_b", "pair_orders")

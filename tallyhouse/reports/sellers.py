@@ -40,7 +40,7 @@ def seller_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = split_window(
         sellers,
         [],
-        [F.desc("sales_value"), "seller_id"],
+        [-F.col("sales_value"), "seller_id"],
         sales_rank=RowNumber(),
         through=RunningSum("sales_value"),
         market=GroupSum("sales_value"),

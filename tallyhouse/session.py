@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +17,8 @@ Result = TypeVar("Result")
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash table instead of sorting where every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams never forget a key, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,5 +57,10 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     """Submit one Spark action per item at the same time, so that no table waits for another's last task."""
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        futures = {item: pool.submit(for_thread(spark, action), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
+
+
+def for_thread(spark: SparkSession, action: Callable[[Item], Result]) -> Callable[[Item], Result]:
+    """Wrap one call of ``action`` so that it keeps the caller's job group, tags and scratch scope in another thread."""
+    return partial(copy_context().run, inheritable_thread_target(spark)(action))

@@ -2,52 +2,71 @@
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folders import Folder, OwnFolder
 
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyhouse-"))
-    return Folder(spark, context.getCheckpointDir())
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not configured and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return Folder(spark, configured or _local_folder())
+
+
+@cache
+def _local_folder() -> str:
+    folder = TemporaryDirectory(prefix="tallyhouse-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path in the shared folder, for jobs whose caller names no place for the output."""
-    return OwnFolder(shared_folder(spark), label).path
+    """A fresh path in the shared folder. What is written there stays until the enclosing ``scratch_scope`` ends."""
+    folder = OwnFolder(shared_folder(spark), label)
+    _scope.get([]).append(folder)
+    return folder.path
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends. Read or store results before that."""
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch Parquet table.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch Parquet table, which cuts their lineage. Another session may read it.
 
     Unlike a checkpoint, the table has a measured size, by which Spark decides whether to broadcast it, and
     each reader scans only the columns it needs.
     """
-    return _through_parquet(rows, scratch_path(rows.sparkSession, "table"), rows.sparkSession)
+    return _through_parquet(rows, scratch_path(rows.sparkSession, "table"), reader or rows.sparkSession)
 
 
 @contextmanager
-def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table is removed when the block ends. Another session may be the ``reader``."""
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed when the block ends."""
     folder = OwnFolder(shared_folder(rows.sparkSession), "table")
     try:
-        yield _through_parquet(rows, folder.path, reader or rows.sparkSession)
+        yield _through_parquet(rows, folder.path, rows.sparkSession)
     finally:
         folder.remove()
 

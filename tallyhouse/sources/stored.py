@@ -8,6 +8,7 @@ that dies while staging has changed nothing, and one that dies while copying lea
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,15 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.times import month_label
 from tallyhouse.sources.folders import Folder, OwnFolder
 
-# Marker files: the table is whole; the staged rows are whole; they have been copied; the month has no rows.
-WRITTEN = "_SUCCESS"
-STAGED = "_STAGED"
-PUBLISHED = "_PUBLISHED"
-EMPTY = "_EMPTY"
+# The marker files, and what each vouches for.
+OWNED = "_OWNED"  # The folder was made as a stored table.
+WRITTEN = "_SUCCESS"  # The table is whole.
+STAGED = "_STAGED"  # The staged rows are whole.
+PUBLISHED = "_PUBLISHED"  # The staged rows have been copied.
+EMPTY = "_EMPTY"  # The month has no rows.
+
+# Up to this many months are written straight from the tasks that hold their rows, without a shuffle.
+_FEW_MONTHS = 2
 
 
 class StoredTable:
@@ -53,6 +58,7 @@ class StoredTable:
                 staged.mark(PUBLISHED)
 
     def _store(self, rows: DataFrame, months: Collection[str] = ()) -> None:
+        self._claim()
         if not self.exists():
             self._write(rows, self.folder, months)
             self.folder.mark(WRITTEN)
@@ -64,6 +70,13 @@ class StoredTable:
         staged.mark(PUBLISHED)
         staged.remove()
 
+    def _claim(self) -> None:
+        """Refuse to write over a folder that did not start as a table. The staging folder is the proof that it did."""
+        if not self._staging.exists():
+            if self.folder.names():
+                raise ValueError(f"{self.folder.path} already holds files that are not a stored table's")
+            self._staging.mark(OWNED)
+
     def _write(self, rows: DataFrame, folder: Folder, months: Collection[str]) -> None:
         rows.write.parquet(folder.path, mode="overwrite")
         self._schema = rows.schema
@@ -96,24 +109,33 @@ class MonthlyTable(StoredTable):
             rows = rows.where(F.col(self.partition).isin(sorted(months)))
         return rows.drop(self.partition)
 
+    def read_newest_month(self) -> DataFrame:
+        """The rows of the latest month that has any. No other month's files are opened."""
+        dated = sorted(self._months_in(self.folder) - {self.missing}, reverse=True)
+        filled = (month for month in dated if not self.folder.has(f"{self.partition}={month}/{EMPTY}"))
+        return self.read(list(islice(filled, 1)))
+
     def read_with_month(self) -> DataFrame:
         return self._scan(self.folder)
 
     def replace(self, rows: DataFrame) -> None:
         self.recover()
-        self._store(rows, self._months_in(self.folder))
+        self._store(self._labelled(rows, regroup=True), self._months_in(self.folder))
 
     def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
         """Make ``rows``, which must all lie in ``months``, their whole content. No other month is touched."""
-        self._store(rows, months)
+        self._store(self._labelled(rows, regroup=len(months) > _FEW_MONTHS), months)
 
-    def _write(self, rows: DataFrame, folder: Folder, months: Collection[str]) -> None:
+    def _labelled(self, rows: DataFrame, regroup: bool) -> DataFrame:
+        labelled = rows.withColumn(self.partition, self.month())
         # Rebalancing gives each month full-sized files and spreads a big month over many tasks.
-        labelled = rows.withColumn(self.partition, self.month()).hint("rebalance", self.partition)
-        labelled.write.option("partitionOverwriteMode", "static").parquet(
+        return labelled.hint("rebalance", self.partition) if regroup else labelled
+
+    def _write(self, rows: DataFrame, folder: Folder, months: Collection[str]) -> None:
+        rows.write.option("partitionOverwriteMode", "static").parquet(
             folder.path, mode="overwrite", partitionBy=self.partition
         )
-        self._schema = labelled.schema
+        self._schema = rows.schema
         filled = self._months_in(folder)
         # A table without any row still needs one file, to carry its schema.
         for month in (set(months) or filled or {self.missing}) - filled:
@@ -127,11 +149,11 @@ class MonthlyTable(StoredTable):
         # A dynamic overwrite passes over months that have no rows.
         for month in self._months_in(staged):
             if staged.has(f"{self.partition}={month}/{EMPTY}"):
-                self._write_empty(rows.drop(self.partition), self.folder, month)
+                self._write_empty(rows, self.folder, month)
 
     def _write_empty(self, like: DataFrame, folder: Folder, month: str) -> None:
         target = folder.child(f"{self.partition}={month}")
-        like.limit(0).write.parquet(target.path, mode="overwrite")
+        like.drop(self.partition).limit(0).write.parquet(target.path, mode="overwrite")
         target.mark(EMPTY)
 
     def _months_in(self, folder: Folder) -> set[str]:

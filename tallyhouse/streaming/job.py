@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import apply_defaults
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 
 class StreamJob(ABC):
@@ -42,7 +42,7 @@ class StreamJob(ABC):
         """
 
         def handle_stored(batch: DataFrame, batch_id: int) -> None:
-            with scratch_table(batch, self.spark) as rows:
-                handle(rows, batch_id)
+            with scratch_scope():
+                handle(materialize(batch, self.spark), batch_id)
 
         return self._writer(stream).outputMode(mode).foreachBatch(handle_stored).start()
