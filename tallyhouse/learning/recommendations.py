@@ -49,7 +49,7 @@ def learn_chances(purchases: DataFrame) -> DataFrame:
     surely = F.greatest(F.sqrt("count") - STANDARD_ERRORS / 2, F.lit(0)) ** 2
     scored = lookup(counts, buyers, CUE).select(*CUE, "product_id", (surely / F.col("buyers")).alias("score"))
     listed = scored.where("score > 0 OR reason = 'bestseller'")
-    return materialize(split_window(listed, CUE, [F.desc("score"), "product_id"], place=RowNumber()))
+    return materialize(split_window(listed, CUE, [-F.col("score"), "product_id"], place=RowNumber()))
 
 
 def suggest(purchases: DataFrame, chances: DataFrame, top: int) -> DataFrame:
