@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,15 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def to_cents(amount: Column | str) -> Column:
+    """A whole number of cents. Spark sums these in place, where a decimal sum allocates an object for every row."""
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    return (cents.cast("decimal(20,0)") * Decimal("0.01")).cast(AMOUNT)
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, 0 if there are none."""
     return or_zero(F.sum(amount)).cast(AMOUNT)

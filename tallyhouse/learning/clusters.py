@@ -38,10 +38,15 @@ def with_cluster(model: PipelineModel, habits: DataFrame) -> DataFrame:
 def customer_clusters(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, today: date = EXPORTED_AT.date()
 ) -> DataFrame:
-    """Put every buyer in one of five groups. ``PipelineModel.load(model_dir)`` then serves for new buyers."""
+    """Put every buyer in one of five groups, and store the scaling and the centres in ``model_dir``."""
     habits = materialize(buying_habits(open_star(spark, data_dir), today))
     if habits.isEmpty():
         return habits.withColumn("cluster_id", F.lit(0))
     model = learn_clusters(habits)
     model.save(model_dir or scratch_path(spark, "model"))
     return with_cluster(model, habits)
+
+
+def assign_clusters(spark: SparkSession, data_dir: str, model_dir: str, today: date) -> DataFrame:
+    """Put every buyer, new ones too, in the nearest of the stored groups, without training."""
+    return with_cluster(PipelineModel.load(model_dir), buying_habits(open_star(spark, data_dir), today))

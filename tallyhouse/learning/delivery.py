@@ -57,6 +57,7 @@ class Shipments:
 
     @classmethod
     def of(cls, star: Star, staged_orders: DataFrame) -> Shipments:
+        """Gather the addresses, payment method, sellers and weights of the given orders."""
         positions = materialize(zip_positions(address_points(star["raw_geolocation"])))
         customers = with_position(star["stg_customers"], positions, "customer_zip_code_prefix", "destination")
         paid = staged_orders.dropDuplicates(["order_id"]).join(star["int_order_payments_agg"], "order_id", "left")
@@ -183,7 +184,8 @@ def late_delivery_model(
     usable = F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull()
     scored = _train_and_score(open_star(spark, data_dir), usable, late, "binomial", model_dir, cutoff)
     result = materialize(scored.select("order_id", late, F.col("prediction").alias("late_probability")))
-    log.info("late delivery: area under ROC %.3f", linear.area_under_roc(result, "is_late_delivery", "late_probability"))
+    quality = linear.area_under_roc(result, "is_late_delivery", "late_probability")
+    log.info("late delivery: area under ROC %.3f", quality)
     return result
 
 
@@ -202,3 +204,11 @@ def delivery_days_model(
     error = result.agg(F.avg(F.abs(F.col("predicted_days") - F.col("delivery_days")))).first()[0]
     log.info("delivery days: mean absolute error %s", error)
     return result
+
+
+def score_deliveries(spark: SparkSession, data_dir: str, model_dir: str, since: datetime) -> DataFrame:
+    """The ``prediction`` of either stored model for every order placed at or after ``since``, without training."""
+    star = open_star(spark, data_dir)
+    orders = star["stg_orders"].where(F.col(PURCHASED) >= time_literal(since))
+    shipments = Shipments.of(star.of_orders(orders), orders)
+    return DeliveryModel.load(spark, model_dir).score(shipments).select("order_id", "prediction")

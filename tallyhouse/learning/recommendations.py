@@ -1,8 +1,11 @@
 """Suggesting to each buyer what to buy next.
 
-The model is a ranked list for each *cue*. A product's list holds what its buyers also bought, and one more list,
-of the bestsellers, applies to everybody. A suggestion scores its best chance over the buyer's cues. Chances are
-lower confidence bounds, so a pair that met by accident never displaces a bestseller.
+A buyer's latest order gives three *cues*: its main product, that product's category, and the mere fact of being a
+buyer. For each cue the model holds a ranked list of what people went on to buy in their next order; the last of
+the three is the bestseller list. A suggestion scores its best chance over the buyer's cues.
+
+Each purchase follows just one order, so learning is linear in the purchases however much one buyer orders.
+Chances are lower confidence bounds, so a product that followed another by accident never displaces a bestseller.
 """
 
 from __future__ import annotations
@@ -11,58 +14,60 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import PERSON, PURCHASED, is_sale
-from tallyhouse.operators import baskets
 from tallyhouse.operators.joins import lookup, narrow_to
-from tallyhouse.operators.windows import RowNumber, split_window
+from tallyhouse.operators.windows import Previous, RowNumber, split_window
 from tallyhouse.plans.star import Star
-from tallyhouse.plans.views import orders_of_people
+from tallyhouse.plans.views import dated, orders_of_people
 from tallyhouse.plans.warehouse import open_star
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_path
+from tallyhouse.sources.stored import StoredTable
 
 CUE = ["reason", "cue"]
+BESTSELLER = "bestseller"
 
 # How far below its observed count a chance is put.
 STANDARD_ERRORS = 3
 
 
 def purchased_products(star: Star) -> DataFrame:
-    """Each person and catalogue product they bought, with the time of the first such purchase."""
+    """Each person and catalogue product they bought, with the first such purchase's time and the highest price."""
     sales = orders_of_people(star).where(is_sale()).select("order_id", PERSON, PURCHASED)
-    items = lookup(star["stg_order_items"], star["raw_products"], "product_id", "left_semi")
-    return lookup(items, sales, "order_id", "inner").groupBy(PERSON, "product_id").agg(F.min(PURCHASED).alias(PURCHASED))
-
-
-def _cues(purchases: DataFrame) -> DataFrame:
-    """Each purchase once for each cue that it gives."""
-    cues = [F.col("product_id").alias("also_bought"), F.lit("").alias("bestseller")]
-    return purchases.unpivot([PERSON, "product_id"], cues, *CUE)
+    items = lookup(star["stg_order_items"], sales, "order_id", "inner")
+    bought = items.groupBy(PERSON, "product_id").agg(F.min(PURCHASED).alias(PURCHASED), F.max("price").alias("price"))
+    return lookup(bought, star["dim_products"].select("product_id", "product_category"), "product_id", "inner")
 
 
 def learn_chances(purchases: DataFrame) -> DataFrame:
-    """Per cue, products with their ``score`` and their ``place`` in descending order of it."""
-    pairs = baskets.shared_pairs(baskets.memberships(purchases, PERSON, "product_id"))
-    also_bought = pairs.selectExpr("'also_bought'", "stack(2, item, partner, partner, item)", "baskets")
-    cues = _cues(purchases)
-    counts = cues.where("reason = 'bestseller'").groupBy(*CUE, "product_id").count().union(also_bought)
-    buyers = cues.groupBy(*CUE).agg(F.count_distinct(PERSON).alias("buyers"))
+    """From ``purchased_products``: per cue, products with their ``score`` and ``place`` in descending order of it."""
+    visits = dated(purchases).groupBy(PERSON, PURCHASED).agg(_main_product().alias("main"))
+    in_sequence = split_window(visits, [PERSON], [PURCHASED], before=Previous("main"))
+    followed = lookup(purchases, in_sequence, [PERSON, PURCHASED], "inner")
+    # Each visit has one main product, so counting those counts the visits that followed a cue.
+    is_main = F.col("product_id") == F.col("main.product_id")
+    counts = materialize(
+        _per_cue(followed, F.col("before.main"))
+        .groupBy(*CUE, "product_id")
+        .agg(F.count("*").alias("buyers"), F.count_if(is_main).alias("as_main"))
+    )
+    occasions = counts.groupBy(*CUE).agg(F.sum("as_main").alias("visits"))
     # The square root of a count has a standard error of one half.
-    surely = F.greatest(F.sqrt("count") - STANDARD_ERRORS / 2, F.lit(0)) ** 2
-    scored = lookup(counts, buyers, CUE).select(*CUE, "product_id", (surely / F.col("buyers")).alias("score"))
-    listed = scored.where("score > 0 OR reason = 'bestseller'")
-    return materialize(split_window(listed, CUE, [-F.col("score"), "product_id"], place=RowNumber()))
+    surely = F.greatest(F.sqrt("buyers") - STANDARD_ERRORS / 2, F.lit(0)) ** 2
+    scored = lookup(counts, occasions, CUE).select(*CUE, "product_id", (surely / F.col("visits")).alias("score"))
+    listed = scored.where((F.col("score") > 0) | (F.col("reason") == BESTSELLER))
+    return split_window(listed, CUE, [-F.col("score"), "product_id"], place=RowNumber())
 
 
 def suggest(purchases: DataFrame, chances: DataFrame, top: int) -> DataFrame:
     """Each buyer's ``top`` products among those they have not bought.
 
     Whoever owns n products finds ``top`` new ones within the first ``top + n`` places of any list, and whatever
-    lies deeper is beaten by all of those. Looking no deeper is therefore exact.
+    lies deeper is beaten by all of those. Looking no deeper is therefore exact. The lists are read in pages that
+    double in length, so that a buyer asks for a handful of pages however deep they must look.
     """
-    owned = purchases.groupBy(PERSON).agg(F.count("*").alias("owned"))
-    lengths = chances.groupBy(*CUE).agg(F.max("place").alias("length"))
-    cues = lookup(lookup(_cues(purchases).drop("product_id"), lengths, CUE, "inner").distinct(), owned, PERSON)
-    places = cues.withColumn("place", F.explode(F.sequence(F.lit(1), F.least("length", F.col("owned") + top))))
-    candidates = lookup(places, chances, [*CUE, "place"], "inner")
+    buyers = purchases.groupBy(PERSON).agg((F.count("*") + top).alias("depth"), _main_product().alias("main"))
+    pages = F.explode(F.sequence(F.lit(1), _page("depth")))
+    asked = _per_cue(buyers, F.col("main")).withColumn("page", pages)
+    candidates = asked.join(chances.withColumn("page", _page("place")), [*CUE, "page"]).where("place <= depth")
     best = candidates.groupBy(PERSON, "product_id").agg(F.max(F.struct("score", "reason")).alias("best"))
     new = best.join(purchases, [PERSON, "product_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy(PERSON).orderBy(F.desc("best.score"), "product_id"))
@@ -74,17 +79,46 @@ def hit_rates(purchases: DataFrame, held_out: Column, top: int = 10) -> dict[str
     """The share of buyers with a ``held_out`` purchase among their suggestions: by the model, and by bestsellers."""
     known = purchases.where(~held_out)
     hidden = narrow_to(purchases.where(held_out), known, PERSON)
-    chances = learn_chances(known)
+    chances = materialize(learn_chances(known))
 
     def hit_rate(model: DataFrame) -> float | None:
         found = hidden.join(suggest(narrow_to(known, hidden, PERSON), model, top), [PERSON, "product_id"], "left")
         hits = found.groupBy(PERSON).agg((F.count("score") > 0).cast("int").alias("hit"))
         return hits.agg(F.avg("hit")).first()[0]
 
-    return {"model": hit_rate(chances), "bestsellers": hit_rate(chances.where("reason = 'bestseller'"))}
+    return {"model": hit_rate(chances), "bestsellers": hit_rate(chances.where(F.col("reason") == BESTSELLER))}
+
+
+def product_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, top: int = 10
+) -> DataFrame:
+    """Each buyer's best next products, with their score and the kind of cue that they come from.
+
+    The learned lists are stored in ``model_dir``, from where ``recommend_again`` reads them.
+    """
+    purchases = materialize(purchased_products(open_star(spark, data_dir)))
+    model = StoredTable(spark, model_dir or scratch_path(spark, "model"))
+    model.replace(learn_chances(purchases))
+    return suggest(purchases, model.read(), top)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Each buyer's best next products, with their score and the kind of cue that they come from."""
+def recommend_again(spark: SparkSession, data_dir: str, model_dir: str, top: int = 10) -> DataFrame:
+    """Suggestions for the buyers' current purchases from a stored model, without training."""
     purchases = materialize(purchased_products(open_star(spark, data_dir)))
-    return suggest(purchases, learn_chances(purchases), top)
+    return suggest(purchases, StoredTable(spark, model_dir).read(), top)
+
+
+def _main_product() -> Column:
+    """Aggregate: the id and category of the dearest product among those bought last."""
+    return F.max(F.struct(PURCHASED, "price", "product_id", "product_category")).dropFields(PURCHASED, "price")
+
+
+def _per_cue(rows: DataFrame, product: Column) -> DataFrame:
+    """Repeat each row for every cue that the struct ``product`` gives."""
+    cues = {"product": product["product_id"], "category": product["product_category"], BESTSELLER: F.lit("")}
+    return rows.unpivot(rows.columns, [cue.alias(reason) for reason, cue in cues.items()], *CUE).dropna(subset="cue")
+
+
+def _page(place: str) -> Column:
+    """Page 1 holds place 1, page 2 places 2 and 3, page 3 places 4 to 7, and so on."""
+    return F.length(F.bin(place))

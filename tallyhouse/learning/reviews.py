@@ -42,7 +42,7 @@ def low_review_model(
 ) -> DataFrame:
     """Learn from orders before ``cutoff`` which get one or two stars, and score the reviewed orders placed since.
 
-    The model is stored in ``model_dir``, from where ``LinearModel.load`` reads it.
+    The model is stored in ``model_dir``, from where ``score_reviews`` reads it.
     """
     labelled = open_star(spark, data_dir)["fct_orders"].withColumn("is_low_score", rules.is_low_score())
     orders = materialize(dated(labelled).dropna(subset="is_low_score").drop(rules.PERSON, "customer_state"))
@@ -53,3 +53,9 @@ def low_review_model(
     result = scored.select("order_id", "is_low_score", "low_score_probability")
     log.info("low reviews: area under ROC %.3f", linear.area_under_roc(result, "is_low_score", "low_score_probability"))
     return result
+
+
+def score_reviews(spark: SparkSession, data_dir: str, model_dir: str, since: datetime) -> DataFrame:
+    """The stored model's chance of a poor review for every order placed at or after ``since``, reviewed or not."""
+    orders = open_star(spark, data_dir)["fct_orders"].where(F.col(PURCHASED) >= time_literal(since))
+    return with_low_score_probability(LinearModel.load(model_dir), orders).select("order_id", "low_score_probability")

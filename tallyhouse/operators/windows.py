@@ -11,7 +11,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -19,6 +19,12 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import same_values
 from tallyhouse.sources.scratch import materialize
 
+# A block is not cut smaller than this, so a small table is left whole.
+FEWEST_BLOCK_ROWS = 50_000
+
+# This bounds the sample that is collected and the corrections that are broadcast, whatever the table's size.
+MOST_BLOCKS = 2**14
+
 _PLACE, _GROUP, _BLOCK = "_place", "_group", "_block"
 _SAMPLES_PER_BLOCK = 8
 _EXACT_TIMES = {
@@ -127,17 +133,32 @@ def split_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     blocks = _with_block(placed, cuts)
     piece = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
     partials = blocks.withColumns({name: measure.within(piece) for name, measure in measures.items()})
-    # Two rows per cut at most. The cuts are set by the number of shuffle partitions, not by the size of the data.
+    if not cuts:
+        return partials.select(*rows.columns, *measures)
+    # Two rows per cut at most, and there are fewer cuts than MOST_BLOCKS.
     corrections = F.broadcast(_corrections(blocks, cuts, keys, measures))
     joined = partials.alias("own").join(corrections.alias("cut"), same_values([*keys, _BLOCK], "own", "cut"), "left")
-    results = {name: measure.corrected(F.col(f"own.{name}"), F.col(f"cut.{name}")) for name, measure in measures.items()}
-    return joined.select(*(f"own.{name}" for name in rows.columns), *(results[name].alias(name) for name in results))
+    results = (
+        measure.corrected(F.col(f"own.{name}"), F.col(f"cut.{name}")).alias(name) for name, measure in measures.items()
+    )
+    return joined.select(*(f"own.{name}" for name in rows.columns), *results)
+
+
+def _block_count(spark: SparkSession, rows: int) -> int:
+    """A power of two: a few blocks per shuffle partition, if there are rows enough."""
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(min(4 * partitions, rows // FEWEST_BLOCK_ROWS, MOST_BLOCKS), 1)
+    return 2 ** (wanted.bit_length() - 1)
 
 
 def _cuts(placed: DataFrame) -> list[Row]:
-    """The ``text`` and ``group`` of the rows that end all blocks but the last. The blocks number a power of two."""
-    blocks = 2 << int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
-    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(placed.count(), 1))
+    """The ``text`` and ``group`` of the rows that end all blocks but the last, picked from a sorted sample."""
+    rows = placed.count()
+    blocks = _block_count(placed.sparkSession, rows)
+    if blocks == 1:
+        return []
+    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / rows)
     described = F.struct(_PLACE, F.to_json(_PLACE, _EXACT_TIMES).alias("text"), F.col(_GROUP).alias("group"))
     in_order = F.transform(F.sort_array(F.collect_list(described)), lambda row: row.dropFields(_PLACE))
     sample = placed.sample(fraction, seed=0).agg(in_order).first()[0]
@@ -145,7 +166,11 @@ def _cuts(placed: DataFrame) -> list[Row]:
 
 
 def _with_block(placed: DataFrame, cuts: Sequence[Row]) -> DataFrame:
-    """Find each row's block by binary search. The cuts are constants, so a task that is run again finds the same."""
+    """Find each row's block by binary search, one column expression per level of the search.
+
+    The cuts are constants, so a task that is run again finds the same blocks. Each level's cuts are passed as one
+    JSON literal, which Spark folds into an array; thousands of separate literals would take minutes to plan.
+    """
     cut_type, block = ArrayType(placed.schema[_PLACE].dataType), F.col(_BLOCK)
     placed, stride = placed.withColumn(_BLOCK, F.lit(0)), len(cuts) + 1
     while stride > 1:

@@ -28,9 +28,16 @@ def representatives(customers: DataFrame) -> DataFrame:
 
 
 def customer_dimension(history: DataFrame) -> DataFrame:
+    """Each person's current address, and since when it has been on record."""
     return current_versions(history).select(*PERSON_COLUMNS, F.col(VALID_FROM).alias("effective_from"))
 
 
+def with_version_counts(history: DataFrame) -> DataFrame:
+    """Each person's current address, and how many versions of it the history holds."""
+    versions = history.groupBy(PERSON).agg(F.count("*").alias("version_count"))
+    return current_versions(history).select(*PERSON_COLUMNS).join(versions, PERSON)
+
+
 def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each dated order of a known person once, with the address it was sent to."""
     dated = orders.where(F.col(PURCHASED).isNotNull()).dropDuplicates(["order_id"])

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import ADDRESS, PERSON, PURCHASED
 from tallyhouse.functions.times import month_label, time_literal
-from tallyhouse.jobs.build import publish
 from tallyhouse.operators.history import snapshot
 from tallyhouse.operators.merge import merge
 from tallyhouse.plans import customers, dimensions, incremental, monthly, staging
 from tallyhouse.plans.models import HISTORY
+from tallyhouse.plans.publishing import publish
 from tallyhouse.plans.warehouse import Warehouse, by_purchase_month, open_star
 from tallyhouse.sources.csv_files import read_seed
 from tallyhouse.sources.exports import EXPORTED_AT

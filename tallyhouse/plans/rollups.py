@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import AMOUNT
+from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.operators.picks import greatest_per_key
 
 ITEM_KEY = ["order_id", "order_item_id"]
@@ -19,8 +19,9 @@ def items_per_order(items: DataFrame) -> DataFrame:
     """
     price, freight = F.sum("price"), F.sum("freight_value")
     sums = {"total_item_price": price, "total_freight_value": freight, "total_order_value": price + freight}
-    totals = items.dropDuplicates(ITEM_KEY).groupBy("order_id").agg(
-        F.count("*").alias("item_count"), *(amount.cast(AMOUNT).alias(name) for name, amount in sums.items())
+    units = items.withColumns({name: to_cents(name) for name in ("price", "freight_value")}).dropDuplicates(ITEM_KEY)
+    totals = units.groupBy("order_id").agg(
+        F.count("*").alias("item_count"), *(from_cents(cents).alias(name) for name, cents in sums.items())
     )
     variety = items.groupBy("order_id").agg(
         F.count_distinct("product_id").alias("distinct_product_count"),

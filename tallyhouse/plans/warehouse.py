@@ -10,6 +10,7 @@ from tallyhouse.functions.rules import PURCHASED
 from tallyhouse.operators.history import first_versions, history_table
 from tallyhouse.plans.models import FACT_KEYS, HISTORY, MODELS
 from tallyhouse.plans.star import Reader, Star
+from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.exports import EXPORTED_AT, Exports
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.raw_zone import RawZone
@@ -22,23 +23,23 @@ class Warehouse:
     """A root folder with the raw zone under ``raw/`` and each stored model under ``<layer>/<model>``.
 
     Without a ``root`` it is a fresh folder in the cluster's shared scratch space. With ``exports``, models are
-    built from that folder instead of from the raw zone.
+    built from that folder instead of from the raw zone. In the catalog each layer is a database; ``prefix`` goes
+    before their names, so that several warehouses can share one catalog.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str | None = None, *, database: str = "raw", exports: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str | None = None, *, prefix: str = "", exports: str | None = None):
         self.spark = spark
         self.root = root or scratch_path(spark, "warehouse")
-        self.raw = RawZone(spark, f"{self.root}/raw", database)
+        self.prefix = prefix
+        self.raw = RawZone(spark, f"{self.root}/raw", f"{prefix}raw")
         self._sources = Exports(spark, exports) if exports else self.raw
         self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str) -> StoredTable:
+        """Where a model is stored."""
         if name not in self._tables:
-            path = f"{self.root}/{MODELS[name].layer}/{name}"
-            layout = by_purchase_month if name in FACT_KEYS else history_table if name == HISTORY else StoredTable
-            self._tables[name] = layout(self.spark, path)
+            layouts = {HISTORY: history_table, **dict.fromkeys(FACT_KEYS, by_purchase_month)}
+            self._tables[name] = layouts.get(name, StoredTable)(self.spark, f"{self.root}/{MODELS[name].layer}/{name}")
         return self._tables[name]
 
     def star(self) -> Star:
@@ -46,8 +47,22 @@ class Warehouse:
         stored = {name: self.table(name).read for name, model in MODELS.items() if model.is_stored}
         return Star({**_raw_readers(self._sources), **stored})
 
+    def expose_models(self) -> None:
+        """Make the models stored so far queryable by name, such as ``marts.fct_orders``, for SQL clients."""
+        for name, model in MODELS.items():
+            if not model.is_stored or not self.table(name).exists():
+                continue
+            table = self.table(name)
+            database = Database(Folder(self.spark, f"{self.root}/{model.layer}"), self.prefix + model.layer)
+            database.create()
+            database.declare(name, table.scan().schema, table.partition)
+            if table.partition:
+                database.add_partitions(name)
+            database.refresh(name)
+
 
 def by_purchase_month(spark: SparkSession, path: str) -> MonthlyTable:
+    """The layout of the facts."""
     return MonthlyTable(spark, path, by=PURCHASED, partition="purchase_month")
 
 

@@ -62,7 +62,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     in_time = Window.partitionBy("customer_state").orderBy("day")
-    last_day = star["fct_orders"].agg(day_of(F.max(PURCHASED))).scalar()
+    last_day = star["stg_orders"].agg(day_of(F.max(PURCHASED))).scalar()
     levels = steps.select(
         "customer_state",
         "day",

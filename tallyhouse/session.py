@@ -30,7 +30,8 @@ _FEWEST_LISTING_TASKS = 16
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One build generates several hundred classes, and Spark would keep only the last hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

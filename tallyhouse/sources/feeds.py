@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.raw_zone import FEED_TABLE
-from tallyhouse.sources.schemas import ORDER_UPDATES, text_schema
+from tallyhouse.sources.schemas import FEED_TABLE, ORDER_UPDATES, text_schema
 
+FILES_PER_BATCH = 1000
 
-def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+
+def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the files of a source table, or of ``order_updates``, from ``path`` and its subfolders."""
     schema = ORDER_UPDATES if table == FEED_TABLE else text_schema(table)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(
-        path, recursiveFileLookup=True
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -9,27 +9,22 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import union_all
 from tallyhouse.session import apply_defaults, in_parallel
+from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.schemas import DAILY_TABLES, INGESTION_DATE, ORDER_UPDATES, RAW_TABLES, text_schema
+from tallyhouse.sources.schemas import DAILY_TABLES, FEED_TABLE, INGESTION_DATE, ORDER_UPDATES, RAW_TABLES, text_schema
 
 # The partition that holds tables which are loaded once and belong to no day.
 BOOTSTRAP_DATE = "1900-01-01"
 
-# The table in which the order feed lands.
-FEED_TABLE = "order_updates"
-
 
 class RawZone:
     """Landed source rows. Jobs read them by path; ``declare`` and ``sync`` expose them as ``<database>.<table>``."""
 
     def __init__(self, spark: SparkSession, root: str, database: str = "raw"):
-        if not database.isidentifier():
-            raise ValueError(f"not a plain database name: {database!r}")
         self.spark = apply_defaults(spark)
         self.root = Folder(spark, root)
-        self.database = database
+        self.database = Database(self.root, database)
 
     def write(self, table: str, rows: DataFrame) -> int:
         """Replace the days that occur in ``rows`` and leave all others as they are. Returns the rows written."""
@@ -45,15 +40,19 @@ class RawZone:
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to their days."""
         # Under a shared attempt id, the commit would also publish the finished tasks of an earlier, dead job.
-        writer = rows.select(*_declared(table)).write.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
-        writer.parquet(self.path(table), mode="append", partitionBy=INGESTION_DATE, compression="snappy")
+        (
+            rows.select(*_declared(table))
+            .write.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
+            .parquet(self.path(table), mode="append", partitionBy=INGESTION_DATE, compression="snappy")
+        )
 
     def read(self, table: str) -> DataFrame:
-        """Everything landed so far, with its ``ingestion_date``."""
+        """Everything landed so far, with its ``ingestion_date``. A table that has not landed yet is empty."""
         paths = [self.path(table)] if self.root.has(table) else []
         return self.spark.read.schema(_schema(table)).parquet(*paths)
 
     def order_updates(self) -> DataFrame:
+        """The landed order feed."""
         return self.read(FEED_TABLE)
 
     def path(self, table: str) -> str:
@@ -61,26 +60,13 @@ class RawZone:
 
     def declare(self, tables: Iterable[str] = RAW_TABLES) -> None:
         """Create the database and its external tables where they are absent."""
-        location = self.root.uri()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :location", {"location": location})
-        declared_at = Folder(self.spark, self.spark.catalog.getDatabase(self.database).locationUri).uri()
-        if declared_at != location:
-            raise ValueError(f"database {self.database} already stands for {declared_at}; choose another name")
+        self.database.create()
         for table in tables:
-            self.root.child(table).create()
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.database}.{table} ({_schema(table).toDDL()}) "
-                f"USING parquet PARTITIONED BY ({INGESTION_DATE}) LOCATION :location",
-                {"location": f"{location}/{table}"},
-            )
+            self.database.declare(table, _schema(table), partition=INGESTION_DATE)
 
     def sync(self, tables: Iterable[str] = DAILY_TABLES) -> None:
         """Add newly landed partitions to the declared tables. None is ever dropped."""
-
-        def add_partitions(table: str) -> None:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.database}.{table} ADD PARTITIONS")
-
-        in_parallel(self.spark, add_partitions, tables)
+        in_parallel(self.spark, self.database.add_partitions, tables)
 
     def expose(self, tables: Iterable[str]) -> None:
         """Make whatever has landed in ``tables`` queryable by name."""
@@ -88,14 +74,6 @@ class RawZone:
         self.declare(tables)
         self.sync(tables)
 
-    def partition_counts(self, tables: Iterable[str] = RAW_TABLES) -> DataFrame:
-        """Rows per table and day as a query by name sees them. Filter on the day to confirm one load."""
-        days = union_all(
-            self.spark.table(f"{self.database}.{table}").select(F.lit(table).alias("source_table"), INGESTION_DATE)
-            for table in tables
-        )
-        return days.groupBy("source_table", INGESTION_DATE).agg(F.count("*").alias("row_count"))
-
 
 def _declared(table: str) -> list[Column]:
     return [F.col(field.name).cast(field.dataType) for field in _schema(table)]

@@ -7,7 +7,7 @@ that dies while staging has changed nothing, and one that dies while copying lea
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import month_label
 from tallyhouse.sources.folders import Folder, OwnFolder
+from tallyhouse.sources.scratch import scratch_table
 
 # The marker files, and what each vouches for.
 OWNED = "_OWNED"  # The folder was made as a stored table.
@@ -27,10 +28,15 @@ EMPTY = "_EMPTY"  # The month has no rows.
 # Up to this many months are written straight from the tasks that hold their rows, without a shuffle.
 _FEW_MONTHS = 2
 
+# Takes stored rows and new ones, and returns what to store in place of the former.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class StoredTable:
     """A table that is always replaced whole."""
 
+    partition: str | None = None
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -38,9 +44,15 @@ class StoredTable:
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
+        """Whether the table has been written in full."""
         return self.folder.has(WRITTEN)
 
     def read(self) -> DataFrame:
+        """The stored rows, with the columns they were written with."""
+        return self.scan()
+
+    def scan(self) -> DataFrame:
+        """The stored rows, with the partition column if there is one."""
         return self._scan(self.folder)
 
     def replace(self, rows: DataFrame) -> None:
@@ -48,6 +60,14 @@ class StoredTable:
         self.recover()
         self._store(rows)
 
+    def absorb(self, rows: DataFrame, combine: Combine) -> None:
+        """Store ``combine(stored, rows)``, or just ``rows`` if the table does not exist yet."""
+        self.recover()
+        if self.exists():
+            self._absorb(rows, combine)
+        else:
+            self.replace(rows)
+
     def recover(self) -> None:
         """Finish the copy of a run that was cut short. Writers call this before they read the table."""
         for name in self._staging.names():
@@ -57,6 +77,9 @@ class StoredTable:
                 self._publish(staged)
                 staged.mark(PUBLISHED)
 
+    def _absorb(self, rows: DataFrame, combine: Combine) -> None:
+        self._store(combine(self.read(), rows))
+
     def _store(self, rows: DataFrame, months: Collection[str] = ()) -> None:
         self._claim()
         if not self.exists():
@@ -104,7 +127,8 @@ class MonthlyTable(StoredTable):
         return F.coalesce(month_label(self.by), F.lit(self.missing))
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
-        rows = self.read_with_month()
+        """The stored rows of the given partitions, or of all."""
+        rows = self.scan()
         if months is not None:
             rows = rows.where(F.col(self.partition).isin(sorted(months)))
         return rows.drop(self.partition)
@@ -115,9 +139,6 @@ class MonthlyTable(StoredTable):
         filled = (month for month in dated if not self.folder.has(f"{self.partition}={month}/{EMPTY}"))
         return self.read(list(islice(filled, 1)))
 
-    def read_with_month(self) -> DataFrame:
-        return self._scan(self.folder)
-
     def replace(self, rows: DataFrame) -> None:
         self.recover()
         self._store(self._labelled(rows, regroup=True), self._months_in(self.folder))
@@ -126,6 +147,13 @@ class MonthlyTable(StoredTable):
         """Make ``rows``, which must all lie in ``months``, their whole content. No other month is touched."""
         self._store(self._labelled(rows, regroup=len(months) > _FEW_MONTHS), months)
 
+    def _absorb(self, rows: DataFrame, combine: Combine) -> None:
+        """Only the months that occur in ``rows`` are read and rewritten."""
+        with scratch_table(rows) as new:
+            months = [month for (month,) in new.select(self.month()).distinct().collect()]
+            if months:
+                self.replace_months(combine(self.read(months), new), months)
+
     def _labelled(self, rows: DataFrame, regroup: bool) -> DataFrame:
         labelled = rows.withColumn(self.partition, self.month())
         # Rebalancing gives each month full-sized files and spreads a big month over many tasks.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +11,12 @@ from tallyhouse.session import apply_defaults
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 
-class StreamJob(ABC):
+class StreamJob:
     """A job that keeps its checkpoint and its own tables in ``folder``; started on it again, it resumes.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without one it works through everything that
-    has arrived and ends. Each job's ``start`` takes streams of raw rows, from ``read_feed`` or any other source.
+    has arrived and ends. Each job has a ``start`` that takes streams of raw rows, from ``read_feed`` or any other
+    source, and returns the running query.
     """
 
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
@@ -24,10 +24,6 @@ class StreamJob(ABC):
         self.folder = folder
         self.interval = interval
 
-    @abstractmethod
-    def start(self, *inputs) -> StreamingQuery:
-        """Start or resume the job."""
-
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)

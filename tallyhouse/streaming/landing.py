@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.sources.raw_zone import FEED_TABLE, RawZone
-from tallyhouse.sources.schemas import INGESTION_DATE
+from tallyhouse.sources.raw_zone import RawZone
+from tallyhouse.sources.schemas import FEED_TABLE, INGESTION_DATE
 from tallyhouse.streaming.job import StreamJob
 
 

@@ -10,79 +10,42 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.rules import ADDRESS, PERSON, PURCHASED
+from tallyhouse.functions.rules import ADDRESS, PERSON
 from tallyhouse.operators.history import snapshot
 from tallyhouse.operators.merge import merge
 from tallyhouse.plans import customers, staging
 from tallyhouse.plans.incremental import latest_updates
-from tallyhouse.plans.monthly import monthly_totals
 from tallyhouse.plans.star import Star
-from tallyhouse.plans.warehouse import by_purchase_month
-from tallyhouse.sources.stored import MonthlyTable, StoredTable
+from tallyhouse.sources.stored import MonthlyTable
 from tallyhouse.streaming.job import StreamJob
 
 
 class FactRefresh(StreamJob):
-    """Merges order updates into the order fact, without any lookback.
-
-    ``star`` supplies items, payments, reviews and customers, and the fact's first rows if it does not exist yet.
-    """
+    """Merges order updates into the order fact. No lookback applies, so a change to an old order is not lost."""
 
     def start(self, updates: DataFrame, star: Star, fact: MonthlyTable) -> StreamingQuery:
+        """``star`` supplies items, payments, reviews and customers, and the fact's first rows if it is absent."""
         if not fact.exists():
             fact.replace(star.plan("fct_orders"))
 
         def refresh(orders: DataFrame, batch_id: int) -> None:
-            merge(fact, _fact_rows(star, orders), ["order_id"])
-
-        return self._each_batch(latest_updates(updates), refresh, "update")
-
-
-class MonthlyGmv(StreamJob):
-    """Keeps monthly totals live as orders arrive, get canceled or move to another month.
-
-    A narrow table holds what each order contributes. After a batch, the months it changed are summed again.
-    """
-
-    _CONTRIBUTION = ("order_id", PURCHASED, "order_status", "gmv", "is_late_delivery")
-
-    def start(self, updates: DataFrame, star: Star) -> StreamingQuery:
-        orders, totals = by_purchase_month(self.spark, f"{self.folder}/orders"), self._totals()
-        orders.recover()
-        if not orders.exists():
-            orders.replace(star["fct_orders"].select(*self._CONTRIBUTION))
-        # Summing all months here also repairs a stop between the two writes of a batch.
-        totals.replace(monthly_totals(orders.read()))
-
-        def refresh(changed: DataFrame, batch_id: int) -> None:
-            months = merge(orders, _fact_rows(star, changed).select(*self._CONTRIBUTION), ["order_id"])
-            untouched = ~F.coalesce("year_month", F.lit(orders.missing)).isin(months)
-            totals.replace(totals.read().where(untouched).unionByName(monthly_totals(orders.read(months))))
+            merge(fact, star.of_orders(staging.orders(orders)).plan("fct_orders"), ["order_id"])
 
         return self._each_batch(latest_updates(updates), refresh, "update")
 
-    def read(self) -> DataFrame:
-        return self._totals().read()
-
-    def _totals(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/totals")
-
-
-def _fact_rows(star: Star, raw_orders: DataFrame) -> DataFrame:
-    return star.of_orders(staging.orders(raw_orders)).plan("fct_orders")
-
 
 def _now(batch_id: int) -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
 class CustomerHistory(StreamJob):
-    """Snapshots the address history after each batch of customer rows, at the time that ``clock`` gives the batch."""
+    """Snapshots the address history after each batch of customer rows."""
 
     def start(self, rows: DataFrame, history: MonthlyTable, clock: Callable[[int], datetime] = _now) -> StreamingQuery:
+        """``clock`` gives each batch id its snapshot time; by default that is the current time in UTC."""
+
         def take_snapshot(people: DataFrame, batch_id: int) -> None:
             snapshot(history, people, PERSON, ADDRESS, clock(batch_id))
 

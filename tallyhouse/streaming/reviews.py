@@ -12,6 +12,7 @@ from tallyhouse.functions.rules import PURCHASED, is_late_delivery
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.plans import staging
 from tallyhouse.plans.views import dated
+from tallyhouse.streaming.copies import first_arrivals
 from tallyhouse.streaming.job import StreamJob
 
 REVIEW_PERIOD = timedelta(days=60)
@@ -21,24 +22,18 @@ class ReviewMatch(StreamJob):
     """Stores each different review written within ``REVIEW_PERIOD`` of its purchase, whichever arrives first.
 
     An order's reviews are dealt over ``spread`` state partitions, each with a copy of the narrow order row, so
-    that a much-reviewed order does not fall to one task.
+    that a much-reviewed order does not fall to one task. ``spread`` must stay the same when the job resumes.
     """
 
     def start(self, orders: DataFrame, reviews: DataFrame, spread: int = 4) -> StreamingQuery:
         review = ["order_id", "review_id", "review_score", "review_creation_date"]
-        dealt = (
-            staging.order_reviews(reviews)
-            .select(*review)
-            .dropna(subset=["order_id", "review_creation_date"])
-            .distinct()
-            .withColumn("salt", F.pmod(F.hash(*review), F.lit(spread)))
-        )
-        copied = (
-            dated(staging.orders(orders))
-            .select("order_id", PURCHASED, is_late_delivery().alias("is_late_delivery"))
-            .dropDuplicates(["order_id"])
-            .withColumn("salt", F.explode(F.lit(list(range(spread)))))
-        )
+        written = staging.order_reviews(reviews).select(*review).dropna(subset=["order_id", "review_creation_date"])
+        dealt = first_arrivals(written, review).withColumn("salt", F.pmod(F.hash(*review), F.lit(spread)))
+
+        late = is_late_delivery().alias("is_late_delivery")
+        placed = dated(staging.orders(orders)).select("order_id", PURCHASED, late)
+        copied = first_arrivals(placed, ["order_id"]).withColumn("salt", F.explode(F.lit(list(range(spread)))))
+
         in_period = seconds_between(PURCHASED, "review_creation_date").between(0, REVIEW_PERIOD.total_seconds())
         matches = dealt.join(copied, ["order_id", "salt"]).where(in_period).drop("salt")
         return self._writer(matches).start(self._matches_path(), format="parquet")

@@ -1,139 +1,133 @@
-"""Running totals of streams.
+"""Live totals of orders, GMV and sales.
 
-Only the removal of copies is streaming state. The joins run per batch, where the static table is first narrowed to
-the batch's keys; a stream-static join would shuffle all of it for every batch and could not split a hot key.
+The joins run per batch, where each static table is first narrowed to the batch's keys. A stream-static join would
+shuffle all of it for every batch and could not split a hot key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import ClassVar
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import rules
-from tallyhouse.functions.money import total
-from tallyhouse.functions.rules import LOOKBACK_DAYS, ORDER_STATUSES, PURCHASED
-from tallyhouse.functions.times import day_of, hour_start, month_label
-from tallyhouse.operators.joins import lookup, narrow_to, same_values
-from tallyhouse.operators.merge import merge
+from tallyhouse.functions.money import or_zero, total
+from tallyhouse.functions.rules import PURCHASED
+from tallyhouse.functions.times import hour_start, month_label
+from tallyhouse.operators.joins import lookup, narrow_to
 from tallyhouse.plans import staging
-from tallyhouse.plans.facts import item_fact, with_customer
-from tallyhouse.plans.rollups import ITEM_KEY
+from tallyhouse.plans.facts import with_customer
+from tallyhouse.plans.incremental import latest_updates
+from tallyhouse.plans.monthly import monthly_totals
+from tallyhouse.plans.rollups import ITEM_KEY, items_per_order
 from tallyhouse.plans.star import Star
 from tallyhouse.plans.views import dated
-from tallyhouse.sources.schemas import INGESTION_DATE
-from tallyhouse.sources.stored import MonthlyTable
+from tallyhouse.sources.stored import MonthlyTable, StoredTable
+from tallyhouse.streaming.copies import first_arrivals
 from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.running_totals import RunningTotals
 
-_BATCH = "last_batch_id"
-
-
-class _Totals(StreamJob):
-    """Adds each batch's totals to a stored table.
-
-    Every stored row notes the last batch it has absorbed, so a batch that is delivered again adds nothing.
-    """
-
-    # The group columns, of which the first is a time, and the measures that keep a maximum instead of a sum.
-    keys: ClassVar[tuple[str, ...]]
-    maxima: ClassVar[tuple[str, ...]] = ()
-
-    def read(self) -> DataFrame:
-        return self._table().read().drop(_BATCH)
-
-    def _table(self) -> MonthlyTable:
-        return MonthlyTable(self.spark, f"{self.folder}/totals", by=self.keys[0])
-
-    def _accumulate(self, stream: DataFrame, totals_of: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-        table = self._table()
-
-        def add(rows: DataFrame, batch_id: int) -> None:
-            totals = totals_of(rows).withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-            table.recover()
-            if table.exists():
-                merge(table, self._added(table.read(), totals), self.keys, null_keys=True)
-            else:
-                table.replace(totals)
-
-        return self._each_batch(stream, add)
-
-    def _added(self, stored: DataFrame, totals: DataFrame) -> DataFrame:
-        def combined(name: str):
-            new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
-            if name in self.keys:
-                return new
-            return F.greatest(new, old) if name in (*self.maxima, _BATCH) else F.coalesce(new + old, new)
-
-        both = totals.alias("new").join(stored.alias("old"), same_values(self.keys, "new", "old"), "left")
-        pending = both.where(~same_values([_BATCH], "new", "old"))
-        return pending.select(*(combined(field.name).cast(field.dataType).alias(field.name) for field in totals.schema))
-
+_BEFORE_ANY_BATCH = -1
 
-class HourlyOrders(_Totals):
-    """Counts dated orders, and canceled ones, per purchase hour and customer state."""
 
-    keys = ("hour_start", "customer_state")
+class HourlyOrders(StreamJob):
+    """Counts dated orders, and canceled ones, per purchase hour and customer state, to watch a sale day unfold."""
 
     def start(self, orders: DataFrame, star: Star) -> StreamingQuery:
-        def counts(new: DataFrame) -> DataFrame:
+        """``star`` supplies the customers."""
+        totals = self._totals()
+
+        def count(new: DataFrame, batch_id: int) -> None:
             placed = with_customer(new, narrow_to(star["stg_customers"], new, "customer_id"))
-            return placed.groupBy(hour_start(PURCHASED).alias("hour_start"), "customer_state").agg(
+            counts = placed.groupBy(hour_start(PURCHASED).alias("hour_start"), "customer_state").agg(
                 F.count("*").alias("order_count"), F.count_if(rules.is_canceled()).alias("canceled_orders")
             )
+            totals.add(counts, batch_id)
 
         needed = dated(staging.orders(orders)).select("order_id", "customer_id", "order_status", PURCHASED)
-        return self._accumulate(needed.dropDuplicates(["order_id"]), counts)
+        return self._each_batch(first_arrivals(needed, ["order_id"]), count)
 
+    def read(self) -> DataFrame:
+        return self._totals().read()
 
-class SellerSales(_Totals):
-    """Keeps each seller's sold units, their value and the latest sale per purchase month."""
+    def _totals(self) -> RunningTotals:
+        return RunningTotals(StoredTable(self.spark, f"{self.folder}/totals"), ["hour_start", "customer_state"])
 
-    keys = ("year_month", "seller_id")
-    maxima = ("last_sale_at",)
+
+class SellerSales(StreamJob):
+    """Keeps each seller's sold units, their value and the latest sale per purchase month."""
 
     def start(self, items: DataFrame, star: Star) -> StreamingQuery:
-        def sales(new: DataFrame) -> DataFrame:
+        """``star`` supplies the orders."""
+        totals = self._totals()
+
+        def add_sales(new: DataFrame, batch_id: int) -> None:
             orders = dated(narrow_to(star["stg_orders"], new, "order_id")).where(rules.is_sale())
-            return (
-                item_fact(new, orders)
-                .groupBy("seller_id", month_label(PURCHASED).alias("year_month"))
-                .agg(
-                    F.count("*").alias("item_count"),
-                    total("item_total_value").alias("sales_value"),
-                    F.max(PURCHASED).alias("last_sale_at"),
-                )
+            sold = lookup(new, orders.dropDuplicates(["order_id"]), "order_id", "inner")
+            sales = sold.groupBy("seller_id", month_label(PURCHASED).alias("year_month")).agg(
+                F.count("*").alias("item_count"),
+                total("value").alias("sales_value"),
+                F.max(PURCHASED).alias("last_sale_at"),
             )
+            totals.add(sales, batch_id)
+
+        needed = staging.order_items(items).select(*ITEM_KEY, "seller_id", rules.item_total_value().alias("value"))
+        return self._each_batch(first_arrivals(needed, ITEM_KEY), add_sales)
 
-        return self._accumulate(staging.order_items(items).dropDuplicates(ITEM_KEY), sales)
+    def read(self) -> DataFrame:
+        return self._totals().read()
+
+    def _totals(self) -> RunningTotals:
+        # These totals grow with the sellers, so a batch rewrites only the months that it has sales in.
+        table = MonthlyTable(self.spark, f"{self.folder}/totals", by="last_sale_at")
+        return RunningTotals(table, ["seller_id", "year_month"], maxima=["last_sale_at"])
 
 
-class QualityMonitor(_Totals):
-    """Counts the order feed's rows, copies, faults and late reports per arrival day."""
+class MonthlyGmv(StreamJob):
+    """Keeps ``monthly_totals`` live as orders arrive, get canceled or move to another month.
 
-    keys = (INGESTION_DATE,)
+    An order's new state is added to the totals and the state it replaces is taken out again. Each batch's states
+    are logged for that purpose, so a batch writes only its own orders and one row per month.
+    """
 
     def start(self, updates: DataFrame, star: Star) -> StreamingQuery:
-        customer, first = F.col("customer_id"), F.col("update_id").isNotNull()
-        faults = {
-            "null_customer": customer.isNull(),
-            "unknown_customer": customer.isNotNull() & F.col("is_known").isNull(),
-            "bad_status": ~F.col("order_status").isin(*ORDER_STATUSES),
-            "undated": F.col(PURCHASED).isNull(),
-            "beyond_lookback": F.datediff(day_of(INGESTION_DATE), day_of(PURCHASED)) > LOOKBACK_DAYS,
-        }
-
-        def counts(rows: DataFrame) -> DataFrame:
-            known = narrow_to(star["stg_customers"], rows, "customer_id").withColumn("is_known", F.lit(True))
-            return with_customer(rows, known).groupBy(INGESTION_DATE).agg(
-                F.count_if(~first).alias("row_count"),
-                (F.count_if(~first) - F.count_if(first)).alias("repeated_rows"),
-                *(F.count_if(first & fault).alias(name) for name, fault in faults.items()),
-            )
+        """``star`` supplies the orders to start from and all items. Neither may change while the job is in use."""
+        totals = self._totals()
+        totals.table.recover()
+        if not totals.table.exists():
+            totals.add(monthly_totals(star.plan("fct_orders")), _BEFORE_ANY_BATCH)
 
-        # Each update comes through once in full, and once more for every arrival with nothing but its day.
-        firsts = staging.typed(updates, "orders").select("update_id", INGESTION_DATE, customer, "order_status", PURCHASED)
-        both = firsts.dropDuplicates(["update_id"]).unionByName(updates.select(INGESTION_DATE), allowMissingColumns=True)
-        return self._accumulate(both, counts)
+        def restate(states: DataFrame, batch_id: int) -> None:
+            # Exported rows have no update id, and so lose to any update.
+            earlier = self._log(states, batch_id).unionByName(star["raw_orders"], allowMissingColumns=True)
+            replaced = latest_updates(narrow_to(earlier, states, "order_id"))
+            values = items_per_order(narrow_to(star["stg_order_items"], states, "order_id"))
+            totals.add(_net_change(states, replaced, values), batch_id)
+
+        return self._each_batch(latest_updates(updates), restate, "update")
+
+    def read(self) -> DataFrame:
+        return self._totals().read().where(F.col("order_count") > 0)
+
+    def _totals(self) -> RunningTotals:
+        return RunningTotals(StoredTable(self.spark, f"{self.folder}/totals"), ["year_month"])
+
+    def _log(self, states: DataFrame, batch_id: int) -> DataFrame:
+        """Log one batch's order states and return those of all batches before it."""
+        path = f"{self.folder}/states"
+        states.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
+        logged = self.spark.read.schema(states.schema).parquet(path)
+        return logged.where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+def _net_change(states: DataFrame, replaced: DataFrame, values: DataFrame) -> DataFrame:
+    """What ``monthly_totals`` gains when the raw order rows ``states`` take the place of ``replaced``."""
+    sign = F.col("sign")
+    signed = states.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+    orders = staging.typed(signed, "orders").join(values, "order_id", "left")
+    return orders.groupBy(month_label(PURCHASED).alias("year_month")).agg(
+        total(sign * rules.gmv("total_order_value")).alias("gmv"),
+        F.sum(sign).alias("order_count"),
+        or_zero(F.sum(F.when(rules.is_canceled(), sign))).alias("canceled_orders"),
+        or_zero(F.sum(F.when(rules.is_late_delivery(), sign))).alias("late_orders"),
+    )
