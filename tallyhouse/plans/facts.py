@@ -9,7 +9,6 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.rules import APPROVED, DELIVERED, ESTIMATED, PERSON, PURCHASED
 from tallyhouse.functions.times import whole_days_between
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.picks import without_copies
 from tallyhouse.plans.rollups import ITEM_KEY
 
 
@@ -22,9 +21,9 @@ def with_order(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each item of a known order once, with that order's columns. ``orders`` must hold each order once.
 
     Copies of items are dropped after the join, which has already brought them together. The largest table is
-    thus shuffled once, and a second time only if a hot order had to be split.
+    thus shuffled once. If a hot order had to be split, each task drops its own copies before a second shuffle.
     """
-    return without_copies(lookup(items, orders, "order_id", "inner"), ITEM_KEY)
+    return lookup(items, orders, "order_id", "inner").dropDuplicates(ITEM_KEY)
 
 
 def order_fact(

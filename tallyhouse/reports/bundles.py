@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import component_roots
@@ -10,6 +10,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.warehouse import open_star
 from tallyhouse.sources.scratch import materialize
 
+_SALTS = 4096
+
 
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group orders that shared reviews tie together, directly or through other orders.
@@ -25,5 +27,16 @@ def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     roots = component_roots(edges).toDF("order_id", "root")
     orders = edges.groupBy("order_id").agg(F.count_if(F.col("order_id") == F.col("first_order")).alias("reviews"))
     placed = orders.join(roots, "order_id", "left").withColumn("group_id", F.coalesce("root", "order_id"))
-    groups = placed.groupBy("group_id").agg(F.count("*").alias("group_orders"), F.sum("reviews").alias("group_reviews"))
-    return lookup(placed, groups, "group_id").select("order_id", *groups.columns)
+    return _with_group_sizes(placed)
+
+
+def _with_group_sizes(orders: DataFrame) -> DataFrame:
+    """Links chain, so one group may swallow nearly all orders. Groups are therefore salted for the join."""
+    salted = orders.withColumn("salt", F.pmod(F.xxhash64("order_id"), F.lit(_SALTS)))
+    # The window sees at most one row per salt.
+    group = Window.partitionBy("group_id")
+    sizes = salted.groupBy("group_id", "salt").agg(
+        F.sum(F.count("*")).over(group).alias("group_orders"),
+        F.sum(F.sum("reviews")).over(group).alias("group_reviews"),
+    )
+    return salted.join(sizes, ["group_id", "salt"]).select("order_id", "group_id", "group_orders", "group_reviews")

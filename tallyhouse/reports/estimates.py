@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rules import PERSON, PURCHASED
 from tallyhouse.functions.times import month_label, month_number
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.picks import without_copies
 from tallyhouse.plans.facts import with_customer
 from tallyhouse.plans.rollups import ITEM_KEY
 from tallyhouse.plans.views import dated, with_category
@@ -27,11 +26,11 @@ QUANTILE_ACCURACY = 2_000
 def extend_buyer_sketches(table: StoredTable, orders: DataFrame) -> None:
     """Add the buyers of ``orders`` to the stored sketch of each month. Adding a buyer again changes nothing."""
     buyers = dated(orders).dropna(subset=PERSON).groupBy(month_label(PURCHASED).alias("year_month"))
-    sketches = buyers.agg(F.hll_sketch_agg(F.xxhash64(PERSON), SKETCH_BITS).alias("sketch"))
-    table.recover()
-    if table.exists():
-        sketches = sketches.unionByName(table.read()).groupBy("year_month").agg(F.hll_union_agg("sketch").alias("sketch"))
-    table.replace(sketches)
+    table.absorb(buyers.agg(F.hll_sketch_agg(F.xxhash64(PERSON), SKETCH_BITS).alias("sketch")), _united)
+
+
+def _united(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).groupBy("year_month").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def active_customers(sketches: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str, sketch_dir: str
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of item prices per category, each a price that really occurs."""
     star = open_star(spark, data_dir)
-    items = without_copies(with_category(star["stg_order_items"].dropna(subset="price"), star), ITEM_KEY)
+    items = with_category(star["stg_order_items"].dropna(subset="price").dropDuplicates(ITEM_KEY), star)
     percents = (50, 90, 99)
     prices = F.percentile_approx("price", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return items.groupBy("product_category").agg(

@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tallyhouse.plain_sql import with_inputs
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -20,6 +22,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of SQL that may select from the folder's tables and from the library's plain statements."""
+    with connect(data_dir) as connection:
+        return connection.execute(with_inputs(sql)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """Assert equal column names, types and rows, in any order. Returns the number of rows."""
     with connect(data_dir) as connection:
