@@ -14,6 +14,7 @@ RATE = "decimal(20,4)"
 
 
 def or_zero(value: Column | str) -> Column:
+    """Zero in place of null."""
     return F.coalesce(value, F.lit(0))
 
 
@@ -23,6 +24,7 @@ def to_cents(amount: Column | str) -> Column:
 
 
 def from_cents(cents: Column) -> Column:
+    """The inverse of ``to_cents``."""
     return (cents.cast("decimal(20,0)") * Decimal("0.01")).cast(AMOUNT)
 
 

@@ -37,6 +37,7 @@ def is_sale() -> Column:
 
 
 def is_canceled() -> Column:
+    """Unavailable orders bring in nothing either, but do not count as canceled."""
     return F.col("order_status").eqNullSafe("canceled")
 
 

@@ -47,6 +47,7 @@ def midnight_after(moment: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Negative if ``end`` is the earlier."""
     return (as_column(end) - as_column(start)).cast("bigint")
 
 
@@ -56,10 +57,12 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
 
 
 def start_of(day: date) -> datetime:
+    """The midnight that starts the day."""
     return datetime.combine(day, time.min)
 
 
 def end_of(day: date) -> datetime:
+    """The midnight that ends the day."""
     return start_of(day) + timedelta(days=1)
 
 

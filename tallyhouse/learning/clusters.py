@@ -32,6 +32,7 @@ def learn_clusters(habits: DataFrame, clusters: int = 5, seed: int = 1) -> Pipel
 
 
 def with_cluster(model: PipelineModel, habits: DataFrame) -> DataFrame:
+    """Add the ``cluster_id`` of the nearest centre."""
     return model.transform(_with_point(habits)).drop("point", "scaled")
 
 

@@ -29,44 +29,62 @@ HALF_LIFE_DAYS = 28
 # The trend is a straight line through this many of the latest days.
 TREND_DAYS = 182
 
+# The trend may multiply or divide a level by at most this.
+STRONGEST_TREND = 2.0
+
 # A sale day is scaled down to this multiple of the median of the two weeks around it.
 SALE_DAY_FACTOR = 2
 
 
 def forecast(history: DataFrame, start: date, days: int) -> DataFrame:
     """From ``items`` per ``product_category`` and ``date_day`` before ``start``: ``forecast_items`` from then on."""
-    offset = F.datediff("date_day", F.lit(start))
-    market = materialize(_market_days(history, start).withColumn("weight", F.pow(2, offset / HALF_LIFE_DAYS)))
-    weights = market.select("date_day", share(F.col("weight") * share("usual", "items"), _overall(F.sum("weight"))))
-    levels = (
-        history.join(weights.toDF("date_day", "weight"), "date_day")
-        .groupBy("product_category")
-        .agg(or_zero(F.sum(F.col("items") * F.col("weight"))).alias("level"))
+    market = materialize(_market_days(history, start))
+    horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
+    expected = F.col("level") * _trend(market, start) * F.coalesce("rhythm", F.lit(1))
+    return (
+        _levels(history, market)
+        .withColumn("date_day", horizon)
+        .join(_weekly_rhythm(market), F.weekday("date_day") == F.col("weekday"), "left")
+        .select("product_category", "date_day", expected.alias("forecast_items"))
     )
 
-    # The level describes the weighted middle of the history; the trend carries it from there to each target day.
-    market_level = share(F.sum(F.col("usual") * F.col("weight")), F.sum("weight"))
-    slope = F.regr_slope(F.when(offset >= -TREND_DAYS, F.col("usual")), offset)
-    middle = share(F.sum(offset * F.col("weight")), F.sum("weight"))
-    growth_per_day, middle = market.agg(or_zero(share(slope, market_level)), or_zero(middle)).first()
-    trend = clip(1 + growth_per_day * (offset - middle), 0.5, 2.0)
-    rhythm = market.groupBy(F.weekday("date_day").alias("weekday")).agg(
-        share(F.avg("usual"), _overall(F.avg(F.avg("usual")))).alias("rhythm")
-    )
-    targets = levels.withColumn("date_day", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))))
-    return targets.join(rhythm, F.weekday("date_day") == F.col("weekday"), "left").select(
-        "product_category", "date_day", (F.col("level") * trend * F.coalesce("rhythm", F.lit(1))).alias("forecast_items")
-    )
+
+def _days_after(start: date) -> Column:
+    return F.datediff("date_day", F.lit(start))
 
 
 def _market_days(history: DataFrame, start: date) -> DataFrame:
-    """One row per calendar day: all ``items`` sold, and the ``usual`` number with sale days scaled down."""
+    """Per calendar day: all ``items`` sold, the ``usual`` number with sale days scaled down, and its ``weight``."""
     first = history.agg(F.min("date_day").alias("first"))
     calendar = first.select(F.explode(F.sequence("first", F.lit(start - timedelta(1)))).alias("date_day"))
     sold = history.groupBy("date_day").agg(F.sum("items").alias("items"))
     typical = F.percentile("items", 0.5).over(Window.orderBy("date_day").rowsBetween(-7, 7))
     usual = F.least(or_zero("items"), SALE_DAY_FACTOR * typical)
-    return calendar.join(sold, "date_day", "left").withColumn("usual", usual)
+    weight = F.pow(2, _days_after(start) / HALF_LIFE_DAYS)
+    return calendar.join(sold, "date_day", "left").withColumns({"usual": usual, "weight": weight})
+
+
+def _levels(history: DataFrame, market: DataFrame) -> DataFrame:
+    """Each category's weighted mean of daily units, with sale days scaled down as they are for the whole market."""
+    weight = share(F.col("weight") * share("usual", "items"), _overall(F.sum("weight")))
+    weighted = history.join(market.select("date_day", weight.alias("weight")), "date_day")
+    return weighted.groupBy("product_category").agg(or_zero(F.sum(F.col("items") * F.col("weight"))).alias("level"))
+
+
+def _trend(market: DataFrame, start: date) -> Column:
+    """The factor that carries a level from the weighted middle of the history to ``date_day``."""
+    day, weight = _days_after(start), F.col("weight")
+    level = share(F.sum(F.col("usual") * weight), F.sum(weight))
+    slope = F.regr_slope(F.when(day >= -TREND_DAYS, F.col("usual")), day)
+    centre = share(F.sum(day * weight), F.sum(weight))
+    growth_per_day, middle = market.agg(or_zero(share(slope, level)), or_zero(centre)).first()
+    return clip(1 + growth_per_day * (day - middle), 1 / STRONGEST_TREND, STRONGEST_TREND)
+
+
+def _weekly_rhythm(market: DataFrame) -> DataFrame:
+    """Each weekday's usual sales over those of an average day."""
+    rhythm = share(F.avg("usual"), _overall(F.avg(F.avg("usual"))))
+    return market.groupBy(F.weekday("date_day").alias("weekday")).agg(rhythm.alias("rhythm"))
 
 
 def _overall(aggregate: Column) -> Column:
@@ -77,12 +95,17 @@ def _overall(aggregate: Column) -> Column:
 def backtest(sales: DataFrame, start: date, days: int) -> DataFrame:
     """``forecast`` beside the ``actual_items`` and the ``baseline_items``, which repeat the last known week."""
     rows = forecast(sales.where(F.col("date_day") < start), start, days)
-    same_weekday_before = F.date_add(F.lit(start), F.datediff("date_day", F.lit(start)) % 7 - 7)
-    for name, day in (("actual_items", F.col("date_day")), ("baseline_items", same_weekday_before)):
-        asked, sold = rows.withColumn("day", day).alias("asked"), sales.withColumnRenamed("date_day", "day").alias("sold")
-        found = asked.join(sold, same_values(["product_category", "day"], "asked", "sold"), "left")
-        rows = found.select(*(f"asked.{column}" for column in rows.columns), or_zero("items").alias(name))
-    return rows
+    same_weekday_before = F.date_add(F.lit(start), _days_after(start) % 7 - 7)
+    rows = _with_sales(rows, sales, F.col("date_day"), "actual_items")
+    return _with_sales(rows, sales, same_weekday_before, "baseline_items")
+
+
+def _with_sales(rows: DataFrame, sales: DataFrame, day: Column, name: str) -> DataFrame:
+    """Add what each row's category sold on ``day``."""
+    asked = rows.withColumn("day", day).alias("asked")
+    sold = sales.withColumnRenamed("date_day", "day").alias("sold")
+    found = asked.join(sold, same_values(["product_category", "day"], "asked", "sold"), "left")
+    return found.select(*(f"asked.{column}" for column in rows.columns), or_zero("items").alias(name))
 
 
 def errors(tested: DataFrame) -> Row:
@@ -96,7 +119,8 @@ def category_demand_forecast(
 ) -> DataFrame:
     """Forecast each category's daily units from ``start`` on, from earlier sales alone, beside what was sold."""
     star = open_star(spark, data_dir)
-    sales = with_category(dated(sold_items(star)), star).groupBy("product_category", day_of(PURCHASED).alias("date_day"))
-    tested = materialize(backtest(materialize(sales.agg(F.count("*").alias("items"))), start, days))
+    sold = with_category(dated(sold_items(star)), star)
+    sales = sold.groupBy("product_category", day_of(PURCHASED).alias("date_day")).agg(F.count("*").alias("items"))
+    tested = materialize(backtest(materialize(sales), start, days))
     log.info("demand: root mean squared error %s, against %s for repeating the last week", *errors(tested))
     return tested.select("product_category", "date_day", "actual_items", "forecast_items")

@@ -1,6 +1,9 @@
 """Data-quality checks on any table. A check lists its violations and passes if there are none.
 
 Null offends only ``NotNull``, though in ``UniqueCombination`` it groups like any other value.
+
+Every check has the same shape: pick the rows it concerns, count them per group, and judge each group. That lets
+``count_failures`` run all checks of a table in one scan and one shuffle.
 """
 
 from __future__ import annotations
@@ -15,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.joins import union_all
 
 Tables = Mapping[str, DataFrame]
 
+ROW_COUNT = "row_count"
+_CHECK, _IS_PARENT, _HAS_PARENT = "_check", "_is_parent", "_has_parent"
+
 
 class Check(ABC):
     """A rule for ``rows``. Rules that involve another table look it up by name in ``tables``."""
@@ -26,32 +31,47 @@ class Check(ABC):
     name: ClassVar[str]
     column: str
 
+    @property
+    def groups_by(self) -> Sequence[str]:
+        return [self.column]
+
+    def concerns(self) -> Column:
+        """True for the rows that the check looks at."""
+        return F.col(self.column).isNotNull()
+
     @abstractmethod
+    def failures(self) -> Column:
+        """How many failures one group of concerned rows stands for."""
+
     def violations(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
-        """The offending rows, or the offending values with their ``row_count``."""
+        """The offending values with their ``row_count``."""
+        return self._groups(rows).where(self.failures() > 0)
 
-    def failures(self) -> Column:
-        """The aggregate over ``violations`` that a report shows."""
-        return F.count("*")
+    def _groups(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.concerns()).groupBy(*self.groups_by).agg(F.count("*").alias(ROW_COUNT))
 
 
 class RowCheck(Check):
-    """A rule that each row meets or breaks on its own, so that many such rules can share one scan."""
+    """A rule that each row meets or breaks on its own. It concerns just the rows that break it."""
 
-    @abstractmethod
-    def offends(self) -> Column:
-        """True for an offending row."""
+    groups_by = ()
 
-    def violations(self, rows, tables=None):
-        return rows.where(self.offends())
+    def failures(self) -> Column:
+        return F.col(ROW_COUNT)
+
+    def violations(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
+        """The offending rows."""
+        return rows.where(self.concerns())
 
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
+    """Every row must have a value."""
+
     name = "not_null"
     column: str
 
-    def offends(self):
+    def concerns(self) -> Column:
         return F.col(self.column).isNull()
 
 
@@ -63,31 +83,40 @@ class AcceptedRange(RowCheck):
     column: str
     minimum: int | Decimal
 
-    def offends(self):
+    def concerns(self) -> Column:
         return F.col(self.column) < self.minimum
 
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
+    """Values must be among ``values``. Each other value is one failure, however many rows hold it."""
+
     name = "accepted_values"
     column: str
     values: Sequence[str] | Sequence[int]
 
-    def violations(self, rows, tables=None):
-        return _counted(rows.where(~F.col(self.column).isin(*self.values)), self.column)
+    def concerns(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
+    def failures(self) -> Column:
+        return F.lit(1)
 
 
 @dataclass(frozen=True)
 class Unique(Check):
+    """No value may occur twice. Each repeated value is one failure."""
+
     name = "unique"
     column: str
 
-    def violations(self, rows, tables=None):
-        return _counted(rows.where(F.col(self.column).isNotNull()), self.column).where("row_count > 1")
+    def failures(self) -> Column:
+        return _once_if_repeated()
 
 
 @dataclass(frozen=True)
 class UniqueCombination(Check):
+    """No two rows may agree in all ``columns``. Each repeated combination is one failure."""
+
     name = "unique_combination"
     columns: Sequence[str]
 
@@ -95,48 +124,76 @@ class UniqueCombination(Check):
     def column(self) -> str:
         return ",".join(self.columns)
 
-    def violations(self, rows, tables=None):
-        return _counted(rows, *self.columns).where("row_count > 1")
+    @property
+    def groups_by(self) -> Sequence[str]:
+        return self.columns
+
+    def concerns(self) -> Column:
+        return F.lit(True)
+
+    def failures(self) -> Column:
+        return _once_if_repeated()
 
 
 @dataclass(frozen=True)
 class Relationship(Check):
-    """Values must occur in the table ``parent``: in its column ``field``, or else the one of the same name."""
+    """Values must occur in the table ``parent``: in its column ``field``, or else the one of the same name.
+
+    Each row without a parent is one failure.
+    """
 
     name = "relationships"
     column: str
     parent: str
     field: str | None = None
 
-    def violations(self, rows, tables=None):
-        # Both sides are counted per value first, so a hot key weighs no more than any other, and the parent's
-        # shuffle is the very one that its own Unique check needs.
-        field = self.field or self.column
-        used = _counted(rows.where(F.col(self.column).isNotNull()), self.column)
-        known = _counted(tables[self.parent].where(F.col(field).isNotNull()), field).toDF(self.column, "_parents")
-        return used.join(known, self.column, "left").where("_parents IS NULL").drop("_parents")
-
-    def failures(self):
-        return or_zero(F.sum("row_count"))
+    def failures(self) -> Column:
+        return F.when(~F.col(_HAS_PARENT), F.col(ROW_COUNT))
 
+    def violations(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
+        return self._groups(rows).join(self.parent_keys(tables).distinct(), self.column, "left_anti")
 
-def _counted(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
+    def parent_keys(self, tables: Tables) -> DataFrame:
+        return tables[self.parent].select(F.col(self.field or self.column).alias(self.column))
 
 
 def count_failures(rows: DataFrame, checks: Sequence[Check], tables: Tables | None = None) -> DataFrame:
-    """One row per check: ``column_name``, ``check_name`` and ``failures``."""
-
-    def result(check: Check, failures: Column) -> Column:
-        names = F.lit(check.column).alias("column_name"), F.lit(check.name).alias("check_name")
-        return F.struct(*names, failures.alias("failures"))
-
-    parts = [
-        check.violations(rows, tables).agg(F.array(result(check, check.failures())).alias("results"))
-        for check in checks
-        if not isinstance(check, RowCheck)
-    ]
-    in_one_scan = [result(check, F.count_if(check.offends())) for check in checks if isinstance(check, RowCheck)]
-    if in_one_scan:
-        parts.append(rows.agg(F.array(*in_one_scan).alias("results")))
-    return union_all(parts).select(F.inline("results"))
+    """One row per check: ``column_name``, ``check_name`` and ``failures``.
+
+    The keys of parent tables are counted along with the rows, so there is no join, and each task counts its own
+    rows before the shuffle, so a hot key weighs no more than any other.
+    """
+    entries = _entries(rows, checks)
+    keys = entries.columns
+    entries = entries.withColumn(_IS_PARENT, F.lit(False))
+    for number, check in enumerate(checks):
+        if isinstance(check, Relationship):
+            parents = check.parent_keys(tables).withColumns({_CHECK: F.lit(number), _IS_PARENT: F.lit(True)})
+            entries = entries.unionByName(parents, allowMissingColumns=True)
+    groups = entries.groupBy(*keys).agg(
+        F.count_if(~F.col(_IS_PARENT)).alias(ROW_COUNT), F.bool_or(_IS_PARENT).alias(_HAS_PARENT)
+    )
+    results = (
+        F.struct(
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.name).alias("check_name"),
+            or_zero(F.sum(F.when(F.col(_CHECK) == number, check.failures()))).alias("failures"),
+        )
+        for number, check in enumerate(checks)
+    )
+    return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def _entries(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row once per check that it concerns: the check's number, and null in all columns it does not group by."""
+    users: dict[str, list[int]] = {}
+    for number, check in enumerate(checks):
+        for column in check.groups_by:
+            users.setdefault(column, []).append(number)
+    concerned = F.array(*(F.when(check.concerns(), number) for number, check in enumerate(checks)))
+    keys = (F.when(F.col(_CHECK).isin(numbers), F.col(column)).alias(column) for column, numbers in users.items())
+    return rows.withColumn(_CHECK, F.explode(concerned)).dropna(subset=_CHECK).select(_CHECK, *keys)
+
+
+def _once_if_repeated() -> Column:
+    return (F.col(ROW_COUNT) > 1).cast("int")

@@ -24,6 +24,7 @@ def history_table(spark: SparkSession, path: str) -> MonthlyTable:
 
 
 def current_versions(history: DataFrame) -> DataFrame:
+    """The open version of each key."""
     return history.where(F.col(VALID_TO).isNull())
 
 
@@ -46,6 +47,7 @@ def snapshot(table: MonthlyTable, rows: DataFrame, key: str, tracked: Sequence[s
 
 
 def newest_version_time(table: MonthlyTable) -> datetime | None:
+    """When the latest version was opened, or None for a history without any."""
     return table.read([OPEN]).agg(F.max(VALID_FROM)).first()[0] if table.exists() else None
 
 
@@ -73,7 +75,8 @@ def _one_per_key(versions: DataFrame, key: str) -> DataFrame:
     """Each key with its row as the struct ``new``. A null or repeated key fails the job."""
     sound = F.col(key).isNotNull() & (F.count("*") == 1)
     failure = F.raise_error(F.lit(f"the snapshot has a null or repeated {key}"))
-    return versions.groupBy(key).agg(F.when(sound, F.first(F.struct(*versions.columns))).otherwise(failure).alias("new"))
+    row = F.first(F.struct(*versions.columns))
+    return versions.groupBy(key).agg(F.when(sound, row).otherwise(failure).alias("new"))
 
 
 def replay(sightings: DataFrame, key: str, tracked: Sequence[str], prefer: str) -> DataFrame:

@@ -23,10 +23,12 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> GroupedDat
 
 
 def size() -> Column:
+    """The number of values."""
     return F.sum("_copies")
 
 
 def mean() -> Column:
+    """The mean as a double."""
     return F.sum(F.col("_value").cast("double") * F.col("_copies")) / size()
 
 

@@ -17,10 +17,6 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def names() -> list[str]:
-    return sorted(_statements())
-
-
 def plain_sql(name: str) -> str:
     """The named statement, ready to run over views of the exported tables."""
     return with_inputs(_statements()[name])
@@ -32,7 +28,7 @@ def with_inputs(text: str) -> str:
 
     def resolve(statement: str) -> str:
         statement = Template(statement).safe_substitute(_statements())
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement, re.IGNORECASE):
             if name in _statements() and name not in needed:
                 needed[name] = resolve(_statements()[name])
         return statement

@@ -16,10 +16,12 @@ ZIP = "zip_code_prefix"
 
 
 def product_dimension(products: DataFrame) -> DataFrame:
+    """The staged products, with the English name as their ``product_category``."""
     return products.withColumnRenamed("product_category_name_english", "product_category")
 
 
 def seller_dimension(sellers: DataFrame) -> DataFrame:
+    """The staged sellers as they are."""
     return sellers.select(*COLUMNS["sellers"])
 
 
@@ -66,11 +68,13 @@ def with_position(rows: DataFrame, positions: DataFrame, zip_column: str, name:
 def geolocation_dimension(points: DataFrame) -> DataFrame:
     """``zip_positions`` with the commonest spelling of each prefix's city and state."""
     fields = ["city", "state"]
-    spellings = points.unpivot(ZIP, fields, "field", "value").where("value != ''").groupBy(ZIP, "field", "value").count()
+    named = points.unpivot(ZIP, fields, "field", "value").where("value != ''")
+    spellings = named.groupBy(ZIP, "field", "value").count()
     ranking = F.struct(-F.col("count"), "value")
     names = spellings.groupBy(ZIP).agg(*(_least(field, ranking)["value"].alias(field) for field in fields))
     return zip_positions(points).join(names, ZIP, "left")
 
 
 def _least(field: str, value: Column) -> Column:
+    """Aggregate: the least value among the unpivoted rows of one field."""
     return F.min(F.when(F.col("field") == field, value))

@@ -39,4 +39,5 @@ def monthly_gmv(orders: DataFrame) -> DataFrame:
 
 
 def in_month_order(mart: DataFrame) -> DataFrame:
+    """A stored table has no order, so readers of the mart sort it with this."""
     return mart.orderBy(F.asc_nulls_last("year_month"))

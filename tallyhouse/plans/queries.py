@@ -33,22 +33,36 @@ REFRESH_DAYS = (date(2018, 4, 3), date.max)
 
 
 def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw order row, with its five times typed."""
+    """Every raw order row, with its five times typed.
+
+    Nothing is filtered and copies stay, so that the checks see the source as it is. A bare date is midnight, empty
+    text is null, and any other text that is no time fails the job.
+    """
     return open_star(spark, data_dir)["stg_orders"]
 
 
 def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw item row, with its number, shipping limit and amounts typed."""
+    """Every raw item row, with its number, shipping limit and amounts typed.
+
+    Amounts are rounded to cents. Empty or malformed text in a number fails the job instead of becoming a null that
+    would silently lower GMV.
+    """
     return open_star(spark, data_dir)["stg_order_items"]
 
 
 def stg_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw payment row, with its numbers and amount typed."""
+    """Every raw payment row, with its numbers and amount typed.
+
+    Payments have no key, so all rows stay. Empty or malformed text in a number fails the job.
+    """
     return open_star(spark, data_dir)["stg_order_payments"]
 
 
 def stg_order_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw review row, with its score and times typed and empty comments null."""
+    """Every raw review row, with its score and times typed and empty comments null.
+
+    Scores off the scale are kept for the checks to find, and comment text is not trimmed or normalised.
+    """
     return open_star(spark, data_dir)["stg_order_reviews"]
 
 
@@ -68,39 +82,55 @@ def stg_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def int_order_items_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item counts, price, freight and value per order."""
+    """Item counts, price, freight and value for each order id among the items, known or not.
+
+    Copies of an item count once. A sum without any value is null, and so is then the order's value.
+    """
     return open_star(spark, data_dir)["int_order_items_agg"]
 
 
 def int_order_payments_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount paid, most instalments and main method per order."""
+    """Amount paid, most instalments and main method for each order id among the payments.
+
+    Every row counts, since two equal payments may both be real. The main method is that of the largest single
+    payment; among equal ones the greater name wins.
+    """
     return open_star(spark, data_dir)["int_order_payments_agg"]
 
 
 def int_order_reviews_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest review per order."""
+    """The latest review of each order, so that an order reviewed twice has one score."""
     return open_star(spark, data_dir)["int_order_reviews_dedup"]
 
 
 def fct_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store and check the order fact."""
+    """Store and check the order fact: one row per order with its buyer, GMV, payments, review and delivery.
+
+    Undated and itemless orders are included. The table is partitioned by purchase month.
+    """
     return publish(Warehouse(spark, warehouse_dir), open_star(spark, data_dir), "fct_orders")
 
 
 def fct_order_items(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store and check the item fact."""
+    """Store and check the item fact: one row per unit of a known order, with that order's status and time.
+
+    The table is partitioned by purchase month. Unknown products and sellers are kept, and reported by the checks.
+    """
     return publish(Warehouse(spark, warehouse_dir), open_star(spark, data_dir), "fct_order_items")
 
 
 def dim_sellers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store and check the seller dimension."""
+    """Store and check the seller dimension: every seller with its address, whether or not it has sold."""
     return publish(Warehouse(spark, warehouse_dir), open_star(spark, data_dir), "dim_sellers")
 
 
 def dim_products(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, seed_file: str | None = None
 ) -> DataFrame:
-    """Store and check the product dimension, translating categories by the CSV ``seed_file`` if one is given."""
+    """Store and check the product dimension: every product with its English category and typed sizes.
+
+    Categories are translated by the CSV ``seed_file`` if one is given, and else by the data folder's own seed.
+    """
     star = open_star(spark, data_dir)
     if seed_file:
         star = star.reading(category_translation=lambda: read_seed(spark, seed_file))
@@ -108,31 +138,46 @@ def dim_products(
 
 
 def dim_dates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store and check the calendar."""
+    """Store and check the calendar: every day from the first purchase to the last, with its calendar parts."""
     return publish(Warehouse(spark, warehouse_dir), open_star(spark, data_dir), "dim_dates")
 
 
 def dim_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One position, city and state per zip prefix."""
+    """One position, city and state per zip prefix, from its many and often dirty address points.
+
+    The position is the median of the different points that lie on the globe. City and state are the commonest
+    spellings, with ties going to the smallest.
+    """
     points = dimensions.address_points(open_star(spark, data_dir)["raw_geolocation"])
     return dimensions.geolocation_dimension(materialize(points))
 
 
 def mart_monthly_gmv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store and check the monthly GMV mart, and return it in month order."""
+    """Store and check the monthly GMV mart, and return it in month order.
+
+    One row per purchase month, with GMV, its running total and growth, and the shares of orders that were canceled
+    or late. Undated orders form a null month, which comes last.
+    """
     mart = publish(Warehouse(spark, warehouse_dir), open_star(spark, data_dir), "mart_monthly_gmv")
     return monthly.in_month_order(mart)
 
 
 def customer_representative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One customer row per person: what a snapshot of the history sees."""
+    """One customer row per person: what a snapshot of the history sees.
+
+    That is the row with the smallest ``customer_id``, which need not be the newest.
+    """
     return customers.representatives(open_star(spark, data_dir)["stg_customers"])
 
 
 def scd_customers(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, times: Sequence[datetime] = SNAPSHOT_TIMES
 ) -> DataFrame:
-    """Merge one snapshot after another into the stored address history, each seeing the purchases before it."""
+    """Merge one snapshot after another into the stored address history, each seeing the purchases before it.
+
+    Returns one row per version. A changed zip prefix, city or state closes a person's open version and opens the
+    next, so that old orders can still be reported under the address of their time.
+    """
     table = Warehouse(spark, warehouse_dir).table(HISTORY)
     with scratch_table(_purchases(spark, data_dir)) as purchases:
         for as_of in times:
@@ -152,14 +197,21 @@ def dim_customers(
 
 
 def customer_history_rebuild(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the address history that daily snapshots would have recorded."""
+    """Store the address history that daily snapshots would have recorded.
+
+    A backfill takes only one snapshot and so misses the moves in between. This recovers them in one pass, and later
+    snapshots continue from the result.
+    """
     table = Warehouse(spark, warehouse_dir).table(HISTORY)
     table.replace(customers.daily_history(_purchases(spark, data_dir)))
     return table.read()
 
 
 def orders_address_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with the address that the daily history held for its buyer at the time."""
+    """Each order with the address that the daily history held for its buyer at the time.
+
+    One row per dated order of a known person. ``address_differs`` marks orders sent elsewhere, such as gifts.
+    """
     purchases = materialize(_purchases(spark, data_dir))
     return customers.addresses_on_record(purchases, customers.daily_history(purchases))
 
@@ -167,19 +219,31 @@ def orders_address_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_orders_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = REFRESH_DAYS
 ) -> DataFrame:
-    """Build the order fact from the export, then refresh it as the order feed reaches each of ``days``."""
+    """Build the order fact from the export, then refresh it as the order feed reaches each of ``days``.
+
+    Each refresh recomputes the orders within the lookback of the stored fact's newest purchase and merges them.
+    Changes to older orders are passed over; ``lookback_missed_orders`` lists them.
+    """
     return _follow_feed(Warehouse(spark, warehouse_dir), data_dir, "fct_orders", days)
 
 
 def fct_order_items_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = REFRESH_DAYS
 ) -> DataFrame:
-    """Build the item fact from the export, then refresh it as the order feed reaches each of ``days``."""
+    """Build the item fact from the export, then refresh it as the order feed reaches each of ``days``.
+
+    The lookback counts from this fact's own newest purchase, so it catches up by itself if a run stored the order
+    fact and then stopped. Items are never deleted.
+    """
     return _follow_feed(Warehouse(spark, warehouse_dir), data_dir, "fct_order_items", days)
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Store the exported orders, upsert each one's newest update, and show what the merge did to every row."""
+    """Store the exported orders, upsert each one's newest update, and show what the merge did to every row.
+
+    ``merge_action`` is ``updated``, ``inserted`` or ``kept``. No lookback applies, and an order whose purchase time
+    was corrected moves to its new month.
+    """
     star = open_star(spark, data_dir)
     table = by_purchase_month(spark, table_dir or scratch_path(spark, "orders"))
     table.recover()
@@ -192,7 +256,11 @@ def merge_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = Non
 
 
 def lookback_missed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late orders and status changes in the feed that lie beyond the order fact's lookback."""
+    """Late orders and status changes in the feed that lie beyond the order fact's lookback.
+
+    ``effect`` is ``missing`` for an order that the fact would never get, and ``stale`` for one whose status would
+    stay out of date.
+    """
     star = open_star(spark, data_dir)
     return incremental.missed_by_lookback(star["fct_orders"], staging.typed(star["raw_order_updates"], "orders"))
 

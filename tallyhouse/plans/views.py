@@ -11,6 +11,7 @@ from tallyhouse.plans.star import Star
 
 
 def dated(rows: DataFrame) -> DataFrame:
+    """The rows that have a purchase time."""
     return rows.where(F.col(PURCHASED).isNotNull())
 
 

@@ -22,7 +22,10 @@ TIMES_OUT_OF_ORDER = {
 
 
 def order_timeline_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order and way in which its times contradict each other or its status."""
+    """One row per order and way in which its times contradict each other or its status.
+
+    ``gap_seconds`` is by how much two times are out of order; it is null for the faults of status.
+    """
     has_time, has_status = F.col(DELIVERED).isNotNull(), F.col("order_status").eqNullSafe("delivered")
     gaps = {fault: seconds_between(later, first) for fault, (first, later) in TIMES_OUT_OF_ORDER.items()}
     tests = {

@@ -37,17 +37,27 @@ def layer_report(star: Star, layer: str) -> DataFrame:
 
 
 def dq_staging_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures of each check on the staging models."""
+    """Failures of each check on the staging models.
+
+    ``failures`` counts offending rows for ``not_null``, ``accepted_range`` and ``relationships``, and offending
+    values for the other checks.
+    """
     return layer_report(open_star(spark, data_dir), "staging")
 
 
 def dq_marts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures of each check on the facts, the dimensions and the monthly mart."""
+    """Failures of each check on the facts, the dimensions and the monthly mart.
+
+    The facts hold copies once, so what fails here has got past staging and affects the published figures.
+    """
     return layer_report(open_star(spark, data_dir), "marts")
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of orders and customers that lack a customer, a person or a status."""
+    """The ids of orders and customers that lack a customer, a person or a status.
+
+    One row per check and offending row, to trace a failed check back to the source.
+    """
     checks = [
         ("stg_orders", NotNull("customer_id")),
         ("stg_customers", NotNull(PERSON)),
@@ -62,7 +72,7 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that occur more than once in a staging model."""
+    """Keys that occur more than once in a staging model, with their row counts. Exact copies count too."""
 
     def show(model: str, check: Check) -> list[Column]:
         return [F.col(check.column).alias("key_value"), F.col("row_count")]
@@ -103,7 +113,7 @@ def dq_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer, order, product and seller ids that are used but unknown."""
+    """Customer, order, product and seller ids that are used but unknown, with the rows that use each."""
 
     def show(model: str, check: Check) -> list[Column]:
         return [F.col(check.column).alias("missing_value"), F.col("row_count")]

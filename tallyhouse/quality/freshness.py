@@ -45,5 +45,5 @@ def freshness(
 
 
 def dq_source_freshness(spark: SparkSession, data_dir: str, times: Sequence[datetime] = JUDGED_AT) -> DataFrame:
-    """Judge the order source by its newest purchase."""
+    """Judge the order source by its newest purchase at each of ``times``, to notice an export that has stalled."""
     return freshness(open_star(spark, data_dir)["stg_orders"], PURCHASED, times)

@@ -45,6 +45,9 @@ def _cells(name: str, table: DataFrame) -> DataFrame:
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the five daily sources."""
+    """Profile every column of the five daily sources.
+
+    Cells are taken as untyped text, so a changed export format shows here before it fails a cast.
+    """
     star = open_star(spark, data_dir)
     return profile({table: star[f"raw_{table}"].select(*COLUMNS[table]) for table in DAILY_TABLES})

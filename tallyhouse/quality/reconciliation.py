@@ -61,12 +61,17 @@ def gmv_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         month, value.alias("item_value"), F.when(~rules.is_sale(), value).alias("excluded_value")
     )
     both = items.unionByName(star["fct_orders"].select(month, "gmv"), allowMissingColumns=True)
-    sums = both.groupBy("year_month").agg(*(total(name).alias(name) for name in ("item_value", "excluded_value", "gmv")))
+    amounts = ("item_value", "excluded_value", "gmv")
+    sums = both.groupBy("year_month").agg(*(total(name).alias(name) for name in amounts))
     return sums.withColumn("residual", (F.col("gmv") - F.col("item_value") + F.col("excluded_value")).cast(AMOUNT))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that have no value, no payment, or payments more than a cent away from the value of their items."""
+    """Orders that have no value, no payment, or payments more than a cent away from the value of their items.
+
+    Orders of every status are compared. ``finding`` is the first of ``no_order_value``, ``no_payment``,
+    ``overpaid`` and ``underpaid`` that applies.
+    """
     star = open_star(spark, data_dir)
     value, paid = F.col("total_order_value"), F.col("total_payment_value")
     finding = (

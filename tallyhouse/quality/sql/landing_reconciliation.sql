@@ -12,6 +12,8 @@ WITH order_days AS (
     UNION ALL SELECT 'customers', (SELECT count(DISTINCT day) FROM order_days d WHERE d.customer_id = r.customer_id)
     FROM raw_customers r
 )
-SELECT source_table, count(*) AS source_rows, sum(days)::BIGINT AS landed_rows,
+SELECT source_table, count(days) AS source_rows, ifnull(sum(days), 0)::BIGINT AS landed_rows,
        count(*) FILTER (days = 0) AS unlanded_rows, sum(greatest(days - 1, 0))::BIGINT AS extra_rows
-FROM landings GROUP BY ALL
+FROM (SELECT unnest(['orders', 'order_items', 'order_payments', 'order_reviews', 'customers']) AS source_table)
+LEFT JOIN landings USING (source_table)
+GROUP BY ALL

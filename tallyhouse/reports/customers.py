@@ -22,7 +22,11 @@ RFM_GRADES = 5
 
 
 def customer_gmv_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
-    """Split all buyers into equal-sized segments by total GMV; 1 holds the top spenders."""
+    """Split all buyers into equal-sized segments by total GMV; 1 holds the top spenders.
+
+    This is an exact ``ntile`` over all people, with ties broken by their id, so equal spenders can fall on both
+    sides of a boundary.
+    """
     orders = orders_of_people(open_star(spark, data_dir))
     people = orders.groupBy(PERSON).agg(F.count("*").alias("order_count"), total("gmv").alias("gmv"))
     ranked = split_window(people, [], [-F.col("gmv"), PERSON], position=RowNumber(), people=GroupSize())
@@ -30,7 +34,10 @@ def customer_gmv_segments(spark: SparkSession, data_dir: str, segments: int = 4)
 
 
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each buyer's dated orders, with the gap since the one before and the lifetime GMV so far."""
+    """Number each buyer's dated orders, with the gap since the one before and the lifetime GMV so far.
+
+    Orders of every status count, in order of purchase time and then id. The gap is in whole 24-hour periods.
+    """
     orders = dated(orders_of_people(open_star(spark, data_dir))).select("order_id", PERSON, PURCHASED, "gmv")
     sequence = split_window(
         orders,
@@ -52,7 +59,10 @@ def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of address between a buyer's consecutive orders, also those that no snapshot sees."""
+    """Every change of address between a buyer's consecutive orders, also those that no snapshot sees.
+
+    One row per order whose zip prefix, city or state differs from the order before. Moving back is a change too.
+    """
     star = open_star(spark, data_dir)
     orders = purchases(star["stg_orders"], star["stg_customers"]).select("order_id", PERSON, PURCHASED, *ADDRESS)
     sequence = split_window(orders, [PERSON], [PURCHASED, "order_id"], previous=Previous(*ADDRESS))
@@ -67,7 +77,10 @@ def customer_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's first-time buyers who buy in each later month."""
+    """The share of each month's first-time buyers who buy in each later month.
+
+    Only sales count. One row per cohort and month in which any member bought; ``months_since`` starts at 0.
+    """
     sales = _dated_sales(open_star(spark, data_dir))
     active = sales.groupBy(PERSON, month_label(PURCHASED).alias("month")).agg(F.count("*").alias("orders"))
     # Both windows see at most one row per month.

@@ -74,7 +74,10 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, freight and delivery speed on each route from seller state to customer state."""
+    """Volume, freight and delivery speed on each route from seller state to customer state.
+
+    An order counts once on each lane that it uses. An unknown state is a null end of a lane.
+    """
     star = open_star(spark, data_dir)
     lane = ["seller_state", "customer_state"]
     shipments = (
@@ -92,7 +95,10 @@ def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str, band_km: int = 100) -> DataFrame:
-    """Freight and lateness by the distance between seller and buyer. Unknown distances form the null band."""
+    """Freight and lateness of items by the distance between seller and buyer, in bands of ``band_km``.
+
+    The distance is the great circle between the two zip prefixes' positions. Unknown ones form the null band.
+    """
     star = open_star(spark, data_dir)
     positions = materialize(zip_positions(address_points(star["raw_geolocation"])))
     sellers = with_position(star["dim_sellers"], positions, "seller_zip_code_prefix", "origin")
@@ -112,7 +118,10 @@ def freight_by_distance(spark: SparkSession, data_dir: str, band_km: int = 100)
 
 
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How review scores fall as delivery slips past the estimate."""
+    """How review scores fall as delivery slips past the estimate.
+
+    Each order counts with its latest review, and only if that has a score on the scale.
+    """
     delay = seconds_between(ESTIMATED, DELIVERED)
     group = (
         F.when(F.col(DELIVERED).isNull(), "undelivered")

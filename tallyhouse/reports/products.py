@@ -17,7 +17,10 @@ from tallyhouse.plans.warehouse import open_star
 
 
 def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's sales per month, with its share, its rank and its growth on the calendar month before."""
+    """Each category's sales per month, with its share, its rank and its growth on the calendar month before.
+
+    Sales are price plus freight of the items of dated sales. Unknown products form the null category.
+    """
     star = open_star(spark, data_dir)
     sales = (
         with_category(dated(sold_items(star)), star)
@@ -38,7 +41,10 @@ def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The best-selling products of each category. Each task passes only its own ``top`` on to the ranking."""
+    """The best-selling products of each category, by sales value and then id.
+
+    Each task passes only its own ``top`` on to the ranking, so a huge category is never sorted in one place.
+    """
     star = open_star(spark, data_dir)
     products = sold_items(star).dropna(subset="product_id").groupBy("product_id").agg(
         F.count("*").alias("item_count"),
@@ -51,7 +57,11 @@ def top_products_by_category(spark: SparkSession, data_dir: str, top: int = 10)
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which a seller charged one price for a product, as seen in its consecutive sales."""
+    """The periods during which a seller charged one price for a product, as seen in its consecutive sales.
+
+    A sale at another price than the one before starts a period, which lasts until the next starts. A price that
+    comes back starts a new one.
+    """
     offer, in_time = ["product_id", "seller_id"], [PURCHASED, *ITEM_KEY]
     items = open_star(spark, data_dir)["fct_order_items"].select(*offer, *in_time, "price").dropna()
     sales = split_window(items, offer, in_time, sale_no=RowNumber(), sales=GroupSize(), earlier=Previous("price"))
@@ -69,7 +79,11 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that were sold together at least twice, with confidence and lift."""
+    """Pairs of products that were sold together at least twice, with confidence and lift.
+
+    ``confidence`` is the share of ``product_a``'s orders that also hold ``product_b``, and ``lift`` is how many
+    times more often that happens than by chance. Quantities do not matter, and no order is left out for its size.
+    """
     star = open_star(spark, data_dir)
     sold = narrow_to(star["stg_order_items"], star["stg_orders"].where(is_sale()), "order_id")
     members = baskets.memberships(sold, "order_id", "product_id")
@@ -91,7 +105,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_affinity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in the network of joint purchases, by weighted PageRank."""
+    """How central each product is in the network of joint purchases, by weighted PageRank.
+
+    Products are neighbours if they share an order, weighted by how many they share. Those without a neighbour are
+    left out, and the scores of the others add up to 1.
+    """
     members = baskets.memberships(open_star(spark, data_dir)["stg_order_items"], "order_id", "product_id")
     ranked = baskets.neighbour_counts(members).join(baskets.pagerank(members), "item")
     return ranked.toDF("product_id", "neighbour_count", "affinity_score")

@@ -14,7 +14,10 @@ from tallyhouse.plans.warehouse import open_star
 
 
 def daily_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and GMV for every calendar day, with the trailing week, the month to date and the week before."""
+    """Orders and GMV for every calendar day, with the trailing week, the month to date and the week before.
+
+    Days without orders are present with zeros, so that a chart shows them and the windows count calendar days.
+    """
     star = open_star(spark, data_dir)
     sales = star["fct_orders"].groupBy(day_of(PURCHASED).alias("date_day"))
     sales = sales.agg(F.count("*").alias("order_count"), total("gmv").alias("gmv"))
@@ -53,7 +56,10 @@ def gmv_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each purchase month's payments split by method, and how much instalments are used."""
+    """How each purchase month's payments split by method, and how much instalments are used.
+
+    Every payment row of a dated order counts, whatever the order's status.
+    """
     star = open_star(spark, data_dir)
     months = dated(star["fct_orders"]).select("order_id", month_label(PURCHASED).alias("year_month"))
     payments = lookup(star["stg_order_payments"], months, "order_id", "inner")

@@ -21,7 +21,11 @@ CLASS_B_PERCENT = 95
 
 
 def late_rate_by_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late deliveries by the state of the seller. An order counts once in each state that it ships from."""
+    """Late deliveries by the state of the seller.
+
+    An order counts once in each state that it ships from. As in the monthly mart, the rate is over all orders and
+    not just the delivered ones.
+    """
     star = open_star(spark, data_dir)
     origins = with_seller_state(star["stg_order_items"], star).select("order_id", "seller_state")
     orders = lookup(origins, star["fct_orders"].select("order_id", "is_late_delivery"), "order_id", "inner").distinct()
@@ -34,7 +38,11 @@ def late_rate_by_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sellers with positive sales, ranked and classed A, B or C by cumulative share."""
+    """Sellers with positive sales, ranked and classed A, B or C by cumulative share.
+
+    Class A makes up the first 80% of sales and class B the next 15%, which shows how few sellers the marketplace
+    depends on.
+    """
     items = sold_items(open_star(spark, data_dir)).dropna(subset="seller_id")
     sellers = items.groupBy("seller_id").agg(total("item_total_value").alias("sales_value")).where("sales_value > 0")
     ranked = split_window(
@@ -57,7 +65,10 @@ def seller_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's statement: every unit sold, in time order, with a running total."""
+    """Each seller's statement: every unit sold, in time order, with a running total.
+
+    A unit without a price or freight has a line but adds nothing to the total.
+    """
     sold = dated(sold_items(open_star(spark, data_dir))).dropna(subset="seller_id")
     lines = split_window(
         sold.select(*ITEM_KEY, "seller_id", PURCHASED, "item_total_value"),
@@ -71,7 +82,11 @@ def seller_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's volume, cancellations, dispatch and delivery punctuality and review score; idle ones too."""
+    """Every seller's volume, cancellations, dispatch and delivery punctuality and review score; idle ones too.
+
+    An order counts once per seller. Its dispatch is late if the carrier got it after the shipping limit of any of
+    that seller's items.
+    """
     star = open_star(spark, data_dir)
     orders = star["stg_orders"].dropDuplicates(["order_id"]).join(star["int_order_reviews_dedup"], "order_id", "left")
     shipments = with_order(star["stg_order_items"], orders).groupBy("seller_id", "order_id").agg(

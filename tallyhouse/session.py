@@ -17,6 +17,9 @@ Result = TypeVar("Result")
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Do so sooner than Spark would, which waits for five times the median and four times the target size.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash table instead of sorting where every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams never forget a key, so their state belongs on disk and not on the heap.
@@ -45,15 +48,23 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in ``RUNTIME_DEFAULTS``, leaving alone whatever the session's owner has set."""
+    cores, defaults = spark.sparkContext.defaultParallelism, dict(RUNTIME_DEFAULTS)
     # Spark would list a raw table with one task per day folder; one wave of tasks is several times faster.
-    listing_tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
-    defaults = {**RUNTIME_DEFAULTS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(max(cores, _FEWEST_LISTING_TASKS))
+    if is_local(spark):
+        # Each partition of a stream is a state store of its own, and 200 of them overwhelm one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(2 * cores)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit one Spark action per item at the same time, so that no table waits for another's last task."""
     items = list(items)

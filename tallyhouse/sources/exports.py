@@ -23,6 +23,7 @@ class Exports:
         self.folder = folder
 
     def read(self, table: str) -> DataFrame:
+        """A source table, all as text."""
         return self._read(f"raw_{table}", text_schema(table))
 
     def create(self, table: str, rows: DataFrame) -> None:
@@ -30,9 +31,11 @@ class Exports:
         rows.select(*COLUMNS[table]).write.parquet(f"{self.folder}/raw_{table}.parquet")
 
     def seed(self) -> DataFrame:
+        """The category translation."""
         return self._read(SEED, text_schema(SEED))
 
     def order_updates(self) -> DataFrame:
+        """The order feed."""
         return self._read("order_updates", ORDER_UPDATES)
 
     def csv_records(self, table: str) -> DataFrame:

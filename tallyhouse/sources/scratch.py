@@ -11,6 +11,7 @@ from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_local
 from tallyhouse.sources.folders import Folder, OwnFolder
 
 _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
@@ -18,9 +19,8 @@ _scope: ContextVar[list[OwnFolder]] = ContextVar("scratch_scope")
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave that unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not configured and not context.master.startswith("local"):
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Folder(spark, configured or _local_folder())
 

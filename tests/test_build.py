@@ -125,6 +125,15 @@ def test_a_failed_check_blocks_only_what_depends_on_it(reopen, source, first_run
     assert (rows["fct_orders"], rows["fct_order_items"]) == (None, 4)
 
 
+def test_checks_can_be_kept_to_the_landed_days(reopen, first_run, tmp_path):
+    items = [item("o2", product="p?"), item("o2", 2, "-1"), item("o1", seller="s?")]
+    source = write_csv(tmp_path / "bad", {**clean_tables(), "order_items": items})
+    land_day(reopen().raw, source, DAYS[0])
+    report = refresh_day(reopen(), source, DAYS[1], replace(first_run, checks=Checks.REPORT, check_landed_only=True))
+    assert report.models("failed") == ["fct_order_items"]
+    assert report.failed_checks("fct_order_items") == [("seller_id", "relationships", 1)]
+
+
 def test_malformed_text_fails_the_build_even_where_no_model_reads_it(reopen, first_run, tmp_path):
     bad = write_csv(tmp_path / "bad", {**clean_tables(), "order_items": [item("o2", limit="soon")]})
     with pytest.raises(Exception, match="shipping_limit_date is not a valid"):
