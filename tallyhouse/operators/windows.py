@@ -72,6 +72,22 @@ class RowNumber(RunningSum):
         super().__init__(F.lit(1))
 
 
+class RunningMax(Measure):
+    """The greatest value through the current row, or null before the first."""
+
+    def __init__(self, value: Column | str):
+        self.max = F.max(value)
+
+    def within(self, piece):
+        return self.max.over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def correction(self, pieces):
+        return F.max(self.max).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
+
+    def corrected(self, partial, correction):
+        return F.greatest(partial, correction)
+
+
 class GroupSum(Measure):
     """The sum over the whole group, counting null as 0."""
 

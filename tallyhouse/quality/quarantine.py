@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import fields, is_record, null_if_token, unquote
+from tallyhouse.functions.csv_text import cell, fits
 from tallyhouse.plans.staging import TEXT_FORMS, typed
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.csv_files import with_fields
 from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schemas import COLUMNS
 from tallyhouse.sources.scratch import scratch_path
@@ -20,15 +21,14 @@ def vet(records: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     A record that cannot be split into the table's columns has the one fault ``record``. Otherwise each typed
     column is judged by the same text form that staging casts it with.
     """
-    text, columns = F.col("record_text"), COLUMNS[table]
-    # Exploding keeps the filters below from repeating the split for every column.
-    split = records.withColumn("cells", F.explode(F.array(F.when(is_record(text, len(columns)), fields(text)))))
-    cells = {name: null_if_token(unquote(F.get("cells", index))) for index, name in enumerate(columns)}
+    text, columns, found = F.col("record_text"), COLUMNS[table], F.col("fields")
+    split = with_fields(records, "record_text").withColumn("fields", F.when(fits(found, len(columns)), found))
+    rows = split.withColumns({name: cell(found, index) for index, name in enumerate(columns)})
     faults = [
-        F.when(F.col("cells").isNull(), _fault("record", text)),
+        F.when(found.isNull(), _fault("record", text)),
         *(F.when(form.is_malformed(name), _fault(name, F.col(name))) for name, form in TEXT_FORMS[table].items()),
     ]
-    rows, is_sound = split.withColumns(cells), F.coalesce(*faults).isNull()
+    is_sound = F.coalesce(*faults).isNull()
     accepted = typed(rows.where(is_sound), table).select("record_id", *columns)
     return accepted, rows.where(~is_sound).select("record_id", text, F.array_compact(F.array(*faults)).alias("faults"))
 

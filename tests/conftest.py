@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.operators import windows
 from tallyhouse.session import build_session
+from tallyhouse.sources.scratch import scratch_scope
 from tests.marketplace import awkward_tables, write_exports
 
 
@@ -32,6 +33,12 @@ def cut_small_tables_too(monkeypatch):
     monkeypatch.setattr(windows, "FEWEST_BLOCK_ROWS", 5)
 
 
+@pytest.fixture(autouse=True)
+def remove_scratch_tables():
+    with scratch_scope():
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample exports ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
