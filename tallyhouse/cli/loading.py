@@ -42,18 +42,18 @@ def register(commands: Commands) -> None:
 
     parser = add_command(commands, "build", _build)
     add_warehouse(parser)
-    _add_build_options(parser, lands=False)
+    _add_build_options(parser, needs_time=True)
 
     parser = add_command(commands, "refresh", _refresh)
     _add_source(parser)
     parser.add_argument("--date", type=day, required=True, help="the purchase day, as YYYY-MM-DD")
-    _add_build_options(parser, lands=True)
+    _add_build_options(parser, needs_time=False)
 
     parser = add_command(commands, "backfill", _backfill)
     _add_source(parser)
     parser.add_argument("--start", type=day, required=True, metavar="DATE", help="the first purchase day")
     parser.add_argument("--end", type=day, required=True, metavar="DATE", help="the last purchase day, included")
-    _add_build_options(parser, lands=True)
+    _add_build_options(parser, needs_time=False)
 
     add_warehouse(add_command(commands, "rebuild-history", _rebuild_history))
 
@@ -63,8 +63,8 @@ def _add_source(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="a folder of <table>.csv, or a path pattern with {table}")
 
 
-def _add_build_options(parser: ArgumentParser, lands: bool) -> None:
-    parser.add_argument("--as-of", type=moment, required=not lands, metavar="TIME", help="when customers are snapshot")
+def _add_build_options(parser: ArgumentParser, needs_time: bool) -> None:
+    parser.add_argument("--as-of", type=moment, required=needs_time, metavar="TIME", help="when customers are snapshot")
     parser.add_argument("--seed", metavar="CSV", help="the category translation; needed for the first build")
     parser.add_argument(
         "--checks",
@@ -76,9 +76,7 @@ def _add_build_options(parser: ArgumentParser, lands: bool) -> None:
         "--lookback-days", type=int, default=LOOKBACK_DAYS, metavar="N", help="days of purchases to recompute"
     )
     parser.add_argument("--full-refresh", action="store_true", help="recompute both facts from all raw data")
-    parser.set_defaults(check_landed_only=False)
-    if lands:
-        parser.add_argument("--check-landed-only", action="store_true", help="check these days instead of all history")
+    parser.add_argument("--check-recent-only", action="store_true", help="check the merged days instead of all history")
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -137,7 +135,7 @@ def _check_range(first: date | None, last: date | None) -> None:
 
 
 def _options(args: Namespace) -> BuildOptions:
-    return BuildOptions(args.seed, Checks(args.checks), args.lookback_days, args.full_refresh, args.check_landed_only)
+    return BuildOptions(args.seed, Checks(args.checks), args.lookback_days, args.full_refresh, args.check_recent_only)
 
 
 def _reported(job: Callable[[], BuildReport]) -> int:

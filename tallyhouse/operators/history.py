@@ -37,7 +37,7 @@ def snapshot(table: MonthlyTable, rows: DataFrame, key: str, tracked: Sequence[s
     """Merge a snapshot into a stored ``history_table`` by the rules of ``advance``; the first one creates it."""
     table.recover()
     if not table.exists():
-        table.replace(_one_per_key(first_versions(rows, as_of), key).select("new.*"))
+        table.replace_months(_one_per_key(first_versions(rows, as_of), key).select("new.*"), [OPEN])
         return
     newest = newest_version_time(table)
     if newest is not None and as_of < newest:

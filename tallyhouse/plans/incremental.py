@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +22,42 @@ from tallyhouse.sources.stored import MonthlyTable
 EPOCH = datetime(1970, 1, 1)
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The purchases that a refresh recomputes: all from ``cutoff`` on, and the inclusive range of days ``backfill``."""
+
+    cutoff: datetime
+    backfill: tuple[date, date] | None = None
+
+    def orders(self) -> Column:
+        """True for the staged orders within reach."""
+        recent = F.col(PURCHASED) >= time_literal(self.cutoff)
+        return recent | day_of(PURCHASED).between(*map(str, self.backfill)) if self.backfill else recent
+
+    def days(self) -> Column:
+        """True for the raw partitions that hold those orders and their related rows."""
+        return self._labels(INGESTION_DATE, len("YYYY-MM-DD"))
+
+    def months(self, partition: str) -> Column:
+        """True for the partitions of a fact that hold those orders."""
+        return self._labels(partition, len("YYYY-MM"))
+
+    def _labels(self, column: str, width: int) -> Column:
+        recent = F.col(column) >= str(self.cutoff)[:width]
+        return recent | F.col(column).between(*(str(day)[:width] for day in self.backfill)) if self.backfill else recent
+
+
 def lookback_start(lookback_days: int = LOOKBACK_DAYS) -> Column:
     """Aggregate: the newest purchase time, or 1970 if there is none, less the lookback."""
     return F.coalesce(F.max(PURCHASED), time_literal(EPOCH)) - F.lit(timedelta(days=lookback_days))
 
 
+def lookback_cutoff(fact: MonthlyTable, lookback_days: int = LOOKBACK_DAYS) -> datetime:
+    """The ``lookback_start`` of a stored fact, read from its newest month alone."""
+    fact.recover()
+    return fact.read_newest_month().agg(lookback_start(lookback_days)).first()[0]
+
+
 def refresh_fact(
     table: MonthlyTable,
     name: str,
@@ -40,19 +72,12 @@ def refresh_fact(
     changed, unless they lie in the inclusive range of days ``backfill``. Rows land on their order's purchase
     day, so the raw partitions of all other days are not read.
     """
-    table.recover()
     if not table.exists():
         table.replace(star.plan(name))
         return
-    cutoff = table.read_newest_month().agg(lookback_start(lookback_days)).first()[0]
-    wanted = F.col(PURCHASED) >= time_literal(cutoff)
-    days = F.col(INGESTION_DATE) >= cutoff.date().isoformat()
-    if backfill:
-        first, last = (day.isoformat() for day in backfill)
-        wanted |= day_of(PURCHASED).between(first, last)
-        days |= F.col(INGESTION_DATE).between(first, last)
-    star = star.of_days(days)
-    with scratch_table(star["stg_orders"].where(wanted)) as orders:
+    reach = Reach(lookback_cutoff(table, lookback_days), backfill)
+    star = star.of_days(reach.days())
+    with scratch_table(star["stg_orders"].where(reach.orders())) as orders:
         merge(table, star.of_orders(orders).plan(name), FACT_KEYS[name])
 
 

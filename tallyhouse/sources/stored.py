@@ -8,7 +8,6 @@ that dies while staging has changed nothing, and one that dies while copying lea
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import date
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,15 +128,11 @@ class MonthlyTable(StoredTable):
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The stored rows of the given partitions, or of all."""
-        rows = self.scan()
-        if months is not None:
-            rows = rows.where(F.col(self.partition).isin(sorted(months)))
-        return rows.drop(self.partition)
-
-    def read_months_of(self, first: date, last: date) -> DataFrame:
-        """The stored rows of the months that an inclusive range of days touches."""
-        labels = (day.isoformat()[: len("YYYY-MM")] for day in (first, last))
-        return self.scan().where(F.col(self.partition).between(*labels)).drop(self.partition)
+        return self.read_where(F.lit(True) if months is None else F.col(self.partition).isin(sorted(months)))
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """The stored rows that meet a condition, which may use the partition column."""
+        return self.scan().where(condition).drop(self.partition)
 
     def read_newest_month(self) -> DataFrame:
         """The rows of the latest month that has any. No other month's files are opened."""

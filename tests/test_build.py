@@ -16,7 +16,7 @@ from tallyhouse.sources.csv_files import source_path
 from tallyhouse.sources.schemas import SEED
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.helpers import Stopped, by_key, data_files, stop
-from tests.marketplace import clean_tables, item, payment, write_csv, write_exports
+from tests.marketplace import clean_tables, item, order, payment, write_csv, write_exports
 
 DAYS = ["2017-04-30", "2017-05-01", "2017-06-20"]
 MAY_1, MAY_2, JUNE_21 = datetime(2017, 5, 1), datetime(2017, 5, 2), datetime(2017, 6, 21)
@@ -125,12 +125,17 @@ def test_a_failed_check_blocks_only_what_depends_on_it(reopen, source, first_run
     assert (rows["fct_orders"], rows["fct_order_items"]) == (None, 4)
 
 
-def test_checks_can_be_kept_to_the_landed_days(reopen, first_run, tmp_path):
-    items = [item("o2", product="p?"), item("o2", 2, "-1"), item("o1", seller="s?")]
-    source = write_csv(tmp_path / "bad", {**clean_tables(), "order_items": items})
-    land_day(reopen().raw, source, DAYS[0])
-    report = refresh_day(reopen(), source, DAYS[1], replace(first_run, checks=Checks.REPORT, check_landed_only=True))
-    assert report.models("failed") == ["fct_order_items"]
+def test_recent_checks_pass_over_old_days_but_not_over_one_that_was_never_merged(reopen, first_run, tmp_path):
+    tables = clean_tables()
+    tables["orders"].append(order("o6", "2017-06-21", customer="co5"))
+    tables["order_items"] += [item("o2", 2, "-1", product="p?"), item("o6", seller="s?")]
+    tables["order_payments"].append(payment("o6", kind="shells"))
+    source = write_csv(tmp_path / "bad", tables)
+    backfill(reopen(), source, DAYS[0], DAYS[-1], first_run)
+    land_day(reopen().raw, source, "2017-06-21")
+
+    report = refresh_day(reopen(), source, "2017-06-30", BuildOptions(checks=Checks.REPORT, check_recent_only=True))
+    assert report.models("failed") == ["stg_order_payments", "fct_order_items"]
     assert report.failed_checks("fct_order_items") == [("seller_id", "relationships", 1)]
 
 

@@ -37,6 +37,7 @@ def test_a_split_window_equals_a_plain_one(spark, monkeypatch, keys, count, bloc
         ["at", -F.col("id")],
         number=RowNumber(),
         running=RunningSum("value"),
+        record=windows.RunningMax("value"),
         size=GroupSize(),
         whole=GroupSum("value"),
         before=Previous("value"),
@@ -48,6 +49,7 @@ def test_a_split_window_equals_a_plain_one(spark, monkeypatch, keys, count, bloc
         "*",
         F.row_number().over(ordered),
         F.sum(value).over(ordered),
+        F.max("value").over(ordered),
         F.count("*").over(group),
         F.sum(value).over(group),
         F.lag(F.struct("value")).over(ordered),
