@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from tallyhouse.cli.common import Commands, add_command, add_data, add_output, day, deliver, moment
 from tallyhouse.learning import clusters, delivery, recommendations, reviews
 from tallyhouse.learning.demand import category_demand_forecast
+from tallyhouse.plans.warehouse import open_star
+from tallyhouse.sources.scratch import materialize
 
 _CUTOFF = {"type": moment, "required": True, "help": "learn from before this time and score the orders since"}
 _SINCE = {"type": moment, "required": True, "help": "score the orders placed at or after this time"}
@@ -43,6 +45,11 @@ def register(commands: Commands) -> None:
             add_data(parser)
             add_output(parser)
 
+    parser = add_command(commands, "hit-rates", _hit_rates)
+    parser.add_argument("--cutoff", **_CUTOFF)
+    parser.add_argument("--top", **_TOP)
+    add_data(parser)
+
     parser = add_command(commands, "forecast", _forecast)
     parser.add_argument("--start", type=day, required=True, metavar="DATE", help="the first day to forecast")
     parser.add_argument("--days", type=int, default=28, metavar="N", help="how many days (default 28)")
@@ -64,6 +71,13 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     deliver(args.function(spark, args.data, args.model, **{args.option: getattr(args, args.option)}), args)
 
 
+def _hit_rates(spark: SparkSession, args: Namespace) -> None:
+    """Test the recommendations on later purchases, beside plain bestsellers."""
+    purchases = materialize(recommendations.purchased_products(open_star(spark, args.data)))
+    for name, rate in recommendations.hit_rates(purchases, args.cutoff, args.top).items():
+        print(f"{name}: {rate}")
+
+
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast daily units per category, beside what was sold on those days, if anything."""
     deliver(category_demand_forecast(spark, args.data, args.start, args.days), args)

@@ -21,7 +21,10 @@ from tallyhouse.streaming.tracker import OrderTracker
 STREAMS = {
     "raw_landing": (FeedLanding, lambda feed, house: (feed(FEED_TABLE), house.raw)),
     "fact_refresh": (FactRefresh, lambda feed, house: (feed(FEED_TABLE), house.star(), house.table("fct_orders"))),
-    "customer_history": (CustomerHistory, lambda feed, house: (feed("customers"), house.table(HISTORY))),
+    "customer_history": (
+        CustomerHistory,
+        lambda feed, house: (feed("customers"), house.table(HISTORY), house.star()["stg_customers"]),
+    ),
     "monthly_gmv": (MonthlyGmv, lambda feed, house: (feed(FEED_TABLE), house.star())),
     "hourly_orders": (HourlyOrders, lambda feed, house: (feed("orders"), house.star())),
     "seller_sales": (SellerSales, lambda feed, house: (feed("order_items"), house.star())),

@@ -20,10 +20,6 @@ class TextForm:
     pattern: str
     empty_is_null: bool = False
 
-    def parse(self, column: str) -> Column:
-        """The typed value, or null where the text is malformed."""
-        return F.expr(self._parsed(column))
-
     def is_malformed(self, column: str) -> Column:
         """True exactly where ``cast`` would fail."""
         return F.expr(f"NOT ({self._missing(column)}) AND {self._parsed(column)} IS NULL")

@@ -8,7 +8,6 @@ the number of sellers is no limit.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import datetime
 from math import log1p
@@ -22,6 +21,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.rules import APPROVED, DELIVERED, ESTIMATED, HANDED_OVER, PURCHASED
 from tallyhouse.functions.times import SECONDS_PER_DAY, seconds_between, time_literal, whole_days_between
 from tallyhouse.learning import linear
+from tallyhouse.learning.evaluation import area_under_roc, mean_absolute_error, record_quality
 from tallyhouse.learning.linear import TRAINED_UNTIL, LinearModel, clip, log_size
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.dimensions import address_points, with_position, zip_positions
@@ -32,8 +32,6 @@ from tallyhouse.plans.views import dated
 from tallyhouse.plans.warehouse import open_star
 from tallyhouse.sources.scratch import materialize, scratch_path
 
-log = logging.getLogger(__name__)
-
 # Each cause, with the times at which the leg that it governs starts and ends.
 CAUSES = {
     "primary_payment_type": (PURCHASED, APPROVED),
@@ -100,6 +98,7 @@ class DeliveryModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DeliveryModel:
+        """Read what ``train`` stored."""
         return cls(spark.read.parquet(f"{folder}/paces"), LinearModel.load(f"{folder}/linear"))
 
     def score(self, shipments: Shipments) -> DataFrame:
@@ -167,12 +166,13 @@ def _features() -> list[Column]:
 
 
 def _train_and_score(
-    star: Star, usable: Column, label: Column, family: str, folder: str | None, cutoff: datetime
+    star: Star, usable: Column, label: Column, family: str, folder: str, cutoff: datetime
 ) -> DataFrame:
+    """Train on the usable orders delivered before ``cutoff``, and score the usable ones placed since."""
     shipments = Shipments.of(star, dated(star["stg_orders"]).where(usable))
     is_new = F.col(PURCHASED) >= time_literal(cutoff)
     history = shipments.where(~is_new & (F.col(DELIVERED) < time_literal(cutoff)))
-    model = DeliveryModel.train(history, label, family, folder or scratch_path(history.orders.sparkSession, "model"))
+    model = DeliveryModel.train(history, label, family, folder)
     return model.score(shipments.where(is_new))
 
 
@@ -180,12 +180,12 @@ def late_delivery_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: datetime = TRAINED_UNTIL
 ) -> DataFrame:
     """Learn from deliveries before ``cutoff`` how likely an order is to be late, and score those placed since."""
+    model_dir = model_dir or scratch_path(spark, "model")
     late = rules.is_late_delivery().alias("is_late_delivery")
     usable = F.col(DELIVERED).isNotNull() & F.col(ESTIMATED).isNotNull()
     scored = _train_and_score(open_star(spark, data_dir), usable, late, "binomial", model_dir, cutoff)
     result = materialize(scored.select("order_id", late, F.col("prediction").alias("late_probability")))
-    quality = linear.area_under_roc(result, "is_late_delivery", "late_probability")
-    log.info("late delivery: area under ROC %.3f", quality)
+    record_quality(spark, model_dir, area_under_roc=area_under_roc(result, "is_late_delivery", "late_probability"))
     return result
 
 
@@ -196,13 +196,13 @@ def delivery_days_model(
 
     The fit is on the logarithm, which aims at the typical duration and not at a mean stretched by lost parcels.
     """
+    model_dir = model_dir or scratch_path(spark, "model")
     days = whole_days_between(PURCHASED, DELIVERED).alias("delivery_days")
     usable = F.col(DELIVERED) >= F.col(PURCHASED)
     label = F.log1p(clip(days, 0, LONGEST_DAYS))
     scored = _train_and_score(open_star(spark, data_dir), usable, label, "gaussian", model_dir, cutoff)
     result = materialize(scored.select("order_id", days, F.col("prediction").alias("predicted_days")))
-    error = result.agg(F.avg(F.abs(F.col("predicted_days") - F.col("delivery_days")))).first()[0]
-    log.info("delivery days: mean absolute error %s", error)
+    record_quality(spark, model_dir, mean_absolute_error=mean_absolute_error(result, "delivery_days", "predicted_days"))
     return result
 
 

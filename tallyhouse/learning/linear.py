@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -52,10 +51,5 @@ def predict(model: LinearModel, rows: DataFrame, features: Sequence[Column]) ->
     return model.transform(rows.withColumn("features", array_to_vector(_doubles(features)))).drop("features")
 
 
-def area_under_roc(scored: DataFrame, outcome: str, probability: str) -> float:
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability, labelCol=outcome)
-    return evaluator.evaluate(scored.withColumn(outcome, F.col(outcome).cast("double")))
-
-
 def _doubles(features: Sequence[Column]) -> Column:
     return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))

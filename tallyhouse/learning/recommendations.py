@@ -10,10 +10,13 @@ Chances are lower confidence bounds, so a product that followed another by accid
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import PERSON, PURCHASED, is_sale
+from tallyhouse.functions.times import time_literal
 from tallyhouse.operators.joins import lookup, narrow_to
 from tallyhouse.operators.windows import Previous, RowNumber, split_window
 from tallyhouse.plans.star import Star
@@ -75,8 +78,12 @@ def suggest(purchases: DataFrame, chances: DataFrame, top: int) -> DataFrame:
     return ranked.where(F.col("suggestion_rank") <= top)
 
 
-def hit_rates(purchases: DataFrame, held_out: Column, top: int = 10) -> dict[str, float | None]:
-    """The share of buyers with a ``held_out`` purchase among their suggestions: by the model, and by bestsellers."""
+def hit_rates(purchases: DataFrame, cutoff: datetime, top: int = 10) -> dict[str, float | None]:
+    """Learn from before ``cutoff``, and give the share of returning buyers who then bought one of their suggestions.
+
+    The result has the share for the ``model``, and for plain ``bestsellers`` to compare it with.
+    """
+    held_out = F.col(PURCHASED) >= time_literal(cutoff)
     known = purchases.where(~held_out)
     hidden = narrow_to(purchases.where(held_out), known, PERSON)
     chances = materialize(learn_chances(known))

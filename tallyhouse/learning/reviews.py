@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +12,12 @@ from tallyhouse.functions.money import share
 from tallyhouse.functions.rules import DELIVERED, ESTIMATED, PURCHASED
 from tallyhouse.functions.times import SECONDS_PER_DAY, seconds_between, time_literal
 from tallyhouse.learning import linear
+from tallyhouse.learning.evaluation import area_under_roc, record_quality
 from tallyhouse.learning.linear import TRAINED_UNTIL, LinearModel, clip, log_size
 from tallyhouse.plans.views import dated
 from tallyhouse.plans.warehouse import open_star
 from tallyhouse.sources.scratch import materialize, scratch_path
 
-log = logging.getLogger(__name__)
-
 
 def _features() -> list[Column]:
     return [
@@ -44,18 +42,20 @@ def low_review_model(
 
     The model is stored in ``model_dir``, from where ``score_reviews`` reads it.
     """
+    model_dir = model_dir or scratch_path(spark, "model")
     labelled = open_star(spark, data_dir)["fct_orders"].withColumn("is_low_score", rules.is_low_score())
     orders = materialize(dated(labelled).dropna(subset="is_low_score").drop(rules.PERSON, "customer_state"))
     is_new = F.col(PURCHASED) >= time_literal(cutoff)
     model = linear.fit(orders.where(~is_new), _features(), F.col("is_low_score"), "binomial")
-    model.save(model_dir or scratch_path(spark, "model"))
+    model.save(f"{model_dir}/linear")
     scored = with_low_score_probability(model, orders.where(is_new))
     result = scored.select("order_id", "is_low_score", "low_score_probability")
-    log.info("low reviews: area under ROC %.3f", linear.area_under_roc(result, "is_low_score", "low_score_probability"))
+    record_quality(spark, model_dir, area_under_roc=area_under_roc(result, "is_low_score", "low_score_probability"))
     return result
 
 
 def score_reviews(spark: SparkSession, data_dir: str, model_dir: str, since: datetime) -> DataFrame:
     """The stored model's chance of a poor review for every order placed at or after ``since``, reviewed or not."""
     orders = open_star(spark, data_dir)["fct_orders"].where(F.col(PURCHASED) >= time_literal(since))
-    return with_low_score_probability(LinearModel.load(model_dir), orders).select("order_id", "low_score_probability")
+    model = LinearModel.load(f"{model_dir}/linear")
+    return with_low_score_probability(model, orders).select("order_id", "low_score_probability")

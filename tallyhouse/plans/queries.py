@@ -121,7 +121,7 @@ def fct_order_items(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def dim_sellers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and check the seller dimension: every seller with its address, whether or not it has sold."""
-    return publish(Warehouse(spark, warehouse_dir), open_star(spark, data_dir), "dim_sellers")
+    return publish(Warehouse(spark, warehouse_dir), open_star(spark, data_dir), "dim_sellers", must_pass=True)
 
 
 def dim_products(
@@ -134,12 +134,12 @@ def dim_products(
     star = open_star(spark, data_dir)
     if seed_file:
         star = star.reading(category_translation=lambda: read_seed(spark, seed_file))
-    return publish(Warehouse(spark, warehouse_dir), star, "dim_products")
+    return publish(Warehouse(spark, warehouse_dir), star, "dim_products", must_pass=True)
 
 
 def dim_dates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and check the calendar: every day from the first purchase to the last, with its calendar parts."""
-    return publish(Warehouse(spark, warehouse_dir), open_star(spark, data_dir), "dim_dates")
+    return publish(Warehouse(spark, warehouse_dir), open_star(spark, data_dir), "dim_dates", must_pass=True)
 
 
 def dim_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def dim_customers(
     warehouse = Warehouse(spark, warehouse_dir)
     if not warehouse.table(HISTORY).exists():
         warehouse.table(HISTORY).replace(customers.history_at(_purchases(spark, data_dir), times))
-    return publish(warehouse, warehouse.star(), "dim_customers")
+    return publish(warehouse, warehouse.star(), "dim_customers", must_pass=True)
 
 
 def customer_history_rebuild(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash table instead of sorting where every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Adaptive execution logs the whole plan anew after every stage, and the long form of that takes time.
+    "spark.sql.ui.explainMode": "simple",
+    # Register new partitions without listing the files of all the old ones.
+    "spark.sql.hive.gatherFastStats": "false",
     # The streams never forget a key, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -108,9 +108,11 @@ class StoredTable:
         self._scan(staged).write.parquet(self.folder.path, mode="overwrite")
         self.folder.mark(WRITTEN)
 
-    def _scan(self, folder: Folder) -> DataFrame:
+    def _scan(self, folder: Folder, parts: Collection[str] = ("",)) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(folder.path)
+        rows = reader.option("basePath", folder.path).parquet(*(f"{folder.path}/{part}" for part in parts))
+        self._schema = rows.schema
+        return rows
 
 
 class MonthlyTable(StoredTable):
@@ -127,15 +129,20 @@ class MonthlyTable(StoredTable):
         return F.coalesce(month_label(self.by), F.lit(self.missing))
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The stored rows of the given partitions, or of all."""
-        return self.read_where(F.lit(True) if months is None else F.col(self.partition).isin(sorted(months)))
+        """The stored rows of the given partitions, or of all. The files of other partitions are not even listed."""
+        if months is None:
+            return self.scan().drop(self.partition)
+        present = sorted(self._months_in(self.folder).intersection(months))
+        if not present:
+            return self.read().limit(0)
+        return self._scan(self.folder, [f"{self.partition}={month}" for month in present]).drop(self.partition)
 
     def read_where(self, condition: Column) -> DataFrame:
         """The stored rows that meet a condition, which may use the partition column."""
         return self.scan().where(condition).drop(self.partition)
 
     def read_newest_month(self) -> DataFrame:
-        """The rows of the latest month that has any. No other month's files are opened."""
+        """The rows of the latest month that has any."""
         dated = sorted(self._months_in(self.folder) - {self.missing}, reverse=True)
         filled = (month for month in dated if not self.folder.has(f"{self.partition}={month}/{EMPTY}"))
         return self.read(list(islice(filled, 1)))

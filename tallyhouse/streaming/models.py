@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.rules import ADDRESS, PERSON
 from tallyhouse.operators.history import snapshot
+from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.merge import merge
 from tallyhouse.plans import customers, staging
 from tallyhouse.plans.incremental import latest_updates
@@ -43,10 +44,23 @@ def _now(batch_id: int) -> datetime:
 class CustomerHistory(StreamJob):
     """Snapshots the address history after each batch of customer rows."""
 
-    def start(self, rows: DataFrame, history: MonthlyTable, clock: Callable[[int], datetime] = _now) -> StreamingQuery:
-        """``clock`` gives each batch id its snapshot time; by default that is the current time in UTC."""
+    def start(
+        self,
+        rows: DataFrame,
+        history: MonthlyTable,
+        earlier: DataFrame | None = None,
+        clock: Callable[[int], datetime] = _now,
+    ) -> StreamingQuery:
+        """Start or resume the job.
+
+        To continue a history that batch runs have built, pass their customer rows as ``earlier``, since one of
+        those may still represent its person. ``clock`` gives each batch id its snapshot time; by default that is
+        the current time in UTC.
+        """
 
         def take_snapshot(people: DataFrame, batch_id: int) -> None:
+            if earlier is not None:
+                people = customers.representatives(people.unionByName(narrow_to(earlier, people, PERSON)))
             snapshot(history, people, PERSON, ADDRESS, clock(batch_id))
 
         return self._each_batch(customers.representatives(rows), take_snapshot, "update")

@@ -27,10 +27,12 @@ def spark(tmp_path_factory):
     )
 
 
-@pytest.fixture(autouse=True)
-def cut_small_tables_too(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def cut_small_tables_too():
     """Make split windows cut the tests' tables as they would cut big ones."""
-    monkeypatch.setattr(windows, "FEWEST_BLOCK_ROWS", 5)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(windows, "FEWEST_BLOCK_ROWS", 5)
+        yield
 
 
 @pytest.fixture(autouse=True)

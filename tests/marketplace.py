@@ -125,7 +125,7 @@ def awkward_tables(seed: int = 7) -> Tables:
     days = ["2016-12-31", "2017-01-01", "2017-05-15", "2017-05-16", "2017-07-01", "2017-10-14", "2017-10-15"]
     days += ["2017-12-31", "2018-01-01", "2018-02-27", "2018-03-10", "2018-03-28", "2018-03-31"]
     states, zips = ["AA", "aa", "BB", "BB ", None], ["01000", "02000", "00300", "99999", None]
-    texts = [None, "", " ", "N/A", 'a, "b"', "one\ntwo\r\nthree", "back\\slash", "é", "é", "\U0001f600"]
+    texts = [None, "", " ", "N/A", 'a, "b"', "one\ntwo\r\nthree", "back\\slash", "\u00e9", "e\u0301", "\U0001f600"]
 
     def an_order(order_id, day):
         start = datetime.fromisoformat(day) + timedelta(seconds=pick(0, 1800, 43200, 86399))
@@ -159,7 +159,7 @@ def awkward_tables(seed: int = 7) -> Tables:
 
     def a_customer(order_id):
         # The last two people sort one way by code point and the other way in UTF-16.
-        person = mostly(skewed("u", 50), None, "U1", "～", "\U0001f600")
+        person = mostly(skewed("u", 50), None, "U1", "\uff5e", "\U0001f600")
         city = pick("alto", "alto", "Alto", None)
         return customer(f"c{order_id}", person, city, zip_prefix=mostly(zips[0], *zips), state=mostly("AA", *states))
 

@@ -52,9 +52,23 @@ def test_from_csv_files_to_answers(spark, run, tmp_path):
 def test_a_trained_model_scores_later(run, awkward_dir, tmp_path):
     where = f"--data {awkward_dir} --model {tmp_path}/model"
     assert "is_low_score" in run(f"train low_review --cutoff 2018-01-01 {where}")
+    assert "area_under_roc" in next(tmp_path.glob("model/quality/*.json")).read_text()
     assert "low_score_probability" in run(f"score low_review --since 2018-03-01 {where}")
 
 
+@pytest.mark.parametrize(
+    ("line", "shown"),
+    [
+        ("hit-rates --cutoff 2018-01-01 --top 1", "bestsellers: 0.25"),
+        ("forecast --start 2018-04-01 --days 2", "2018-04-02"),
+        ("sample --fraction 1 --output {folder}", "130 orders extracted"),
+        ("quarantine --table order_reviews --output {folder}", "column_name"),
+    ],
+)
+def test_commands_on_exports(run, awkward_dir, tmp_path, line, shown):
+    assert shown in run(f"{line.format(folder=tmp_path / 'out')} --data {awkward_dir}")
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -21,7 +21,7 @@ FORMS = {
         {"2017-10-15 00:30:00": datetime(2017, 10, 15, 0, 30), "2020-02-29": datetime(2020, 2, 29), "": None},
         ["2017", "2017-02-30", "2017-1-5", "2017-05-15T10:00:00", "2017-05-15 24:00:00", "2017-05-15\n", "now"],
     ),
-    "integer": (INTEGER, {"7": 7, "-2147483648": -(2**31)}, ["", "4.0", " 4", "+4", "2147483648", "٤"]),
+    "integer": (INTEGER, {"7": 7, "-2147483648": -(2**31)}, ["", "4.0", " 4", "+4", "2147483648", "\u0664"]),
     "optional integer": (OPTIONAL_INTEGER, {"0": 0, "": None}, [" ", "x"]),
     "money": (
         MONEY,

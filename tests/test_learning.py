@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import PERSON, PURCHASED
 from tallyhouse.learning import clusters, delivery, demand, recommendations, reviews
@@ -150,7 +149,7 @@ def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
 
 def test_suggestions_are_no_worse_than_bestsellers_on_later_purchases(spark, data_root, record_property):
     purchases = materialize(recommendations.purchased_products(open_star(spark, str(data_root / "sf0.1"))))
-    rates = recommendations.hit_rates(purchases, F.col(PURCHASED) >= "2018-01-01")
+    rates = recommendations.hit_rates(purchases, TRAINED_UNTIL)
     record_property("hit_rates", rates)
     assert rates["model"] >= 0.98 * rates["bestsellers"] > 0.05
 

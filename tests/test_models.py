@@ -14,7 +14,7 @@ from tallyhouse.quality.freshness import dq_source_freshness
 from tallyhouse.reports.adhoc import adhoc_sql
 from tests.compare import assert_same_rows
 from tests.helpers import by_key
-from tests.marketplace import item, order, payment, product, review, write_exports
+from tests.marketplace import item, order, payment, product, review, seller, write_exports
 
 
 @pytest.fixture
@@ -73,6 +73,13 @@ def test_an_untranslated_category_keeps_its_name(star):
     assert by_key(dimension, "product_id", "product_category") == {"p1": "books", "p2": "LIVROS", "p3": None}
 
 
+def test_a_dimension_is_replaced_whole_and_must_have_each_key_once(spark, exports, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    with pytest.raises(ValueError, match="fails its checks"):
+        queries.dim_sellers(spark, exports(sellers=[seller("s1"), seller("s1")]), warehouse)
+    assert queries.dim_sellers(spark, exports(sellers=[seller("s2")]), warehouse).collect() == [seller("s2")]
+
+
 def test_the_calendar_has_no_gaps_and_starts_weeks_on_monday(star):
     calendar = star(orders=[order("a", "2020-02-28 23:59:59"), order("b", "2020-03-02"), order("c", None)])["dim_dates"]
     assert by_key(calendar, "date_key", "day_of_week") == {20200228: 5, 20200229: 6, 20200301: 7, 20200302: 1}

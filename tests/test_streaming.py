@@ -25,7 +25,7 @@ from tallyhouse.streaming.totals import HourlyOrders, MonthlyGmv, SellerSales
 from tallyhouse.streaming.tracker import OrderTracker
 from tests.compare import assert_matches_sql, assert_same_rows, fetch
 from tests.helpers import Stopped
-from tests.marketplace import SCHEMAS, arrow_table, item, order, update, write_exports
+from tests.marketplace import SCHEMAS, arrow_table, customer, frame, item, order, update, write_exports
 
 BATCHES = 3
 
@@ -157,6 +157,14 @@ def test_the_streamed_history_has_no_gaps_and_ends_at_the_right_address(spark, r
     assert max(map(len, people.values())) > 1
 
 
+def test_an_earlier_row_with_a_smaller_id_still_represents_its_person(spark, feed, tmp_path):
+    table = history_table(spark, str(tmp_path / "history"))
+    earlier = frame(spark, [customer("c1", "u", "old")], "customers")
+    arriving = feed("customers", [0], [customer("c2", "u", "new")])
+    CustomerHistory(spark, str(tmp_path / "job")).start(arriving, table, earlier).awaitTermination()
+    assert [version.customer_city for version in table.read().collect()] == ["old"]
+
+
 def test_reviews_meet_their_orders_whichever_comes_first(spark, feed, awkward_dir, tmp_path):
     for orders, reviews in (([0], [0, 1]), ([1, 2], [2])):
         job = ReviewMatch(spark, str(tmp_path / "job"))

@@ -18,7 +18,7 @@ SCHEMA = "key string, at timestamp_ntz, id int, value int"
 
 def lopsided_rows(count: int) -> list[tuple]:
     random = Random(count)
-    keys = ["hot"] * 6 + [None, "", 'a"\\\n', "～", "\U0001f600"]
+    keys = ["hot"] * 6 + [None, "", 'a"\\\n', "\uff5e", "\U0001f600"]
     times = [None, *(datetime(2017, 10, 15) + timedelta(microseconds=step) for step in range(9))]
     return [
         (random.choice([*keys, f"k{number}"]), random.choice(times), number, random.choice([None, *range(-5, 40)]))
