@@ -22,6 +22,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hash table instead of sorting where every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Free a step's shuffle files when it ends, and not whenever the application next collects its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Adaptive execution logs the whole plan anew after every stage, and the long form of that takes time.
     "spark.sql.ui.explainMode": "simple",
     # Register new partitions without listing the files of all the old ones.
@@ -65,8 +67,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in one process, so that its tasks see its local folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

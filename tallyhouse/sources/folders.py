@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,12 @@ class Folder:
         """Put an empty marker file inside."""
         self._files.create(self._location.suffix(f"/{name}")).close()
 
+    def write(self, name: str, content: bytes) -> str:
+        """Put a small file inside, and return its URI."""
+        with closing(self._files.create(self._location.suffix(f"/{name}"))) as stream:
+            stream.write(content)
+        return f"{self.uri()}/{name}"
+
 
 class OwnFolder(Folder):
     """A folder with a fresh random name. Only such folders can be removed, since nobody else's data is in them."""
