@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import ScratchChain
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     directed = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    links = materialize(directed.distinct())
+    steps = ScratchChain()
+    links = steps.advance(directed.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = steps.advance(_small_star(_large_star(links)))
     return links
 
 

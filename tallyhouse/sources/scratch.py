@@ -71,6 +71,26 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class ScratchChain:
+    """The successive states of an iteration. Each is removed once the next is written.
+
+    The last one stays until the ``scratch_scope`` ends in which the chain was made.
+    """
+
+    def __init__(self):
+        self._scope = _scope.get([])
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The rows may be computed from the state before, which cannot be read afterwards."""
+        previous, self._folder = self._folder, OwnFolder(shared_folder(rows.sparkSession), "state")
+        self._scope.append(self._folder)
+        state = _through_parquet(rows, self._folder.path, rows.sparkSession)
+        if previous:
+            previous.remove()
+        return state
+
+
 def _through_parquet(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
     return reader.read.schema(rows.schema).parquet(path)
