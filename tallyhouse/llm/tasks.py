@@ -38,7 +38,7 @@ def chunks(batches: Iterable[pa.RecordBatch], content: str = "text", chunk_bytes
             yield batch[part]
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     ship_package(rows.sparkSession.sparkContext)
     return rows.mapInArrow(function, schema)
