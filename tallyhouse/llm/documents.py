@@ -41,6 +41,16 @@ def with_lookup(rows: DataFrame, key: Column, table: DataFrame, table_key: str)
     return joined.withColumns({name: F.col(found)[name] for name in names}).drop(on, found)
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the rest of the ``row`` in a struct, where no result column can replace any of it."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def restored(docs: DataFrame) -> DataFrame:
+    """The columns that were ``set_aside``, with the present ``text``."""
+    return docs.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
 def free_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken, name = {column.lower() for column in rows.columns}, f"_{stem}"

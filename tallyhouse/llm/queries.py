@@ -1,24 +1,55 @@
 """The corpus operators with their production settings, over a folder of Parquet tables.
 
-Each query returns one narrow row per input row, with digests in place of texts and token ids, so that two runs or two
-implementations can be compared cheaply.
+Each query returns one row per input row, mostly with digests in place of texts and token ids, so that two runs or two
+implementations can be compared cheaply. Vocabulary files are taken from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.byte_bpe import with_bpe_ids, with_decoded_bytes
+from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.embeddings import find_similar_vectors
+from tallyhouse.llm.language_model import score_documents
 from tallyhouse.llm.lines import remove_repeated_lines
+from tallyhouse.llm.quality import QualityClassifier
 from tallyhouse.llm.simhash import find_near_duplicates
 from tallyhouse.llm.substrings import remove_repeated_substrings
+from tallyhouse.llm.token_store import TokenStore
+from tallyhouse.llm.warc import WarcArchive
 from tallyhouse.session import apply_defaults
+from tallyhouse.sources.scratch import scratch_path
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+
+# A document is taken to be good from this score on.
+MIN_QUALITY = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def vocabulary_path(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def is_held_out(folds: int) -> Column:
+    """Whether a row is in the one of ``folds`` parts that is kept for evaluation. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
+
+
+def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """Learn from three quarters of the labels, leaving the rest to measure the classifier by."""
+    return QualityClassifier.fit(docs, read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out(4)))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, those in runs of 13 that an earlier document has, and a digest of the others."""
     cut = remove_repeated_substrings(read_table(spark, data_dir, "documents"), min_words=13)
@@ -26,6 +57,13 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as wavelet-matrix shards, and per document read back its place, its length and a checksum."""
+    docs, folder = read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")
+    stored = TokenStore.write(docs, folder, vocabulary_path(WORD_TOKENIZER), end_id=1).documents()
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the SimHash of its 4-word shingles, and the least id within a chain of 4-bit differences."""
     classes = find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
@@ -36,3 +74,56 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, those in runs of 3 that have occurred before, and the text that is left."""
     cut = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_lines=3)
     return cut.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its links to vectors of the same label at a cosine of 0.98, its class, and whether it stays."""
+    linked = find_similar_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a unigram model and under self-attention, learnt from six in seven."""
+    held_out = is_held_out(7)
+    scored = score_documents(read_table(spark, data_dir, "documents"), ~held_out, vocabulary_path(WORD_TOKENIZER))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number and a digest of its byte-level BPE ids, and a digest of what they decode to."""
+    ranks = vocabulary_path(BYTE_RANKS)
+    coded = with_decoded_bytes(with_bpe_ids(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return coded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that it is good, the decision, and whether its label was kept from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = fit_quality_classifier(docs, data_dir).with_scores(docs)
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", is_held_out(4).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, and per page read back its payload's size and digest and the response that it revisits."""
+    pages, folder = read_table(spark, data_dir, "pages"), scratch_path(spark, "warc")
+    records = WarcArchive.write(pages, folder, datetime.now(UTC), min_revisit_bytes=1000).records()
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, those inside 10 words of a benchmark item, and the number and a digest of the items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(docs, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
