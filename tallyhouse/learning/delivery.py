@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from math import log1p
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from tallyhouse.functions.rules import APPROVED, DELIVERED, ESTIMATED, HANDED_OV
 from tallyhouse.functions.times import SECONDS_PER_DAY, seconds_between, time_literal, whole_days_between
 from tallyhouse.learning import linear
 from tallyhouse.learning.evaluation import area_under_roc, mean_absolute_error, record_quality
-from tallyhouse.learning.linear import TRAINED_UNTIL, LinearModel, clip, log_size
+from tallyhouse.learning.linear import TRAINED_UNTIL, LinearModel, log_size
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.plans.dimensions import address_points, with_position, zip_positions
 from tallyhouse.plans.facts import with_customer, with_order
@@ -42,8 +41,8 @@ CAUSES = {
 # A pace is pulled toward the average as if this many average orders had been seen as well.
 PRIOR_ORDERS = 5
 
-# Longer spans than this are cut back, so that a mistyped year cannot dominate the fit.
-LONGEST_DAYS = 60
+# Spans much shorter than this count in full; longer ones count ever less, but never stop growing.
+SPAN_SCALE_DAYS = 30
 
 
 @dataclass(frozen=True)
@@ -105,12 +104,14 @@ class DeliveryModel:
         """Each order with its ``prediction``, which uses no time but the purchase and the estimate."""
         scored = linear.predict(self.fitted, _described(shipments, self.paces, in_training=False), _features())
         if self.fitted.getFamily() == "gaussian":
-            scored = scored.withColumn("prediction", F.expm1(clip(F.col("prediction"), 0, log1p(LONGEST_DAYS))))
+            scored = scored.withColumn("prediction", F.expm1(F.greatest("prediction", F.lit(0))))
         return scored
 
 
 def _days(start: str, end: str) -> Column:
-    return clip(seconds_between(start, end) / SECONDS_PER_DAY, 0, LONGEST_DAYS)
+    """The span in days, on a logarithmic scale, so that a mistyped year cannot dominate a pace. Null stays null."""
+    days = seconds_between(start, end) / SECONDS_PER_DAY
+    return SPAN_SCALE_DAYS * F.log1p(F.when(days < 0, 0).otherwise(days) / SPAN_SCALE_DAYS)
 
 
 def _paces(history: Shipments) -> DataFrame:
@@ -148,7 +149,8 @@ def _described(shipments: Shipments, paces: DataFrame, in_training: bool) -> Dat
 
 
 def _features() -> list[Column]:
-    promise = F.log1p(_days(PURCHASED, ESTIMATED))
+    promised_days = seconds_between(PURCHASED, ESTIMATED) / SECONDS_PER_DAY
+    promise = F.when(promised_days.isNotNull(), log_size(promised_days))
     distance, unplaced = F.log1p(F.col("km") / 1000), F.col("km").isNull().cast("int")
     delays = [F.col(name) for name in ("approval_delay", "handover_delay", "transit_delay")]
     return [
@@ -199,7 +201,7 @@ def delivery_days_model(
     model_dir = model_dir or scratch_path(spark, "model")
     days = whole_days_between(PURCHASED, DELIVERED).alias("delivery_days")
     usable = F.col(DELIVERED) >= F.col(PURCHASED)
-    label = F.log1p(clip(days, 0, LONGEST_DAYS))
+    label = F.log1p(days)
     scored = _train_and_score(open_star(spark, data_dir), usable, label, "gaussian", model_dir, cutoff)
     result = materialize(scored.select("order_id", days, F.col("prediction").alias("predicted_days")))
     record_quality(spark, model_dir, mean_absolute_error=mean_absolute_error(result, "delivery_days", "predicted_days"))

@@ -7,6 +7,7 @@ recent level, and rhythm and trend are learned from the whole marketplace.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -23,24 +24,26 @@ from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A day's weight in the level halves with every this many days of age.
-HALF_LIFE_DAYS = 28
 
-# The trend is a straight line through this many of the latest days.
-TREND_DAYS = 182
+@dataclass(frozen=True)
+class Smoothing:
+    """How far the forecast trusts recent days, and odd ones."""
 
-# The trend may multiply or divide a level by at most this.
-STRONGEST_TREND = 2.0
+    # A day's weight in the level halves with every this many days of age.
+    half_life_days: float = 28
+    # The trend is a straight line through this many of the latest days.
+    trend_days: int = 182
+    # The trend may multiply or divide a level by at most this.
+    strongest_trend: float = 2.0
+    # A sale day is scaled down to this multiple of the median of the two weeks around it.
+    sale_day_factor: float = 2.0
 
-# A sale day is scaled down to this multiple of the median of the two weeks around it.
-SALE_DAY_FACTOR = 2
 
-
-def forecast(history: DataFrame, start: date, days: int) -> DataFrame:
+def forecast(history: DataFrame, start: date, days: int, smoothing: Smoothing = Smoothing()) -> DataFrame:
     """From ``items`` per ``product_category`` and ``date_day`` before ``start``: ``forecast_items`` from then on."""
-    market = materialize(_market_days(history, start))
+    market = materialize(_market_days(history, start, smoothing))
     horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
-    expected = F.col("level") * _trend(market, start) * F.coalesce("rhythm", F.lit(1))
+    expected = F.col("level") * _trend(market, start, smoothing) * F.coalesce("rhythm", F.lit(1))
     return (
         _levels(history, market)
         .withColumn("date_day", horizon)
@@ -53,14 +56,14 @@ def _days_after(start: date) -> Column:
     return F.datediff("date_day", F.lit(start))
 
 
-def _market_days(history: DataFrame, start: date) -> DataFrame:
+def _market_days(history: DataFrame, start: date, smoothing: Smoothing) -> DataFrame:
     """Per calendar day: all ``items`` sold, the ``usual`` number with sale days scaled down, and its ``weight``."""
     first = history.agg(F.min("date_day").alias("first"))
     calendar = first.select(F.explode(F.sequence("first", F.lit(start - timedelta(1)))).alias("date_day"))
     sold = history.groupBy("date_day").agg(F.sum("items").alias("items"))
     typical = F.percentile("items", 0.5).over(Window.orderBy("date_day").rowsBetween(-7, 7))
-    usual = F.least(or_zero("items"), SALE_DAY_FACTOR * typical)
-    weight = F.pow(2, _days_after(start) / HALF_LIFE_DAYS)
+    usual = F.least(or_zero("items"), smoothing.sale_day_factor * typical)
+    weight = F.pow(2, _days_after(start) / smoothing.half_life_days)
     return calendar.join(sold, "date_day", "left").withColumns({"usual": usual, "weight": weight})
 
 
@@ -71,14 +74,14 @@ def _levels(history: DataFrame, market: DataFrame) -> DataFrame:
     return weighted.groupBy("product_category").agg(or_zero(F.sum(F.col("items") * F.col("weight"))).alias("level"))
 
 
-def _trend(market: DataFrame, start: date) -> Column:
+def _trend(market: DataFrame, start: date, smoothing: Smoothing) -> Column:
     """The factor that carries a level from the weighted middle of the history to ``date_day``."""
     day, weight = _days_after(start), F.col("weight")
     level = share(F.sum(F.col("usual") * weight), F.sum(weight))
-    slope = F.regr_slope(F.when(day >= -TREND_DAYS, F.col("usual")), day)
+    slope = F.regr_slope(F.when(day >= -smoothing.trend_days, F.col("usual")), day)
     centre = share(F.sum(day * weight), F.sum(weight))
     growth_per_day, middle = market.agg(or_zero(share(slope, level)), or_zero(centre)).first()
-    return clip(1 + growth_per_day * (day - middle), 1 / STRONGEST_TREND, STRONGEST_TREND)
+    return clip(1 + growth_per_day * (day - middle), 1 / smoothing.strongest_trend, smoothing.strongest_trend)
 
 
 def _weekly_rhythm(market: DataFrame) -> DataFrame:
@@ -92,9 +95,9 @@ def _overall(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy())
 
 
-def backtest(sales: DataFrame, start: date, days: int) -> DataFrame:
+def backtest(sales: DataFrame, start: date, days: int, smoothing: Smoothing = Smoothing()) -> DataFrame:
     """``forecast`` beside the ``actual_items`` and the ``baseline_items``, which repeat the last known week."""
-    rows = forecast(sales.where(F.col("date_day") < start), start, days)
+    rows = forecast(sales.where(F.col("date_day") < start), start, days, smoothing)
     same_weekday_before = F.date_add(F.lit(start), _days_after(start) % 7 - 7)
     rows = _with_sales(rows, sales, F.col("date_day"), "actual_items")
     return _with_sales(rows, sales, same_weekday_before, "baseline_items")
@@ -115,12 +118,16 @@ def errors(tested: DataFrame) -> Row:
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, start: date = date(2018, 3, 1), days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2018, 3, 1),
+    days: int = 28,
+    smoothing: Smoothing = Smoothing(),
 ) -> DataFrame:
     """Forecast each category's daily units from ``start`` on, from earlier sales alone, beside what was sold."""
     star = open_star(spark, data_dir)
     sold = with_category(dated(sold_items(star)), star)
     sales = sold.groupBy("product_category", day_of(PURCHASED).alias("date_day")).agg(F.count("*").alias("items"))
-    tested = materialize(backtest(materialize(sales), start, days))
+    tested = materialize(backtest(materialize(sales), start, days, smoothing))
     log.info("demand: root mean squared error %s, against %s for repeating the last week", *errors(tested))
     return tested.select("product_category", "date_day", "actual_items", "forecast_items")

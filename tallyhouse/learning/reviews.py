@@ -13,7 +13,7 @@ from tallyhouse.functions.rules import DELIVERED, ESTIMATED, PURCHASED
 from tallyhouse.functions.times import SECONDS_PER_DAY, seconds_between, time_literal
 from tallyhouse.learning import linear
 from tallyhouse.learning.evaluation import area_under_roc, record_quality
-from tallyhouse.learning.linear import TRAINED_UNTIL, LinearModel, clip, log_size
+from tallyhouse.learning.linear import TRAINED_UNTIL, LinearModel, log_size
 from tallyhouse.plans.views import dated
 from tallyhouse.plans.warehouse import open_star
 from tallyhouse.sources.scratch import materialize, scratch_path
@@ -26,7 +26,7 @@ def _features() -> list[Column]:
         F.col("is_late_delivery"),
         log_size(seconds_between(ESTIMATED, DELIVERED) / SECONDS_PER_DAY),
         *map(log_size, ("delivery_days", "item_count", "total_item_price", "max_installments")),
-        clip(share("total_freight_value", "total_item_price"), 0, 2),
+        log_size(share("total_freight_value", "total_item_price")),
     ]
 
 

@@ -13,7 +13,7 @@ from tallyhouse.plans.warehouse import open_star
 from tallyhouse.sources.scratch import materialize
 from tests.compare import assert_same_rows, fetch
 from tests.helpers import by_key
-from tests.marketplace import frame, write_exports
+from tests.marketplace import customer, frame, order, write_exports
 
 MODELS = [
     delivery.late_delivery_model,
@@ -171,3 +171,17 @@ def test_empty_tables_give_no_rows(spark, empty_dir, model):
 def test_awkward_tables_give_a_finite_value_for_every_row(spark, awkward_dir, model):
     values = [row[-1] for row in model(spark, awkward_dir).collect()]
     assert values and np.isfinite(values).all() and min(values) >= 0
+
+
+def test_deliveries_of_three_months_are_predicted_as_such(spark, tmp_path):
+    def placed(number: int, start: datetime) -> tuple:
+        days = 90 if number % 2 else 5
+        times = {"handed_over": start, "delivered": start + timedelta(days), "estimated": start + timedelta(days + 5)}
+        return order(f"o{number}", str(start), **{name: str(time) for name, time in times.items()})
+
+    tables = {
+        "orders": [placed(number, datetime(2017 if number < 200 else 2018, 2, 1)) for number in range(202)],
+        "customers": [customer(f"co{number}", "u", state="FAR" if number % 2 else "AA") for number in range(202)],
+    }
+    scored = delivery.delivery_days_model(spark, write_exports(tmp_path, tables))
+    assert by_key(scored, "delivery_days", "predicted_days") == pytest.approx({5: 5, 90: 90}, rel=0.1)
