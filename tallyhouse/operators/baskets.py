@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialize, scratch_table
+from tallyhouse.sources.scratch import ScratchChain, materialize, scratch_table
 
 TILE_ITEMS = 128
 _ITERATIONS_PER_CUT = 4
@@ -31,7 +31,7 @@ def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
 
 def shared_pairs(members: DataFrame) -> DataFrame:
     """``item < partner`` and the number of ``baskets`` they share, for every pair that shares at least two."""
-    early = _with_largest(members).where(F.col("basket") != F.col("largest.basket"))
+    early = _with_largest(members.where("size > 1")).where(F.col("basket") != F.col("largest.basket"))
     partners = early.select("basket", "size", F.col("item").alias("partner"), F.col("largest").alias("partner_largest"))
     # Two items can meet only up to the smaller of their largest baskets. All meetings before it are counted
     # here, and a pair with two meetings has at least one of those. That one basket remains to be tested.
@@ -50,22 +50,36 @@ def shared_pairs(members: DataFrame) -> DataFrame:
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:
-    """``item`` and the number of different ``neighbours`` it shares a basket with, if it has any."""
+    """``item`` and the number of different ``neighbours`` it shares a basket with, if it has any.
+
+    Items that lie in the same baskets are one *kind*, known by two 64-bit digests of those baskets. They have the same
+    neighbours, so only kinds are paired, each weighing as much as it has items.
+    """
+    shared = members.where("size > 1")
+    digests = (F.bit_xor(F.xxhash64(F.lit(salt), "basket")) for salt in range(2))
+    kinds = materialize(shared.groupBy("item").agg(F.struct(*digests).alias("kind")))
+    weighed = materialize(lookup(shared, kinds, "item").groupBy("basket", "kind").agg(F.count("*").alias("weight")))
+    sizes = weighed.groupBy("basket").agg(F.count("*").alias("size"), F.sum("weight").alias("basket_weight"))
+    reached = _weight_reached(materialize(lookup(weighed, sizes, "basket").withColumnRenamed("kind", "item")))
+    counts = reached.select(F.col("item").alias("kind"), (F.col("weight") - 1).alias("neighbours"))
+    return lookup(kinds, counts, "kind").drop("kind")
+
+
+def _weight_reached(members: DataFrame) -> DataFrame:
+    """Each ``item`` with the total ``weight`` of the different items in all its baskets, itself included."""
     placed = _with_largest(members)
     in_largest = F.col("basket") == F.col("largest.basket")
-    partners = members.where("size > 1").withColumnRenamed("item", "partner")
-    elsewhere = _pair_up(placed.where(~in_largest), partners).where(F.col("item") != F.col("partner"))
-    further = lookup(
-        elsewhere.select("item", "largest.basket", "partner").distinct(), partners, ["basket", "partner"], "left_anti"
-    )
-    counts = placed.where(in_largest).select("item", (F.col("size") - 1).alias("neighbours"))
-    return counts.union(further.select("item", F.lit(1))).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+    partners = members.select("basket", "size", F.col("item").alias("partner"), "weight")
+    elsewhere = _pair_up(placed.where(~in_largest).drop("weight"), partners)
+    candidates = elsewhere.select("item", "largest.basket", "partner", "weight").distinct()
+    further = lookup(candidates, partners, ["basket", "partner"], "left_anti").select("item", "weight")
+    weights = further.union(placed.where(in_largest).select("item", "basket_weight"))
+    return weights.groupBy("item").agg(F.sum("weight").alias("weight"))
 
 
 def _with_largest(members: DataFrame) -> DataFrame:
-    shared = members.where("size > 1")
-    largest = shared.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
-    return lookup(shared, largest, "item", "inner")
+    largest = members.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
+    return lookup(members, largest, "item", "inner")
 
 
 def _pair_up(items: DataFrame, partners: DataFrame) -> DataFrame:
@@ -92,10 +106,10 @@ def pagerank(members: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     pool = F.sum(F.col("score") / F.col("weight")).alias("pool")
     score = ((1 - damping) / node_count + damping * F.sum(F.col("pool") * F.col("times"))).alias("score")
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+    scores, steps = nodes.select("node", F.lit(1 / node_count).alias("score")), ScratchChain()
     for iteration in range(1, iterations + 1):
         pooled = lookup(links, scores, "node").groupBy("hub").agg(pool)
         scores = lookup(links, pooled, "hub").groupBy("node").agg(score)
         if iteration % _ITERATIONS_PER_CUT == 0:
-            scores = materialize(scores)
+            scores = steps.advance(scores)
     return scores.join(nodes, "node").select("item", "score")

@@ -64,6 +64,14 @@ def test_a_giant_basket_is_not_paired_up(spark):
     assert by_key(counts, "neighbours", "count") == {2: 1, size: 2, size - 1: size - 2}
 
 
+def test_two_equal_giant_baskets_are_not_paired_up(spark):
+    size = 100_000
+    twice = spark.range(2 * size).selectExpr(f"id DIV {size} AS cart", f"id % {size} AS id")
+    members = baskets.memberships(twice.union(frame(spark, [(2, 7), (2, -1)], "a int, b long")), "cart", "id")
+    counts = baskets.neighbour_counts(members).groupBy("neighbours").count()
+    assert by_key(counts, "neighbours", "count") == {1: 1, size: 1, size - 1: size - 1}
+
+
 def test_components_equal_flooding_the_graph(spark):
     random = Random(4)
     chain = random.sample(range(1000, 1400), 400)
