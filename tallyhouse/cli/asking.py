@@ -20,10 +20,10 @@ from tallyhouse.cli.common import (
 )
 from tallyhouse.jobs.sampling import order_sample_extract
 from tallyhouse.plans import queries
-from tallyhouse.quality import anomalies, check_reports, drift, profile, reconciliation
+from tallyhouse.quality import anomalies, check_reports, drift, lineage, profile, reconciliation
 from tallyhouse.quality.freshness import dq_source_freshness
 from tallyhouse.quality.quarantine import cast_quarantine
-from tallyhouse.reports import bundles, customers, delivery, estimates, products, revenue, sellers
+from tallyhouse.reports import bundles, complaints, customers, delivery, estimates, products, revenue, sellers
 from tallyhouse.reports.adhoc import adhoc_sql
 
 _REPORTS = (
@@ -53,6 +53,7 @@ _REPORTS = (
     delivery.review_score_by_delay,
     queries.dim_geolocation,
     bundles.linked_order_groups,
+    complaints.review_complaint_terms,
     estimates.approx_active_customers,
     estimates.approx_price_quantiles,
     estimates.approx_heavy_hitters,
@@ -73,6 +74,7 @@ _REPORTS = (
     queries.lookback_missed_orders,
     drift.lookback_coverage,
     drift.order_fact_drift,
+    lineage.order_lineage,
 )
 REPORTS = {report.__name__: report for report in _REPORTS}
 

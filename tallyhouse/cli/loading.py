@@ -37,7 +37,7 @@ def register(commands: Commands) -> None:
     parser = add_command(commands, "sync", _sync)
     add_warehouse(parser)
     parser.add_argument("--all", action="store_true", help="sync the static tables as well as the daily ones")
-    parser.add_argument("--models", action="store_true", help="also expose the stored models, such as marts.fct_orders")
+    parser.add_argument("--models", action="store_true", help="also expose the models, such as marts.fct_orders")
     parser.add_argument("--confirm", type=day, metavar="DATE", help="print this partition's row count in each table")
 
     parser = add_command(commands, "build", _build)
@@ -95,7 +95,10 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
-    """Declare the raw tables in the catalog where absent, and expose newly landed partitions."""
+    """Declare the raw tables in the catalog where absent, and expose their partitions.
+
+    The other commands keep their own catalog current. This is for one that they did not run in.
+    """
     warehouse, tables = open_warehouse(spark, args), RAW_TABLES if args.all else DAILY_TABLES
     warehouse.raw.declare()
     warehouse.raw.sync(tables)
@@ -148,4 +151,7 @@ def _reported(job: Callable[[], BuildReport]) -> int:
         print(f"{report.status(name):8} {name} ({len(report.results.get(name, []))} checks)")
         for result in report.failed_checks(name):
             print(f"{'':8}   {result.check_name} on {result.column_name}: {result.failures} failures")
+    for alert in report.alerts:
+        change = f"{alert.previous_failures or 0} -> {alert.failures} failures"
+        print(f"{'ALERT':8} {alert.check_name} on {alert.model_name}.{alert.column_name}: {change}")
     return status

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from argparse import Namespace, RawDescriptionHelpFormatter
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cli.common import Commands, add_command, add_warehouse, open_warehouse
+from tallyhouse.cli.common import Commands, UsageError, add_command, add_warehouse, open_warehouse
 from tallyhouse.plans.models import HISTORY
 from tallyhouse.sources.feeds import FILES_PER_BATCH, read_feed
 from tallyhouse.sources.schemas import FEED_TABLE
@@ -17,13 +18,23 @@ from tallyhouse.streaming.reviews import ReviewMatch
 from tallyhouse.streaming.totals import HourlyOrders, MonthlyGmv, SellerSales
 from tallyhouse.streaming.tracker import OrderTracker
 
+_FACT = "fct_orders"
+
 # Each job, and the arguments of its ``start`` given a way to open feeds and the warehouse.
 STREAMS = {
     "raw_landing": (FeedLanding, lambda feed, house: (feed(FEED_TABLE), house.raw)),
-    "fact_refresh": (FactRefresh, lambda feed, house: (feed(FEED_TABLE), house.star(), house.table("fct_orders"))),
+    "fact_refresh": (
+        FactRefresh,
+        lambda feed, house: (feed(FEED_TABLE), house.star(), house.table(_FACT), partial(house.expose, _FACT)),
+    ),
     "customer_history": (
         CustomerHistory,
-        lambda feed, house: (feed("customers"), house.table(HISTORY), house.star()["stg_customers"]),
+        lambda feed, house: (
+            feed("customers"),
+            house.table(HISTORY),
+            house.star()["stg_customers"],
+            partial(house.expose, HISTORY),
+        ),
     ),
     "monthly_gmv": (MonthlyGmv, lambda feed, house: (feed(FEED_TABLE), house.star())),
     "hourly_orders": (HourlyOrders, lambda feed, house: (feed("orders"), house.star())),
@@ -44,6 +55,7 @@ def register(commands: Commands) -> None:
     parser.add_argument("--state", required=True, metavar="DIR", help="the job's checkpoint and own tables")
     parser.add_argument("--interval", help='keep running with this trigger, such as "1 minute"')
     parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
+    parser.add_argument("--spread", type=int, metavar="N", help="order_review_match: tasks that share one order")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -53,4 +65,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         return read_feed(spark, f"{args.feeds}/{table}", table, args.files_per_batch)
 
     job, inputs = STREAMS[args.name]
-    job(spark, args.state, args.interval).start(*inputs(feed, open_warehouse(spark, args))).awaitTermination()
+    if args.spread is not None and (job is not ReviewMatch or args.spread < 1):
+        raise UsageError("--spread takes a positive number, and only for order_review_match")
+    options = {"spread": args.spread} if args.spread else {}
+    query = job(spark, args.state, args.interval).start(*inputs(feed, open_warehouse(spark, args)), **options)
+    query.awaitTermination()

@@ -26,8 +26,12 @@ class TextForm:
 
     def cast(self, column: str) -> Column:
         """The typed value. Malformed text fails the job with the column and the text in the message."""
+        return F.expr(self.sql(column))
+
+    def sql(self, column: str) -> str:
+        """``cast`` as SQL text."""
         failure = f"raise_error(concat('{column} is not a valid {self.sql_type}: <', `{column}`, '>'))"
-        return F.expr(f"if({self._missing(column)}, NULL, coalesce({self._parsed(column)}, {failure}))")
+        return f"if({self._missing(column)}, NULL, coalesce({self._parsed(column)}, {failure}))"
 
     def _parsed(self, column: str) -> str:
         return rf"if(`{column}` RLIKE r'\A{self.pattern}\z', try_cast(`{column}` AS {self.sql_type}), NULL)"

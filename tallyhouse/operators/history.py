@@ -5,22 +5,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import time_literal
+from tallyhouse.functions.times import month_label, time_literal
 from tallyhouse.operators.joins import lookup, same_values
 from tallyhouse.operators.picks import least_per_key
-from tallyhouse.sources.stored import MonthlyTable
+from tallyhouse.sources.scratch import materialize_with_values, scratch_scope
+from tallyhouse.sources.stored import BucketedTable
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 OPEN = "open"
 
 
-def history_table(spark: SparkSession, path: str) -> MonthlyTable:
-    """Open versions lie apart from closed ones, so a snapshot never reads those closed in earlier months."""
-    return MonthlyTable(spark, path, by=VALID_TO, partition="closed_month", missing=OPEN)
+class HistoryTable(BucketedTable):
+    """Open versions lie in buckets of their keys, and closed ones under the month in which they were closed."""
+
+    partition = "closed_month"
+    spare = OPEN
+
+    def label(self) -> Column:
+        return F.coalesce(month_label(VALID_TO), self.bucket())
+
+    def read_open(self) -> DataFrame:
+        return self.read([label for label in self.labels() if label.startswith(OPEN)])
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -33,42 +42,46 @@ def first_versions(rows: DataFrame, as_of: datetime) -> DataFrame:
     return rows.withColumns({VALID_FROM: time_literal(as_of), VALID_TO: F.lit(None).cast("timestamp_ntz")})
 
 
-def snapshot(table: MonthlyTable, rows: DataFrame, key: str, tracked: Sequence[str], as_of: datetime) -> None:
-    """Merge a snapshot into a stored ``history_table`` by the rules of ``advance``; the first one creates it."""
+def snapshot(table: HistoryTable, rows: DataFrame, tracked: Sequence[str], as_of: datetime) -> None:
+    """Merge a snapshot, which must have one row per key, into a stored history; the first one creates it.
+
+    A new key opens a version. A change in a tracked column closes the open version and opens the next. Other
+    columns change nothing, and a key missing from the snapshot stays open. A version opened at ``as_of`` itself
+    is corrected in place, so a retry never leaves two versions with one start.
+
+    Only the buckets of the snapshot's keys are compared, and only those in which a key changed are rewritten.
+    """
     table.recover()
+    key = table.key
+    versions = _one_per_key(first_versions(rows, as_of), key)
     if not table.exists():
-        table.replace_months(_one_per_key(first_versions(rows, as_of), key).select("new.*"), [OPEN])
+        table.replace(versions.select("new.*"))
         return
     newest = newest_version_time(table)
     if newest is not None and as_of < newest:
         raise ValueError(f"a snapshot as of {as_of} cannot follow a version from {newest}")
-    months = [OPEN, f"{as_of:%Y-%m}"]
-    table.replace_months(advance(table.read(months), rows, key, tracked, as_of), months)
+    with scratch_scope():
+        arrived, buckets = materialize_with_values(versions, table.bucket())
+        stored = table.read(buckets).join(arrived, key, "left_semi")
+        changed, labels = materialize_with_values(_changed_versions(stored, arrived, key, tracked), table.label())
+        if labels:
+            before = table.read(labels)
+            kept = before.join(changed, [key, VALID_FROM], "left_anti").select(*before.columns)
+            table.replace_partitions(kept.unionByName(changed), labels)
 
 
-def newest_version_time(table: MonthlyTable) -> datetime | None:
+def newest_version_time(table: HistoryTable) -> datetime | None:
     """When the latest version was opened, or None for a history without any."""
-    return table.read([OPEN]).agg(F.max(VALID_FROM)).first()[0] if table.exists() else None
-
+    return table.read_open().agg(F.max(VALID_FROM)).first()[0] if table.exists() else None
 
-def advance(history: DataFrame, rows: DataFrame, key: str, tracked: Sequence[str], as_of: datetime) -> DataFrame:
-    """The history after one more snapshot, which must have one row per key.
 
-    A new key opens a version. A change in a tracked column closes the open version and opens the next. Other
-    columns change nothing, and a key missing from the snapshot stays open. A version opened at ``as_of`` itself
-    is corrected in place, so a retry never leaves two versions with one start.
-    """
-    stored = current_versions(history).select(key, F.struct(*history.columns).alias("old"))
-    arrived = _one_per_key(first_versions(rows, as_of).select(*history.columns), key)
+def _changed_versions(stored: DataFrame, arrived: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The versions that a snapshot opens, corrects or closes."""
     old, new = F.col("old"), F.col("new")
-    versions = (
-        F.when(old.isNull(), F.array(new))
-        .when(new.isNull() | same_values(tracked, "old", "new"), F.array(old))
-        .when(old[VALID_FROM] == new[VALID_FROM], F.array(new))
-        .otherwise(F.array(old.withField(VALID_TO, new[VALID_FROM]), new))
-    )
-    closed = history.where(F.col(VALID_TO).isNotNull())
-    return closed.unionByName(stored.join(arrived, key, "full").select(F.inline(versions)))
+    opened = stored.select(key, F.struct(*arrived.schema["new"].dataType.names).alias("old"))
+    changes = arrived.join(opened, key, "left").where(old.isNull() | ~same_values(tracked, "old", "new"))
+    succession = F.array(old.withField(VALID_TO, new[VALID_FROM]), new)
+    return changes.select(F.inline(F.when(old[VALID_FROM] < new[VALID_FROM], succession).otherwise(F.array(new))))
 
 
 def _one_per_key(versions: DataFrame, key: str) -> DataFrame:

@@ -18,6 +18,15 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Da
     return _pick(F.min, rows, keys, by)
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal keys are copies.
+
+    Grouping by the text columns too changes no result, but leaves only fixed-width values to carry, so that Spark
+    hashes instead of sorting. In return a reader pays for all text columns, so pass only those that are needed.
+    """
+    return rows.dropDuplicates([name for name, kind in rows.dtypes if name in keys or kind == "string"])
+
+
 def _pick(extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     columns = rows.columns
     rest = [name for name in columns if name not in (*keys, *by)]

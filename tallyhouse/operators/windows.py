@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import same_values
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # A block is not cut smaller than this, so a small table is left whole.
@@ -162,9 +163,7 @@ def split_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def _block_count(spark: SparkSession, rows: int) -> int:
     """A power of two: a few blocks per shuffle partition, if there are rows enough."""
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(min(4 * partitions, rows // FEWEST_BLOCK_ROWS, MOST_BLOCKS), 1)
+    wanted = max(min(4 * shuffle_partitions(spark), rows // FEWEST_BLOCK_ROWS, MOST_BLOCKS), 1)
     return 2 ** (wanted.bit_length() - 1)
 
 

@@ -9,6 +9,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.rules import APPROVED, DELIVERED, ESTIMATED, PERSON, PURCHASED
 from tallyhouse.functions.times import whole_days_between
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.picks import without_copies
 from tallyhouse.plans.rollups import ITEM_KEY
 
 
@@ -26,20 +27,15 @@ def with_order(items: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(items, orders, "order_id", "inner").dropDuplicates(ITEM_KEY)
 
 
-def order_fact(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
-) -> DataFrame:
+def order_fact(orders: DataFrame, customers: DataFrame, *rollups: DataFrame) -> DataFrame:
     """One row per order with its buyer, value, payments, review and delivery outcome.
 
-    ``items``, ``payments`` and ``reviews`` are the per-order rollups. Their three joins share one partitioning,
-    and Spark leaves out every join whose columns a reader does not use.
+    ``rollups`` hold items, payments and reviews per order, apart or already joined. Their joins share one
+    partitioning, and Spark leaves out every join whose columns a reader does not use.
     """
-    rolled_up = (
-        orders.dropDuplicates(["order_id"])
-        .join(items, "order_id", "left")
-        .join(payments, "order_id", "left")
-        .join(reviews, "order_id", "left")
-    )
+    rolled_up = orders.dropDuplicates(["order_id"])
+    for rollup in rollups:
+        rolled_up = rolled_up.join(rollup, "order_id", "left")
     return with_customer(rolled_up, customers).select(
         "order_id",
         PERSON,
@@ -62,7 +58,8 @@ def order_fact(
 
 def item_fact(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per unit of a known order. Canceled orders keep their values, so this does not add up to GMV."""
-    return with_order(items, orders.dropDuplicates(["order_id"])).select(
+    placed = without_copies(orders.select("order_id", "customer_id", "order_status", PURCHASED), ["order_id"])
+    return without_copies(lookup(items, placed, "order_id", "inner"), ITEM_KEY).select(
         *ITEM_KEY,
         "product_id",
         "seller_id",

@@ -13,10 +13,11 @@ from tallyhouse.functions.times import day_of, seconds_between, time_literal
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import merge
 from tallyhouse.operators.picks import greatest_per_key
+from tallyhouse.plans import staging
 from tallyhouse.plans.models import FACT_KEYS
 from tallyhouse.plans.star import Star
 from tallyhouse.sources.schemas import INGESTION_DATE
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.stored import MonthlyTable
 
 EPOCH = datetime(1970, 1, 1)
@@ -34,6 +35,11 @@ class Reach:
         recent = F.col(PURCHASED) >= time_literal(self.cutoff)
         return recent | day_of(PURCHASED).between(*map(str, self.backfill)) if self.backfill else recent
 
+    def raw_orders(self) -> Column:
+        """True for the raw orders of the same days. It tests the text, so that it reaches the scan."""
+        text, recent = F.col(PURCHASED), F.col(PURCHASED) >= str(self.cutoff.date())
+        return recent | text.between(str(self.backfill[0]), f"{self.backfill[1]} 24") if self.backfill else recent
+
     def days(self) -> Column:
         """True for the raw partitions that hold those orders and their related rows."""
         return self._labels(INGESTION_DATE, len("YYYY-MM-DD"))
@@ -75,10 +81,22 @@ def refresh_fact(
     if not table.exists():
         table.replace(star.plan(name))
         return
-    reach = Reach(lookback_cutoff(table, lookback_days), backfill)
+    with scratch_scope():
+        reach = Reach(lookback_cutoff(table, lookback_days), backfill)
+        merge(table, _within(reach, star).plan(name), FACT_KEYS[name])
+
+
+def refreshed(fact: DataFrame, name: str, star: Star, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The rows that ``refresh_fact`` would leave of a fact, which itself stays as it is."""
+    reach = Reach(fact.agg(lookback_start(lookback_days)).first()[0])
+    delta = materialize(_within(reach, star).plan(name))
+    return fact.join(delta, FACT_KEYS[name], "left_anti").unionByName(delta)
+
+
+def _within(reach: Reach, star: Star) -> Star:
     star = star.of_days(reach.days())
-    with scratch_table(star["stg_orders"].where(reach.orders())) as orders:
-        merge(table, star.of_orders(orders).plan(name), FACT_KEYS[name])
+    orders = staging.orders(star["raw_orders"].where(reach.raw_orders())).where(reach.orders())
+    return star.of_orders(materialize(orders))
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -86,10 +104,12 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return greatest_per_key(updates, ["order_id"], ["update_id"])
 
 
-def with_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """The orders as they stand after the feed's updates."""
-    latest = latest_updates(updates).select(*orders.columns)
-    return lookup(orders, latest, "order_id", "left_anti").unionByName(latest)
+def with_updates(star: Star, through: date = date.max) -> Star:
+    """The star whose raw orders stand as the updates that arrived through that day have left them."""
+    orders = star["raw_orders"].drop(INGESTION_DATE)
+    arrived = star["raw_order_updates"].where(F.col(INGESTION_DATE) <= through.isoformat())
+    latest = latest_updates(arrived).select(*orders.columns)
+    return star.reading(raw_orders=lambda: lookup(orders, latest, "order_id", "left_anti").unionByName(latest))
 
 
 def missed_by_lookback(fact: DataFrame, updates: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -21,13 +21,18 @@ def monthly_totals(orders: DataFrame) -> DataFrame:
 
 
 def monthly_gmv(orders: DataFrame) -> DataFrame:
+    """The mart of a whole order fact."""
+    return with_trends(monthly_totals(orders))
+
+
+def with_trends(totals: DataFrame) -> DataFrame:
     """``monthly_totals`` with rates over all orders, the running total and growth on the row before.
 
     Months without orders are absent, so growth may span a gap. The window sees one row per month.
     """
     by_month = Window.orderBy(F.asc_nulls_last("year_month"))
     previous = F.lag("gmv").over(by_month)
-    return monthly_totals(orders).withColumns(
+    return totals.withColumns(
         {
             "cancel_rate": rate("canceled_orders", "order_count"),
             "late_rate": rate("late_orders", "order_count"),

@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rules import ADDRESS, PERSON, PURCHASED
+from tallyhouse.functions.rules import ADDRESS, PURCHASED
 from tallyhouse.functions.times import month_label, time_literal
 from tallyhouse.operators.history import snapshot
 from tallyhouse.operators.merge import merge
@@ -22,7 +22,7 @@ from tallyhouse.plans.publishing import publish
 from tallyhouse.plans.warehouse import Warehouse, by_purchase_month, open_star
 from tallyhouse.sources.csv_files import read_seed
 from tallyhouse.sources.exports import EXPORTED_AT
-from tallyhouse.sources.schemas import COLUMNS, INGESTION_DATE
+from tallyhouse.sources.schemas import COLUMNS
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_table
 
 # When customers are snapshot by default: twice a year, and at the export.
@@ -182,7 +182,7 @@ def scd_customers(
     with scratch_table(_purchases(spark, data_dir)) as purchases:
         for as_of in times:
             seen = purchases.where(F.col(PURCHASED) < time_literal(as_of))
-            snapshot(table, customers.representatives(seen), PERSON, ADDRESS, as_of)
+            snapshot(table, customers.representatives(seen), ADDRESS, as_of)
     return table.read()
 
 
@@ -272,13 +272,9 @@ def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _follow_feed(warehouse: Warehouse, data_dir: str, fact: str, days: Sequence[date]) -> DataFrame:
     star, table = open_star(warehouse.spark, data_dir), warehouse.table(fact)
-
-    def refresh(orders: DataFrame) -> None:
-        incremental.refresh_fact(table, fact, star.reading(raw_orders=lambda: orders))
-
+    table.recover()
     if not table.exists():
-        refresh(star["raw_orders"])
+        incremental.refresh_fact(table, fact, star)
     for day in days:
-        arrived = star["raw_order_updates"].where(F.col(INGESTION_DATE) <= day.isoformat())
-        refresh(incremental.with_updates(star["raw_orders"], arrived))
+        incremental.refresh_fact(table, fact, incremental.with_updates(star, day))
     return table.read()

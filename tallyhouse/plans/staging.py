@@ -10,6 +10,7 @@ from tallyhouse.functions.rules import APPROVED, DELIVERED, ESTIMATED, HANDED_OV
 from tallyhouse.sources.schemas import COLUMNS
 
 PRODUCT_SIZES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+COMMENTS = ("review_comment_title", "review_comment_message")
 
 # The typed columns of each source table. All others stay text, so zip prefixes keep their leading zeros.
 TEXT_FORMS: dict[str, dict[str, TextForm]] = {
@@ -27,22 +28,31 @@ def typed(raw: DataFrame, table: str) -> DataFrame:
     return raw.withColumns({name: form.cast(name) for name, form in TEXT_FORMS[table].items()})
 
 
+def expression(table: str, column: str) -> str:
+    """The SQL that stages one column. Empty comments become null; all other text stays exactly as written."""
+    if form := TEXT_FORMS.get(table, {}).get(column):
+        return f"{form.sql(column)} AS {column}"
+    return f"nullif({column}, '') AS {column}" if column in COMMENTS else column
+
+
+def expressions(table: str) -> list[str]:
+    return [expression(table, column) for column in COLUMNS[table]]
+
+
 def orders(raw: DataFrame) -> DataFrame:
-    return typed(raw.select(*COLUMNS["orders"]), "orders")
+    return raw.selectExpr(*expressions("orders"))
 
 
 def order_items(raw: DataFrame) -> DataFrame:
-    return typed(raw.select(*COLUMNS["order_items"]), "order_items")
+    return raw.selectExpr(*expressions("order_items"))
 
 
 def order_payments(raw: DataFrame) -> DataFrame:
-    return typed(raw.select(*COLUMNS["order_payments"]), "order_payments")
+    return raw.selectExpr(*expressions("order_payments"))
 
 
 def order_reviews(raw: DataFrame) -> DataFrame:
-    """Empty comments become null; all other comment text stays exactly as written."""
-    comments = {name: F.nullif(name, F.lit("")) for name in ("review_comment_title", "review_comment_message")}
-    return typed(raw.select(*COLUMNS["order_reviews"]), "order_reviews").withColumns(comments)
+    return raw.selectExpr(*expressions("order_reviews"))
 
 
 def customers(raw: DataFrame) -> DataFrame:

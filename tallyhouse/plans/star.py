@@ -45,10 +45,16 @@ class Star(Mapping[str, DataFrame]):
         return Star({**{name: partial(self.__getitem__, name) for name in self._readers}, **readers})
 
     def of_days(self, days: Column) -> Star:
-        """The star of the raw partitions whose ``ingestion_date`` meets a condition. Flat exports stay whole."""
+        """The star of the raw partitions whose ``ingestion_date`` meets a condition.
+
+        Related rows lie under the day on which their order landed. Flat exports, and orders that a feed has changed,
+        do not tell that day, so their star stays whole.
+        """
+        if INGESTION_DATE not in self["raw_orders"].columns:
+            return self
 
         def pruned(name: str) -> DataFrame:
-            return self[name].where(days) if INGESTION_DATE in self[name].columns else self[name]
+            return self[name].where(days)
 
         return self.reading(**{f"raw_{table}": partial(pruned, f"raw_{table}") for table in DAILY_TABLES})
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
+from string import Template
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.rules import PURCHASED
-from tallyhouse.operators.history import first_versions, history_table
+from tallyhouse.functions.rules import PERSON, PURCHASED
+from tallyhouse.operators.history import HistoryTable, first_versions
 from tallyhouse.plans.models import FACT_KEYS, HISTORY, MODELS
+from tallyhouse.plans.sql_views import VIEWS
 from tallyhouse.plans.star import Reader, Star
 from tallyhouse.sources.catalog import Database
 from tallyhouse.sources.exports import EXPORTED_AT, Exports
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.raw_zone import RawZone
-from tallyhouse.sources.schemas import RAW_TABLES, SEED
+from tallyhouse.sources.schemas import RAW_TABLES, SEED, text_schema
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.stored import MonthlyTable, StoredTable
 
@@ -24,21 +27,24 @@ class Warehouse:
 
     Without a ``root`` it is a fresh folder in the cluster's shared scratch space. With ``exports``, models are
     built from that folder instead of from the raw zone. In the catalog each layer is a database; ``prefix`` goes
-    before their names, so that several warehouses can share one catalog.
+    before their names, so that several warehouses can share one catalog. None makes one up.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, *, prefix: str = "", exports: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, *, prefix: str | None = "", exports: str | None = None
+    ):
         self.spark = spark
         self.root = root or scratch_path(spark, "warehouse")
-        self.prefix = prefix
-        self.raw = RawZone(spark, f"{self.root}/raw", f"{prefix}raw")
+        self.prefix = f"w{uuid.uuid4().hex}_" if prefix is None else prefix
+        self.raw = RawZone(spark, f"{self.root}/raw", f"{self.prefix}raw")
         self._sources = Exports(spark, exports) if exports else self.raw
         self._tables: dict[str, StoredTable] = {}
+        self._databases: dict[str, Database] = {}
 
     def table(self, name: str) -> StoredTable:
         """Where a model is stored."""
         if name not in self._tables:
-            layouts = {HISTORY: history_table, **dict.fromkeys(FACT_KEYS, by_purchase_month)}
+            layouts = {HISTORY: partial(HistoryTable, key=PERSON), **dict.fromkeys(FACT_KEYS, by_purchase_month)}
             self._tables[name] = layouts.get(name, StoredTable)(self.spark, f"{self.root}/{MODELS[name].layer}/{name}")
         return self._tables[name]
 
@@ -47,18 +53,46 @@ class Warehouse:
         stored = {name: self.table(name).read for name, model in MODELS.items() if model.is_stored}
         return Star({**_raw_readers(self._sources), **stored})
 
+    def catalog_name(self, name: str) -> str:
+        """What SQL clients call a table of the star: ``raw.orders``, ``staging.stg_orders``, ``marts.fct_orders``."""
+        return self.prefix + (f"{MODELS[name].layer}.{name}" if name in MODELS else name.replace("_", ".", 1))
+
+    def by_name(self, name: str) -> DataFrame:
+        """A table of the star as SQL clients see it."""
+        return self.spark.table(self.catalog_name(name))
+
+    def database(self, layer: str) -> Database:
+        """The layer's database, which is created if it is absent."""
+        if layer not in self._databases:
+            database = Database(Folder(self.spark, f"{self.root}/{layer}"), self.prefix + layer)
+            database.create()
+            self._databases[layer] = database
+        return self._databases[layer]
+
+    def expose_sources(self) -> None:
+        """Declare the raw tables that the catalog lacks, with all that has landed in them."""
+        if self._sources is self.raw:
+            self.raw.sync(self.raw.declare())
+            return
+        for table in RAW_TABLES:
+            self.database("raw").declare(table, text_schema(table), path=self._sources.path(table))
+
+    def expose(self, name: str) -> None:
+        """Make a model current under its name: a stored one as a table, any other as a view of its inputs' names."""
+        model = MODELS[name]
+        if model.is_stored:
+            self.database(model.layer).expose(name, self.table(name))
+        else:
+            inputs = {source: self.catalog_name(source) for source in model.inputs}
+            self.database(model.layer).define_view(name, Template(VIEWS[name]).substitute(inputs))
+
     def expose_models(self) -> None:
-        """Make the models stored so far queryable by name, such as ``marts.fct_orders``, for SQL clients."""
+        """Expose all that has been built. The jobs do so themselves; this is for a catalog that they did not run in."""
+        self.expose_sources()
+        absent = {name for name, model in MODELS.items() if model.is_stored and not self.table(name).exists()}
         for name, model in MODELS.items():
-            if not model.is_stored or not self.table(name).exists():
-                continue
-            table = self.table(name)
-            database = Database(Folder(self.spark, f"{self.root}/{model.layer}"), self.prefix + model.layer)
-            database.create()
-            database.declare(name, table.scan().schema, table.partition)
-            if table.partition:
-                database.add_partitions(name)
-            database.refresh(name)
+            if name not in absent and (model.is_stored or absent.isdisjoint(model.inputs)):
+                self.expose(name)
 
 
 def by_purchase_month(spark: SparkSession, path: str) -> MonthlyTable:
@@ -66,9 +100,13 @@ def by_purchase_month(spark: SparkSession, path: str) -> MonthlyTable:
     return MonthlyTable(spark, path, by=PURCHASED, partition="purchase_month")
 
 
+def is_warehouse(spark: SparkSession, data_dir: str) -> bool:
+    return Folder(spark, data_dir).has("raw")
+
+
 def open_star(spark: SparkSession, data_dir: str) -> Star:
     """The tables of a built warehouse, or of a folder of ``Exports``, from which all models are planned lazily."""
-    if Folder(spark, data_dir).has("raw"):
+    if is_warehouse(spark, data_dir):
         return Warehouse(spark, data_dir).star()
     exports = Exports(spark, data_dir)
     star = Star({**_raw_readers(exports), SEED: exports.seed})

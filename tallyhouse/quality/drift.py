@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import share, total
 from tallyhouse.functions.rules import PURCHASED
 from tallyhouse.functions.times import day_of, month_label
-from tallyhouse.plans.incremental import with_updates
+from tallyhouse.plans.incremental import refreshed, with_updates
+from tallyhouse.plans.queries import REFRESH_DAYS
 from tallyhouse.plans.staging import typed
 from tallyhouse.plans.warehouse import open_star
 from tallyhouse.sources.schemas import INGESTION_DATE
@@ -47,15 +51,18 @@ def drift(stored: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def order_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, how the order fact differs from one recomputed in full from all orders and all their updates.
+def order_fact_drift(spark: SparkSession, data_dir: str, days: Sequence[date] = REFRESH_DAYS) -> DataFrame:
+    """Per month, how far the lookback lets the order fact drift from one recomputed from all orders and updates.
 
-    Changes beyond the lookback never reach the stored fact. This shows which months they have put wrong, and by
-    how much GMV.
+    The fact is taken as its refreshes leave it once the feed has reached each of ``days``, so a change that the
+    lookback catches is no drift. Those beyond it never arrive. This shows which months they put wrong, and by how
+    much GMV.
     """
     star = open_star(spark, data_dir)
-    orders = with_updates(star["raw_orders"], star["raw_order_updates"])
-    return drift(star["fct_orders"], star.reading(raw_orders=lambda: orders).plan("fct_orders"))
+    fact = star["fct_orders"]
+    for day in days:
+        fact = refreshed(fact, "fct_orders", with_updates(star, day))
+    return drift(fact, with_updates(star).plan("fct_orders"))
 
 
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

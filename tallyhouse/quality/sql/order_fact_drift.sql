@@ -1,10 +1,10 @@
 WITH recomputed AS (
     WITH distinct_orders AS (FROM final_orders) SELECT * FROM ($fct_orders)
 ), findings AS (
-    SELECT 'stored' AS finding, * FROM fct_orders
+    SELECT 'stored' AS finding, * FROM fct_orders_incremental
     UNION ALL SELECT 'current', * FROM recomputed
-    UNION ALL SELECT if(order_id IN (SELECT order_id FROM fct_orders), 'stale', 'missing'), *
-    FROM (FROM recomputed EXCEPT FROM fct_orders)
+    UNION ALL SELECT if(order_id IN (SELECT order_id FROM fct_orders_incremental), 'stale', 'missing'), *
+    FROM (FROM recomputed EXCEPT FROM fct_orders_incremental)
 )
 SELECT strftime(order_purchase_timestamp, '%Y-%m') AS year_month,
        count(*) FILTER (finding = 'stored') AS stored_orders, count(*) FILTER (finding = 'current') AS current_orders,

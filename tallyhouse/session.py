@@ -8,8 +8,11 @@ from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -36,6 +39,7 @@ RUNTIME_DEFAULTS = {
 }
 
 _FEWEST_LISTING_TASKS = 16
+_MOST_ACTIONS_AT_ONCE = 32
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -71,10 +75,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, which is how the session's owner tells the size of the data."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows in one partition. Passing them through Arrow spares the job a Python worker."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit one Spark action per item at the same time, so that no table waits for another's last task."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_ACTIONS_AT_ONCE) as pool:
         futures = {item: pool.submit(for_thread(spark, action), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
 

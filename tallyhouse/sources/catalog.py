@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.stored import StoredTable
 
 
 class Database:
     """A database whose tables are the subfolders of ``folder``.
 
-    The tables are external: the catalog only points at the files. Every method only ever adds, and can be repeated.
+    The catalog only points at the files. No method drops anything, and all can be repeated.
     """
 
     def __init__(self, folder: Folder, name: str):
@@ -29,25 +30,38 @@ class Database:
         if declared_at != location:
             raise ValueError(f"database {self.name} already stands for {declared_at}; choose another name")
 
-    def declare(self, table: str, schema: StructType, partition: str | None = None) -> None:
-        """Create the table if it is absent. ``schema`` includes the ``partition`` column."""
-        folder = self.folder.child(table)
-        folder.create()
+    def declare(self, table: str, schema: StructType, partition: str | None = None, path: str | None = None) -> bool:
+        """Create the table if it is absent, and say whether it was. ``schema`` includes the ``partition`` column.
+
+        Its files are in the subfolder of its name, unless they are at ``path``.
+        """
+        if self.spark.catalog.tableExists(f"{self.name}.{table}"):
+            return False
+        folder = Folder(self.spark, path) if path else self.folder.child(table)
+        if not path:
+            folder.create()
         layout = f"PARTITIONED BY ({partition})" if partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name}.{table} ({schema.toDDL()}) "
             f"USING parquet {layout} LOCATION :location",
             {"location": folder.uri()},
         )
+        return True
+
+    def expose(self, name: str, table: StoredTable) -> None:
+        """Make a query by name see the stored table as it is now."""
+        self.declare(name, table.scan().schema, table.partition)
+        if table.partition:
+            self.add_partitions(name)
+        self.spark.catalog.refreshTable(f"{self.name}.{name}")
+
+    def define_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{name} AS {query}")
 
     def add_partitions(self, table: str) -> None:
         """Register the partition folders that the catalog does not know yet."""
         self.spark.sql(f"MSCK REPAIR TABLE {self.name}.{table} ADD PARTITIONS")
 
-    def refresh(self, table: str) -> None:
-        """Make this session forget which files the table had."""
-        self.spark.catalog.refreshTable(f"{self.name}.{table}")
-
     def read(self, table: str) -> DataFrame:
         """The table as a query by name sees it."""
         return self.spark.table(f"{self.name}.{table}")

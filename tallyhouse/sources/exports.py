@@ -28,7 +28,10 @@ class Exports:
 
     def create(self, table: str, rows: DataFrame) -> None:
         """Write a source table, which must not exist yet."""
-        rows.select(*COLUMNS[table]).write.parquet(f"{self.folder}/raw_{table}.parquet")
+        rows.select(*COLUMNS[table]).write.parquet(self.path(table))
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/raw_{table}.parquet"
 
     def seed(self) -> DataFrame:
         """The category translation."""

@@ -49,6 +49,27 @@ class Folder:
             stream.write(content)
         return f"{self.uri()}/{name}"
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file inside."""
+        with closing(self._files.open(self._location.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def settle(self, setting: str, proposed: int) -> int:
+        """The first value that was ever proposed for a setting in this folder. A marker file keeps it."""
+        prefix = f"_{setting}-"
+        for name in self.names():
+            if name.startswith(prefix):
+                return int(name.removeprefix(prefix))
+        self.mark(f"{prefix}{proposed}")
+        return proposed
+
+    def move_data_files(self, target: Folder) -> None:
+        """Move all but the marker files into another folder of the same file system."""
+        target.create()
+        for name in (name for name in self.names() if not name.startswith(("_", "."))):
+            if not self._files.rename(self._location.suffix(f"/{name}"), target._location.suffix(f"/{name}")):
+                raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
 
 class OwnFolder(Folder):
     """A folder with a fresh random name. Only such folders can be removed, since nobody else's data is in them."""

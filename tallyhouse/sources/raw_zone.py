@@ -58,11 +58,10 @@ class RawZone:
     def path(self, table: str) -> str:
         return f"{self.root.path}/{table}"
 
-    def declare(self, tables: Iterable[str] = RAW_TABLES) -> None:
-        """Create the database and its external tables where they are absent."""
+    def declare(self, tables: Iterable[str] = RAW_TABLES) -> list[str]:
+        """Create the database and its external tables where they are absent. Returns the tables created."""
         self.database.create()
-        for table in tables:
-            self.database.declare(table, _schema(table), partition=INGESTION_DATE)
+        return [table for table in tables if self.database.declare(table, _schema(table), partition=INGESTION_DATE)]
 
     def sync(self, tables: Iterable[str] = DAILY_TABLES) -> None:
         """Add newly landed partitions to the declared tables. None is ever dropped."""

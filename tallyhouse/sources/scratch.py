@@ -9,7 +9,8 @@ from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import is_local
 from tallyhouse.sources.folders import Folder, OwnFolder
@@ -61,6 +62,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _through_parquet(rows, scratch_path(rows.sparkSession, "table"), reader or rows.sparkSession)
 
 
+def materialize_with_values(rows: DataFrame, column: Column) -> tuple[DataFrame, list]:
+    """``materialize`` the rows, and note on the way the different values of a column that has few."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.collect_set(column).alias("values"))), seen.get["values"]
+
+
 @contextmanager
 def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed when the block ends."""

@@ -1,13 +1,15 @@
-"""Parquet tables that are rewritten, whole or month by month, without putting stored rows at risk.
+"""Parquet tables that are rewritten, whole or partition by partition, without putting stored rows at risk.
 
-New rows are first written in full to a staging folder beside the table and only then copied over it. A job
-that dies while staging has changed nothing, and one that dies while copying leaves the staged rows for
-``recover``. This assumes one writer per table, and readers may see a mix of old and new during the copy.
+New rows are written once, to a staging folder beside the table. Only then is what they replace overwritten with no
+rows, and their files are moved in. A job that dies while staging has changed nothing, and one that dies later leaves
+the staged files for ``recover``. This assumes one writer per table, and readers may miss rows during the move.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
+from functools import cached_property
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,18 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import month_label
+from tallyhouse.session import in_parallel, shuffle_partitions
 from tallyhouse.sources.folders import Folder, OwnFolder
 from tallyhouse.sources.scratch import scratch_table
 
 # The marker files, and what each vouches for.
 OWNED = "_OWNED"  # The folder was made as a stored table.
-WRITTEN = "_SUCCESS"  # The table is whole.
+WRITTEN = "_SUCCESS"  # The table has been written in full.
 STAGED = "_STAGED"  # The staged rows are whole.
-PUBLISHED = "_PUBLISHED"  # The staged rows have been copied.
-EMPTY = "_EMPTY"  # The month has no rows.
+VACATED = "_VACATED"  # Nothing that these staged files replace is left, so they may move in.
+PUBLISHED = "_PUBLISHED"  # The staged files have all been moved.
+EMPTY = "_EMPTY"  # The partition has no rows.
 
-# Up to this many months are written straight from the tasks that hold their rows, without a shuffle.
-_FEW_MONTHS = 2
+# Up to this many partitions are written straight from the tasks that hold their rows, without a shuffle.
+_FEW_PARTITIONS = 2
 
 # Takes stored rows and new ones, and returns what to store in place of the former.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -40,7 +44,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._staging = Folder(spark, f"{self.folder.path}.staging")
+        self.staging = Folder(spark, f"{self.folder.path}.staging")
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -53,7 +57,7 @@ class StoredTable:
 
     def scan(self) -> DataFrame:
         """The stored rows, with the partition column if there is one."""
-        return self._scan(self.folder)
+        return self._scan([self.folder])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from this very table, its whole content."""
@@ -69,10 +73,10 @@ class StoredTable:
             self.replace(rows)
 
     def recover(self) -> None:
-        """Finish the copy of a run that was cut short. Writers call this before they read the table."""
-        for name in self._staging.names():
-            staged = self._staging.child(name)
-            if staged.has(STAGED) and not staged.has(PUBLISHED):
+        """Finish the move of a run that was cut short. Writers call this before they read the table."""
+        for name in self.staging.names():
+            staged = self.staging.child(name)
+            if not name.startswith("_") and staged.has(STAGED) and not staged.has(PUBLISHED):
                 self._schema = None
                 self._publish(staged)
                 staged.mark(PUBLISHED)
@@ -80,14 +84,17 @@ class StoredTable:
     def _absorb(self, rows: DataFrame, combine: Combine) -> None:
         self._store(combine(self.read(), rows))
 
-    def _store(self, rows: DataFrame, months: Collection[str] = ()) -> None:
+    def _store(self, rows: DataFrame, labels: Collection[str] = (), *, adding: bool = False) -> None:
         self._claim()
         if not self.exists():
-            self._write(rows, self.folder, months)
+            self._write(rows, self.folder, labels)
             self.folder.mark(WRITTEN)
             return
-        staged = OwnFolder(self._staging, "write")
-        self._write(rows, staged, months)
+        staged = OwnFolder(self.staging, "write")
+        self._write(rows, staged, labels)
+        for source, target in self._moves(staged):
+            if (adding and not target.has(EMPTY)) if target.exists() else not source.has(EMPTY):
+                source.mark(VACATED)
         staged.mark(STAGED)
         self._publish(staged)
         staged.mark(PUBLISHED)
@@ -95,103 +102,163 @@ class StoredTable:
 
     def _claim(self) -> None:
         """Refuse to write over a folder that did not start as a table. The staging folder is the proof that it did."""
-        if not self._staging.exists():
+        if not self.staging.exists():
             if self.folder.names():
                 raise ValueError(f"{self.folder.path} already holds files that are not a stored table's")
-            self._staging.mark(OWNED)
+            self.staging.mark(OWNED)
 
-    def _write(self, rows: DataFrame, folder: Folder, months: Collection[str]) -> None:
+    def _write(self, rows: DataFrame, folder: Folder, labels: Collection[str]) -> None:
         rows.write.parquet(folder.path, mode="overwrite")
         self._schema = rows.schema
 
-    def _publish(self, staged: Folder) -> None:
-        self._scan(staged).write.parquet(self.folder.path, mode="overwrite")
-        self.folder.mark(WRITTEN)
+    def _moves(self, staged: Folder) -> list[tuple[Folder, Folder]]:
+        """Each folder of staged files, and the folder that they are for."""
+        return [(staged, self.folder)]
 
-    def _scan(self, folder: Folder, parts: Collection[str] = ("",)) -> DataFrame:
+    def _publish(self, staged: Folder) -> None:
+        in_parallel(self.spark, lambda move: self._move_in(*move), self._moves(staged))
+
+    def _move_in(self, source: Folder, target: Folder) -> None:
+        if not source.has(VACATED):
+            self._write_nothing(self._schema or self.spark.read.parquet(source.path).schema, target)
+            if source.has(EMPTY):
+                target.mark(EMPTY)
+            source.mark(VACATED)
+        source.move_data_files(target)
+
+    def _write_nothing(self, schema: StructType, folder: Folder) -> None:
+        """Leave one file without rows, which carries the schema."""
+        columns = StructType([field for field in schema if field.name != self.partition])
+        self.spark.read.schema(columns).parquet().limit(0).write.parquet(folder.path, mode="overwrite")
+
+    def _scan(self, parts: Collection[Folder]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.option("basePath", folder.path).parquet(*(f"{folder.path}/{part}" for part in parts))
+        rows = reader.option("basePath", self.folder.path).parquet(*(part.path for part in parts))
         self._schema = rows.schema
         return rows
 
 
-class MonthlyTable(StoredTable):
-    """A table in ``<partition>=YYYY-MM`` folders, by the time in column ``by``; null times go under ``missing``."""
+class PartitionedTable(StoredTable, ABC):
+    """A table in ``<partition>=<label>`` folders, where the label follows from the row."""
 
-    def __init__(self, spark: SparkSession, path: str, by: str, partition: str = "month", missing: str = "undated"):
-        super().__init__(spark, path)
-        self.by = by
-        self.partition = partition
-        self.missing = missing
+    partition: str
+    # The partition that carries the schema of a table without rows.
+    spare: str
 
-    def month(self) -> Column:
+    @abstractmethod
+    def label(self) -> Column:
         """The partition that a row belongs in."""
-        return F.coalesce(month_label(self.by), F.lit(self.missing))
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
+    def labels(self) -> set[str]:
+        """The partitions that have been written."""
+        return self._labels_in(self.folder)
+
+    def labels_of(self, rows: DataFrame) -> list[str]:
+        return [label for (label,) in rows.select(self.label()).distinct().collect()]
+
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The stored rows of the given partitions, or of all. The files of other partitions are not even listed."""
-        if months is None:
+        if labels is None:
             return self.scan().drop(self.partition)
-        present = sorted(self._months_in(self.folder).intersection(months))
+        present = sorted(self.labels().intersection(labels))
         if not present:
             return self.read().limit(0)
-        return self._scan(self.folder, [f"{self.partition}={month}" for month in present]).drop(self.partition)
+        return self._scan([self._part(self.folder, label) for label in present]).drop(self.partition)
 
     def read_where(self, condition: Column) -> DataFrame:
         """The stored rows that meet a condition, which may use the partition column."""
         return self.scan().where(condition).drop(self.partition)
 
-    def read_newest_month(self) -> DataFrame:
-        """The rows of the latest month that has any."""
-        dated = sorted(self._months_in(self.folder) - {self.missing}, reverse=True)
-        filled = (month for month in dated if not self.folder.has(f"{self.partition}={month}/{EMPTY}"))
-        return self.read(list(islice(filled, 1)))
-
     def replace(self, rows: DataFrame) -> None:
         self.recover()
-        self._store(self._labelled(rows, regroup=True), self._months_in(self.folder))
+        self._store(self._labelled(rows), self.labels())
 
-    def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Make ``rows``, which must all lie in ``months``, their whole content. No other month is touched."""
-        self._store(self._labelled(rows, regroup=len(months) > _FEW_MONTHS), months)
+    def replace_partitions(self, rows: DataFrame, labels: Collection[str]) -> None:
+        """Make ``rows``, which must all lie in these partitions, their whole content. No other is touched."""
+        self._store(self._labelled(rows, regroup=len(labels) > _FEW_PARTITIONS), labels)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files. No stored row is read or rewritten."""
+        self.recover()
+        self._store(self._labelled(rows), adding=True)
 
     def _absorb(self, rows: DataFrame, combine: Combine) -> None:
-        """Only the months that occur in ``rows`` are read and rewritten."""
+        """Only the partitions that occur in ``rows`` are read and rewritten."""
         with scratch_table(rows) as new:
-            months = [month for (month,) in new.select(self.month()).distinct().collect()]
-            if months:
-                self.replace_months(combine(self.read(months), new), months)
+            if labels := self.labels_of(new):
+                self.replace_partitions(combine(self.read(labels), new), labels)
 
-    def _labelled(self, rows: DataFrame, regroup: bool) -> DataFrame:
-        labelled = rows.withColumn(self.partition, self.month())
-        # Rebalancing gives each month full-sized files and spreads a big month over many tasks.
+    def _labelled(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
+        labelled = rows.withColumn(self.partition, self.label())
+        # Rebalancing gives each partition full-sized files and spreads a big one over many tasks.
         return labelled.hint("rebalance", self.partition) if regroup else labelled
 
-    def _write(self, rows: DataFrame, folder: Folder, months: Collection[str]) -> None:
+    def _write(self, rows: DataFrame, folder: Folder, labels: Collection[str]) -> None:
         rows.write.option("partitionOverwriteMode", "static").parquet(
             folder.path, mode="overwrite", partitionBy=self.partition
         )
         self._schema = rows.schema
-        filled = self._months_in(folder)
-        # A table without any row still needs one file, to carry its schema.
-        for month in (set(months) or filled or {self.missing}) - filled:
-            self._write_empty(rows, folder, month)
+        filled = self._labels_in(folder)
+        for label in (set(labels) or filled or {self.spare}) - filled:
+            self._write_nothing(rows.schema, self._part(folder, label))
+            self._part(folder, label).mark(EMPTY)
 
-    def _publish(self, staged: Folder) -> None:
-        rows = self._scan(staged)
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.folder.path, mode="overwrite", partitionBy=self.partition
-        )
-        # A dynamic overwrite passes over months that have no rows.
-        for month in self._months_in(staged):
-            if staged.has(f"{self.partition}={month}/{EMPTY}"):
-                self._write_empty(rows, self.folder, month)
+    def _moves(self, staged: Folder) -> list[tuple[Folder, Folder]]:
+        return [(self._part(staged, label), self._part(self.folder, label)) for label in self._labels_in(staged)]
 
-    def _write_empty(self, like: DataFrame, folder: Folder, month: str) -> None:
-        target = folder.child(f"{self.partition}={month}")
-        like.drop(self.partition).limit(0).write.parquet(target.path, mode="overwrite")
-        target.mark(EMPTY)
+    def _part(self, folder: Folder, label: str) -> Folder:
+        return folder.child(f"{self.partition}={label}")
 
-    def _months_in(self, folder: Folder) -> set[str]:
+    def _labels_in(self, folder: Folder) -> set[str]:
         prefix = f"{self.partition}="
         return {name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)}
+
+
+class MonthlyTable(PartitionedTable):
+    """Labelled ``YYYY-MM`` by the time in column ``by``; null times go under ``missing``."""
+
+    def __init__(self, spark: SparkSession, path: str, by: str, partition: str = "month", missing: str = "undated"):
+        super().__init__(spark, path)
+        self.by = by
+        self.partition = partition
+        self.spare = missing
+
+    def label(self) -> Column:
+        return F.coalesce(month_label(self.by), F.lit(self.spare))
+
+    def read_newest_month(self) -> DataFrame:
+        """The rows of the latest month that has any."""
+        dated = sorted(self.labels() - {self.spare}, reverse=True)
+        filled = (month for month in dated if not self._part(self.folder, month).has(EMPTY))
+        return self.read(list(islice(filled, 1)))
+
+
+class BucketedTable(PartitionedTable):
+    """Labelled by a hash of ``key``, so that a few keys are found, or changed, in a few buckets.
+
+    There is one bucket per shuffle partition of the session that first wrote the table.
+    """
+
+    partition = "bucket"
+    spare = "keys"
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path)
+        self.key = key
+
+    def label(self) -> Column:
+        return self.bucket()
+
+    def bucket(self) -> Column:
+        """The first bucket is called ``spare``, and the others have their numbers added to that."""
+        number = F.pmod(F.xxhash64(self.key), F.lit(self._buckets))
+        return F.concat_ws("-", F.lit(self.spare), F.nullif(number, F.lit(0)))
+
+    def read_buckets_of(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the buckets in which the keys of ``wanted`` lie."""
+        return self.read([bucket for (bucket,) in wanted.select(self.bucket()).distinct().collect()])
+
+    @cached_property
+    def _buckets(self) -> int:
+        self._claim()
+        return self.staging.settle("BUCKETS", 1 if self.exists() else shuffle_partitions(self.spark))

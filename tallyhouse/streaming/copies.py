@@ -1,23 +1,27 @@
-"""Dropping redelivered rows from a stream."""
+"""Dropping redelivered rows from a stream.
 
-from __future__ import annotations
+A streaming ``dropDuplicates`` has no step before its shuffle, so a producer stuck on resending one row would flood one
+task. Neither function here lets that happen.
+"""
 
-from collections.abc import Iterator, Sequence
+from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row once, however far apart its copies arrive. Rows with equal keys must be copies.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each different row once, however far apart its copies arrive. The query must run in ``update`` mode.
 
-    A streaming ``dropDuplicates`` has no step before its shuffle, so a producer stuck on resending one row would
-    flood one task. Each reading task therefore first drops the copies within each of its Arrow batches.
+    An aggregate combines copies before the shuffle. Each batch has one time of its own, also when it is run again, so a
+    row is new as long as all its arrivals have the same.
     """
+    arrived = F.col("_batch_time")
+    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg((F.min(arrived) == F.max(arrived)).alias("_is_new")).where("_is_new").drop("_is_new")
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+def appended_once(stream: DataFrame, spread: int) -> DataFrame:
+    """Like ``first_arrivals``, for ``append`` mode, at twice the state: copies are first dropped in ``spread`` shares."""
+    shares = stream.withColumn("_share", F.spark_partition_id() % spread)
+    return shares.dropDuplicates().drop("_share").dropDuplicates()

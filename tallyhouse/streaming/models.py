@@ -13,30 +13,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.rules import ADDRESS, PERSON
-from tallyhouse.operators.history import snapshot
+from tallyhouse.operators.history import HistoryTable, snapshot
 from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.merge import merge
 from tallyhouse.plans import customers, staging
+from tallyhouse.plans.facts import order_fact
 from tallyhouse.plans.incremental import latest_updates
 from tallyhouse.plans.star import Star
 from tallyhouse.sources.stored import MonthlyTable
 from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.keyed import prepared, rows_about
 
 
 class FactRefresh(StreamJob):
     """Merges order updates into the order fact. No lookback applies, so a change to an old order is not lost."""
 
-    def start(self, updates: DataFrame, star: Star, fact: MonthlyTable) -> StreamingQuery:
-        """``star`` supplies items, payments, reviews and customers, and the fact's first rows if it is absent."""
+    def start(
+        self, updates: DataFrame, star: Star, fact: MonthlyTable, on_stored: Callable[[], None] = lambda: None
+    ) -> StreamingQuery:
+        """``star`` supplies items, payments, reviews and customers, and the fact's first rows if it is absent.
+
+        They are rolled up once, into tables in which each batch looks up its own orders. ``on_stored`` is called
+        after each batch, for instance to expose the fact.
+        """
+        fact.recover()
         if not fact.exists():
             fact.replace(star.plan("fct_orders"))
+        totals = prepared(_rolled_up(star), f"{self.folder}/order_totals", "order_id")
+        buyers = star["stg_customers"].select("customer_id", PERSON, "customer_state").distinct()
+        buyers = prepared(buyers, f"{self.folder}/buyers", "customer_id")
 
         def refresh(orders: DataFrame, batch_id: int) -> None:
-            merge(fact, star.of_orders(staging.orders(orders)).plan("fct_orders"), ["order_id"])
+            rows = order_fact(staging.orders(orders), rows_about(buyers, orders), rows_about(totals, orders))
+            merge(fact, rows, ["order_id"])
+            on_stored()
 
         return self._each_batch(latest_updates(updates), refresh, "update")
 
 
+def _rolled_up(star: Star) -> DataFrame:
+    """All that the order fact takes from items, payments and reviews, for every order that has any."""
+    return (
+        star["int_order_items_agg"]
+        .drop("distinct_product_count", "distinct_seller_count")
+        .join(star["int_order_payments_agg"], "order_id", "full")
+        .join(star["int_order_reviews_dedup"].select("order_id", "review_score"), "order_id", "full")
+    )
+
+
 def _now(batch_id: int) -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
@@ -47,20 +71,22 @@ class CustomerHistory(StreamJob):
     def start(
         self,
         rows: DataFrame,
-        history: MonthlyTable,
+        history: HistoryTable,
         earlier: DataFrame | None = None,
+        on_stored: Callable[[], None] = lambda: None,
         clock: Callable[[int], datetime] = _now,
     ) -> StreamingQuery:
         """Start or resume the job.
 
         To continue a history that batch runs have built, pass their customer rows as ``earlier``, since one of
         those may still represent its person. ``clock`` gives each batch id its snapshot time; by default that is
-        the current time in UTC.
+        the current time in UTC. ``on_stored`` is called after each batch.
         """
 
         def take_snapshot(people: DataFrame, batch_id: int) -> None:
             if earlier is not None:
                 people = customers.representatives(people.unionByName(narrow_to(earlier, people, PERSON)))
-            snapshot(history, people, PERSON, ADDRESS, clock(batch_id))
+            snapshot(history, people, ADDRESS, clock(batch_id))
+            on_stored()
 
         return self._each_batch(customers.representatives(rows), take_snapshot, "update")

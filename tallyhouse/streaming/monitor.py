@@ -30,9 +30,9 @@ class QualityMonitor(StreamJob):
             totals.add(_fault_counts(rows, star["stg_customers"]), batch_id)
 
         judged = ["update_id", INGESTION_DATE, "customer_id", "order_status", PURCHASED]
-        firsts = first_arrivals(staging.typed(updates, "orders").select(*judged), ["update_id"])
+        firsts = first_arrivals(staging.typed(updates, "orders").select(*judged))
         arrivals = updates.select(INGESTION_DATE)
-        return self._each_batch(firsts.unionByName(arrivals, allowMissingColumns=True), count)
+        return self._each_batch(firsts.unionByName(arrivals, allowMissingColumns=True), count, "update")
 
     def read(self) -> DataFrame:
         return self._totals().read()

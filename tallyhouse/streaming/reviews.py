@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,27 +13,35 @@ from tallyhouse.functions.rules import PURCHASED, is_late_delivery
 from tallyhouse.functions.times import seconds_between
 from tallyhouse.plans import staging
 from tallyhouse.plans.views import dated
-from tallyhouse.streaming.copies import first_arrivals
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.folders import Folder
+from tallyhouse.streaming.copies import appended_once
 from tallyhouse.streaming.job import StreamJob
 
 REVIEW_PERIOD = timedelta(days=60)
 
+_LEAST_SPREAD = 4
+
 
 class ReviewMatch(StreamJob):
     """Stores each different review written within ``REVIEW_PERIOD`` of its purchase, whichever arrives first.
 
     An order's reviews are dealt over ``spread`` state partitions, each with a copy of the narrow order row, so
-    that a much-reviewed order does not fall to one task. ``spread`` must stay the same when the job resumes.
+    that a much-reviewed order does not fall to one task. By default it is the square root of their number, which
+    balances the busiest task against the copies. The first start fixes it for good, as Spark does that number.
     """
 
-    def start(self, orders: DataFrame, reviews: DataFrame, spread: int = 4) -> StreamingQuery:
+    def start(self, orders: DataFrame, reviews: DataFrame, spread: int | None = None) -> StreamingQuery:
+        proposed = spread or max(math.isqrt(shuffle_partitions(self.spark)), _LEAST_SPREAD)
+        spread = Folder(self.spark, self.folder).settle("SPREAD", proposed)
+
         review = ["order_id", "review_id", "review_score", "review_creation_date"]
         written = staging.order_reviews(reviews).select(*review).dropna(subset=["order_id", "review_creation_date"])
-        dealt = first_arrivals(written, review).withColumn("salt", F.pmod(F.hash(*review), F.lit(spread)))
+        dealt = appended_once(written, spread).withColumn("salt", F.pmod(F.hash(*review), F.lit(spread)))
 
         late = is_late_delivery().alias("is_late_delivery")
         placed = dated(staging.orders(orders)).select("order_id", PURCHASED, late)
-        copied = first_arrivals(placed, ["order_id"]).withColumn("salt", F.explode(F.lit(list(range(spread)))))
+        copied = appended_once(placed, spread).withColumn("salt", F.explode(F.lit(list(range(spread)))))
 
         in_period = seconds_between(PURCHASED, "review_creation_date").between(0, REVIEW_PERIOD.total_seconds())
         matches = dealt.join(copied, ["order_id", "salt"]).where(in_period).drop("salt")

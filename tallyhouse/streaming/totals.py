@@ -12,23 +12,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import rules
 from tallyhouse.functions.money import or_zero, total
-from tallyhouse.functions.rules import PURCHASED
+from tallyhouse.functions.rules import DELIVERED, ESTIMATED, PURCHASED
 from tallyhouse.functions.times import hour_start, month_label
 from tallyhouse.operators.joins import lookup, narrow_to
+from tallyhouse.operators.picks import without_copies
 from tallyhouse.plans import staging
 from tallyhouse.plans.facts import with_customer
 from tallyhouse.plans.incremental import latest_updates
 from tallyhouse.plans.monthly import monthly_totals
-from tallyhouse.plans.rollups import ITEM_KEY, items_per_order
+from tallyhouse.plans.rollups import ITEM_KEY
 from tallyhouse.plans.star import Star
 from tallyhouse.plans.views import dated
-from tallyhouse.sources.stored import MonthlyTable, StoredTable
+from tallyhouse.sources.stored import BucketedTable, MonthlyTable, StoredTable
 from tallyhouse.streaming.copies import first_arrivals
 from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.keyed import KeyedLog, prepared, rows_about
 from tallyhouse.streaming.running_totals import RunningTotals
 
 _BEFORE_ANY_BATCH = -1
 
+# What of an order the monthly totals depend on.
+_STATE = ("order_status", PURCHASED, DELIVERED, ESTIMATED)
+
 
 class HourlyOrders(StreamJob):
     """Counts dated orders, and canceled ones, per purchase hour and customer state, to watch a sale day unfold."""
@@ -45,7 +50,7 @@ class HourlyOrders(StreamJob):
             totals.add(counts, batch_id)
 
         needed = dated(staging.orders(orders)).select("order_id", "customer_id", "order_status", PURCHASED)
-        return self._each_batch(first_arrivals(needed, ["order_id"]), count)
+        return self._each_batch(first_arrivals(needed), count, "update")
 
     def read(self) -> DataFrame:
         return self._totals().read()
@@ -72,7 +77,7 @@ class SellerSales(StreamJob):
             totals.add(sales, batch_id)
 
         needed = staging.order_items(items).select(*ITEM_KEY, "seller_id", rules.item_total_value().alias("value"))
-        return self._each_batch(first_arrivals(needed, ITEM_KEY), add_sales)
+        return self._each_batch(first_arrivals(needed), add_sales, "update")
 
     def read(self) -> DataFrame:
         return self._totals().read()
@@ -86,25 +91,29 @@ class SellerSales(StreamJob):
 class MonthlyGmv(StreamJob):
     """Keeps ``monthly_totals`` live as orders arrive, get canceled or move to another month.
 
-    An order's new state is added to the totals and the state it replaces is taken out again. Each batch's states
-    are logged for that purpose, so a batch writes only its own orders and one row per month.
+    An order's new state is added to the totals and the state it replaces is taken out again. The exported orders and
+    the items are rolled up once, and each batch's states are logged, so a batch looks up and writes its own orders.
     """
 
     def start(self, updates: DataFrame, star: Star) -> StreamingQuery:
         """``star`` supplies the orders to start from and all items. Neither may change while the job is in use."""
-        totals = self._totals()
+        totals, exported = self._totals(), prepared(_exported_orders(star), f"{self.folder}/exported", "order_id")
+        log = KeyedLog(BucketedTable(self.spark, f"{self.folder}/log", "order_id"), latest_updates)
         totals.table.recover()
         if not totals.table.exists():
             totals.add(monthly_totals(star.plan("fct_orders")), _BEFORE_ANY_BATCH)
 
         def restate(states: DataFrame, batch_id: int) -> None:
+            known = rows_about(exported, states)
             # Exported rows have no update id, and so lose to any update.
-            earlier = self._log(states, batch_id).unionByName(star["raw_orders"], allowMissingColumns=True)
-            replaced = latest_updates(narrow_to(earlier, states, "order_id"))
-            values = items_per_order(narrow_to(star["stg_order_items"], states, "order_id"))
-            totals.add(_net_change(states, replaced, values), batch_id)
+            first = known.where("is_exported").select("order_id", *_STATE)
+            replaced = latest_updates(log.about(states).unionByName(first, allowMissingColumns=True))
+            # The totals come first: they ignore a batch that they already have, which the log could not tell them.
+            totals.add(_net_change(states, replaced, known.select("order_id", "total_order_value")), batch_id)
+            log.add(states, batch_id)
 
-        return self._each_batch(latest_updates(updates), restate, "update")
+        needed = staging.typed(updates, "orders").select("order_id", "update_id", *_STATE)
+        return self._each_batch(latest_updates(needed), restate, "update")
 
     def read(self) -> DataFrame:
         return self._totals().read().where(F.col("order_count") > 0)
@@ -112,19 +121,19 @@ class MonthlyGmv(StreamJob):
     def _totals(self) -> RunningTotals:
         return RunningTotals(StoredTable(self.spark, f"{self.folder}/totals"), ["year_month"])
 
-    def _log(self, states: DataFrame, batch_id: int) -> DataFrame:
-        """Log one batch's order states and return those of all batches before it."""
-        path = f"{self.folder}/states"
-        states.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
-        logged = self.spark.read.schema(states.schema).parquet(path)
-        return logged.where(F.col("batch_id") < batch_id).drop("batch_id")
+
+def _exported_orders(star: Star) -> DataFrame:
+    """The exported state and the value of every order that has either."""
+    states = without_copies(star["stg_orders"].select("order_id", *_STATE), ["order_id"])
+    values = star["int_order_items_agg"].select("order_id", "total_order_value")
+    return states.withColumn("is_exported", F.lit(True)).join(values, "order_id", "full")
 
 
 def _net_change(states: DataFrame, replaced: DataFrame, values: DataFrame) -> DataFrame:
-    """What ``monthly_totals`` gains when the raw order rows ``states`` take the place of ``replaced``."""
+    """What ``monthly_totals`` gains when the order rows ``states`` take the place of ``replaced``."""
     sign = F.col("sign")
     signed = states.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-    orders = staging.typed(signed, "orders").join(values, "order_id", "left")
+    orders = signed.join(values, "order_id", "left")
     return orders.groupBy(month_label(PURCHASED).alias("year_month")).agg(
         total(sign * rules.gmv("total_order_value")).alias("gmv"),
         F.sum(sign).alias("order_count"),

@@ -7,37 +7,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.joins import narrow_to
-from tallyhouse.operators.merge import merge
+from tallyhouse.operators.picks import greatest_per_key
 from tallyhouse.operators.windows import Previous, split_window
-from tallyhouse.sources.raw_zone import RawZone
 from tallyhouse.sources.schemas import INGESTION_DATE
-from tallyhouse.sources.stored import MonthlyTable
+from tallyhouse.sources.stored import BucketedTable
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.landing import land_updates
+from tallyhouse.streaming.keyed import KeyedLog
 
 
 class OrderTracker(StreamJob):
     """Keeps ``status_summary`` for every order in the feed.
 
-    A late update can fall between any two earlier ones, so all are kept. They go into a table and not into
-    per-key state, where a busy order's updates would have to fit one task's memory.
+    A late update can fall between any two earlier ones, so all are kept. They go into a log and not into
+    per-key state, where a busy order's updates would have to fit one task's memory. A batch writes only its
+    own updates and the new summaries of their orders.
     """
 
     def start(self, updates: DataFrame) -> StreamingQuery:
-        seen, tracked = RawZone(self.spark, f"{self.folder}/seen"), self._tracked()
+        log = KeyedLog(BucketedTable(self.spark, f"{self.folder}/log", "order_id"), lambda rows: rows.distinct())
+        tracked = self._tracked()
 
         def track(rows: DataFrame, batch_id: int) -> None:
-            land_updates(seen, rows)
-            merge(tracked, status_summary(narrow_to(seen.order_updates(), rows, "order_id")), ["order_id"])
+            log.add(rows.distinct(), batch_id)
+            tracked.add(status_summary(log.about(rows)), batch_id)
 
-        return self._each_batch(updates, track)
+        return self._each_batch(updates.select("order_id", "update_id", "order_status", INGESTION_DATE), track)
 
     def read(self) -> DataFrame:
-        return self._tracked().read()
+        return _fullest(self._tracked().table.read())
 
-    def _tracked(self) -> MonthlyTable:
-        return MonthlyTable(self.spark, f"{self.folder}/orders", by="first_seen")
+    def _tracked(self) -> KeyedLog:
+        return KeyedLog(BucketedTable(self.spark, f"{self.folder}/summaries", "order_id"), _fullest)
+
+
+def _fullest(summaries: DataFrame) -> DataFrame:
+    """Each order's newest summary, which is the one that has seen the most updates."""
+    return greatest_per_key(summaries, ["order_id"], ["update_count"])
 
 
 def status_summary(updates: DataFrame) -> DataFrame:

@@ -9,14 +9,19 @@ from __future__ import annotations
 
 import json
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.jobs.landing import land_day
 from tallyhouse.learning.recommendations import product_recommendations
 from tallyhouse.operators import windows
-from tallyhouse.plans.queries import dim_geolocation, orders_address_as_of
+from tallyhouse.operators.merge import merge
+from tallyhouse.plans.queries import dim_geolocation, orders_address_as_of, scd_customers
+from tallyhouse.plans.star import Star
 from tallyhouse.plans.warehouse import open_star
 from tallyhouse.quality.check_reports import dq_staging_report
 from tallyhouse.reports.bundles import linked_order_groups
@@ -24,13 +29,63 @@ from tallyhouse.reports.customers import customer_order_sequence
 from tallyhouse.reports.sellers import seller_sales_ledger
 from tallyhouse.session import build_session
 from tallyhouse.sources.exports import Exports
-from tallyhouse.sources.schemas import COLUMNS, SEED
+from tallyhouse.sources.feeds import read_feed
+from tallyhouse.sources.raw_zone import RawZone
+from tallyhouse.sources.schemas import COLUMNS, DAILY_TABLES, SEED
+from tallyhouse.sources.stored import MonthlyTable
+from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.reviews import ReviewMatch
+from tallyhouse.streaming.totals import HourlyOrders
 from tests.marketplace import frame
 
 ROWS = 90_000
 HOT_ROWS = ROWS // 3
 PARTITIONS = 16
 
+MONTH_ROWS = 10_000
+UNTOUCHED_MONTHS = (1, 20)
+
+# Names the query that a stage belongs to. A stream would replace the job group by its own.
+_GROUP = "measured.query"
+
+
+def _stream(job: type[StreamJob], spark: SparkSession, folder: str, feeds: list[str], *static: Star) -> DataFrame:
+    running = job(spark, f"{folder}/{job.__name__}")
+    streams = (read_feed(spark, Exports(spark, folder).path(table), table) for table in feeds)
+    running.start(*streams, *static).awaitTermination()
+    return running.read()
+
+
+def _review_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hot review is of one order."""
+    exports, hot = Exports(spark, folder), Exports(spark, f"{folder}/hot_order")
+    hot.create("orders", exports.read("orders"))
+    reviews = exports.read("order_reviews").withColumn("review_creation_date", F.lit("2017-01-09"))
+    hot.create("order_reviews", reviews.withColumns({"order_id": F.col("review_id"), "review_id": F.col("order_id")}))
+    return _stream(ReviewMatch, spark, hot.folder, ["orders", "order_reviews"])
+
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    for table in DAILY_TABLES:
+        Exports(spark, folder).read(table).write.csv(f"{folder}/{table}.csv", header=True)
+    zone = RawZone(spark, f"{folder}/landed")
+    land_day(zone, folder, "2017-01-01")
+    return zone.read("order_items")
+
+
+def _merge(spark: SparkSession, folder: str, untouched_months: int, month_rows: int) -> DataFrame:
+    """Changes every hundredth row of the first month."""
+    group = spark.sparkContext.getLocalProperty(_GROUP)
+    table = MonthlyTable(spark, f"{folder}/merged-{untouched_months}", by="day")
+    rows = spark.range((untouched_months + 1) * month_rows)
+    rows = rows.selectExpr("id", f"add_months(date'2017-01-01', int(id DIV {month_rows})) AS day", "0 AS version")
+    spark.sparkContext.setLocalProperty(_GROUP, "setup")
+    table.replace(rows)
+    spark.sparkContext.setLocalProperty(_GROUP, group)
+    merge(table, rows.where(f"id < {month_rows} AND id % 100 = 0").withColumn("version", F.lit(1)), ["id"])
+    return table.read()
+
+
 QUERIES = {
     "fct_orders": lambda spark, folder: open_star(spark, folder)["fct_orders"],
     "fct_order_items": lambda spark, folder: open_star(spark, folder)["fct_order_items"],
@@ -41,6 +96,11 @@ QUERIES = {
     "dim_geolocation": dim_geolocation,
     "linked_order_groups": linked_order_groups,
     "product_recommendations": product_recommendations,
+    "review_match": _review_match,
+    "hourly_orders": lambda spark, folder: _stream(HourlyOrders, spark, folder, ["orders"], open_star(spark, folder)),
+    "landing": _landing,
+    "merge": partial(_merge, untouched_months=2, month_rows=HOT_ROWS),
+    "snapshots": scd_customers,
 }
 
 # Each table's filled columns in terms of the row number n. A third of the rows are copies of row 0, and another
@@ -95,19 +155,21 @@ def write_tables(spark: SparkSession, folder: str) -> None:
     frame(spark, [("livros", "books")], SEED).write.parquet(f"{folder}/{SEED}.parquet")
 
 
-def worst_excess(event_log: Path) -> dict[str, float]:
-    """Per job group, the most shuffled rows that any task read beyond an even share of its stage's."""
-    groups, reads = {}, defaultdict(list)
+def measure(event_log: Path) -> dict[str, dict[str, float]]:
+    """Per query: the rows ``shuffled`` and ``written``, and the ``excess`` of any task over an even share."""
+    groups, reads, found = {}, defaultdict(list), defaultdict(Counter)
     with event_log.open() as lines:
         for event in map(json.loads, lines):
             if event["Event"] == "SparkListenerStageSubmitted":
-                groups[event["Stage Info"]["Stage ID"]] = event["Properties"].get("spark.jobGroup.id")
+                groups[event["Stage Info"]["Stage ID"]] = event["Properties"].get(_GROUP)
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-                reads[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
-    excess = defaultdict(float)
+                stage, metrics = event["Stage ID"], event["Task Metrics"]
+                reads[stage].append(metrics["Shuffle Read Metrics"]["Total Records Read"])
+                found["written"][groups[stage]] += metrics["Output Metrics"]["Records Written"]
     for stage, rows in reads.items():
-        excess[groups[stage]] = max(excess[groups[stage]], max(rows) - sum(rows) / PARTITIONS)
-    return excess
+        found["shuffled"][groups[stage]] += sum(rows)
+        found["excess"][groups[stage]] = max(found["excess"][groups[stage]], max(rows) - sum(rows) / PARTITIONS)
+    return found
 
 
 def main(folder: Path) -> None:
@@ -116,11 +178,15 @@ def main(folder: Path) -> None:
     windows.FEWEST_BLOCK_ROWS = 100
     spark = build_session({**_SETTINGS, "spark.eventLog.dir": str(events)})
     write_tables(spark, tables)
-    for name, query in {**QUERIES, "plain_window": _plain_window}.items():
-        spark.sparkContext.setJobGroup(name, name)
+    merges = {
+        f"merge beside {months} months": partial(_merge, untouched_months=months, month_rows=MONTH_ROWS)
+        for months in UNTOUCHED_MONTHS
+    }
+    for name, query in {**QUERIES, **merges, "plain_window": _plain_window}.items():
+        spark.sparkContext.setLocalProperty(_GROUP, name)
         query(spark, tables).write.format("noop").mode("append").save()
     spark.stop()
-    print(json.dumps(worst_excess(next(events.glob("local-*")))))
+    print(json.dumps(measure(next(events.glob("local-*")))))
 
 
 if __name__ == "__main__":

@@ -9,10 +9,12 @@ from tallyhouse.jobs.build import BuildOptions, Checks, ChecksFailed, build
 from tallyhouse.jobs.landing import bootstrap, land_day
 from tallyhouse.jobs.refresh import backfill, rebuild_history, refresh_day
 from tallyhouse.plain_sql import plain_sql
+from tallyhouse.plans import customers, dimensions, monthly
 from tallyhouse.plans.models import HISTORY, MODELS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import loads
 from tallyhouse.sources.csv_files import source_path
+from tallyhouse.sources.exports import Exports
 from tallyhouse.sources.schemas import SEED
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.helpers import Stopped, by_key, data_files, stop
@@ -64,7 +66,7 @@ def history_of(warehouse):
 
 def test_daily_runs_with_a_stop_and_a_rerun_equal_one_full_build(spark, reopen, source, first_run, tmp_path):
     refresh_day(reopen(), source, DAYS[0], first_run)
-    reopen().expose_models()
+    assert reopen().by_name("fct_orders").count() == 2
     stopping = reopen()
     stopping.table("fct_order_items")._publish = stop
     with pytest.raises(Stopped):
@@ -82,9 +84,51 @@ def test_daily_runs_with_a_stop_and_a_rerun_equal_one_full_build(spark, reopen,
     april = loads.control_totals(reopen().star()).where("year_month = '2017-04'")
     assert by_key(april, "model_name", "amount") == {"fct_orders": 110, "fct_order_items": 165}
 
-    reopen().expose_models()
-    for name, rows in {"raw.orders": 4, "marts.fct_orders": 4, "marts.mart_monthly_gmv": 3}.items():
-        assert spark.table(reopen().prefix + name).count() == rows
+    published = {"raw.orders": 4, "raw.products": 2, "staging.stg_orders": 4, "intermediate.int_order_items_agg": 4}
+    for name, rows in {**published, "marts.fct_orders": 4, "marts.mart_monthly_gmv": 3}.items():
+        assert [session.table(reopen().prefix + name).count() for session in (spark, spark.newSession())] == [rows] * 2
+
+
+def test_every_view_equals_its_model_and_a_new_catalog_can_be_filled(spark, awkward_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), prefix=None, exports=awkward_dir)
+    warehouse.table(SEED).replace(Exports(spark, awkward_dir).seed())
+    warehouse.expose_models()
+    for name in (name for name, model in MODELS.items() if not model.is_stored):
+        view, planned = warehouse.by_name(name), warehouse.star()[name]
+        assert view.dtypes == planned.dtypes
+        assert_same_rows(view.collect(), planned.collect())
+
+
+def test_a_day_costs_its_own_people_and_months_even_after_a_stop(reopen, source, first_run, tmp_path, monkeypatch):
+    def counting(module, name):
+        function = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda rows: given.append((name, rows.count())) or function(rows))
+
+    backfill(reopen(), source, DAYS[0], DAYS[1], first_run)
+    stopping, given = reopen(), []
+    for name in (HISTORY, "dim_dates", "mart_monthly_gmv"):
+        stopping.table(name)._store = stop
+    with pytest.raises(Stopped):
+        refresh_day(stopping, source, DAYS[2], UNCHECKED)
+    for module, name in [(customers, "representatives"), (dimensions, "date_dimension"), (monthly, "monthly_totals")]:
+        counting(module, name)
+    build(reopen(), JUNE_21, UNCHECKED)
+    assert dict(given) == {"representatives": 1, "date_dimension": 3, "monthly_totals": 1}
+    assert_equals_a_full_build(reopen(), tmp_path)
+    assert DAILY_HISTORY[-1] in history_of(reopen())
+
+
+def test_each_run_logs_its_checks_and_alerts_on_those_that_got_worse(reopen, first_run, tmp_path):
+    tables = clean_tables()
+    tables["order_items"] += [item("o2", 2, "-1"), item("o1", 3, "-1"), item("o3", 2, seller="s?")]
+    source, reporting = write_csv(tmp_path / "bad", tables), replace(first_run, checks=Checks.REPORT)
+    assert len(refresh_day(reopen(), source, DAYS[0], reporting).alerts) == 2
+    for _ in range(2):
+        alerts = refresh_day(reopen(), source, DAYS[1], reporting).alerts
+        assert alerts == [("stg_order_items", "price", "accepted_range", 2, 1)]
+    logged = reopen().database("quality").read("check_results")
+    counts = logged.groupBy("run_no", "alert").count().collect()
+    assert_same_rows(counts, [(1, False, 35), (1, True, 2), (2, False, 36), (2, True, 1)])
 
 
 def test_a_backfill_reaches_days_before_the_lookback(reopen, source, first_run, tmp_path):

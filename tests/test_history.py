@@ -4,9 +4,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.history import history_table, join_as_of, replay, snapshot
+from tallyhouse.operators.history import HistoryTable, join_as_of, replay, snapshot
 from tests.compare import assert_same_rows
-from tests.helpers import by_key, data_files
+from tests.helpers import by_key, data_files, settings
 from tests.marketplace import frame
 
 FIRST, SECOND, THIRD = datetime(2018, 1, 1), datetime(2018, 2, 1), datetime(2018, 3, 1)
@@ -17,8 +17,8 @@ def take(spark, tmp_path):
     """Takes a snapshot of ``(person, source_id, city)`` rows, tracking the city, and returns the history."""
 
     def take_snapshot(as_of, *rows):
-        table = history_table(spark, str(tmp_path / "history"))
-        snapshot(table, frame(spark, rows, "person string, source_id int, city string"), "person", ["city"], as_of)
+        table = HistoryTable(spark, str(tmp_path / "history"), "person")
+        snapshot(table, frame(spark, rows, "person string, source_id int, city string"), ["city"], as_of)
         return table.read().collect()
 
     return take_snapshot
@@ -49,6 +49,20 @@ def test_versions_closed_in_earlier_months_are_not_rewritten(take, tmp_path):
     assert closed and data_files(tmp_path / "history/closed_month=2018-02") == closed
 
 
+def test_a_snapshot_rewrites_only_the_buckets_in_which_a_key_changed(spark, take, tmp_path):
+    people = [(f"p{number}", 1, "x") for number in range(100)]
+    take(FIRST, *people)
+    before = data_files(tmp_path / "history")
+    take(SECOND)
+    take(SECOND, *people)
+    assert data_files(tmp_path / "history") == before and len(before) == 8
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert len(take(THIRD, ("p0", 2, "y"), *people[1:])) == 101
+    closed, bucket = sorted({name.split("/")[0] for name in before ^ data_files(tmp_path / "history")})
+    assert closed == "closed_month=2018-03" and bucket.startswith("closed_month=open")
+
+
 def test_a_retry_with_other_rows_corrects_the_version_in_place(take):
     take(FIRST, ("a", 1, "x"))
     assert take(FIRST, ("a", 2, "y")) == [("a", 2, "y", FIRST, None)]

@@ -73,19 +73,16 @@ def test_bootstrapping_twice_is_like_once(zone, source):
     assert city.collect() == [("geolocation", "geolocation_city", "1900-01-01", 1, 1, 0)]
 
 
-def test_partitions_become_visible_by_name_once_synced(zone, source):
+def test_landed_days_are_visible_by_name_at_once_and_others_once_synced(zone, source):
     def visible():
         return loads.exposed_partitions(zone, ["orders", "sellers"]).collect()
 
-    zone.declare()
     bootstrap(zone, source)
     land_day(zone, source, "2017-04-30")
-    assert visible() == []
-    zone.sync()
-    assert visible() == [("orders", "2017-04-30", 2)]
+    land_day(RawZone(zone.spark, zone.root.path, f"{zone.database.name}_elsewhere"), source, "2017-05-01")
+    assert_same_rows(visible(), [("orders", "2017-04-30", 2), ("sellers", "1900-01-01", 1)])
 
-    zone.declare()
-    land_day(zone, source, "2017-05-01")
+    assert zone.declare() == []
     zone.sync(RAW_TABLES)
     assert_same_rows(
         visible(), [("orders", "2017-04-30", 2), ("orders", "2017-05-01", 1), ("sellers", "1900-01-01", 1)]

@@ -4,9 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.bloom import might_be_in
 from tallyhouse.operators.merge import merge
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.scratch import materialize, scratch_scope, shared_folder
+from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.scratch import ScratchChain, materialize, scratch_scope, shared_folder
 from tallyhouse.sources.stored import MonthlyTable, StoredTable
 from tests.compare import assert_same_rows
 from tests.helpers import Stopped, data_files
@@ -107,6 +109,36 @@ def test_a_copy_that_is_cut_short_is_finished_by_the_next_run(table, reopen, row
     assert_same_rows(reopen().read().collect(), [*START, second])
 
 
+def test_a_move_that_is_cut_short_loses_no_file_that_has_moved(table, reopen, rows, monkeypatch):
+    move = Folder.move_data_files
+
+    def move_and_stop(source, target):
+        if target.path.endswith("2018-01"):
+            move(source, target)
+        raise Stopped
+
+    delta = [("e", 1, JANUARY, "new"), ("f", 1, FEBRUARY, "new")]
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "move_data_files", move_and_stop)
+        merge(table, rows(*delta), ["id"])
+    reopen().recover()
+    assert_same_rows(reopen().read().collect(), [*START, *delta])
+
+
+def test_a_bloom_filter_passes_every_wanted_key_and_few_others(spark):
+    numbers = spark.range(200_000).selectExpr("string(id DIV 2) AS id", "id % 2 AS line", "id % 20 = 0 AS is_wanted")
+    passed = numbers.where(might_be_in(numbers.where("is_wanted"), ["id", "line"], 10_000))
+    counts = dict(passed.groupBy("is_wanted").count().collect())
+    assert counts[True] == 10_000 and counts[False] < 1900
+
+
+def test_a_chain_keeps_only_its_last_state(rows):
+    chain = ScratchChain()
+    first = chain.advance(rows(*START))
+    first_file = Path(first.inputFiles()[0].removeprefix("file:"))
+    assert chain.advance(first.limit(2)).count() == 2 and not first_file.exists()
+
+
 def test_a_whole_table_can_be_replaced_from_itself(spark, rows, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table"))
     table.replace(rows(*START))

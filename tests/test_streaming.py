@@ -8,14 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.functions.rules import ORDER_STATUSES
-from tallyhouse.operators.history import history_table
+from tallyhouse.functions.rules import ORDER_STATUSES, PERSON
+from tallyhouse.operators.history import HistoryTable
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.customers import with_version_counts
 from tallyhouse.plans.warehouse import by_purchase_month, open_star
 from tallyhouse.sources.feeds import read_feed
 from tallyhouse.sources.raw_zone import RawZone
 from tallyhouse.sources.schemas import FEED_TABLE
+from tallyhouse.sources.stored import BucketedTable
+from tallyhouse.streaming import keyed
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.landing import FeedLanding
 from tallyhouse.streaming.models import CustomerHistory, FactRefresh
@@ -24,7 +26,7 @@ from tallyhouse.streaming.reviews import ReviewMatch
 from tallyhouse.streaming.totals import HourlyOrders, MonthlyGmv, SellerSales
 from tallyhouse.streaming.tracker import OrderTracker
 from tests.compare import assert_matches_sql, assert_same_rows, fetch
-from tests.helpers import Stopped
+from tests.helpers import Stopped, data_files
 from tests.marketplace import SCHEMAS, arrow_table, customer, frame, item, order, update, write_exports
 
 BATCHES = 3
@@ -142,7 +144,7 @@ def test_the_tracker_sorts_updates_by_id_and_not_by_arrival(run, feed, updates):
 
 
 def test_the_streamed_history_has_no_gaps_and_ends_at_the_right_address(spark, run, feed, awkward_dir, tmp_path):
-    table = history_table(spark, str(tmp_path / "history"))
+    table = HistoryTable(spark, str(tmp_path / "history"), PERSON)
     run(CustomerHistory, feed("customers"), table)
     people = defaultdict(list)
     for version in table.read().orderBy("valid_from").collect():
@@ -158,17 +160,17 @@ def test_the_streamed_history_has_no_gaps_and_ends_at_the_right_address(spark, r
 
 
 def test_an_earlier_row_with_a_smaller_id_still_represents_its_person(spark, feed, tmp_path):
-    table = history_table(spark, str(tmp_path / "history"))
+    table = HistoryTable(spark, str(tmp_path / "history"), PERSON)
     earlier = frame(spark, [customer("c1", "u", "old")], "customers")
     arriving = feed("customers", [0], [customer("c2", "u", "new")])
     CustomerHistory(spark, str(tmp_path / "job")).start(arriving, table, earlier).awaitTermination()
     assert [version.customer_city for version in table.read().collect()] == ["old"]
 
 
-def test_reviews_meet_their_orders_whichever_comes_first(spark, feed, awkward_dir, tmp_path):
-    for orders, reviews in (([0], [0, 1]), ([1, 2], [2])):
+def test_reviews_meet_their_orders_whichever_comes_first_at_the_first_spread(spark, feed, awkward_dir, tmp_path):
+    for orders, reviews, spread in (([0], [0, 1], None), ([1, 2], [2], 7)):
         job = ReviewMatch(spark, str(tmp_path / "job"))
-        job.start(feed("orders", orders), feed("order_reviews", reviews)).awaitTermination()
+        job.start(feed("orders", orders), feed("order_reviews", reviews), spread).awaitTermination()
     sql = """SELECT order_id, review_id, r.review_score, review_creation_date, order_purchase_timestamp,
                     is_late_delivery
              FROM stg_order_reviews r JOIN fct_orders USING (order_id)"""
@@ -179,3 +181,29 @@ def test_reviews_meet_their_orders_whichever_comes_first(spark, feed, awkward_di
     expected = {row for row in fetch(sql, awkward_dir) if in_period(*row[3:5])}
     assert expected
     assert_same_rows(job.read().collect(), expected)
+
+
+def test_a_log_appends_opens_only_a_batchs_buckets_and_is_compacted(spark, tmp_path):
+    log = keyed.KeyedLog(BucketedTable(spark, str(tmp_path / "log"), "id"), lambda rows: rows.distinct())
+    log.add(spark.range(0), 0)
+    log.add(spark.range(100), 1)
+    first = data_files(tmp_path / "log")
+    log.add(spark.range(200), 2)
+    log.add(spark.range(0), 3)
+    assert first < data_files(tmp_path / "log") and log.table.read().count() == 300
+
+    found = log.about(spark.range(7, 8))
+    assert found.collect() == [(7,)] and len({file.split("/")[-2] for file in found.inputFiles()}) == 1
+    log.add(spark.range(5), keyed.BATCHES_PER_COMPACTION - 1)
+    assert log.table.read().count() == 200
+
+
+def test_static_tables_are_prepared_again_only_when_they_change(spark, tmp_path):
+    def files_after_preparing():
+        keyed.prepared(spark.read.parquet(f"{tmp_path}/static"), f"{tmp_path}/prepared", "id")
+        return data_files(tmp_path / "prepared")
+
+    spark.range(10).write.parquet(f"{tmp_path}/static")
+    assert files_after_preparing() == files_after_preparing()
+    spark.range(10, 20).write.parquet(f"{tmp_path}/static", mode="append")
+    assert files_after_preparing() and spark.read.parquet(f"{tmp_path}/prepared").count() == 20
