@@ -2,24 +2,17 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import tallyhouse
 from tallyhouse.llm.arrays import slices_within
 from tallyhouse.llm.documents import free_name
-from tallyhouse.sources.folders import OwnFolder
-from tallyhouse.sources.scratch import shared_folder
+from tallyhouse.workers import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,7 +33,7 @@ def chunks(batches: Iterable[pa.RecordBatch], content: str = "text", chunk_bytes
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    ship_package(rows.sparkSession.sparkContext)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -51,7 +44,7 @@ def with_computed(
 
     The first input is binary and decides where chunks are cut. Only the inputs travel to Python.
     """
-    ship_package(rows.sparkSession.sparkContext)
+    ship_package(rows.sparkSession)
     fields, names = StructType.fromDDL(schema), list(inputs)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -64,14 +57,3 @@ def with_computed(
     result = free_name(rows, "computed")
     rows = rows.withColumn(result, function(F.struct(*(column.alias(name) for name, column in inputs.items()))))
     return rows.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
-
-
-@cache
-def ship_package(context: SparkContext) -> None:
-    """Send this library's code to the Python workers, once per application, so that they need not have it installed."""
-    root, archive = Path(tallyhouse.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as package:
-        for source in root.rglob("*.py"):
-            package.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    folder = OwnFolder(shared_folder(SparkSession.active()), "code")
-    context.addPyFile(folder.write("tallyhouse-code.zip", archive.getvalue()))
