@@ -20,15 +20,12 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import join_cells, offsets_of, pack, unpack
 from tallyhouse.llm.documents import text_bytes
 from tallyhouse.llm.merge_replay import MergeTable
-from tallyhouse.llm.subwords import TOKEN_ID, EncodingCache
+from tallyhouse.llm.subwords import ENCODED_CHUNK_BYTES, TOKEN_ID, EncodingCache
 from tallyhouse.llm.tasks import with_computed
 
 # GPT-2's rule for cutting a text into the words that merges never cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A replay has a fixed cost per merge, which larger chunks share among more words.
-_CHUNK_BYTES = 4 * 2**20
-
 
 def with_bpe_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``ids``, packed as little-endian unsigned 32-bit integers, and their number ``n_tokens``.
@@ -42,7 +39,7 @@ def with_bpe_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
         ids = _worker_encoder(ranks.value).encode(text)
         return {"ids": ids, "n_tokens": np.diff(unpack(ids, TOKEN_ID)[1])}
 
-    return with_computed(docs, encode, "ids binary, n_tokens long", _CHUNK_BYTES, text=text_bytes())
+    return with_computed(docs, encode, "ids binary, n_tokens long", ENCODED_CHUNK_BYTES, text=text_bytes())
 
 
 def with_decoded_bytes(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -75,12 +72,12 @@ class BpeEncoder:
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         return self._cache.encode(*_stretches(texts))
 
-    def _encode_stretches(self, stretches: list[bytes]) -> list[bytes]:
-        split = [self._split(stretch.decode(errors="surrogateescape")) for stretch in stretches]
+    def _encode_stretches(self, stretches: pa.BinaryArray) -> pa.BinaryArray:
+        split = [self._split(stretch.decode(errors="surrogateescape")) for stretch in stretches.to_pylist()]
         words = [word.encode(errors="surrogateescape") for word in chain.from_iterable(split)]
         coded = pa.array(words, pa.binary()).dictionary_encode()
         ids = pa.array(self._merges.encode(coded.dictionary.to_pylist()), pa.binary())
-        return join_cells(ids.take(coded.indices), offsets_of(list(map(len, split)))).to_pylist()
+        return join_cells(ids.take(coded.indices), offsets_of(list(map(len, split))))
 
 
 def _stretches(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:

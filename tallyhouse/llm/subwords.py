@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
@@ -10,80 +11,135 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import join_cells, offsets_of, pack, slices_within
+from tallyhouse.llm.arrays import join_cells, offsets_of, pack, slices_within, unpack
 from tallyhouse.llm.documents import text_bytes
 from tallyhouse.llm.tasks import with_computed
 from tallyhouse.llm.words import Words
 
 TOKEN_ID = np.dtype("<u4")
 
+# Every chunk is matched against the whole cache, so chunks to encode are larger than others.
+ENCODED_CHUNK_BYTES = 4 * 2**20
+
 Encode = Callable[[pa.BinaryArray], pa.BinaryArray]
 
-# What Python spends on a dictionary entry and two bytes objects, besides their content.
-_ENTRY_BYTES = 130
 _TOKENIZED_BYTES_AT_ONCE = 2**19
-_SPACING_PROBE = " It's  a\tsmall,\r\nsmall café: 12 3 . - \v\f"
+_BYTES_PER_CALL = 128
+_WORDS_PER_SENTENCE = 256
+
+_PROBE = " It's  a\tSmall,\r\nsmall CAFÉ: 12 3 . - \v\f (Isn't it?!) A-b_c/d%% x.y;z*&#$@+=[w]"
+
+# The punctuation that is cut off a letter. An apostrophe may open a contraction, which is one word.
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.replace("'", "").encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class EncodingCache:
     """Encodes texts piece by piece and remembers the pieces, since a few of them make up most of any corpus."""
 
-    def __init__(self, encode_new: Callable[[list[bytes]], list[bytes]], capacity_bytes: int = 64 * 2**20):
+    def __init__(self, encode_new: Encode, capacity_bytes: int = 32 * 2**20):
         self._encode_new = encode_new
         self._capacity = capacity_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._pieces = self._ids = pa.array([], pa.binary())
 
     def encode(self, pieces: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
         """The ids of each text, whose pieces lie between consecutive ``offsets``."""
-        coded, known = pieces.dictionary_encode(), self._known
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        new = [piece for piece in distinct if piece not in known]
-        encoded = self._encode_new(new)
-        known.update(zip(new, encoded))
-        self._size += sum(map(len, new)) + sum(map(len, encoded)) + _ENTRY_BYTES * len(new)
-        cells = pa.array([known[piece] for piece in distinct], pa.binary())
-        if self._size > self._capacity:
-            self._forget_newest()
-        return join_cells(cells.take(coded.indices), offsets)
+        coded = pieces.dictionary_encode()
+        # The chunk's pieces are the smaller side, so the hash table is built of them.
+        wanted = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+        encoded = join_cells(self._ids.take(places).take(coded.indices), offsets)
+        self._forget_newest()
+        return encoded
 
     def _forget_newest(self) -> None:
         """Frequent pieces are met early, so the newest are the rarest."""
-        while self._size > self._capacity * 3 // 4:
-            self._size -= sum(map(len, self._known.popitem())) + _ENTRY_BYTES
+        while self._pieces.nbytes + self._ids.nbytes > self._capacity:
+            kept = len(self._pieces) * 3 // 4
+            self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
 
 
 class SubwordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``. Null is the empty text.
 
-    A tokenizer that drops white space is asked only about words it has not seen. Any other gets whole texts.
+    A tokenizer that marks word ends, folds case and cuts at white space and punctuation is asked only about words
+    that it has not seen. Any other gets whole texts, and so does every text in which an added token occurs.
     """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, *words = self._tokenize([_SPACING_PROBE.encode(), *_SPACING_PROBE.encode().split()])
-        self._cache = EncodingCache(self._tokenize) if whole == b"".join(words) else None
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._cache = EncodingCache(self._encode_words)
+        self._ends_word = word_ends(tokenizer)
+        probe = pa.array([_PROBE.encode()])
+        self._goes_by_word = self._ends_word.any() and self._encode_by_word(probe).equals(self._encode_whole(probe))
 
     def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
-        if self._cache is None:
-            return pa.array(self._tokenize(texts.fill_null(b"").to_pylist()), pa.binary())
-        words = Words(texts)
-        return self._cache.encode(words.values(), words.offsets)
-
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        cells = []
-        for part in slices_within(np.array([len(text) + _ENTRY_BYTES for text in texts]), _TOKENIZED_BYTES_AT_ONCE):
-            decoded = [text.decode(errors="replace") for text in texts[part]]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-            cells += pack(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of(list(map(len, ids)))).to_pylist()
-        return cells
+        texts = texts.fill_null(b"")
+        by_word = np.full(len(texts), self._goes_by_word)
+        for token in self._added:
+            by_word &= ~pc.match_substring(texts, token, ignore_case=True).to_numpy(zero_copy_only=False)
+        return _either(texts, by_word, self._encode_by_word, self._encode_whole)
+
+    def _encode_by_word(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        words = Words(texts, lower=True)
+        data, bounds = unpack(words.values())
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_MARK), bool))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
+        cuts = np.flatnonzero(is_cut)
+        return self._cache.encode(pack(data, cuts), cuts.searchsorted(bounds[words.offsets]))
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        only_letters = np.fromiter(map(str.isalpha, _decoded(words)), bool, len(words))
+        return _either(words, only_letters, self._encode_in_sentences, self._encode_whole)
+
+    def _encode_in_sentences(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Pass many words of letters per call, and cut the ids at the word ends if each word has just one."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_SENTENCE), len(words))
+        sentences = join_cells(pc.binary_join_element_wise(words, b"", b" "), bounds)
+        ids = unpack(self._encode_whole(sentences), TOKEN_ID)[0]
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return pack(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_whole(words)
+
+    def _encode_whole(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        cells = [texts[:0]]
+        for part in slices_within(pc.binary_length(texts).to_numpy() + _BYTES_PER_CALL, _TOKENIZED_BYTES_AT_ONCE):
+            encodings = self._tokenizer.encode_batch_fast(_decoded(texts[part]), add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            cells.append(pack(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of(list(map(len, ids)))))
+        return pa.concat_arrays(cells)
+
+
+def word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Whether the token of each id carries the mark of a word's end."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[token_id for token, token_id in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return ends
+
+
+def _decoded(texts: pa.BinaryArray) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+
+
+def _either(values: pa.BinaryArray, chosen: np.ndarray, encode: Encode, otherwise: Encode) -> pa.BinaryArray:
+    """Encode the ``chosen`` values one way and the rest another, keeping their order."""
+    both = pa.concat_arrays([encode(values.filter(chosen)), otherwise(values.filter(~chosen))])
+    return both.take(np.where(chosen, chosen.cumsum(), chosen.sum() + (~chosen).cumsum()) - 1)
 
 
 @lru_cache(maxsize=1)
@@ -101,7 +157,7 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Encode:
 def with_subword_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``ids``, without special tokens. Null and empty texts have none."""
     encode = shared_encoder(docs.sparkSession, tokenizer_path)
-    return with_computed(docs, lambda text: {"ids": encode(text)}, "ids binary", text=text_bytes())
+    return with_computed(docs, lambda text: {"ids": encode(text)}, "ids binary", ENCODED_CHUNK_BYTES, text=text_bytes())
 
 
 def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from tallyhouse.llm import wavelet
 from tallyhouse.llm.arrays import offsets_of, pack, slices_within, unpack
 from tallyhouse.llm.documents import keyed_texts
 from tallyhouse.llm.files import by_file, new_folder, spread, write_file
-from tallyhouse.llm.subwords import TOKEN_ID, Encode, shared_encoder, with_end
+from tallyhouse.llm.subwords import ENCODED_CHUNK_BYTES, TOKEN_ID, Encode, shared_encoder, with_end
 from tallyhouse.llm.tasks import Batches, chunks, map_batches
 from tallyhouse.llm.wavelet import WaveletMatrix
 from tallyhouse.operators.windows import RunningSum, split_window
@@ -108,7 +108,7 @@ def _write_shards(batches: Batches, folder: str, encode: Encode, end_id: int, sh
 def _shards(batches: Batches, encode: Encode, shard_tokens: int) -> Batches:
     """Encoded documents, regrouped into one batch per shard."""
     rest: list[pa.RecordBatch] = []
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, chunk_bytes=ENCODED_CHUNK_BYTES):
         encoded = pa.record_batch({"doc_id": chunk["doc"].field("id"), "ids": encode(chunk["text"])})
         waiting = pa.concat_batches([*rest, encoded])
         *full, last = slices_within(np.diff(unpack(waiting["ids"], TOKEN_ID)[1]) + 1, shard_tokens)

@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.queries import WORD_TOKENIZER, vocabulary_path
-from tallyhouse.llm.subwords import EncodingCache, with_subword_ids
+from tallyhouse.llm.subwords import EncodingCache, SubwordEncoder, with_subword_ids
 from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.llm.wavelet import WaveletMatrix, serialize
 from tests.llm.corpus import as_table, odd_corpus, packed, results
 
 END = 1
+PIECES = [*" \n\u00a0.,<=!'1aBsİΣ\u0301\u0338", "word", "'ll", "'S", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
 
 
 def encoded(docs, name=WORD_TOKENIZER):
@@ -62,14 +64,27 @@ def test_ids_are_the_librarys_whether_or_not_it_drops_white_space(spark, name):
     assert results(found, "doc_id", "ids") == Counter((n, packed(ids)) for n, ids in encoded(odd_corpus(), name))
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = Path(vocabulary_path(WORD_TOKENIZER)).read_text(encoding="utf-8")
+    return SubwordEncoder(definition), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8")).map("".join), min_size=1, max_size=4))
+def test_encoding_word_by_word_changes_no_id(encoders, texts):
+    found = encoders[0].encode(pa.array([text.encode() for text in texts])).to_pylist()
+    assert found == [packed(encoders[1].encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 def test_a_full_cache_forgets_pieces_and_stays_right():
     asked = Counter()
 
     def encode_new(pieces):
-        asked.update(pieces)
-        return [piece.upper() for piece in pieces]
+        asked.update(pieces.to_pylist())
+        return pa.array([piece.upper() for piece in pieces.to_pylist()], pa.binary())
 
-    cache, pieces = EncodingCache(encode_new, capacity_bytes=1000), [b"p%d" % number for number in range(20)]
+    cache, pieces = EncodingCache(encode_new, capacity_bytes=100), [b"p%d" % number for number in range(20)]
     for _ in range(2):
         assert cache.encode(pa.array(pieces), np.array([0, 20])).to_pylist() == [b"".join(pieces).upper()]
     assert (asked[b"p0"], asked[b"p19"]) == (1, 2)
