@@ -1,11 +1,15 @@
 """One layer of causal self-attention (Vaswani et al., 2017) in numpy, predicting a class for each next token.
 
-Scores and logits are clipped instead of shifted by their maximum. That keeps the exponentials finite and the
-probabilities normalised, and saves a reduction over short rows, which is slow in numpy.
+With a single head of full width, the query and key projections multiply out to one matrix, and the value projection
+can follow the mixing. Keys and values are then the embeddings themselves, so the tokens of a window that are only
+context cost next to nothing. Logits are in bits.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,87 +18,125 @@ from tallyhouse.llm.arrays import run_starts
 
 Weights = dict[str, np.ndarray]
 
-_CLIP = 30.0
-_PROJECTIONS = ("query", "key", "value")
+# Sums of exponentials within this factor of 1 have neither overflowed nor lost their precision.
+_SAFE_FACTOR = 2.0**40
 
 
 class _Pass(NamedTuple):
-    """A forward pass over ``windows x length`` tokens. The exponentials are not yet divided by their sums."""
+    """A forward pass. ``attention`` and ``odds`` are exponentials, not yet divided by their sums."""
 
-    inputs: np.ndarray
-    query: np.ndarray
-    key: np.ndarray
-    value: np.ndarray
+    embedded: np.ndarray
+    keys: np.ndarray
+    queries: np.ndarray
     attention: np.ndarray
     attention_sums: np.ndarray
     mixed: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
+    odds_sums: np.ndarray
+    logit_shift: np.ndarray | int
 
 
 def initial_weights(vocabulary: int, context: int, width: int, class_shares: np.ndarray, seed: int) -> Weights:
     """Small random weights, under which each class is about as likely as its share."""
-    random = np.random.default_rng(seed)
+    random, spread = np.random.default_rng(seed), 0.5 * width**-0.5
     weights = {
         "embedding": random.normal(0, 0.1, (vocabulary, width)),
         "position": random.normal(0, 0.1, (context, width)),
-        **{name: random.normal(0, 0.5 * width**-0.5, (width, width)) for name in _PROJECTIONS},
-        "output": random.normal(0, 0.5 * width**-0.5, (len(class_shares), width)),
-        "bias": np.log(class_shares)[:, None],
+        "query": random.normal(0, spread, (width, width)),
+        "value": random.normal(0, spread, (width, width)),
+        "output": random.normal(0, spread, (width, len(class_shares))),
+        "bias": np.log2(class_shares),
     }
     return {name: array.astype(np.float32) for name, array in weights.items()}
 
 
-def log_probabilities(weights: Weights, tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The natural log-probability of each of the ``classes``, given its window's ``tokens`` up to that place."""
-    odds = _forward(weights, tokens).odds
-    return np.log(odds[classes.ravel(), np.arange(classes.size)] / odds.sum(axis=0)).reshape(classes.shape)
+def log2_probabilities(weights: Weights, tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How likely each of ``classes`` is to follow. They stand under the last places of the windows of ``tokens``."""
+    seen = _forward(weights, tokens, classes.shape[1])
+    logits = np.einsum("wtd,wtd->wt", seen.hidden, weights["output"].T.take(classes, axis=0))
+    return logits + weights["bias"].take(classes) - seen.logit_shift - np.log2(seen.odds_sums[..., 0])
 
 
 def gradients(
     weights: Weights, tokens: np.ndarray, classes: np.ndarray, counted: np.ndarray
 ) -> tuple[Weights, np.ndarray]:
-    """The gradients of the mean loss at the ``counted`` places, and the embedding rows that its gradient is for."""
-    seen = _forward(weights, tokens)
-    shares = (counted.ravel() / counted.sum()).astype(seen.odds.dtype)
-    d_logits = np.multiply(seen.odds, shares / seen.odds.sum(axis=0), out=seen.odds)
-    d_logits[classes.ravel(), np.arange(classes.size)] -= shares
-    found = {"output": d_logits @ seen.hidden, "bias": d_logits.sum(axis=1, keepdims=True)}
-
-    d_inputs = d_logits.T @ weights["output"]
-    d_mixed = d_inputs.reshape(seen.mixed.shape) / seen.attention_sums
-    d_scores = d_mixed @ seen.value.mT
+    """The gradients of the mean loss in bits at the ``counted`` places, and the rows that the embedding's is for."""
+    places, priors = classes.shape[1], np.exp2(weights["bias"])
+    seen = _forward(weights, tokens, places)
+    # The logits' gradient is ``scale * errors * priors``. Both factors are applied to smaller arrays than the errors.
+    errors, scale = seen.odds, counted[..., None] / (seen.odds_sums * int(counted.sum()))
+    targets = np.arange(0, errors.size, len(priors)) + classes.ravel()
+    errors.ravel()[targets] -= seen.odds_sums.ravel() / priors.take(classes.ravel())
+    found = {"output": _summed_products(seen.hidden * scale, errors) * priors}
+    found["bias"] = scale.ravel() @ errors.reshape(scale.size, -1) * priors
+    d_hidden = errors @ (weights["output"] * priors).T.copy()
+    d_hidden *= scale
+
+    found["value"] = _summed_products(seen.mixed, d_hidden)
+    d_mixed = d_hidden @ weights["value"].T.copy()
+    d_mixed /= seen.attention_sums
+    d_scores = d_mixed @ seen.keys
     d_scores -= np.einsum("wtd,wtd->wt", d_mixed, seen.mixed)[..., None]
     d_scores *= seen.attention
-    d_projected = d_scores @ seen.key, d_scores.mT @ seen.query, seen.attention.mT @ d_mixed
-    for name, gradient in zip(_PROJECTIONS, d_projected):
-        flat = gradient.reshape(d_inputs.shape)
-        found[name] = seen.inputs.T @ flat
-        d_inputs += flat @ weights[name].T
+    d_queries = d_scores @ seen.embedded
+    found["query"] = _summed_products(seen.embedded[:, -places:], d_queries) * math.log(2)
 
-    found["position"] = d_inputs.reshape(seen.mixed.shape).sum(axis=0)
-    order = tokens.ravel().argsort()
-    starts = np.flatnonzero(run_starts(tokens.ravel()[order]))
-    found["embedding"] = np.add.reduceat(d_inputs.take(order, axis=0), starts)
-    return found, tokens.ravel()[order[starts]]
+    d_embedded = d_scores.mT @ (seen.queries * math.log(2))
+    d_embedded += seen.attention.mT @ d_mixed
+    d_hidden += d_queries @ (weights["query"].T.copy() * math.log(2))
+    d_embedded[:, -places:] += d_hidden
+    found["position"] = d_embedded.sum(axis=0)
+    rows, found["embedding"] = _summed_by_token(tokens.ravel(), d_embedded.reshape(tokens.size, -1))
+    return found, rows
 
 
-def _forward(weights: Weights, tokens: np.ndarray) -> _Pass:
+def _forward(weights: Weights, tokens: np.ndarray, places: int) -> _Pass:
     embedded = weights["embedding"].take(tokens, axis=0)
     embedded += weights["position"]
-    _, length, width = embedded.shape
-    inputs = embedded.reshape(-1, width)
-    query, key, value = ((inputs @ weights[name]).reshape(embedded.shape) for name in _PROJECTIONS)
-    attention = _clipped_exp(query @ key.mT)
-    attention *= np.tri(length, dtype=attention.dtype)
-    sums = (attention.reshape(-1, length) @ np.ones(length, attention.dtype)).reshape(-1, length, 1)
-    mixed = attention @ value
-    mixed /= sums
-    hidden = inputs + mixed.reshape(inputs.shape)
-    logits = weights["output"] @ hidden.T
-    logits += weights["bias"]
-    return _Pass(inputs, query, key, value, attention, sums, mixed, hidden, _clipped_exp(logits))
-
-
-def _clipped_exp(values: np.ndarray) -> np.ndarray:
-    return np.exp(values.clip(-_CLIP, _CLIP, out=values), out=values)
+    keys, queries = embedded.mT.copy(), embedded[:, -places:] @ weights["query"]
+    visible = _causal_mask(places, tokens.shape[1])
+    attention, attention_sums, _ = _exponentials(lambda: queries @ keys, visible[-1], visible)
+    mixed = attention @ embedded
+    mixed /= attention_sums
+    hidden = mixed @ weights["value"]
+    hidden += embedded[:, -places:]
+    odds = _exponentials(lambda: hidden @ weights["output"], np.exp2(weights["bias"]))
+    return _Pass(embedded, keys, queries, attention, attention_sums, mixed, hidden, *odds)
+
+
+@cache
+def _causal_mask(places: int, context: int) -> np.ndarray:
+    return np.tri(places, context, context - places, np.float32)
+
+
+def _exponentials(
+    logits: Callable[[], np.ndarray], factors: np.ndarray, visible: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
+    """Two to the power of the ``visible`` logits, each row's sum of them times the ``factors``, and its shift.
+
+    Rows are shifted by their maximum only if a sum leaves the safe range, since numpy is slow to reduce short rows.
+    """
+    powers, shift = logits(), 0
+    with np.errstate(over="ignore", invalid="ignore"):
+        np.exp2(powers, out=powers)
+        if visible is not None:
+            powers *= visible
+        sums = powers @ factors
+    if not 1 / _SAFE_FACTOR < sums.min() <= sums.max() < _SAFE_FACTOR:
+        masked = logits() if visible is None else np.where(visible, logits(), -np.inf)
+        shift = masked.max(axis=-1)
+        powers = np.exp2(masked - shift[..., None])
+        sums = powers @ factors
+    return powers, sums[..., None], shift
+
+
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of two arrays' rows, added up over all windows and places."""
+    return (left.mT @ right).sum(axis=0)
+
+
+def _summed_by_token(tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = tokens.argsort()
+    starts = np.flatnonzero(run_starts(tokens.take(order)))
+    return tokens[order[starts]], np.add.reduceat(rows.take(order, axis=0), starts)

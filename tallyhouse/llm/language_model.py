@@ -29,7 +29,7 @@ from tallyhouse.llm import attention
 from tallyhouse.llm.arrays import offsets_of, owners, ranges, run_starts, unpack
 from tallyhouse.llm.documents import doc_key, text_bytes, with_findings
 from tallyhouse.llm.fitting import Adam, summed
-from tallyhouse.llm.subwords import TOKEN_ID, with_end, with_subword_ids
+from tallyhouse.llm.subwords import TOKEN_ID, with_end, with_subword_ids, word_ends
 from tallyhouse.llm.tasks import Batches, chunks, with_computed
 from tallyhouse.llm.unigram import unigram_scores
 from tallyhouse.sources.scratch import materialize
@@ -39,7 +39,7 @@ from tallyhouse.sources.scratch import materialize
 class ModelShape:
     width: int = 16
     classes: int = 64
-    # A window has ``context`` tokens. When scoring, its first ``overlap`` are context only, except in a text's first.
+    # A window has ``context`` tokens. It shares the first ``overlap`` with the window before, as context only.
     context: int = 32
     overlap: int = 8
 
@@ -52,12 +52,12 @@ class ModelShape:
 class Schedule:
     # Each stage's share of the documents, and its learning rate.
     stages: tuple[tuple[int, float], ...] = ((1, 0.02), (3, 0.02), (8, 0.01), (20, 0.003))
-    batch_windows: int = 64
+    batch_tokens: int = 2048
     seed: int = 0
 
 
 class Windows(NamedTuple):
-    """A batch of windows: each one's text, its tokens, those that follow them, and which of these it answers for."""
+    """A batch: each window's text, its tokens, those that follow its last places, and which of these are the text's."""
 
     texts: np.ndarray
     tokens: np.ndarray
@@ -71,7 +71,7 @@ class LanguageModel:
 
     shape: ModelShape
     class_of: np.ndarray
-    log_share_of_class: np.ndarray
+    log2_share_of_class: np.ndarray
     weights: attention.Weights
 
     @property
@@ -88,7 +88,7 @@ class LanguageModel:
         totals = np.bincount(class_of, counts)
         shares = totals / totals.sum()
         weights = attention.initial_weights(len(counts), shape.context, shape.width, shares, schedule.seed)
-        model = cls(shape, class_of, np.log(counts / totals[class_of]), weights)
+        model = cls(shape, class_of, np.log2(counts / totals[class_of]), weights)
         bounds = offsets_of([share for share, _ in schedule.stages]).tolist()
         lot = F.pmod(F.xxhash64(*encoded.columns), F.lit(bounds[-1]))
         for first, (share, rate) in zip(bounds, schedule.stages):
@@ -110,13 +110,13 @@ class LanguageModel:
         scored = with_computed(encoded, lambda ids: {"score": model.value.score(ids)}, "score double", ids=F.col("ids"))
         return scored.withColumn("n_subwords", F.floor(F.length("ids") / TOKEN_ID.itemsize) + 1)
 
-    def score(self, cells: pa.BinaryArray, batch_windows: int = 64) -> np.ndarray:
+    def score(self, cells: pa.BinaryArray, batch_tokens: int = Schedule.batch_tokens) -> np.ndarray:
         ids, offsets = with_end(*unpack(cells, TOKEN_ID), self.end_id)
-        total = np.add.reduceat(self.log_share_of_class[ids], offsets[:-1])
-        for batch in windows(ids, offsets, self.shape.context, self.shape.overlap, batch_windows):
-            logs = attention.log_probabilities(self.weights, batch.tokens, self.class_of.take(batch.following))
+        total = np.add.reduceat(self.log2_share_of_class[ids], offsets[:-1])
+        for batch in windows(ids, offsets, self.shape.context, self.shape.overlap, batch_tokens):
+            logs = attention.log2_probabilities(self.weights, batch.tokens, self.class_of.take(batch.following))
             np.add.at(total, batch.texts, (logs * batch.counted).sum(axis=1, dtype=np.float64))
-        return total / math.log(10)
+        return total * math.log10(2)
 
 
 def score_documents(
@@ -135,7 +135,8 @@ def score_documents(
     texts = docs.select(doc_key().alias("doc"), is_training.alias("is_training"), text_bytes().alias("text"))
     baseline = materialize(unigram_scores(texts.drop("is_training"), texts.where("is_training")))
     encoded = materialize(with_subword_ids(texts, tokenizer_path).drop("text"))
-    model = LanguageModel.fit(encoded.where("is_training"), _word_edges(tokenizer_path), shape, schedule)
+    kinds = word_ends(Tokenizer.from_file(tokenizer_path))
+    model = LanguageModel.fit(encoded.where("is_training"), kinds, shape, schedule)
     scores = model.with_scores(encoded).groupBy("doc", "n_subwords").agg(F.min("score").alias("score"))
     return with_findings(docs, baseline.join(scores, "doc"))
 
@@ -145,30 +146,25 @@ def windows(
     offsets: np.ndarray,
     context: int,
     overlap: int,
-    batch_windows: int,
+    batch_tokens: int,
     random: np.random.Generator | None = None,
 ) -> Iterator[Windows]:
     """Cover texts that each close with the end id by windows, so that every token is counted in exactly one.
 
-    A window that runs past its text's end holds the next text's tokens there, where attention cannot see them.
+    A text's first window starts with end ids. One that runs past its text's end holds the next text's tokens there,
+    where attention cannot see them.
     """
-    lengths, stride = np.diff(offsets), context - overlap
-    counts = np.maximum(-((overlap - lengths) // stride), 1)
+    lengths, stride, end_id = np.diff(offsets), context - overlap, ids[-1]
+    counts, batch_windows = -(-lengths // stride), -(-batch_tokens // stride)
     texts, starts = owners(counts), ranges(0, counts) * stride
-    frames = sliding_window_view(np.pad(ids, (1, context), constant_values=ids[-1]), context + 1)
-    order, places = random.permutation(len(texts)) if random else np.arange(len(texts)), np.arange(context)
+    padded = np.pad(np.insert(ids, np.repeat(offsets[:-1], overlap), end_id), (1, context), constant_values=end_id)
+    frames = sliding_window_view(padded, context + 1)
+    order = random.permutation(len(texts)) if random else np.arange(len(texts))
     for first in range(0, len(order), batch_windows):
         text, start = (column[order[first : first + batch_windows]] for column in (texts, starts))
-        counted = (places >= np.minimum(start, 1)[:, None] * overlap) & (places < (lengths[text] - start)[:, None])
-        framed = frames[offsets[text] + start]
-        yield Windows(text, framed[:, :-1], framed[:, 1:], counted)
-
-
-def _word_edges(tokenizer_path: str) -> np.ndarray:
-    """Whether each token ends or opens a word, which says much about the tokens around it."""
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokens = (tokenizer.id_to_token(token_id) or "" for token_id in range(max(tokenizer.get_vocab().values()) + 1))
-    return np.array([token.endswith("</w>") or token.startswith(("Ġ", "▁")) for token in tokens], np.int64)
+        framed = frames[offsets[text] + overlap * text + start]
+        counted = np.arange(stride) < (lengths[text] - start)[:, None]
+        yield Windows(text, framed[:, :-1], framed[:, overlap + 1 :], counted)
 
 
 def _count_ids(batches: Batches, end_id: int) -> np.ndarray:
@@ -196,7 +192,7 @@ def _descend(batches: Batches, model: Broadcast[LanguageModel], rate: float, sch
     for chunk in chunks(batches, "ids"):
         ids, offsets = with_end(*unpack(chunk["ids"], TOKEN_ID), start.end_id)
         tokens += len(ids)
-        for batch in windows(ids, offsets, start.shape.context, 0, schedule.batch_windows, random):
+        for batch in windows(ids, offsets, start.shape.context, start.shape.overlap, schedule.batch_tokens, random):
             classes = start.class_of.take(batch.following)
             found, rows = attention.gradients(weights, batch.tokens, classes, batch.counted)
             optimiser.step(found, rate, embedding=rows)

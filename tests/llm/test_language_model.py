@@ -26,7 +26,7 @@ def echoes(random, size):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = spark.createDataFrame(pa.table({"ids": echoes(Random(0), 60_000), "number": range(60_000)})).repartition(2)
-    return LanguageModel.fit(rows, np.arange(SYMBOLS), ModelShape(context=12, overlap=6), Schedule(batch_windows=32))
+    return LanguageModel.fit(rows, np.arange(SYMBOLS), ModelShape(context=12, overlap=6), Schedule(batch_tokens=384))
 
 
 @pytest.fixture
@@ -50,29 +50,38 @@ def unigram_by_hand(docs, training):
 
 def test_gradients_match_finite_differences(weights):
     random = np.random.default_rng(1)
-    tokens, classes, counted = random.integers(0, 6, (3, 5)), random.integers(0, 3, (3, 5)), random.random((3, 5)) < 0.8
+    tokens, classes = random.integers(0, 6, (3, 5)), random.integers(0, 3, (3, 4))
+    counted = random.random(classes.shape) < 0.8
     found, rows = attention.gradients(weights, tokens, classes, counted)
     for name, array in weights.items():
         step = random.normal(0, 1e-6, array.shape)
-        up, down = (attention.log_probabilities({**weights, name: array + s}, tokens, classes) for s in (step, -step))
+        up, down = (attention.log2_probabilities({**weights, name: array + s}, tokens, classes) for s in (step, -step))
         change = (found[name] * (step[rows] if name == "embedding" else step)).sum()
         assert (down - up)[counted].mean() / 2 == pytest.approx(change, rel=1e-4)
 
 
 def test_a_prediction_sees_all_earlier_tokens_and_no_later_one(weights):
-    one, other = attention.log_probabilities(weights, np.array([[1, 2, 3, 4, 5], [1, 2, 6, 4, 5]]), np.ones((2, 5), int))
-    assert np.isclose(one, other).tolist() == [True, True, False, False, False]
+    tokens = np.array([[1, 2, 3, 4, 5], [1, 2, 6, 4, 5]])
+    one, other = attention.log2_probabilities(weights, tokens, np.ones((2, 4), int))
+    assert np.isclose(one, other).tolist() == [True, False, False, False]
+
+
+@pytest.mark.parametrize("scale", [1, 30], ids=["usual weights", "huge weights"])
+def test_the_probabilities_of_all_classes_add_up_to_one(weights, scale):
+    scaled, tokens = {name: array * scale for name, array in weights.items()}, np.array([[1, 2, 3, 4, 5]] * 3)
+    logs = attention.log2_probabilities(scaled, tokens, np.arange(3).repeat(5).reshape(3, 5))
+    assert np.exp2(logs).sum(axis=0) == pytest.approx(1)
 
 
 @pytest.mark.parametrize("overlap", [0, 3, 7])
-def test_overlapping_windows_count_each_token_once_and_with_context(overlap):
-    lengths = [1, 2, 7, 8, 9, 13, 14, 40]
-    ids, counted = np.arange(sum(lengths)), []
-    for batch in windows(ids, offsets_of(lengths), context=8, overlap=overlap, batch_windows=3):
-        window, place = np.nonzero(batch.counted)
-        assert (place >= np.minimum(batch.following[batch.counted] - offsets_of(lengths)[batch.texts[window]], overlap)).all()
-        counted += batch.following[batch.counted].tolist()
-    assert counted == ids.tolist()
+def test_overlapping_windows_count_each_token_once_after_its_own_context(overlap):
+    texts = [[*range(100 * size + 1, 100 * size + size), 0] for size in (1, 2, 7, 8, 9, 13, 14, 40)]
+    found = []
+    for batch in windows(np.concatenate(texts), offsets_of(list(map(len, texts))), 8, overlap, batch_tokens=18):
+        for window, place in zip(*np.nonzero(batch.counted)):
+            found.append([*batch.tokens[window, place : place + overlap + 1], batch.following[window, place]])
+    padded = ([0] * (overlap + 1) + text for text in texts)
+    assert found == [text[at : at + overlap + 2] for text in padded for at in range(len(text) - overlap - 1)]
 
 
 def test_training_across_partitions_learns_to_look_back(model):
@@ -83,7 +92,7 @@ def test_training_across_partitions_learns_to_look_back(model):
 def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
     cells = pa.array([packed(Random(size).choices(range(SYMBOLS), k=size)) for size in (0, 1, 11, 12, 50)])
     alone = [model.score(cells[row : row + 1])[0] for row in range(len(cells))]
-    assert model.score(cells, batch_windows=3) == pytest.approx(alone, rel=1e-4)
+    assert model.score(cells, batch_tokens=18) == pytest.approx(alone, rel=1e-4)
 
 
 @pytest.mark.parametrize("most_common_words", [1, 500])
