@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -34,7 +36,12 @@ def chunks(batches: Iterable[pa.RecordBatch], content: str = "text", chunk_bytes
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def with_computed(
@@ -47,13 +54,22 @@ def with_computed(
     ship_package(rows.sparkSession)
     fields, names = StructType.fromDDL(schema), list(inputs)
 
+    def computed(chunk: pa.RecordBatch) -> pa.Array:
+        return pa.record_batch(compute(**{name: chunk[name] for name in names})).select(fields.names).to_struct_array()
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(map(pa.RecordBatch.from_struct_array, batches), names[0], chunk_bytes):
-            columns = compute(**{name: chunk[name] for name in names})
-            yield pa.record_batch(columns).select(fields.names).to_struct_array()
+        yield from map(computed, chunks(map(pa.RecordBatch.from_struct_array, batches), names[0], chunk_bytes))
+        _release_memory()
 
     # Spark would repeat a deterministic function in every filter on its result.
     function = F.arrow_udf(run, fields).asNondeterministic()
     result = free_name(rows, "computed")
     rows = rows.withColumn(result, function(F.struct(*(column.alias(name) for name, column in inputs.items()))))
     return rows.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would otherwise hold its peak, at its executor's cost."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
