@@ -18,6 +18,7 @@ from tallyhouse.llm.arrays import run_starts
 from tallyhouse.llm.tasks import Batches
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialize
 
 _PENDING_LINKS = 2**19
 
@@ -37,7 +38,9 @@ def in_tiles(entries: DataFrame, tile_side: int) -> DataFrame:
     whole_row = F.sequence(row * across, row * across + across - 1)
     whole_column = F.sequence(column, column + (down - 1) * across, across)
     tile = F.explode(F.when(is_visitor, whole_row).otherwise(whole_column)).alias("tile")
-    tiled = lookup(entries, parts.where("across > 1 OR down > 1"), "cell").select(*entries.columns, tile)
+    # Stored, the crowded cells have a measured size, and are broadcast if that is small.
+    crowded = materialize(parts.where("across > 1 OR down > 1"))
+    tiled = lookup(entries, crowded, "cell").select(*entries.columns, tile)
     return tiled.repartition("cell", "tile").sortWithinPartitions("cell", "tile")
 
 
