@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import queries, sql
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.byte_bpe import parse_ranks
 from tests.llm.corpus import least_reachable, packed
 from tests.llm.test_byte_bpe import library
@@ -75,3 +76,8 @@ def test_bpe_round_trip(spark, small_dir, docs):
         (doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest())
         for doc_id, ids, text in contents
     ]
+
+
+def test_the_command_line_stores_a_querys_result(spark, small_dir, docs, tmp_path):
+    main(["line_dedup", "--data", small_dir, "--output", f"{tmp_path}/result"], spark)
+    assert pq.read_table(f"{tmp_path}/result").num_rows == len(docs)
