@@ -15,6 +15,7 @@ from tallyhouse.llm.documents import restored, set_aside
 from tallyhouse.llm.lines import remove_repeated_lines
 from tallyhouse.llm.queries import BYTE_RANKS, MIN_QUALITY, fit_quality_classifier, read_table, vocabulary_path
 from tallyhouse.llm.simhash import drop_near_duplicates
+from tallyhouse.session import apply_defaults
 from tallyhouse.sources.scratch import ScratchChain, scratch_scope
 
 
@@ -32,15 +33,18 @@ def remove_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document that this leaves blank is dropped. One that came blank or null, or has a null id, passes unchanged.
     """
-    cut = remove_repeated_lines(set_aside(docs), min_lines=3)
-    kept = restored(cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")))
-    if "n_chars" not in docs.columns:
-        return kept
-    return kept.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    apply_defaults(spark)
+    was_cut = F.col("n_removed_lines") > 0
+    kept = remove_repeated_lines(set_aside(docs), min_lines=3).where(~was_cut | F.col("text").rlike(r"\S"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("row.n_chars"))
+        kept = kept.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    return restored(kept)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash class: that with the least id. Texts without words are one class."""
+    apply_defaults(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
