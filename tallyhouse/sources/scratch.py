@@ -53,13 +53,13 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, *, partition: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table, which cuts their lineage. Another session may read it.
 
     Unlike a checkpoint, the table has a measured size, by which Spark decides whether to broadcast it, and
-    each reader scans only the columns it needs.
+    each reader scans only the columns it needs. With ``partition``, the last column, it also skips the other values.
     """
-    return _through_parquet(rows, scratch_path(rows.sparkSession, "table"), reader or rows.sparkSession)
+    return _through_parquet(rows, scratch_path(rows.sparkSession, "table"), reader or rows.sparkSession, partition)
 
 
 def materialize_with_values(rows: DataFrame, column: Column) -> tuple[DataFrame, list]:
@@ -98,6 +98,6 @@ class ScratchChain:
         return state
 
 
-def _through_parquet(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+def _through_parquet(rows: DataFrame, path: str, reader: SparkSession, partition: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition)
     return reader.read.schema(rows.schema).parquet(path)
