@@ -19,7 +19,7 @@ from tallyhouse.llm.arrays import run_starts
 Weights = dict[str, np.ndarray]
 
 # Sums of exponentials within this factor of 1 have neither overflowed nor lost their precision.
-_SAFE_FACTOR = 2.0**40
+_SAFE_FACTOR = 2.0**90
 
 
 class _Pass(NamedTuple):
@@ -34,7 +34,6 @@ class _Pass(NamedTuple):
     hidden: np.ndarray
     odds: np.ndarray
     odds_sums: np.ndarray
-    logit_shift: np.ndarray | int
 
 
 def initial_weights(vocabulary: int, context: int, width: int, class_shares: np.ndarray, seed: int) -> Weights:
@@ -54,8 +53,8 @@ def initial_weights(vocabulary: int, context: int, width: int, class_shares: np.
 def log2_probabilities(weights: Weights, tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """How likely each of ``classes`` is to follow. They stand under the last places of the windows of ``tokens``."""
     seen = _forward(weights, tokens, classes.shape[1])
-    logits = np.einsum("wtd,wtd->wt", seen.hidden, weights["output"].T.take(classes, axis=0))
-    return logits + weights["bias"].take(classes) - seen.logit_shift - np.log2(seen.odds_sums[..., 0])
+    odds = np.maximum(seen.odds.take(_places_of(classes, seen.odds)), np.finfo(seen.odds.dtype).tiny)
+    return (np.log2(odds) - np.log2(seen.odds_sums.ravel())).reshape(classes.shape) + weights["bias"].take(classes)
 
 
 def gradients(
@@ -66,8 +65,7 @@ def gradients(
     seen = _forward(weights, tokens, places)
     # The logits' gradient is ``scale * errors * priors``. Both factors are applied to smaller arrays than the errors.
     errors, scale = seen.odds, counted[..., None] / (seen.odds_sums * int(counted.sum()))
-    targets = np.arange(0, errors.size, len(priors)) + classes.ravel()
-    errors.ravel()[targets] -= seen.odds_sums.ravel() / priors.take(classes.ravel())
+    errors.ravel()[_places_of(classes, errors)] -= seen.odds_sums.ravel() / priors.take(classes.ravel())
     found = {"output": _summed_products(seen.hidden * scale, errors) * priors}
     found["bias"] = scale.ravel() @ errors.reshape(scale.size, -1) * priors
     d_hidden = errors @ (weights["output"] * priors).T.copy()
@@ -96,7 +94,7 @@ def _forward(weights: Weights, tokens: np.ndarray, places: int) -> _Pass:
     embedded += weights["position"]
     keys, queries = embedded.mT.copy(), embedded[:, -places:] @ weights["query"]
     visible = _causal_mask(places, tokens.shape[1])
-    attention, attention_sums, _ = _exponentials(lambda: queries @ keys, visible[-1], visible)
+    attention, attention_sums = _exponentials(lambda: queries @ keys, visible[-1], visible)
     mixed = attention @ embedded
     mixed /= attention_sums
     hidden = mixed @ weights["value"]
@@ -105,6 +103,10 @@ def _forward(weights: Weights, tokens: np.ndarray, places: int) -> _Pass:
     return _Pass(embedded, keys, queries, attention, attention_sums, mixed, hidden, *odds)
 
 
+def _places_of(classes: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    return np.arange(0, odds.size, odds.shape[-1]) + classes.ravel()
+
+
 @cache
 def _causal_mask(places: int, context: int) -> np.ndarray:
     return np.tri(places, context, context - places, np.float32)
@@ -112,23 +114,22 @@ def _causal_mask(places: int, context: int) -> np.ndarray:
 
 def _exponentials(
     logits: Callable[[], np.ndarray], factors: np.ndarray, visible: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray | int]:
-    """Two to the power of the ``visible`` logits, each row's sum of them times the ``factors``, and its shift.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two to the power of the ``visible`` logits, and each row's sum of them times the ``factors``.
 
     Rows are shifted by their maximum only if a sum leaves the safe range, since numpy is slow to reduce short rows.
     """
-    powers, shift = logits(), 0
+    powers = logits()
     with np.errstate(over="ignore", invalid="ignore"):
         np.exp2(powers, out=powers)
         if visible is not None:
             powers *= visible
-        sums = powers @ factors
+        sums = (powers.reshape(-1, len(factors)) @ factors).reshape(powers.shape[:-1])
     if not 1 / _SAFE_FACTOR < sums.min() <= sums.max() < _SAFE_FACTOR:
         masked = logits() if visible is None else np.where(visible, logits(), -np.inf)
-        shift = masked.max(axis=-1)
-        powers = np.exp2(masked - shift[..., None])
+        powers = np.exp2(masked - masked.max(axis=-1, keepdims=True))
         sums = powers @ factors
-    return powers, sums[..., None], shift
+    return powers, sums[..., None]
 
 
 def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -137,6 +138,8 @@ def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _summed_by_token(tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = tokens.argsort()
-    starts = np.flatnonzero(run_starts(tokens.take(order)))
-    return tokens[order[starts]], np.add.reduceat(rows.take(order, axis=0), starts)
+    """Each distinct token and the sum of its rows. Adding two columns as one complex number halves numpy's loops."""
+    order = tokens.argsort(kind="stable")
+    starts = np.flatnonzero(run_starts(ordered := tokens.take(order)))
+    pairs = rows.take(order, axis=0).view(np.result_type(rows, np.complex64))
+    return ordered.take(starts).astype(np.intp), np.add.reduceat(pairs, starts).view(rows.dtype)

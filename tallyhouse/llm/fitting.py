@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import pack, unpack
+from tallyhouse.llm.arrays import offsets_of, pack, unpack
 from tallyhouse.llm.tasks import Batches, map_batches
 
 _PART_VALUES = 2**16
@@ -57,22 +57,36 @@ def bounded_sample(rows: DataFrame, key: Column, most_rows: int) -> DataFrame:
 
 
 class Adam:
-    """Adam (Kingma and Ba, 2015), changing named arrays in place."""
+    """Adam (Kingma and Ba, 2015), changing named arrays in place.
+
+    The array named ``sparse`` gets gradients for a few rows at a time. All others are small, and are stepped as one
+    vector, since a call into numpy costs more than their arithmetic.
+    """
 
     MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.99, 1e-8
 
-    def __init__(self, weights: Mapping[str, np.ndarray]):
-        self._weights = weights
-        self._means = {name: np.zeros_like(array) for name, array in weights.items()}
-        self._squares = {name: np.zeros_like(array) for name, array in weights.items()}
+    def __init__(self, weights: Mapping[str, np.ndarray], sparse: str | None = None):
+        self._dense = {name: array for name, array in weights.items() if name != sparse}
+        self._bounds = list(pairwise(offsets_of([array.size for array in self._dense.values()]).tolist()))
+        self._moments = np.zeros((2, self._bounds[-1][1]), np.result_type(*weights.values()))
+        self._sparse_name, self._sparse = sparse, weights.get(sparse, np.empty(0))
+        self._sparse_moments = np.zeros((2, *self._sparse.shape), self._sparse.dtype)
         self._steps = 0
 
-    def step(self, gradients: Mapping[str, np.ndarray], rate: float, **rows: np.ndarray) -> None:
-        """Descend once. Where ``rows`` names an array, its gradient is that of those distinct rows only."""
+    def step(self, gradients: Mapping[str, np.ndarray], rate: float, rows: np.ndarray | None = None) -> None:
+        """Descend once. The gradient of the sparse array is that of its distinct ``rows``."""
         self._steps += 1
         rate *= (1 - self.SQUARE_DECAY**self._steps) ** 0.5 / (1 - self.MEAN_DECAY**self._steps)
-        for name, gradient in gradients.items():
-            at, means, squares = rows.get(name, slice(None)), self._means[name], self._squares[name]
-            means[at] = mean = self.MEAN_DECAY * means[at] + (1 - self.MEAN_DECAY) * gradient
-            squares[at] = square = self.SQUARE_DECAY * squares[at] + (1 - self.SQUARE_DECAY) * gradient**2
-            self._weights[name][at] -= rate * mean / (np.sqrt(square) + self.EPSILON)
+        change = self._change(self._moments, np.concatenate([gradients[name] for name in self._dense], None), rate)
+        for array, (start, end) in zip(self._dense.values(), self._bounds):
+            array -= change[start:end].reshape(array.shape)
+        if rows is not None:
+            moments = self._sparse_moments.take(rows, axis=1)
+            change = self._change(moments, gradients[self._sparse_name], rate)
+            self._sparse[rows], self._sparse_moments[:, rows] = self._sparse.take(rows, axis=0) - change, moments
+
+    def _change(self, moments: np.ndarray, gradient: np.ndarray, rate: float) -> np.ndarray:
+        mean, square = moments
+        mean += (1 - self.MEAN_DECAY) * (gradient - mean)
+        square += (1 - self.SQUARE_DECAY) * (gradient * gradient - square)
+        return rate * mean / (np.sqrt(square) + self.EPSILON)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import attention
-from tallyhouse.llm.arrays import offsets_of, owners, ranges, run_starts, unpack
+from tallyhouse.llm.arrays import owners, ranges, run_starts, unpack
 from tallyhouse.llm.documents import doc_key, text_bytes, with_findings
 from tallyhouse.llm.fitting import Adam, summed
 from tallyhouse.llm.subwords import TOKEN_ID, with_end, with_subword_ids, word_ends
@@ -34,6 +34,8 @@ from tallyhouse.llm.tasks import Batches, chunks, with_computed
 from tallyhouse.llm.unigram import unigram_scores
 from tallyhouse.sources.scratch import materialize
 
+_BATCHES_AT_ONCE = 32
+
 
 @dataclass(frozen=True)
 class ModelShape:
@@ -44,8 +46,8 @@ class ModelShape:
     overlap: int = 8
 
     def __post_init__(self):
-        if not 0 <= self.overlap < self.context:
-            raise ValueError("the overlap must be shorter than the context")
+        if self.width % 2 or not 0 <= self.overlap < self.context:
+            raise ValueError("the width must be even, and the overlap shorter than the context")
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,11 @@ class Schedule:
     batch_tokens: int = 2048
     seed: int = 0
 
+    def stage(self, key: Column) -> Column:
+        """Deal rows to the stages by a hash of their ``key``."""
+        lots = [number for number, (share, _) in enumerate(self.stages) for _ in range(share)]
+        return F.get(F.lit(lots), F.pmod(F.hash(key), F.lit(len(lots))))
+
 
 class Windows(NamedTuple):
     """A batch: each window's text, its tokens, those that follow its last places, and which of these are the text's."""
@@ -82,17 +89,18 @@ class LanguageModel:
     def fit(
         cls, encoded: DataFrame, kinds: np.ndarray, shape: ModelShape = ModelShape(), schedule: Schedule = Schedule()
     ) -> LanguageModel:
-        """Learn from the packed ``ids`` of all rows. ``kinds`` has a small number per id; no class mixes kinds."""
+        """Learn from the packed ``ids`` of all rows, each in its ``stage`` of the schedule.
+
+        ``kinds`` has a small number for each id of the tokenizer, and no class mixes kinds.
+        """
         counts = summed(encoded.select("ids"), partial(_count_ids, end_id=len(kinds)), len(kinds) + 1) + 1
         class_of = _classes(counts, np.append(kinds, -1), shape.classes)
         totals = np.bincount(class_of, counts)
         shares = totals / totals.sum()
         weights = attention.initial_weights(len(counts), shape.context, shape.width, shares, schedule.seed)
         model = cls(shape, class_of, np.log2(counts / totals[class_of]), weights)
-        bounds = offsets_of([share for share, _ in schedule.stages]).tolist()
-        lot = F.pmod(F.xxhash64(*encoded.columns), F.lit(bounds[-1]))
-        for first, (share, rate) in zip(bounds, schedule.stages):
-            model = model._trained(encoded.where(lot.between(first, first + share - 1)).select("ids"), rate, schedule)
+        for stage, (_, rate) in enumerate(schedule.stages):
+            model = model._trained(encoded.where(F.col("stage") == stage).select("ids"), rate, schedule)
         return model
 
     def _trained(self, encoded: DataFrame, rate: float, schedule: Schedule) -> LanguageModel:
@@ -110,12 +118,12 @@ class LanguageModel:
         scored = with_computed(encoded, lambda ids: {"score": model.value.score(ids)}, "score double", ids=F.col("ids"))
         return scored.withColumn("n_subwords", F.floor(F.length("ids") / TOKEN_ID.itemsize) + 1)
 
-    def score(self, cells: pa.BinaryArray, batch_tokens: int = Schedule.batch_tokens) -> np.ndarray:
+    def score(self, cells: pa.BinaryArray, batch_tokens: int = 6144) -> np.ndarray:
         ids, offsets = with_end(*unpack(cells, TOKEN_ID), self.end_id)
         total = np.add.reduceat(self.log2_share_of_class[ids], offsets[:-1])
         for batch in windows(ids, offsets, self.shape.context, self.shape.overlap, batch_tokens):
             logs = attention.log2_probabilities(self.weights, batch.tokens, self.class_of.take(batch.following))
-            np.add.at(total, batch.texts, (logs * batch.counted).sum(axis=1, dtype=np.float64))
+            np.add.at(total, batch.texts, np.einsum("wt,wt->w", logs, batch.counted, dtype=np.float64))
         return total * math.log10(2)
 
 
@@ -134,9 +142,10 @@ def score_documents(
     """
     texts = docs.select(doc_key().alias("doc"), is_training.alias("is_training"), text_bytes().alias("text"))
     baseline = materialize(unigram_scores(texts.drop("is_training"), texts.where("is_training")))
-    encoded = materialize(with_subword_ids(texts, tokenizer_path).drop("text"))
+    stage = F.when(F.col("is_training"), schedule.stage(F.col("doc"))).alias("stage")
+    encoded = materialize(with_subword_ids(texts, tokenizer_path).select("doc", "ids", stage), partition="stage")
     kinds = word_ends(Tokenizer.from_file(tokenizer_path))
-    model = LanguageModel.fit(encoded.where("is_training"), kinds, shape, schedule)
+    model = LanguageModel.fit(encoded.dropna(subset="stage"), kinds, shape, schedule)
     scores = model.with_scores(encoded).groupBy("doc", "n_subwords").agg(F.min("score").alias("score"))
     return with_findings(docs, baseline.join(scores, "doc"))
 
@@ -158,13 +167,15 @@ def windows(
     counts, batch_windows = -(-lengths // stride), -(-batch_tokens // stride)
     texts, starts = owners(counts), ranges(0, counts) * stride
     padded = np.pad(np.insert(ids, np.repeat(offsets[:-1], overlap), end_id), (1, context), constant_values=end_id)
-    frames = sliding_window_view(padded, context + 1)
+    frames = sliding_window_view(padded.astype(np.min_scalar_type(ids.max())), context + 1)
     order = random.permutation(len(texts)) if random else np.arange(len(texts))
-    for first in range(0, len(order), batch_windows):
-        text, start = (column[order[first : first + batch_windows]] for column in (texts, starts))
+    for first in range(0, len(order), _BATCHES_AT_ONCE * batch_windows):
+        text, start = (column[order[first : first + _BATCHES_AT_ONCE * batch_windows]] for column in (texts, starts))
         framed = frames[offsets[text] + overlap * text + start]
         counted = np.arange(stride) < (lengths[text] - start)[:, None]
-        yield Windows(text, framed[:, :-1], framed[:, overlap + 1 :], counted)
+        columns = text, framed[:, :-1].copy(), framed[:, overlap + 1 :].astype(np.intp), counted
+        for row in range(0, len(text), batch_windows):
+            yield Windows(*(column[row : row + batch_windows] for column in columns))
 
 
 def _count_ids(batches: Batches, end_id: int) -> np.ndarray:
@@ -176,9 +187,9 @@ def _count_ids(batches: Batches, end_id: int) -> np.ndarray:
 
 
 def _classes(counts: np.ndarray, kinds: np.ndarray, classes: int) -> np.ndarray:
-    """Cut the tokens, by kind and falling count, into about ``classes`` runs of equal total count."""
+    """Cut the tokens, by kind and falling count, into at most ``classes`` runs of about equal total count."""
     order = np.lexsort([-counts, kinds])
-    bins = (np.cumsum(counts[order]) - counts[order]) * classes // counts.sum()
+    bins = (np.cumsum(counts[order]) - counts[order]) * max(classes - len(set(kinds)) + 1, 1) // counts.sum()
     class_of = np.empty(len(counts), np.int64)
     class_of[order] = np.cumsum(run_starts(bins, kinds[order])) - 1
     return class_of
@@ -188,12 +199,12 @@ def _descend(batches: Batches, model: Broadcast[LanguageModel], rate: float, sch
     """The change of all weights over one partition times its tokens, and last the number of tokens."""
     start, random, tokens = model.value, np.random.default_rng(schedule.seed), 0
     weights = {name: array.copy() for name, array in start.weights.items()}
-    optimiser = Adam(weights)
+    optimiser = Adam(weights, sparse="embedding")
     for chunk in chunks(batches, "ids"):
         ids, offsets = with_end(*unpack(chunk["ids"], TOKEN_ID), start.end_id)
         tokens += len(ids)
         for batch in windows(ids, offsets, start.shape.context, start.shape.overlap, schedule.batch_tokens, random):
             classes = start.class_of.take(batch.following)
             found, rows = attention.gradients(weights, batch.tokens, classes, batch.counted)
-            optimiser.step(found, rate, embedding=rows)
+            optimiser.step(found, rate, rows)
     return np.concatenate([*((weights[name] - old).ravel() for name, old in start.weights.items()), [1.0]]) * tokens

@@ -20,7 +20,9 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 _CHUNK_BYTES = 4 * 2**20
+_PENDING_BYTES = 24 * 2**20
 _LONGEST_COMMON_WORD = 32
+_COUNTS = ["word", "count"]
 
 
 def unigram_scores(texts: DataFrame, training: DataFrame, most_common_words: int = 2**21) -> DataFrame:
@@ -35,32 +37,45 @@ def unigram_scores(texts: DataFrame, training: DataFrame, most_common_words: int
     partial_counts = map_batches(training.select("text"), _count_words, "word binary, count long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     is_end = F.length("word") == 0
-    totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))).first()
-    tokens, kinds, ends = (total or 0 for total in totals)
+    sums = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))).first()
+    tokens, kinds, ends = (total or 0 for total in sums)
 
     is_common = (F.col("count") > tokens // most_common_words) & (F.length("word") <= _LONGEST_COMMON_WORD)
     common = texts.sparkSession.sparkContext.broadcast(counts.where(is_common).toArrow().combine_chunks())
     schema = f"{DOC}, n_tokens long, known long, logs double, rare array<binary>"
     scored = materialize(map_batches(texts, partial(_score_common_words, common=common, ends=ends), schema))
-    rare = lookup(scored.select("doc", F.explode("rare").alias("word")), counts.where(~is_common), "word", "inner")
-    terms = scored.drop("rare").unionByName(
-        rare.select("doc", F.lit(1).alias("known"), F.log10(F.col("count") + 1).alias("logs")), allowMissingColumns=True
-    )
+    # Spark groups many rows much faster by two numbers than by a struct of them.
+    rare = lookup(scored.select("doc.*", F.explode("rare").alias("word")), counts.where(~is_common), "word", "inner")
+    rare = rare.select("id", "text_hash", F.lit(1).alias("known"), F.log10(F.col("count") + 1).alias("logs"))
+    terms = scored.select("doc.*", "n_tokens", "known", "logs").unionByName(rare, allowMissingColumns=True)
     copies, n_tokens = F.count("n_tokens"), F.max("n_tokens")
-    return terms.groupBy("doc").agg(
+    totals = terms.groupBy("id", "text_hash").agg(
+        F.struct("id", "text_hash").alias("doc"),
         n_tokens.alias("n_tokens"),
         F.call_function("div", F.sum("known"), copies).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.sum("logs") / copies - n_tokens * math.log10(tokens + kinds + 1)).alias("base_score"),
     )
+    return totals.drop("id", "text_hash")
 
 
 def _count_words(batches: Batches) -> Batches:
-    """The counts of each chunk. The empty word stands for the end token."""
+    """The counts of a partition, passed on whenever they outgrow their bound. The empty word stands for the end."""
+    held: list[pa.RecordBatch] = []
     for chunk in chunks(batches, chunk_bytes=_CHUNK_BYTES):
         found = Words(chunk["text"], lower=True).values().value_counts()
-        yield pa.record_batch({"word": found.field("values"), "count": found.field("counts")})
-        yield pa.record_batch({"word": [b""], "count": [len(chunk)]})
+        held += [pa.record_batch(found.flatten(), _COUNTS), pa.record_batch([[b""], [len(chunk)]], _COUNTS)]
+        if sum(batch.nbytes for batch in held) > _PENDING_BYTES:
+            yield _added_up(held)
+            held = []
+    if held:
+        yield _added_up(held)
+
+
+def _added_up(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    joined = pa.concat_batches(counts)
+    words = joined["word"].dictionary_encode()
+    return pa.record_batch([words.dictionary, np.bincount(words.indices, joined["count"]).astype(np.int64)], _COUNTS)
 
 
 def _score_common_words(batches: Batches, common: Broadcast[pa.Table], ends: int) -> Batches:

@@ -25,7 +25,8 @@ def echoes(random, size):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = spark.createDataFrame(pa.table({"ids": echoes(Random(0), 60_000), "number": range(60_000)})).repartition(2)
+    rows = spark.createDataFrame(pa.table({"ids": echoes(Random(0), 60_000), "number": range(60_000)}))
+    rows = rows.withColumn("stage", Schedule().stage(F.col("number"))).repartition(2)
     return LanguageModel.fit(rows, np.arange(SYMBOLS), ModelShape(context=12, overlap=6), Schedule(batch_tokens=384))
 
 
