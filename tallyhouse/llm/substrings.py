@@ -77,7 +77,7 @@ def _routed_blocks(texts: DataFrame, routes: DataFrame, min_words: int, sharding
     # Demand is rounded so that neighbouring blocks, which the same copies ask for, share a shard.
     demand = routes.groupBy(*source).agg((-F.floor(F.log(8.0, F.count("*")))).alias("tier"))
     shard = F.floor((F.col("rank") - 1) / sharding.shard_blocks).alias("shard")
-    placed = split_window(demand, [], ["tier", *source], rank=RowNumber()).select(*source, shard)
+    placed = materialize(split_window(demand, [], ["tier", *source], rank=RowNumber()).select(*source, shard))
     references = placed.toDF("doc_id", "block", "shard").withColumn("is_reference", F.lit(True))
     streamed = lookup(routes, placed, source, "inner").drop(*source).withColumn("is_reference", F.lit(False))
     uses = F.collect_set(F.struct("block", "shard", "is_reference")).alias("uses")
