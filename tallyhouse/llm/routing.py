@@ -25,7 +25,7 @@ from tallyhouse.llm.words import Words, hash_all
 _CHUNK_BYTES = 4 * 2**20
 
 # A word takes two bytes at least, so a bucket expects under two million distinct windows.
-_TEXT_BYTES_PER_BUCKET = 4 * 2**20
+TEXT_BYTES_PER_BUCKET = 4 * 2**20
 _PENDING_WINDOWS = 2**20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -45,7 +45,7 @@ class _Windows(NamedTuple):
 def block_routes(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
     """``doc_id, block, source_id, source_block`` for keyed texts with ids; the source has the smaller id."""
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    send = partial(_send, window=window, block_windows=block_windows, buckets=total_bytes // _TEXT_BYTES_PER_BUCKET + 1)
+    send = partial(_send, window=window, block_windows=block_windows, buckets=total_bytes // TEXT_BYTES_PER_BUCKET + 1)
     parcels = map_batches(texts, send, "bucket long, hashes binary, holders binary, routes binary")
     schema = ", ".join(f"{name} long" for name in _ROUTE_COLUMNS)
     return parcels.groupBy("bucket").applyInArrow(_receive, schema).distinct()

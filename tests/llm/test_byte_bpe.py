@@ -39,7 +39,8 @@ def test_any_spacing_is_encoded_as_by_the_library(encoders, texts):
 
 
 def test_long_runs_of_overlapping_pairs(encoders):
-    assert_same_ids(*encoders, [piece * size for piece in ("a", "ab", " ", "-", "0", "語") for size in (3, 4, 7, 5001)])
+    pieces = ("a", "ab", " ", "-", "0", "語")
+    assert_same_ids(*encoders, [piece * size for piece in pieces for size in (3, 4, 7, 5001)])
 
 
 @pytest.mark.parametrize("seed", range(20))

@@ -68,7 +68,7 @@ def test_phrases_and_near_phrases_with_repeated_words(spark, slop):
 def test_a_stored_index_gives_spans_in_any_number_of_blocks(spark, tmp_path, block_bytes):
     docs = as_table(spark, [(1, "x a b c d y a b"), (2, "c a, new b c"), (3, "q r")]).coalesce(1)
     PositionalIndex.write(docs.sortWithinPartitions("doc_id"), f"{tmp_path}/index")
-    items = spark.createDataFrame([("first", "A b c d"), ("second", "q r"), ("third", "b a q")], "item_id string, text string")
+    items = spark.createDataFrame([("first", "A b c d"), ("second", "q r"), ("third", "b a q")], ["item_id", "text"])
     found = PositionalIndex(spark, f"{tmp_path}/index").search(items, window=3, slop=1, block_bytes=block_bytes)
     assert sorted(found.select("doc.id", "item_id", "start", "end", "exact").collect()) == [
         (1, "first", 1, 5, True),

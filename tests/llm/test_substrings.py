@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import routing
 from tallyhouse.llm.substrings import Sharding, remove_repeated_substrings
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import as_table, odd_corpus, results
@@ -52,7 +53,8 @@ def test_odd_rows_match_brute_force_however_the_shards_travel(spark, sharding):
     assert_exact(spark, odd_corpus(), 13, sharding)
 
 
-def test_matches_that_overlap_in_every_way(spark):
+def test_matches_that_overlap_in_every_way_and_meet_in_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(routing, "TEXT_BYTES_PER_BUCKET", 100)
     random = Random(1)
     docs = [(doc_id, " ".join(random.choices("ab", k=random.randint(0, 40)))) for doc_id in range(80)]
     assert_exact(spark, docs, 9, Sharding(5, 6, 50, broadcast_bytes=1000))
