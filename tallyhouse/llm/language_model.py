@@ -29,7 +29,7 @@ from tallyhouse.llm import attention
 from tallyhouse.llm.arrays import owners, ranges, run_starts, unpack
 from tallyhouse.llm.documents import doc_key, text_bytes, with_findings
 from tallyhouse.llm.fitting import Adam, summed
-from tallyhouse.llm.subwords import TOKEN_ID, with_end, with_subword_ids, word_ends
+from tallyhouse.llm.subwords import with_end, with_subword_ids, word_ends
 from tallyhouse.llm.tasks import Batches, chunks, with_computed
 from tallyhouse.llm.unigram import unigram_scores
 from tallyhouse.sources.scratch import materialize
@@ -89,7 +89,7 @@ class LanguageModel:
     def fit(
         cls, encoded: DataFrame, kinds: np.ndarray, shape: ModelShape = ModelShape(), schedule: Schedule = Schedule()
     ) -> LanguageModel:
-        """Learn from the packed ``ids`` of all rows, each in its ``stage`` of the schedule.
+        """Learn from the ``ids`` of all rows, packed as ``id_type``, each in its ``stage`` of the schedule.
 
         ``kinds`` has a small number for each id of the tokenizer, and no class mixes kinds.
         """
@@ -116,10 +116,10 @@ class LanguageModel:
         """Add ``score``, the log10 probability of the ``ids`` and the end, and ``n_subwords``, which counts both."""
         model = encoded.sparkSession.sparkContext.broadcast(self)
         scored = with_computed(encoded, lambda ids: {"score": model.value.score(ids)}, "score double", ids=F.col("ids"))
-        return scored.withColumn("n_subwords", F.floor(F.length("ids") / TOKEN_ID.itemsize) + 1)
+        return scored.withColumn("n_subwords", F.floor(F.length("ids") / id_type(self.end_id).itemsize) + 1)
 
     def score(self, cells: pa.BinaryArray, batch_tokens: int = 6144) -> np.ndarray:
-        ids, offsets = with_end(*unpack(cells, TOKEN_ID), self.end_id)
+        ids, offsets = with_end(*unpack(cells, id_type(self.end_id)), self.end_id)
         total = np.add.reduceat(self.log2_share_of_class[ids], offsets[:-1])
         for batch in windows(ids, offsets, self.shape.context, self.shape.overlap, batch_tokens):
             logs = attention.log2_probabilities(self.weights, batch.tokens, self.class_of.take(batch.following))
@@ -143,13 +143,19 @@ def score_documents(
     texts = docs.select(doc_key().alias("doc"), is_training.alias("is_training"), text_bytes().alias("text"))
     baseline = materialize(unigram_scores(texts.drop("is_training"), texts.where("is_training")))
     stage = F.when(F.col("is_training"), schedule.stage(F.col("doc"))).alias("stage")
-    encoded = materialize(with_subword_ids(texts, tokenizer_path).select("doc", "ids", stage), partition="stage")
     kinds = word_ends(Tokenizer.from_file(tokenizer_path))
+    encoded = with_subword_ids(texts, tokenizer_path, id_type(len(kinds))).select("doc", "ids", stage)
+    encoded = materialize(encoded, partition="stage")
     model = LanguageModel.fit(encoded.dropna(subset="stage"), kinds, shape, schedule)
     scores = model.with_scores(encoded).groupBy("doc", "n_subwords").agg(F.min("score").alias("score"))
     return with_findings(docs, baseline.join(scores, "doc"))
 
 
+def id_type(end_id: int) -> np.dtype:
+    """How a model's ids are packed: as narrowly as they fit, since they are read three times."""
+    return np.min_scalar_type(end_id)
+
+
 def windows(
     ids: np.ndarray,
     offsets: np.ndarray,
@@ -167,7 +173,7 @@ def windows(
     counts, batch_windows = -(-lengths // stride), -(-batch_tokens // stride)
     texts, starts = owners(counts), ranges(0, counts) * stride
     padded = np.pad(np.insert(ids, np.repeat(offsets[:-1], overlap), end_id), (1, context), constant_values=end_id)
-    frames = sliding_window_view(padded.astype(np.min_scalar_type(ids.max())), context + 1)
+    frames = sliding_window_view(padded, context + 1)
     order = random.permutation(len(texts)) if random else np.arange(len(texts))
     for first in range(0, len(order), _BATCHES_AT_ONCE * batch_windows):
         text, start = (column[order[first : first + _BATCHES_AT_ONCE * batch_windows]] for column in (texts, starts))
@@ -181,7 +187,7 @@ def windows(
 def _count_ids(batches: Batches, end_id: int) -> np.ndarray:
     counts = np.zeros(end_id + 1, np.int64)
     for chunk in chunks(batches, "ids"):
-        counts += np.bincount(unpack(chunk["ids"], TOKEN_ID)[0], minlength=len(counts))
+        counts += np.bincount(unpack(chunk["ids"], id_type(end_id))[0], minlength=len(counts))
         counts[end_id] += len(chunk)
     return counts
 
@@ -201,7 +207,7 @@ def _descend(batches: Batches, model: Broadcast[LanguageModel], rate: float, sch
     weights = {name: array.copy() for name, array in start.weights.items()}
     optimiser = Adam(weights, sparse="embedding")
     for chunk in chunks(batches, "ids"):
-        ids, offsets = with_end(*unpack(chunk["ids"], TOKEN_ID), start.end_id)
+        ids, offsets = with_end(*unpack(chunk["ids"], id_type(start.end_id)), start.end_id)
         tokens += len(ids)
         for batch in windows(ids, offsets, start.shape.context, start.shape.overlap, schedule.batch_tokens, random):
             classes = start.class_of.take(batch.following)

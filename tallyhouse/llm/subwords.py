@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tallyhouse.llm.arrays import join_cells, offsets_of, pack, slices_within, unpack
 from tallyhouse.llm.documents import text_bytes
@@ -55,8 +56,8 @@ class EncodingCache:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
-        self._pieces = pa.concat_arrays([self._pieces, new])
         self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
         encoded = join_cells(self._ids.take(places).take(coded.indices), offsets)
         self._forget_newest()
         return encoded
@@ -81,6 +82,8 @@ class SubwordEncoder:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._cache = EncodingCache(self._encode_words)
         self._ends_word = word_ends(tokenizer)
@@ -104,24 +107,33 @@ class SubwordEncoder:
         return self._cache.encode(pack(data, cuts), cuts.searchsorted(bounds[words.offsets]))
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Words of small ASCII letters need no normalising, which is most of the tokenizer's work."""
+        is_plain = pc.ascii_is_alpha(words.view(pa.string())).to_numpy(zero_copy_only=False)
+        return _either(words, is_plain, partial(self._encode_in_sentences, self._bare), self._encode_other_words)
+
+    def _encode_other_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         only_letters = np.fromiter(map(str.isalpha, _decoded(words)), bool, len(words))
-        return _either(words, only_letters, self._encode_in_sentences, self._encode_whole)
+        return _either(words, only_letters, partial(self._encode_in_sentences, self._tokenizer), self._encode_whole)
 
-    def _encode_in_sentences(self, words: pa.BinaryArray) -> pa.BinaryArray:
+    def _encode_in_sentences(self, tokenizer: Tokenizer, words: pa.BinaryArray) -> pa.BinaryArray:
         """Pass many words of letters per call, and cut the ids at the word ends if each word has just one."""
         bounds = np.append(np.arange(0, len(words), _WORDS_PER_SENTENCE), len(words))
         sentences = join_cells(pc.binary_join_element_wise(words, b"", b" "), bounds)
-        ids = unpack(self._encode_whole(sentences), TOKEN_ID)[0]
+        ids = unpack(_tokenized(tokenizer, sentences), TOKEN_ID)[0]
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return pack(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_whole(words)
 
     def _encode_whole(self, texts: pa.BinaryArray) -> pa.BinaryArray:
-        cells = [texts[:0]]
-        for part in slices_within(pc.binary_length(texts).to_numpy() + _BYTES_PER_CALL, _TOKENIZED_BYTES_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(_decoded(texts[part]), add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            cells.append(pack(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(cells)
+        return _tokenized(self._tokenizer, texts)
+
+
+def _tokenized(tokenizer: Tokenizer, texts: pa.BinaryArray) -> pa.BinaryArray:
+    cells = [texts[:0]]
+    for part in slices_within(pc.binary_length(texts).to_numpy() + _BYTES_PER_CALL, _TOKENIZED_BYTES_AT_ONCE):
+        encodings = tokenizer.encode_batch_fast(_decoded(texts[part]), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        cells.append(pack(np.fromiter(chain.from_iterable(ids), TOKEN_ID), offsets_of(list(map(len, ids)))))
+    return pa.concat_arrays(cells)
 
 
 def word_ends(tokenizer: Tokenizer) -> np.ndarray:
@@ -154,10 +166,15 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Encode:
     return lambda texts: _worker_encoder(definition.value).encode(texts)
 
 
-def with_subword_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``ids``, without special tokens. Null and empty texts have none."""
+def with_subword_ids(docs: DataFrame, tokenizer_path: str, id_type: np.dtype = TOKEN_ID) -> DataFrame:
+    """Add ``ids``, without special tokens, packed as a type that holds them all. Null and empty texts have none."""
     encode = shared_encoder(docs.sparkSession, tokenizer_path)
-    return with_computed(docs, lambda text: {"ids": encode(text)}, "ids binary", ENCODED_CHUNK_BYTES, text=text_bytes())
+
+    def packed_ids(text: pa.BinaryArray) -> dict:
+        ids, offsets = unpack(encode(text), TOKEN_ID)
+        return {"ids": pack(ids.astype(id_type, copy=False), offsets)}
+
+    return with_computed(docs, packed_ids, "ids binary", ENCODED_CHUNK_BYTES, text=text_bytes())
 
 
 def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

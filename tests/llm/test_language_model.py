@@ -13,14 +13,14 @@ from tallyhouse.llm.documents import keyed_texts
 from tallyhouse.llm.language_model import LanguageModel, ModelShape, Schedule, score_documents, windows
 from tallyhouse.llm.queries import WORD_TOKENIZER, is_held_out, read_table, vocabulary_path
 from tallyhouse.llm.unigram import unigram_scores
-from tests.llm.corpus import as_table, odd_corpus, packed, results
+from tests.llm.corpus import as_table, odd_corpus, results
 
 SYMBOLS = 8
 
 
 def echoes(random, size):
     """Sequences of four random symbols that are then said again, which only attention can predict."""
-    return [packed(random.choices(range(SYMBOLS), k=4) * 2) for _ in range(size)]
+    return [bytes(random.choices(range(SYMBOLS), k=4) * 2) for _ in range(size)]
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +91,7 @@ def test_training_across_partitions_learns_to_look_back(model):
 
 
 def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
-    cells = pa.array([packed(Random(size).choices(range(SYMBOLS), k=size)) for size in (0, 1, 11, 12, 50)])
+    cells = pa.array([bytes(Random(size).choices(range(SYMBOLS), k=size)) for size in (0, 1, 11, 12, 50)])
     alone = [model.score(cells[row : row + 1])[0] for row in range(len(cells))]
     assert model.score(cells, batch_tokens=18) == pytest.approx(alone, rel=1e-4)
 
