@@ -3,11 +3,14 @@
 Block ``b`` of a document holds the windows that start at words ``b * block_windows`` up to the next block's. Window
 hashes are reduced to their first holder in each chunk before the shuffle and in each bucket after it. A holder that
 loses either time is routed to the winner, so a window that a third of the corpus shares is shuffled once per chunk.
+
+Hashes travel in parcels, one per sender and bucket. With very many buckets a parcel would hold a single hash, so
+they then get there in hops: a bucket's number is written in a few digits, and each hop puts one of them right.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +30,11 @@ _CHUNK_BYTES = 4 * 2**20
 
 # A word takes two bytes at least, so a bucket expects under two million distinct windows.
 TEXT_BYTES_PER_BUCKET = 4 * 2**20
-_PENDING_WINDOWS = 2**20
+MOST_PARCELS_PER_SENDER = 2048
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROUTE_COLUMNS = ("doc_id", "block", "source_id", "source_block")
+_PARCELS = "bucket long, hashes binary, holders binary, routes binary"
 _PARCEL = pa.schema({"bucket": pa.int64(), "hashes": pa.binary(), "holders": pa.binary(), "routes": pa.binary()})
 
 
@@ -45,25 +50,58 @@ class _Windows(NamedTuple):
 def block_routes(texts: DataFrame, window: int, block_windows: int) -> DataFrame:
     """``doc_id, block, source_id, source_block`` for keyed texts with ids; the source has the smaller id."""
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    send = partial(_send, window=window, block_windows=block_windows, buckets=total_bytes // TEXT_BYTES_PER_BUCKET + 1)
-    parcels = map_batches(texts, send, "bucket long, hashes binary, holders binary, routes binary")
+    buckets = total_bytes // TEXT_BYTES_PER_BUCKET + 1
+    digits = max(math.ceil(math.log(buckets, MOST_PARCELS_PER_SENDER)), 1)
+    base = math.ceil(buckets ** (1 / digits))
+    send = partial(_send, window=window, block_windows=block_windows, base=base, digits=digits)
+    # Who wins within a chunk depends on the chunk, so a task that runs again must see its rows in the same order.
+    parcels = map_batches(texts.sortWithinPartitions("doc.id", "doc.text_hash"), send, _PARCELS)
+    for digit in range(1, digits):
+        parcels = _relayed(parcels, base, digit)
     schema = ", ".join(f"{name} long" for name in _ROUTE_COLUMNS)
     return parcels.groupBy("bucket").applyInArrow(_receive, schema).distinct()
 
 
-def _send(batches: Batches, window: int, block_windows: int, buckets: int) -> Batches:
-    """One parcel per chunk and bucket. The routes found within the chunk ride along, dealt evenly."""
+def _send(batches: Batches, window: int, block_windows: int, base: int, digits: int) -> Batches:
+    random = np.random.default_rng(TaskContext.get().partitionId())
     for chunk in chunks(batches, chunk_bytes=_CHUNK_BYTES):
         firsts, routes = _first_holders(_hash_windows(chunk, window, block_windows))
-        bucket = (firsts.hashes % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        firsts, bucket = firsts.take(order), bucket[order]
-        starts = np.flatnonzero(run_starts(bucket))
-        parcels = [
-            _parcel(int(bucket[start]), firsts.take(slice(start, end)), routes[number :: len(starts)])
-            for number, (start, end) in enumerate(pairwise([*starts, len(bucket)]))
-        ]
-        yield pa.RecordBatch.from_pylist(parcels, _PARCEL)
+        yield from _dealt(firsts, routes, int(random.integers(base**digits)), base, digit=0).to_batches()
+
+
+def _relayed(parcels: DataFrame, base: int, digit: int) -> DataFrame:
+    def relay(arrived: pa.Table) -> pa.Table:
+        return _dealt(*_reduced(arrived), arrived["bucket"][0].as_py(), base, digit)
+
+    return parcels.groupBy("bucket").applyInArrow(relay, _PARCELS)
+
+
+def _receive(arrived: pa.Table) -> pa.Table:
+    return pa.table(dict(zip(_ROUTE_COLUMNS, _reduced(arrived)[1].T)))
+
+
+def _reduced(parcels: pa.Table) -> tuple[_Windows, np.ndarray]:
+    """The first holders among the parcels' windows, and the routes to them with those that came along."""
+    windows, carried = zip(*map(_opened, parcels.to_pylist()))
+    firsts, found = _first_holders(_Windows(*map(np.concatenate, zip(*windows))))
+    return firsts, _distinct(np.concatenate([found, *carried]))
+
+
+def _dealt(windows: _Windows, routes: np.ndarray, sender: int, base: int, digit: int) -> pa.Table:
+    """Parcels for the buckets whose numbers are the sender's, with one digit taken from the hash.
+
+    The routes found so far ride along, dealt evenly.
+    """
+    unit = base**digit
+    values = (windows.hashes // unit % base).astype(np.min_scalar_type(base))
+    order = np.argsort(values, kind="stable")
+    windows, values = windows.take(order), values[order]
+    starts, others = np.flatnonzero(run_starts(values)), sender - sender // unit % base * unit
+    parcels = [
+        _parcel(others + int(values[start]) * unit, windows.take(slice(start, end)), routes[number :: len(starts)])
+        for number, (start, end) in enumerate(pairwise([*starts, len(values)]))
+    ]
+    return pa.Table.from_pylist(parcels, _PARCEL)
 
 
 def _parcel(bucket: int, windows: _Windows, routes: np.ndarray) -> dict:
@@ -78,30 +116,6 @@ def _opened(parcel: dict) -> tuple[_Windows, np.ndarray]:
     return windows, np.frombuffer(parcel["routes"], np.int64).reshape(-1, len(_ROUTE_COLUMNS))
 
 
-def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The routes of one bucket. Its windows are reduced as they arrive, so memory follows the distinct ones."""
-    held: list[_Windows] = []
-    pending = 0
-    for chunk in chunks(batches, "hashes"):
-        windows, routes = zip(*map(_opened, chunk.to_pylist()))
-        yield _route_batch(np.concatenate(routes))
-        held += windows
-        pending += sum(len(part.hashes) for part in windows)
-        if pending > _PENDING_WINDOWS:
-            firsts, found = _first_holders(_concatenate(held))
-            held, pending = [firsts], 0
-            yield _route_batch(found)
-    yield _route_batch(_first_holders(_concatenate(held))[1])
-
-
-def _concatenate(parts: list[_Windows]) -> _Windows:
-    return _Windows(*map(np.concatenate, zip(*parts)))
-
-
-def _route_batch(routes: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(dict(zip(_ROUTE_COLUMNS, routes.T)))
-
-
 def _hash_windows(chunk: pa.RecordBatch, window: int, block_windows: int) -> _Windows:
     words = Words(chunk["text"])
     word_hashes = hash_all(words.vocabulary.to_pylist())[words.ids]
@@ -122,8 +136,12 @@ def _first_holders(windows: _Windows) -> tuple[_Windows, np.ndarray]:
     shared = shared[np.lexsort(windows.take(shared)[::-1])]
     is_first = run_starts(windows.hashes[shared])
     later, first = windows.take(shared), windows.take(shared[is_first][np.cumsum(is_first) - 1])
-    routes = np.stack([later.doc_ids, later.blocks, first.doc_ids, first.blocks])[:, later.doc_ids > first.doc_ids]
-    routes = routes[:, np.lexsort(routes)]
+    routes = np.column_stack([later.doc_ids, later.blocks, first.doc_ids, first.blocks])
     stays = np.ones(len(by_hash), bool)
     stays[shared[~is_first]] = False
-    return windows.take(stays), routes[:, run_starts(*routes)].T
+    return windows.take(stays), _distinct(routes[later.doc_ids > first.doc_ids])
+
+
+def _distinct(routes: np.ndarray) -> np.ndarray:
+    routes = routes[np.lexsort(routes.T)]
+    return routes[run_starts(*routes.T)]

@@ -41,7 +41,8 @@ def in_tiles(entries: DataFrame, tile_side: int) -> DataFrame:
     # Stored, the crowded cells have a measured size, and are broadcast if that is small.
     crowded = materialize(parts.where("across > 1 OR down > 1"))
     tiled = lookup(entries, crowded, "cell").select(*entries.columns, tile)
-    return tiled.repartition("cell", "tile").sortWithinPartitions("cell", "tile")
+    # The order is total, so that a task that runs again passes on the same forest.
+    return tiled.repartition("cell", "tile").sortWithinPartitions("cell", "tile", "node", "is_visitor")
 
 
 def whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

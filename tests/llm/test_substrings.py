@@ -53,7 +53,9 @@ def test_odd_rows_match_brute_force_however_the_shards_travel(spark, sharding):
     assert_exact(spark, odd_corpus(), 13, sharding)
 
 
-def test_matches_that_overlap_in_every_way_and_meet_in_many_buckets(spark, monkeypatch):
+@pytest.mark.parametrize("parcels", [1000, 4], ids=["one hop", "three hops"])
+def test_matches_that_overlap_in_every_way_and_meet_in_many_buckets(spark, monkeypatch, parcels):
+    monkeypatch.setattr(routing, "MOST_PARCELS_PER_SENDER", parcels)
     monkeypatch.setattr(routing, "TEXT_BYTES_PER_BUCKET", 100)
     random = Random(1)
     docs = [(doc_id, " ".join(random.choices("ab", k=random.randint(0, 40)))) for doc_id in range(80)]
