@@ -129,7 +129,10 @@ def _hash_windows(chunk: pa.RecordBatch, window: int, block_windows: int) -> _Wi
 
 
 def _first_holders(windows: _Windows) -> tuple[_Windows, np.ndarray]:
-    """The first holder of each hash, and the routes to it from the holders in later documents."""
+    """Each hash's blocks in the first document that has it, and the routes to one of them from later documents.
+
+    All those blocks stay in the running, since each must be routed if a still earlier document turns up.
+    """
     by_hash = np.argsort(windows.hashes)
     is_new = run_starts(windows.hashes[by_hash])
     shared = by_hash[~(is_new & np.roll(is_new, -1))]
@@ -137,9 +140,9 @@ def _first_holders(windows: _Windows) -> tuple[_Windows, np.ndarray]:
     is_first = run_starts(windows.hashes[shared])
     later, first = windows.take(shared), windows.take(shared[is_first][np.cumsum(is_first) - 1])
     routes = np.column_stack([later.doc_ids, later.blocks, first.doc_ids, first.blocks])
-    stays = np.ones(len(by_hash), bool)
-    stays[shared[~is_first]] = False
-    return windows.take(stays), _distinct(routes[later.doc_ids > first.doc_ids])
+    loses, stays = later.doc_ids > first.doc_ids, np.ones(len(by_hash), bool)
+    stays[shared] = ~loses & run_starts(*later)
+    return windows.take(stays), _distinct(routes[loses])
 
 
 def _distinct(routes: np.ndarray) -> np.ndarray:

@@ -62,6 +62,13 @@ def test_matches_that_overlap_in_every_way_and_meet_in_many_buckets(spark, monke
     assert_exact(spark, docs, 9, Sharding(5, 6, 50, broadcast_bytes=1000))
 
 
+def test_a_passage_goes_from_every_place_in_a_text_whose_source_is_in_another_partition(spark):
+    twice = "a b c " + " ".join(map(str, range(20))) + " a b c"
+    docs = as_table(spark, [(1, "a b c")]).union(as_table(spark, [(2, twice)]))
+    cut = remove_repeated_substrings(docs, 3, Sharding(block_windows=4))
+    assert results(cut, "doc_id", "removed_spans").keys() == {(1, ()), (2, ((0, 3), (23, 26)))}
+
+
 def test_the_rest_of_a_text_keeps_its_layout_and_spans_are_maximal(spark):
     docs = [(1, "a b c d e f g"), (2, "x,\ty\na b  c d e f\nz\n"), (3, None)]
     cut = remove_repeated_substrings(as_table(spark, docs), 3, Sharding(block_windows=2, shard_blocks=1))
