@@ -41,7 +41,7 @@ def odd_corpus(seed: int = 0) -> list[Doc]:
         (1001, ""),
         (1002, " \n\t "),
         (1003, "one"),
-        (1004, "nul\0inside, no break here \U0001f600 É İ é it's <|endoftext|> 12345\x1c\x85"),
+        (1004, "nul\0inside, no\u00a0break\u2028here \U0001f600 É İ e\u0301 it's <|endoftext|> 12345\x1c\x85"),
         (1005, prose(random, 30_000) + passages[0]),
         (1006, "again " * 400),
         (1007, "again\n" * 30),

@@ -14,7 +14,7 @@ from tallyhouse.llm.merge_replay import MergeTable
 from tallyhouse.llm.queries import BYTE_RANKS, vocabulary_path
 from tests.llm.corpus import as_table, odd_corpus, packed, results
 
-PIECES = [" ", " ", "\n", "\t", " ", "　", "\x1c", "\x85", "a", "the", "'s", "'", "é", "я", "語", "1", "٣", "!"]
+PIECES = [*"  \n\t\u00a0\u3000\x1c\x85a'éя語1٣!", "the", "'s"]
 
 
 def library(ranks):
