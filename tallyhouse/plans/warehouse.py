@@ -27,7 +27,7 @@ class Warehouse:
 
     Without a ``root`` it is a fresh folder in the cluster's shared scratch space. With ``exports``, models are
     built from that folder instead of from the raw zone. In the catalog each layer is a database; ``prefix`` goes
-    before their names, so that several warehouses can share one catalog. None makes one up.
+    before their names, so that several warehouses can share one catalog. None derives one from the root.
     """
 
     def __init__(
@@ -35,7 +35,7 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = root or scratch_path(spark, "warehouse")
-        self.prefix = f"w{uuid.uuid4().hex}_" if prefix is None else prefix
+        self.prefix = f"w{uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex}_" if prefix is None else prefix
         self.raw = RawZone(spark, f"{self.root}/raw", f"{self.prefix}raw")
         self._sources = Exports(spark, exports) if exports else self.raw
         self._tables: dict[str, StoredTable] = {}

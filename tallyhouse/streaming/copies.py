@@ -22,6 +22,6 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def appended_once(stream: DataFrame, spread: int) -> DataFrame:
-    """Like ``first_arrivals``, for ``append`` mode, at twice the state: copies are first dropped in ``spread`` shares."""
+    """Like ``first_arrivals`` for ``append`` mode, at twice the state: copies first go in ``spread`` shares."""
     shares = stream.withColumn("_share", F.spark_partition_id() % spread)
     return shares.dropDuplicates().drop("_share").dropDuplicates()

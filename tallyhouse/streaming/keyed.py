@@ -20,7 +20,7 @@ def rows_about(table: BucketedTable, batch: DataFrame) -> DataFrame:
 
 
 def prepared(rows: DataFrame, path: str, key: str) -> BucketedTable:
-    """Store ``rows`` of static tables for the batches to consult. They are computed anew only if their files changed."""
+    """Store ``rows`` of static tables for the batches to consult, unless their files are as they were last time."""
     table = BucketedTable(rows.sparkSession, path, key)
     progress = Progress(table, rows)
     if not progress.is_known or progress.new or progress.rewritten:
