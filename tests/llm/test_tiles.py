@@ -13,7 +13,7 @@ def test_a_crowded_cell_is_cut_so_that_every_visitor_meets_every_resident_once(s
     for row in in_tiles(entries, tile_side=20).collect():
         tiles.setdefault((row.cell, row.tile), ([], []))[row.is_visitor].append(row.node)
     cells = dict(entries.select("node", "cell").collect())
-    expected = (pair for pair in product(range(0, 600, 2), range(1, 600, 2)) if cells[pair[0]] == cells[pair[1]])
+    expected = (pair for pair in product(range(1, 600, 2), range(0, 600, 2)) if cells[pair[0]] == cells[pair[1]])
     assert Counter(pair for sides in tiles.values() for pair in product(*sides)) == Counter(expected)
     assert max(len(side) for sides in tiles.values() for side in sides) < 40
 
