@@ -11,7 +11,7 @@ the radius is shared out so that any two points within it are neighbours in at l
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -32,6 +32,7 @@ from tallyhouse.sources.scratch import materialize
 BITS = 64
 SEED = 42
 
+_MOST_POINTS_FOR_THREE_GRIDS = 2 * 10**7
 _VALUES_AT_ONCE = 2**20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
@@ -42,8 +43,8 @@ class GridJoin:
 
     # Bits per segment, a power of two. Narrower segments give a tighter bound.
     segment_bits: int = 2
-    # Fewer grids mean more cells to visit and fewer pairs to test. Take 2 from some fifty million documents on.
-    grids: int = 3
+    # Fewer grids mean more cells to visit and fewer pairs to test. By default there are 3, or 2 for many points.
+    grids: int | None = None
     tile_side: int = 2048
 
 
@@ -80,6 +81,8 @@ def drop_near_duplicates(
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, join: GridJoin = GridJoin()) -> DataFrame:
     """Pairs that connect the distinct fingerprints in column ``node`` just as all pairs within the distance would."""
+    if join.grids is None:
+        join = replace(join, grids=3 if fingerprints.count() <= _MOST_POINTS_FOR_THREE_GRIDS else 2)
     visit = partial(_visit_cells, radius=max_distance, join=join)
     entries = map_batches(fingerprints.select("node"), visit, "cell long, node long, is_visitor boolean")
     compare = partial(_link_tiles, radius=max_distance, segment_bits=join.segment_bits)
