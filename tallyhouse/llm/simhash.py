@@ -76,7 +76,9 @@ def drop_near_duplicates(
     """Keep exactly one row of each class of ``find_near_duplicates``: that with the least id, null coming last."""
     key, classes = free_name(docs, "key"), _classes(docs, shingle_words, max_distance, join)
     firsts = classes.where(F.col("doc") == F.col("first.doc")).select(F.col("doc").alias(key))
-    return lookup(docs.withColumn(key, doc_key()), firsts, key, "left_semi").dropDuplicates([key]).drop(key)
+    # With keys of the very same type, repeated rows are dropped where the join has put them, without another shuffle.
+    keyed = docs.withColumn(key, doc_key().cast(firsts.schema[key].dataType))
+    return lookup(keyed, firsts, key, "inner").dropDuplicates([key]).drop(key)
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, join: GridJoin = GridJoin()) -> DataFrame:
