@@ -1,8 +1,8 @@
 """Language-model scoring with a small causal self-attention model, trained on the corpus itself.
 
 The output is factored through classes (Goodman, 2001): attention predicts the next token's class, and the token's
-share of that class comes from counts over the training corpus. So a token costs a softmax over the classes, not
-over the vocabulary, and the probabilities still add up to one.
+share of that class comes from the counts in ``token_classes``. So a token costs a softmax over the classes, not over
+the vocabulary, and the probabilities still add up to one.
 
 Training sees every training token once, in a few stages. In each, all tasks start from the same weights, descend on
 their own share of that stage's documents, and their changes are averaged. The early stages are short, so that the
@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import attention
-from tallyhouse.llm.arrays import owners, ranges, run_starts, unpack
+from tallyhouse.llm.arrays import owners, ranges, unpack
 from tallyhouse.llm.documents import doc_key, text_bytes, with_findings
 from tallyhouse.llm.fitting import Adam, summed
 from tallyhouse.llm.subwords import with_end, with_subword_ids, word_ends
 from tallyhouse.llm.tasks import Batches, chunks, with_computed
+from tallyhouse.llm.token_classes import TokenClasses, cut_into_classes, id_type, token_counts
 from tallyhouse.llm.unigram import unigram_scores
 from tallyhouse.sources.scratch import materialize
 
@@ -44,6 +45,8 @@ class ModelShape:
     # A window has ``context`` tokens. It shares the first ``overlap`` with the window before, as context only.
     context: int = 32
     overlap: int = 8
+    # So many tokens have their own row and column in the table of shares within a class.
+    own_slots: int = 1024
 
     def __post_init__(self):
         if self.width % 2 or not 0 <= self.overlap < self.context:
@@ -74,17 +77,12 @@ class Windows(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Its size follows the vocabulary alone. The last id, after the tokenizer's own, opens and ends every text."""
+    """Its size follows the vocabulary and the shape, not the corpus."""
 
     shape: ModelShape
-    class_of: np.ndarray
-    log2_share_of_class: np.ndarray
+    tokens: TokenClasses
     weights: attention.Weights
 
-    @property
-    def end_id(self) -> int:
-        return len(self.class_of) - 1
-
     @classmethod
     def fit(
         cls, encoded: DataFrame, kinds: np.ndarray, shape: ModelShape = ModelShape(), schedule: Schedule = Schedule()
@@ -93,12 +91,11 @@ class LanguageModel:
 
         ``kinds`` has a small number for each id of the tokenizer, and no class mixes kinds.
         """
-        counts = summed(encoded.select("ids"), partial(_count_ids, end_id=len(kinds)), len(kinds) + 1) + 1
-        class_of = _classes(counts, np.append(kinds, -1), shape.classes)
-        totals = np.bincount(class_of, counts)
-        shares = totals / totals.sum()
+        counts = token_counts(encoded, end_id=len(kinds))
+        class_of = cut_into_classes(counts, np.append(kinds, -1), shape.classes)
+        shares = np.bincount(class_of, counts) / counts.sum()
         weights = attention.initial_weights(len(counts), shape.context, shape.width, shares, schedule.seed)
-        model = cls(shape, class_of, np.log2(counts / totals[class_of]), weights)
+        model = cls(shape, TokenClasses.fit(encoded, counts, class_of, shape.own_slots), weights)
         for stage, (_, rate) in enumerate(schedule.stages):
             model = model._trained(encoded.where(F.col("stage") == stage).select("ids"), rate, schedule)
         return model
@@ -116,13 +113,14 @@ class LanguageModel:
         """Add ``score``, the log10 probability of the ``ids`` and the end, and ``n_subwords``, which counts both."""
         model = encoded.sparkSession.sparkContext.broadcast(self)
         scored = with_computed(encoded, lambda ids: {"score": model.value.score(ids)}, "score double", ids=F.col("ids"))
-        return scored.withColumn("n_subwords", F.floor(F.length("ids") / id_type(self.end_id).itemsize) + 1)
+        return scored.withColumn("n_subwords", F.floor(F.length("ids") / id_type(self.tokens.end_id).itemsize) + 1)
 
     def score(self, cells: pa.BinaryArray, batch_tokens: int = 6144) -> np.ndarray:
-        ids, offsets = with_end(*unpack(cells, id_type(self.end_id)), self.end_id)
-        total = np.add.reduceat(self.log2_share_of_class[ids], offsets[:-1])
+        class_of, end_id = self.tokens.class_of, self.tokens.end_id
+        ids, offsets = with_end(*unpack(cells, id_type(end_id)), end_id)
+        total = np.add.reduceat(self.tokens.log2_shares(ids), offsets[:-1])
         for batch in windows(ids, offsets, self.shape.context, self.shape.overlap, batch_tokens):
-            logs = attention.log2_probabilities(self.weights, batch.tokens, self.class_of.take(batch.following))
+            logs = attention.log2_probabilities(self.weights, batch.tokens, class_of.take(batch.following))
             np.add.at(total, batch.texts, np.einsum("wt,wt->w", logs, batch.counted, dtype=np.float64))
         return total * math.log10(2)
 
@@ -151,11 +149,6 @@ def score_documents(
     return with_findings(docs, baseline.join(scores, "doc"))
 
 
-def id_type(end_id: int) -> np.dtype:
-    """How a model's ids are packed: as narrowly as they fit, since they are read three times."""
-    return np.min_scalar_type(end_id)
-
-
 def windows(
     ids: np.ndarray,
     offsets: np.ndarray,
@@ -184,33 +177,15 @@ def windows(
             yield Windows(*(column[row : row + batch_windows] for column in columns))
 
 
-def _count_ids(batches: Batches, end_id: int) -> np.ndarray:
-    counts = np.zeros(end_id + 1, np.int64)
-    for chunk in chunks(batches, "ids"):
-        counts += np.bincount(unpack(chunk["ids"], id_type(end_id))[0], minlength=len(counts))
-        counts[end_id] += len(chunk)
-    return counts
-
-
-def _classes(counts: np.ndarray, kinds: np.ndarray, classes: int) -> np.ndarray:
-    """Cut the tokens, by kind and falling count, into at most ``classes`` runs of about equal total count."""
-    order = np.lexsort([-counts, kinds])
-    bins = (np.cumsum(counts[order]) - counts[order]) * max(classes - len(set(kinds)) + 1, 1) // counts.sum()
-    class_of = np.empty(len(counts), np.int64)
-    class_of[order] = np.cumsum(run_starts(bins, kinds[order])) - 1
-    return class_of
-
-
 def _descend(batches: Batches, model: Broadcast[LanguageModel], rate: float, schedule: Schedule) -> np.ndarray:
     """The change of all weights over one partition times its tokens, and last the number of tokens."""
     start, random, tokens = model.value, np.random.default_rng(schedule.seed), 0
     weights = {name: array.copy() for name, array in start.weights.items()}
-    optimiser = Adam(weights, sparse="embedding")
+    optimiser, class_of, end_id = Adam(weights, sparse="embedding"), start.tokens.class_of, start.tokens.end_id
     for chunk in chunks(batches, "ids"):
-        ids, offsets = with_end(*unpack(chunk["ids"], id_type(start.end_id)), start.end_id)
+        ids, offsets = with_end(*unpack(chunk["ids"], id_type(end_id)), end_id)
         tokens += len(ids)
         for batch in windows(ids, offsets, start.shape.context, start.shape.overlap, schedule.batch_tokens, random):
-            classes = start.class_of.take(batch.following)
-            found, rows = attention.gradients(weights, batch.tokens, classes, batch.counted)
+            found, rows = attention.gradients(weights, batch.tokens, class_of.take(batch.following), batch.counted)
             optimiser.step(found, rate, rows)
     return np.concatenate([*((weights[name] - old).ravel() for name, old in start.weights.items()), [1.0]]) * tokens

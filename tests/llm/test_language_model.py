@@ -125,3 +125,10 @@ def test_held_out_prose_is_likelier_than_its_mirror_image(spark, sample_dir):
     rows = scored.where(is_held_out(7)).select("doc_id", "mirrored", F.col("score") / F.col("n_subwords")).collect()
     per_token = {(doc_id, is_mirrored): score for doc_id, is_mirrored, score in rows}
     assert np.mean([per_token[doc_id, False] > per_token[doc_id, True] for doc_id, _ in per_token]) > 0.97
+
+
+def test_the_model_beats_the_word_unigram_on_held_out_documents(spark, data_root):
+    docs = read_table(spark, str(data_root / "sf0.1"), "documents")
+    scored = score_documents(docs, ~is_held_out(7), vocabulary_path(WORD_TOKENIZER))
+    score, base_score = scored.where(is_held_out(7)).agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base_score
