@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import owners
 from tallyhouse.llm.documents import DOC
 from tallyhouse.llm.tasks import Batches, chunks, map_batches
-from tallyhouse.llm.words import Words
+from tallyhouse.llm.words import Words, hash_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 _CHUNK_BYTES = 4 * 2**20
-_LONGEST_COMMON_WORD = 32
+_PENDING_COUNTS = 2**20
+
+# The empty word stands for the end token.
+_END = hash_all([b""]).view(np.int64).item()
 
 
 def unigram_scores(texts: DataFrame, training: DataFrame, most_common_words: int = 2**21) -> DataFrame:
@@ -29,49 +32,63 @@ def unigram_scores(texts: DataFrame, training: DataFrame, most_common_words: int
     Tokens are the white-space separated words with A to Z lowered, and one end token per text. ``base_score`` sums
     ``log10((c + 1) / (N + V + 1))``, for a token seen ``c`` times among ``N`` training tokens of ``V`` kinds.
 
-    All words are counted exactly. Those that make up more than one in ``most_common_words`` tokens, of which there
-    cannot be more than that, are broadcast. The others are joined, and none of them is a hot key of the training set.
+    All words are counted, under their 64-bit hashes. Those that make up more than one in ``most_common_words`` tokens,
+    of which there cannot be more than that, are broadcast. The others are joined, and none of them is a hot key of the
+    training set.
     """
-    partial_counts = map_batches(training.select("text"), _count_words, "word binary, count long")
+    partial_counts = map_batches(training.select("text"), _count_words, "word long, count long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    is_end = F.length("word") == 0
-    sums = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))).first()
+    sums = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(F.col("word") == _END, F.col("count")))).first()
     tokens, kinds, ends = (total or 0 for total in sums)
 
-    is_common = (F.col("count") > tokens // most_common_words) & (F.length("word") <= _LONGEST_COMMON_WORD)
+    is_common = F.col("count") > tokens // most_common_words
     common = texts.sparkSession.sparkContext.broadcast(counts.where(is_common).toArrow().combine_chunks())
-    schema = f"{DOC}, n_tokens long, known long, logs double, rare array<binary>"
-    scored = materialize(map_batches(texts, partial(_score_common_words, common=common, ends=ends), schema))
-    # Spark groups many rows much faster by two numbers than by a struct of them.
-    rare = lookup(scored.select("doc.*", F.explode("rare").alias("word")), counts.where(~is_common), "word", "inner")
-    rare = rare.select("id", "text_hash", F.lit(1).alias("known"), F.log10(F.col("count") + 1).alias("logs"))
-    terms = scored.select("doc.*", "n_tokens", "known", "logs").unionByName(rare, allowMissingColumns=True)
-    copies, n_tokens = F.count("n_tokens"), F.max("n_tokens")
-    totals = terms.groupBy("id", "text_hash").agg(
-        F.struct("id", "text_hash").alias("doc"),
-        n_tokens.alias("n_tokens"),
-        F.call_function("div", F.sum("known"), copies).alias("n_known"),
+    schema = f"{DOC}, n_tokens long, known long, logs double, rare array<long>"
+    scored = map_batches(texts, partial(_score_common_words, common=common, ends=ends), schema)
+    # Each rare word travels with a row number, which is shorter than a ``doc`` and much faster to group by.
+    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    # The join is outer so that Spark, which takes no account of an explode, can never broadcast the left side.
+    rare = lookup(scored.select("row", F.explode("rare").alias("word")), counts.where(~is_common), "word")
+    rare = rare.groupBy("row").agg(F.count("count").alias("rare_known"), F.sum(F.log1p("count")).alias("rare_logs"))
+    logs = F.col("logs") + F.zeroifnull("rare_logs") - F.col("n_tokens") * math.log(tokens + kinds + 1)
+    totals = scored.join(rare, "row", "left").groupBy("doc", "n_tokens")
+    return totals.agg(
+        F.min(F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.sum("logs") / copies - n_tokens * math.log10(tokens + kinds + 1)).alias("base_score"),
+        F.min(logs / math.log(10)).alias("base_score"),
     )
-    return totals.drop("id", "text_hash")
+
+
+def _vocabulary_hashes(words: Words) -> np.ndarray:
+    return hash_all(words.vocabulary.to_numpy(zero_copy_only=False)).view(np.int64)
 
 
 def _count_words(batches: Batches) -> Batches:
-    """The counts of each chunk. The empty word stands for the end token."""
+    """The counts of as many chunks at a time as have about ``_PENDING_COUNTS`` between them."""
+    pending = []
     for chunk in chunks(batches, chunk_bytes=_CHUNK_BYTES):
-        found = Words(chunk["text"], lower=True).values().value_counts()
-        yield pa.record_batch({"word": found.field("values"), "count": found.field("counts")})
-        yield pa.record_batch({"word": [b""], "count": [len(chunk)]})
+        words = Words(chunk["text"], lower=True)
+        hashes, counts = np.append(_vocabulary_hashes(words), _END), np.append(np.bincount(words.ids), len(chunk))
+        pending.append(pa.table({"word": hashes, "count": counts}))
+        if sum(map(len, pending)) > _PENDING_COUNTS:
+            yield from _added_up(pending)
+            pending = []
+    if pending:
+        yield from _added_up(pending)
+
+
+def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+    totals = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _score_common_words(batches: Batches, common: Broadcast[pa.Table], ends: int) -> Batches:
-    """Per text, what its common words and its end add up to, and its ``rare`` words."""
-    log_counts = np.append(np.log10(common.value["count"].to_numpy() + 1), 0)
+    """Per text, what its common words and its end add up to in natural ``logs``, and its ``rare`` words."""
+    log_counts = np.append(np.log1p(common.value["count"].to_numpy()), 0)
     for chunk in chunks(batches, chunk_bytes=_CHUNK_BYTES):
         words = Words(chunk["text"], lower=True)
-        values = words.values()
-        places = pc.index_in(values, common.value["word"]).fill_null(-1).to_numpy()
+        hashes = _vocabulary_hashes(words)
+        places = pc.index_in(hashes, common.value["word"]).fill_null(-1).to_numpy().take(words.ids)
         rare = np.flatnonzero(places < 0)
         rare_offsets = rare.searchsorted(words.offsets)
         yield pa.record_batch(
@@ -79,7 +96,7 @@ def _score_common_words(batches: Batches, common: Broadcast[pa.Table], ends: int
                 "doc": chunk["doc"],
                 "n_tokens": words.counts + 1,
                 "known": words.counts - np.diff(rare_offsets) + (ends > 0),
-                "logs": np.bincount(owners(words.counts), log_counts[places], len(chunk)) + math.log10(ends + 1),
-                "rare": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), values.take(rare)),
+                "logs": np.bincount(owners(words.counts), log_counts.take(places), len(chunk)) + math.log1p(ends),
+                "rare": pa.ListArray.from_arrays(rare_offsets.astype(np.int32), hashes.take(words.ids.take(rare))),
             }
         )
