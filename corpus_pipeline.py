@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_bpe import with_bpe_ids
-from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.decontamination import without_contaminated
 from tallyhouse.llm.documents import restored, set_aside
 from tallyhouse.llm.lines import remove_repeated_lines
 from tallyhouse.llm.queries import BYTE_RANKS, MIN_QUALITY, fit_quality_classifier, read_table, vocabulary_path
@@ -50,8 +50,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
-    judged = find_contamination(set_aside(docs), read_table(spark, sf_dir, "benchmark"), window=10)
-    return restored(judged.where(~F.col("contaminated")))
+    return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import merge_spans, offsets_of, ranges
-from tallyhouse.llm.documents import DOC, keyed_texts, text_bytes, with_findings
+from tallyhouse.llm.documents import DOC, doc_key, free_name, keyed_texts, text_bytes, with_findings
 from tallyhouse.llm.postings import Segment, encode_segment, index_words
 from tallyhouse.llm.tasks import Batches, chunks, map_batches
 from tallyhouse.operators.joins import lookup, union_all
@@ -46,6 +46,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     return with_findings(docs, index.contamination(benchmark, window, slop))
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
+    """The rows that ``find_contamination`` finds clean, unchanged. Null and empty texts are clean.
+
+    Only the contaminated documents are joined, so no text is shuffled where Spark measures them to be few.
+    """
+    index, key = PositionalIndex.write(docs, scratch_path(docs.sparkSession, "index")), free_name(docs, "key")
+    contaminated = materialize(index.search(benchmark, window, slop).select(F.col("doc").alias(key)).distinct())
+    return lookup(docs.withColumn(key, doc_key()), contaminated, key, "left_anti").drop(key)
+
+
 class PositionalIndex:
     """A stored index. Words are runs of letters, digits and non-ASCII characters, with A to Z lowered."""
 

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.llm.decontamination import PositionalIndex, find_contamination
+from tallyhouse.llm.decontamination import PositionalIndex, find_contamination, without_contaminated
 from tests.llm.corpus import as_table, odd_corpus, results
 
 
@@ -84,3 +84,13 @@ def test_a_stored_index_gives_spans_in_any_number_of_blocks(spark, tmp_path, blo
 )
 def test_nothing_to_find(spark, docs, items):
     assert_exact(spark, docs, items)
+
+
+def test_dropping_keeps_each_clean_row_as_it_is(spark):
+    clean = [(1, "two one"), (1, "two one"), (2, "one"), (None, "three"), (3, None), (4, "")]
+    leaked = [(2, "One, two!"), (None, "say one two"), (5, "one two"), (5, "one two")]
+    benchmark = spark.createDataFrame([(None, "one two"), ("b", None)], "item_id string, text string")
+    docs = as_table(spark, clean + leaked, "doc", "_key", "contaminated")
+    kept = without_contaminated(docs, benchmark)
+    assert kept.dtypes == docs.dtypes
+    assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == sorted(clean, key=str)
