@@ -1,9 +1,11 @@
-"""Removal of repeated runs of lines, by winnowing (Schleimer et al., SIGMOD 2003).
+"""Removal of repeated lines and runs of lines, by winnowing (Schleimer et al., SIGMOD 2003).
 
 Every window of ``min_lines`` line hashes selects its minimum as a fingerprint. Equal windows select the same line,
 so each repeated run shows up as a fingerprint with several positions. Those matches are then extended to the left
 and to the right. All positions of a fingerprint are extended together, by grouping them on the lines that they
 reach, so a footer that a third of the corpus carries costs an aggregation and forms no pairs.
+
+A window cannot see a repeat that is shorter than itself, so every line is also a fingerprint, of a window of one.
 """
 
 from __future__ import annotations
@@ -25,13 +27,13 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete from ``text`` every run of at least ``min_lines`` lines that has already started somewhere earlier.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, single_lines: bool = True) -> DataFrame:
+    """Delete from ``text`` every line, and every run of at least ``min_lines`` lines, that has occurred earlier.
 
     Earlier means in a document with a smaller id, or further up in the same text. Lines end at LF and are compared
     by a 64-bit hash, without the ASCII white space around them. Blank lines neither count nor interrupt a run, and go
     only from inside one. Runs are judged on the input. Adds ``n_lines`` (of the input), ``n_removed_lines`` and
-    ``removed_runs``, the maximal half-open spans of line numbers.
+    ``removed_runs``, the maximal half-open spans of line numbers. Without ``single_lines``, only the runs go.
 
     Null and empty texts have no lines and stay as they are. A row with a null id neither loses lines nor makes others
     lose any. Repeated rows are one document; different texts under one id are ordered by their hashes.
@@ -39,9 +41,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     texts = keyed_texts(docs).where(F.col("doc.id").isNotNull())
-    schema = f"{DOC}, fingerprint long, hashes array<long>, numbers array<long>"
-    positions = materialize(map_batches(texts, partial(_fingerprints, window=min_lines), schema))
-    runs = _later_runs(_matching(positions), min_lines).groupBy("doc").agg(F.collect_set("run").alias("removed_runs"))
+    windows = {min_lines, 1} if single_lines else {min_lines}
+    schema = f"{DOC}, window int, fingerprint long, hashes array<long>, numbers array<long>"
+    positions = materialize(map_batches(texts, partial(_fingerprints, windows=windows), schema))
+    runs = _later_runs(_matching(positions)).groupBy("doc").agg(F.collect_set("run").alias("removed_runs"))
     schema = f"text binary, n_lines long, n_removed_lines long, removed_runs {SPANS}"
     cut = with_computed(with_findings(docs, runs), _delete, schema, text=text_bytes(), runs=F.col("removed_runs"))
     return cut.withColumn("text", F.col("text").cast("string"))
@@ -56,37 +59,40 @@ def winnow(hashes: np.ndarray, counts: np.ndarray, window: int) -> np.ndarray:
     return np.unique(least)
 
 
-def _fingerprints(batches: Batches, window: int) -> Batches:
+def _fingerprints(batches: Batches, windows: set[int]) -> Batches:
     """Each selected line, with the ``hashes`` and ``numbers`` of the lines that a window through it can reach."""
     for chunk in chunks(batches):
         filled = [_filled_lines(text) for text in chunk["text"].to_pylist()]
         counts = np.array([len(lines) for lines in filled])
         numbers = np.fromiter(chain.from_iterable(filled), np.int64)
         hashes = hash_all([line for lines in filled for line in lines.values()]).view(np.int64)
-        selected = winnow(hashes, counts, window)
-        rows, offsets = owners(counts)[selected], offsets_of(counts)
-        first = np.maximum(selected - window + 1, offsets[rows])
-        sizes = np.minimum(selected + window, offsets[rows + 1]) - first
-        around, bounds = ranges(first, sizes), pa.array(offsets_of(sizes), pa.int32())
-        yield pa.record_batch(
-            {
-                "doc": chunk["doc"].take(rows),
-                "fingerprint": hashes[selected],
-                "hashes": pa.ListArray.from_arrays(bounds, hashes[around]),
-                "numbers": pa.ListArray.from_arrays(bounds, numbers[around]),
-            }
-        )
+        for window in windows:
+            selected = winnow(hashes, counts, window)
+            rows, offsets = owners(counts)[selected], offsets_of(counts)
+            first = np.maximum(selected - window + 1, offsets[rows])
+            sizes = np.minimum(selected + window, offsets[rows + 1]) - first
+            around, bounds = ranges(first, sizes), pa.array(offsets_of(sizes), pa.int32())
+            yield pa.record_batch(
+                {
+                    "doc": chunk["doc"].take(rows),
+                    "window": np.full(len(selected), window, np.int32),
+                    "fingerprint": hashes[selected],
+                    "hashes": pa.ListArray.from_arrays(bounds, hashes[around]),
+                    "numbers": pa.ListArray.from_arrays(bounds, numbers[around]),
+                }
+            )
 
 
 def _matching(positions: DataFrame) -> DataFrame:
-    """The positions whose fingerprint has another."""
-    repeated = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    return lookup(positions, repeated, "fingerprint", "left_semi")
+    """The positions whose fingerprint has another, for the same size of window."""
+    key = ["window", "fingerprint"]
+    repeated = positions.groupBy(key).count().where("count > 1").select(key)
+    return lookup(positions, repeated, key, "left_semi")
 
 
-def _later_runs(matches: DataFrame, window: int) -> DataFrame:
+def _later_runs(matches: DataFrame) -> DataFrame:
     """Extend each match to a full window, in every split between left and right, and keep all but the first."""
-    first = F.col("first")
+    first, window = F.col("first"), F.col("window")
     extensions = matches.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("hashes") - window)))
     run = F.struct(F.get("numbers", first).alias("start"), (F.get("numbers", first + window - 1) + 1).alias("end"))
     lines = F.xxhash64(F.slice("hashes", first + 1, window))

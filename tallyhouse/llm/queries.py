@@ -31,6 +31,9 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 # A document is taken to be good from this score on.
 MIN_QUALITY = 0.7
 
+# Every repeated line goes, and a repeated run of three or more takes the blank lines inside it along.
+LINE_SETTINGS = {"min_lines": 3, "single_lines": True}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
@@ -71,8 +74,8 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its lines, those in runs of 3 that have occurred before, and the text that is left."""
-    cut = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_lines=3)
+    """Per document: its lines, those that have occurred before, alone or in runs, and the text that is left."""
+    cut = remove_repeated_lines(read_table(spark, data_dir, "documents"), **LINE_SETTINGS)
     return cut.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 

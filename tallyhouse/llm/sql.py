@@ -34,8 +34,11 @@ WITH split AS (
            [content, lead(content) OVER down, lead(content, 2) OVER down] AS run
     FROM filled WINDOW down AS (PARTITION BY doc_id ORDER BY place)
 ), later AS (
-    SELECT * FROM windows WHERE closes IS NOT NULL
+    SELECT doc_id, opens, closes FROM windows WHERE closes IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, opens) > 1
+    UNION ALL
+    SELECT doc_id, place, place FROM filled
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1
 ), marked AS (
     SELECT *, EXISTS (FROM later WHERE later.doc_id = placed.doc_id AND place BETWEEN opens AND closes) AS removed
     FROM placed

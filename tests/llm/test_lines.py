@@ -8,7 +8,7 @@ from tallyhouse.llm.lines import remove_repeated_lines, winnow
 from tests.llm.corpus import as_table, odd_corpus, results
 
 
-def by_brute_force(docs, size):
+def by_brute_force(docs, size, single_lines):
     seen, outcome = set(), {}
     for doc_id, text in sorted({doc for doc in docs if doc[0] is not None and doc[1]}):
         lines, removed = text.encode().split(b"\n"), set()
@@ -18,6 +18,10 @@ def by_brute_force(docs, size):
             if run in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
+        for number, line in filled:
+            if single_lines and line in seen:
+                removed.add(number)
+            seen.add(line)
         kept = b"\n".join(line for number, line in enumerate(lines) if number not in removed)
         outcome[doc_id, text] = len(removed), kept.decode()
     for doc_id, text in docs:
@@ -25,8 +29,10 @@ def by_brute_force(docs, size):
 
 
 def assert_exact(spark, docs, size):
-    cut = remove_repeated_lines(as_table(spark, docs, "n_lines", "removed_runs"), size)
-    assert results(cut, "doc_id", "n_lines", "n_removed_lines", "text") == Counter(by_brute_force(docs, size))
+    for single_lines in (False, True):
+        cut = remove_repeated_lines(as_table(spark, docs, "n_lines", "removed_runs"), size, single_lines)
+        expected = Counter(by_brute_force(docs, size, single_lines))
+        assert results(cut, "doc_id", "n_lines", "n_removed_lines", "text") == expected
 
 
 def test_winnowing_selects_from_every_window_and_never_across_documents():
@@ -51,5 +57,17 @@ def test_blank_lines_go_only_from_inside_a_run(spark):
     assert results(cut, "text", "removed_runs").keys() == {("a\nb\nc\nd", ()), ("x\n\n\ny", ((2, 7),))}
 
 
+@pytest.mark.parametrize(
+    "repeat",
+    ["Ka lo.", "Ka lo.\nMi su.", " ".join(f"ne{n}" for n in range(60))],
+    ids=["one-line footer", "two-line footer", "one-line passage"],
+)
+def test_a_repeat_shorter_than_the_window_stays_only_where_it_first_occurs(spark, repeat):
+    """The texts are made up for the test."""
+    docs = [(1, f"a\n{repeat}"), (2, f"b\nc\n{repeat}\nd"), (3, f"e\n{repeat}"), (4, repeat)]
+    cut = remove_repeated_lines(as_table(spark, docs))
+    assert sorted(results(cut, "doc_id", "text").elements()) == [docs[0], (2, "b\nc\nd"), (3, "e"), (4, "")]
+
+
 def test_an_empty_table(spark):
     assert_exact(spark, [], 3)
