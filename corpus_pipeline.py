@@ -13,7 +13,14 @@ from tallyhouse.llm.byte_bpe import with_bpe_ids
 from tallyhouse.llm.decontamination import without_contaminated
 from tallyhouse.llm.documents import restored, set_aside
 from tallyhouse.llm.lines import remove_repeated_lines
-from tallyhouse.llm.queries import BYTE_RANKS, MIN_QUALITY, fit_quality_classifier, read_table, vocabulary_path
+from tallyhouse.llm.queries import (
+    BYTE_RANKS,
+    LINE_SETTINGS,
+    MIN_QUALITY,
+    fit_quality_classifier,
+    read_table,
+    vocabulary_path,
+)
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.session import apply_defaults
 from tallyhouse.sources.scratch import ScratchChain, scratch_scope
@@ -29,13 +36,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_runs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of three lines that occurred before, and bring ``n_chars`` up to date.
+    """Delete the lines that occurred before, alone or in runs, and bring ``n_chars`` up to date.
 
     A document that this leaves blank is dropped. One that came blank or null, or has a null id, passes unchanged.
     """
     apply_defaults(spark)
     was_cut = F.col("n_removed_lines") > 0
-    kept = remove_repeated_lines(set_aside(docs), min_lines=3).where(~was_cut | F.col("text").rlike(r"\S"))
+    kept = remove_repeated_lines(set_aside(docs), **LINE_SETTINGS).where(~was_cut | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("row.n_chars"))
         kept = kept.withColumn("row", F.col("row").withField("n_chars", n_chars))

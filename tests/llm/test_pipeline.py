@@ -35,6 +35,19 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     assert sorted(found.elements()) == [(n, len(text), text.encode()) for n, text in expected.items()]
 
 
+def test_a_one_line_footer_and_a_repeated_paragraph_reach_the_tokens_once(spark, tmp_path):
+    random = Random(1)
+    paragraph, *own = (" ".join(prose(random, 80).split()) for _ in range(21))
+    footer = "ka lo mi su"
+    docs = {n: f"{text}\n{footer}" for n, text in enumerate(own)}
+    docs |= {n: f"{paragraph}\n{own[n]}" for n in (5, 9)}
+    folder = write_tables(spark, tmp_path, list(docs.items()), [(n, 1) for n in docs], [])
+
+    decoded = with_decoded_bytes(corpus_pipeline.run(spark, folder), vocabulary_path(BYTE_RANKS))
+    expected = [(n, (docs[n] if n in (0, 5) else text).encode()) for n, text in enumerate(own)]
+    assert sorted(results(decoded, "doc_id", "decoded").elements()) == expected
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, tmp_path, stage):
     docs = odd_corpus()
