@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.byte_bpe import with_bpe_ids
+from tallyhouse.llm.byte_bpe import with_bpe_ids, with_decoded_bytes
 from tallyhouse.llm.decontamination import without_contaminated
-from tallyhouse.llm.documents import restored, set_aside
+from tallyhouse.llm.documents import restored, set_aside, text_bytes
 from tallyhouse.llm.lines import remove_repeated_lines
 from tallyhouse.llm.queries import (
     BYTE_RANKS,
@@ -61,8 +61,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by its packed byte-level BPE ``ids`` and their number ``n_tokens``. Null has none."""
-    return with_bpe_ids(docs, vocabulary_path(BYTE_RANKS)).drop("text")
+    """Replace ``text`` by its packed byte-level BPE ``ids`` and their number ``n_tokens``. Null has none.
+
+    The ids are decoded again, and ``round_trips`` says whether that gave back the bytes of the text.
+    """
+    ranks = vocabulary_path(BYTE_RANKS)
+    coded = with_decoded_bytes(with_bpe_ids(docs, ranks), ranks)
+    round_trips = F.col("decoded") == F.coalesce(text_bytes(), F.lit(b""))
+    return coded.withColumn("round_trips", round_trips).drop("text", "decoded")
 
 
 STAGES = [
@@ -70,7 +76,7 @@ STAGES = [
     ("line dedup", remove_repeated_runs),
     ("SimHash near-dedup", keep_one_of_near_copies),
     ("benchmark decontamination", drop_contaminated),
-    ("byte-level BPE encoding", encode_tokens),
+    ("byte-level BPE encoding and decoding", encode_tokens),
 ]
 
 

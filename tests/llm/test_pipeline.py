@@ -3,9 +3,10 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyhouse.llm.byte_bpe import with_decoded_bytes
+from tallyhouse.llm.byte_bpe import with_bpe_ids, with_decoded_bytes
 from tallyhouse.llm.queries import BYTE_RANKS, vocabulary_path
 from tests.llm.corpus import as_table, odd_corpus, prose, results
 
@@ -59,5 +60,22 @@ def test_a_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, tmp_
     assert results(kept, "doc_id", "text")[1003, "one"] == 1
 
 
+def test_the_ids_of_odd_rows_decode_to_their_texts(spark, tmp_path):
+    docs = odd_corpus()
+    coded = corpus_pipeline.encode_tokens(spark, as_table(spark, docs), str(tmp_path))
+    assert results(coded, "round_trips") == {(True,): len(docs)}
+    assert not {"text", "decoded"} & set(coded.columns)
+
+
+def test_ids_that_decode_to_another_text_are_flagged(spark, tmp_path, monkeypatch):
+    def losing_case(docs, ranks):
+        lowered = with_bpe_ids(docs.withColumn("text", F.lower("text")), ranks)
+        return docs.join(lowered.select("doc_id", "ids"), "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "with_bpe_ids", losing_case)
+    coded = corpus_pipeline.encode_tokens(spark, as_table(spark, [(1, "ka lo"), (2, "Ka lo")]), str(tmp_path))
+    assert results(coded, "doc_id", "round_trips").keys() == {(1, True), (2, False)}
+
+
 def test_empty_tables(spark, tmp_path):
     assert not corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect()
