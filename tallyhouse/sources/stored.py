@@ -32,6 +32,9 @@ EMPTY = "_EMPTY"  # The partition has no rows.
 # Up to this many partitions are written straight from the tasks that hold their rows, without a shuffle.
 _FEW_PARTITIONS = 2
 
+# Ids make up most of a table, and Spark's default, Snappy, leaves them at their full length.
+_COMPRESSION = "zstd"
+
 # Takes stored rows and new ones, and returns what to store in place of the former.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -108,7 +111,7 @@ class StoredTable:
             self.staging.mark(OWNED)
 
     def _write(self, rows: DataFrame, folder: Folder, labels: Collection[str]) -> None:
-        rows.write.parquet(folder.path, mode="overwrite")
+        rows.write.parquet(folder.path, mode="overwrite", compression=_COMPRESSION)
         self._schema = rows.schema
 
     def _moves(self, staged: Folder) -> list[tuple[Folder, Folder]]:
@@ -196,7 +199,7 @@ class PartitionedTable(StoredTable, ABC):
 
     def _write(self, rows: DataFrame, folder: Folder, labels: Collection[str]) -> None:
         rows.write.option("partitionOverwriteMode", "static").parquet(
-            folder.path, mode="overwrite", partitionBy=self.partition
+            folder.path, mode="overwrite", partitionBy=self.partition, compression=_COMPRESSION
         )
         self._schema = rows.schema
         filled = self._labels_in(folder)

@@ -165,3 +165,11 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, rows):
         assert all(file.exists() for file in inside)
     assert outside.exists() and not any(file.exists() for file in inside)
     assert outside.is_relative_to(shared_folder(spark).uri().removeprefix("file:"))
+
+
+def test_hexadecimal_ids_are_stored_at_well_under_their_length(spark, reopen, tmp_path):
+    count = 20_000
+    ids = spark.range(count, numPartitions=1).selectExpr("md5(string(id)) AS id").withColumn("day", F.lit(JANUARY))
+    for table in (reopen(), StoredTable(spark, str(tmp_path / "whole"))):
+        table.replace(ids)
+        assert sum(file.stat().st_size for file in Path(table.folder.path).rglob("*.parquet")) < 0.7 * 32 * count
