@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_label, time_literal
+from tallyhouse.operators.bloom import might_match
 from tallyhouse.operators.joins import lookup, same_values
+from tallyhouse.operators.merge import replace_rows
 from tallyhouse.operators.picks import least_per_key
 from tallyhouse.sources.scratch import materialize_with_values, scratch_scope
 from tallyhouse.sources.stored import BucketedTable
@@ -62,12 +64,11 @@ def snapshot(table: HistoryTable, rows: DataFrame, tracked: Sequence[str], as_of
         raise ValueError(f"a snapshot as of {as_of} cannot follow a version from {newest}")
     with scratch_scope():
         arrived, buckets = materialize_with_values(versions, table.bucket())
-        stored = table.read(buckets).join(arrived, key, "left_semi")
+        stored = table.read(buckets)
+        stored = stored.where(might_match(stored, arrived, [key])).join(arrived, key, "left_semi")
         changed, labels = materialize_with_values(_changed_versions(stored, arrived, key, tracked), table.label())
         if labels:
-            before = table.read(labels)
-            kept = before.join(changed, [key, VALID_FROM], "left_anti").select(*before.columns)
-            table.replace_partitions(kept.unionByName(changed), labels)
+            replace_rows(table, changed, [key, VALID_FROM], labels)
 
 
 def newest_version_time(table: HistoryTable) -> datetime | None:

@@ -10,11 +10,13 @@ import json
 import sys
 from collections import Counter
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.history import HistoryTable, snapshot
 from tallyhouse.operators.merge import merge
 from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import materialize
@@ -47,8 +49,16 @@ def _merge(spark: SparkSession, folder: str) -> Step:
     return rows, lambda: merge(table, rows.where("n < 100").withColumn("n", F.col("n") + 1), ["id"])
 
 
+def _snapshot(spark: SparkSession, folder: str) -> Step:
+    rows, table = _table(spark, "md5(string(n)) AS id", "n"), HistoryTable(spark, folder, "id")
+    snapshot(table, rows, ["n"], datetime(2017, 1, 1))
+    moved = rows.where("n < 100").withColumn("n", F.col("n") + 1)
+    return rows, lambda: snapshot(table, moved, ["n"], datetime(2017, 1, 2))
+
+
 STEPS = {
     "merge": _merge,
+    "snapshot": _snapshot,
 }
 
 
