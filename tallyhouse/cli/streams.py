@@ -55,7 +55,7 @@ def register(commands: Commands) -> None:
     parser.add_argument("--state", required=True, metavar="DIR", help="the job's checkpoint and own tables")
     parser.add_argument("--interval", help='keep running with this trigger, such as "1 minute"')
     parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
-    parser.add_argument("--spread", type=int, metavar="N", help="order_review_match: tasks that share one order")
+    parser.add_argument("--spread", type=int, metavar="N", help="order_review_match: buckets of the arrival log")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

@@ -256,15 +256,16 @@ class MonthlyTable(PartitionedTable):
 class BucketedTable(PartitionedTable):
     """Labelled by a hash of ``key``, so that a few keys are found, or changed, in a few buckets.
 
-    There is one bucket per shuffle partition of the session that first wrote the table.
+    The first write fixes their number: ``buckets``, or else one per shuffle partition of its session.
     """
 
     partition = "bucket"
     spare = "keys"
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int | None = None):
         super().__init__(spark, path)
         self.key = key
+        self._proposed = buckets
 
     def label(self) -> Column:
         return self.bucket()
@@ -281,4 +282,4 @@ class BucketedTable(PartitionedTable):
     @cached_property
     def _buckets(self) -> int:
         self._claim()
-        return self.staging.settle("BUCKETS", 1 if self.exists() else shuffle_partitions(self.spark))
+        return self.staging.settle("BUCKETS", 1 if self.exists() else self._proposed or shuffle_partitions(self.spark))

@@ -1,7 +1,7 @@
 """Dropping redelivered rows from a stream.
 
 A streaming ``dropDuplicates`` has no step before its shuffle, so a producer stuck on resending one row would flood one
-task. Neither function here lets that happen.
+task. An aggregate does not let that happen.
 """
 
 from __future__ import annotations
@@ -19,9 +19,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     arrived = F.col("_batch_time")
     seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
     return seen.agg((F.min(arrived) == F.max(arrived)).alias("_is_new")).where("_is_new").drop("_is_new")
-
-
-def appended_once(stream: DataFrame, spread: int) -> DataFrame:
-    """Like ``first_arrivals`` for ``append`` mode, at twice the state: copies first go in ``spread`` shares."""
-    shares = stream.withColumn("_share", F.spark_partition_id() % spread)
-    return shares.dropDuplicates().drop("_share").dropDuplicates()

@@ -2,53 +2,78 @@
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.rules import PURCHASED, is_late_delivery
 from tallyhouse.functions.times import seconds_between
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import staging
 from tallyhouse.plans.views import dated
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.folders import Folder
-from tallyhouse.streaming.copies import appended_once
+from tallyhouse.sources.stored import BucketedTable, PartitionedTable
 from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.keyed import KeyedLog
 
 REVIEW_PERIOD = timedelta(days=60)
 
-_LEAST_SPREAD = 4
+_WRITTEN, _LATE, _BATCH = "review_creation_date", "is_late_delivery", "batch_id"
+_REVIEW = ["order_id", "review_id", "review_score", _WRITTEN]
 
 
 class ReviewMatch(StreamJob):
     """Stores each different review written within ``REVIEW_PERIOD`` of its purchase, whichever arrives first.
 
-    An order's reviews are dealt over ``spread`` state partitions, each with a copy of the narrow order row, so
-    that a much-reviewed order does not fall to one task. By default it is the square root of their number, which
-    balances the busiest task against the copies. The first start fixes it for good, as Spark does that number.
+    Orders and reviews are logged with the batch that brought them. A batch joins what is known about its own orders,
+    and stores the pairs whose later half it was the first to bring, so running it again gives the same pairs.
+    Adaptive execution splits a much-reviewed order over tasks, at no cost to the other orders.
     """
 
     def start(self, orders: DataFrame, reviews: DataFrame, spread: int | None = None) -> StreamingQuery:
-        proposed = spread or max(math.isqrt(shuffle_partitions(self.spark)), _LEAST_SPREAD)
-        spread = Folder(self.spark, self.folder).settle("SPREAD", proposed)
+        """The log has ``spread`` buckets, by default one per shuffle partition. The first batch fixes that."""
+        if Folder(self.spark, self.folder).has("checkpoint/state"):
+            raise ValueError(f"{self.folder} keeps its rows in a state store; replay the feeds into a new folder")
+        log = KeyedLog(BucketedTable(self.spark, f"{self.folder}/arrivals", "order_id", spread), _first_arrivals)
+        matches = self._matches()
 
-        review = ["order_id", "review_id", "review_score", "review_creation_date"]
-        written = staging.order_reviews(reviews).select(*review).dropna(subset=["order_id", "review_creation_date"])
-        dealt = appended_once(written, spread).withColumn("salt", F.pmod(F.hash(*review), F.lit(spread)))
+        def match(batch: DataFrame, batch_id: int) -> None:
+            arrived = batch.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+            pairs = _pairs(_first_arrivals(log.about(arrived).unionByName(arrived)))
+            matches.recover()
+            matches.replace_partitions(pairs.where(F.col(_BATCH) == batch_id), [str(batch_id)])
+            log.add(arrived, batch_id)
 
-        late = is_late_delivery().alias("is_late_delivery")
-        placed = dated(staging.orders(orders)).select("order_id", PURCHASED, late)
-        copied = appended_once(placed, spread).withColumn("salt", F.explode(F.lit(list(range(spread)))))
-
-        in_period = seconds_between(PURCHASED, "review_creation_date").between(0, REVIEW_PERIOD.total_seconds())
-        matches = dealt.join(copied, ["order_id", "salt"]).where(in_period).drop("salt")
-        return self._writer(matches).start(self._matches_path(), format="parquet")
+        written = staging.order_reviews(reviews).select(*_REVIEW).dropna(subset=["order_id", _WRITTEN])
+        placed = dated(staging.orders(orders)).select("order_id", PURCHASED, is_late_delivery().alias(_LATE))
+        return self._each_batch(written.unionByName(placed, allowMissingColumns=True), match)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self._matches_path())
+        return self._matches().read().drop(_BATCH)
+
+    def _matches(self) -> PartitionedTable:
+        return _ByBatch(self.spark, f"{self.folder}/matches")
+
+
+class _ByBatch(PartitionedTable):
+    partition = "batch"
+    spare = "0"
+
+    def label(self) -> Column:
+        return F.col(_BATCH).cast("string")
+
+
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each different row once, with the first batch that brought it."""
+    return rows.groupBy(*_REVIEW, PURCHASED, _LATE).agg(F.min(_BATCH).alias(_BATCH))
+
 
-    def _matches_path(self) -> str:
-        return f"{self.folder}/matches"
+def _pairs(known: DataFrame) -> DataFrame:
+    """The reviews in period with their orders, and the batch by which both had arrived."""
+    reviews = known.where(F.col(_WRITTEN).isNotNull()).select(*_REVIEW, _BATCH)
+    orders = dated(known).select("order_id", PURCHASED, _LATE, F.col(_BATCH).alias("order_batch"))
+    in_period = seconds_between(PURCHASED, _WRITTEN).between(0, REVIEW_PERIOD.total_seconds())
+    paired = lookup(reviews, orders, "order_id", "inner").where(in_period)
+    return paired.select(*_REVIEW, PURCHASED, _LATE, F.greatest(_BATCH, "order_batch").alias(_BATCH))

@@ -207,3 +207,16 @@ def test_static_tables_are_prepared_again_only_when_they_change(spark, tmp_path)
     assert files_after_preparing() == files_after_preparing()
     spark.range(10, 20).write.parquet(f"{tmp_path}/static", mode="append")
     assert files_after_preparing() and spark.read.parquet(f"{tmp_path}/prepared").count() == 20
+
+
+def test_a_pair_is_stored_once_however_often_its_halves_and_its_batch_come(run, feed):
+    orders = [order(name, "2017-05-01") for name in ("a", "b", "c", "a", "a", "b")]
+    reviews = [(None, name, "1", None, None, "2017-05-02", None) for name in ("c", "a", "a", "b", "b", "unknown")]
+    job = run(ReviewMatch, feed("orders", rows=orders), feed("order_reviews", rows=reviews))
+    assert_same_rows([row[:3] for row in job.read().collect()], [(name, None, 1) for name in "abc"])
+
+
+def test_matching_does_not_resume_from_a_state_store(spark, feed, tmp_path):
+    (tmp_path / "job/checkpoint/state").mkdir(parents=True)
+    with pytest.raises(ValueError, match="state store"):
+        ReviewMatch(spark, str(tmp_path / "job")).start(feed("orders"), feed("order_reviews"))
