@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.bloom import might_match
 from tallyhouse.operators.joins import narrow_to
 from tallyhouse.sources.progress import Progress
 from tallyhouse.sources.stored import BucketedTable
@@ -15,8 +16,9 @@ BATCHES_PER_COMPACTION = 32
 
 
 def rows_about(table: BucketedTable, batch: DataFrame) -> DataFrame:
-    """The stored rows whose key occurs in the batch."""
-    return narrow_to(table.read_buckets_of(batch), batch, table.key)
+    """The stored rows whose key occurs in the batch. Hardly any other row of their buckets is shuffled."""
+    stored = table.read_buckets_of(batch)
+    return narrow_to(stored.where(might_match(stored, batch, [table.key])), batch, table.key)
 
 
 def prepared(rows: DataFrame, path: str, key: str) -> BucketedTable:

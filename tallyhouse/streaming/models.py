@@ -37,11 +37,11 @@ class FactRefresh(StreamJob):
         after each batch, for instance to expose the fact.
         """
         fact.recover()
-        if not fact.exists():
-            fact.replace(star.plan("fct_orders"))
         totals = prepared(_rolled_up(star), f"{self.folder}/order_totals", "order_id")
         buyers = star["stg_customers"].select("customer_id", PERSON, "customer_state").distinct()
         buyers = prepared(buyers, f"{self.folder}/buyers", "customer_id")
+        if not fact.exists():
+            fact.replace(order_fact(star["stg_orders"], buyers.read(), totals.read()))
 
         def refresh(orders: DataFrame, batch_id: int) -> None:
             rows = order_fact(staging.orders(orders), rows_about(buyers, orders), rows_about(totals, orders))

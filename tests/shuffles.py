@@ -21,6 +21,7 @@ from tallyhouse.operators.merge import merge
 from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import MonthlyTable
+from tallyhouse.streaming.keyed import prepared, rows_about
 
 ROWS = 20_000
 
@@ -56,9 +57,16 @@ def _snapshot(spark: SparkSession, folder: str) -> Step:
     return rows, lambda: snapshot(table, moved, ["n"], datetime(2017, 1, 2))
 
 
+def _batch_lookup(spark: SparkSession, folder: str) -> Step:
+    rows = _table(spark, "md5(string(n)) AS id", "n")
+    table = prepared(rows, folder, "id")
+    return rows, lambda: rows_about(table, rows.where("n < 100")).collect()
+
+
 STEPS = {
     "merge": _merge,
     "snapshot": _snapshot,
+    "batch_lookup": _batch_lookup,
 }
 
 
