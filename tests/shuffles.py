@@ -16,9 +16,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.landing import with_related_rows
 from tallyhouse.operators.history import HistoryTable, snapshot
 from tallyhouse.operators.merge import merge
 from tallyhouse.session import build_session
+from tallyhouse.sources.schemas import INGESTION_DATE, RELATED_KEYS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import MonthlyTable
 from tallyhouse.streaming.keyed import prepared, rows_about
@@ -63,10 +65,17 @@ def _batch_lookup(spark: SparkSession, folder: str) -> Step:
     return rows, lambda: rows_about(table, rows.where("n < 100")).collect()
 
 
+def _landing(spark: SparkSession, folder: str) -> Step:
+    rows = _table(spark, "md5(string(n)) AS order_id", "md5(string(-n)) AS customer_id", "n")
+    orders = rows.where("n < 100").withColumn(INGESTION_DATE, F.lit("2017-01-01"))
+    return rows, lambda: with_related_rows(orders, dict.fromkeys(RELATED_KEYS, rows))["order_items"].collect()
+
+
 STEPS = {
     "merge": _merge,
     "snapshot": _snapshot,
     "batch_lookup": _batch_lookup,
+    "landing": _landing,
 }
 
 
