@@ -3,7 +3,7 @@
 Pairing everything in a basket of n items costs n squared, and one wholesale order can hold most of a catalogue.
 So nothing here does that, and yet no basket is capped or dropped:
 
-* PageRank passes scores from items to baskets and back, and forms no pairs at all.
+* PageRank passes scores from items to baskets and back, and pairs only the items of the very smallest baskets.
 * The two counts never expand an item's *largest* basket. What that basket adds is settled by its size or by one
   membership test per candidate (the prefix filter of set-similarity joins). A giant basket is the largest for
   all its items, so it produces no pairs.
@@ -22,6 +22,9 @@ from tallyhouse.sources.scratch import ScratchChain, materialize, scratch_table
 TILE_ITEMS = 128
 _ITERATIONS_PER_CUT = 4
 
+# Up to this size a basket has fewer pairs than it takes rows to pool its items' scores and hand them back.
+_PAIRED_SIZE = 3
+
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """Each ``(basket, item)`` once, with the basket's ``size``. Rows with a null in either are ignored."""
@@ -29,6 +32,17 @@ def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
         return materialize(lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
 
 
+def numbered(rows: DataFrame, basket: str, item: str) -> tuple[DataFrame, DataFrame]:
+    """``basket`` and ``item`` as numbers for each row that is not alone in its basket, and each ``item``'s ``name``.
+
+    Ids are all that the steps here shuffle, so they cost a fraction on numbers of what they do on long texts.
+    """
+    named, number = rows.select(basket, item).toDF("basket_name", "name").dropna(), F.monotonically_increasing_id()
+    shared = materialize(named.groupBy("basket_name").count().where("count > 1").withColumn("basket", number))
+    names = materialize(named.select("name").distinct().withColumn("item", number))
+    return lookup(lookup(named, shared, "basket_name", "inner"), names, "name").select("basket", "item"), names
+
+
 def shared_pairs(members: DataFrame) -> DataFrame:
     """``item < partner`` and the number of ``baskets`` they share, for every pair that shares at least two."""
     early = _with_largest(members.where("size > 1")).where(F.col("basket") != F.col("largest.basket"))
@@ -53,11 +67,13 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     """``item`` and the number of different ``neighbours`` it shares a basket with, if it has any.
 
     Items that lie in the same baskets are one *kind*, known by two 64-bit digests of those baskets. They have the same
-    neighbours, so only kinds are paired, each weighing as much as it has items.
+    neighbours, so only kinds are paired, each under the id of its least item and weighing as much as it has items.
     """
     shared = members.where("size > 1")
     digests = (F.bit_xor(F.xxhash64(F.lit(salt), "basket")) for salt in range(2))
-    kinds = materialize(shared.groupBy("item").agg(F.struct(*digests).alias("kind")))
+    with scratch_table(shared.groupBy("item").agg(F.struct(*digests).alias("digest"))) as digested:
+        least = digested.groupBy("digest").agg(F.min("item").alias("kind"))
+        kinds = materialize(lookup(digested, least, "digest").drop("digest"))
     weighed = materialize(lookup(shared, kinds, "item").groupBy("basket", "kind").agg(F.count("*").alias("weight")))
     sizes = weighed.groupBy("basket").agg(F.count("*").alias("size"), F.sum("weight").alias("basket_weight"))
     reached = _weight_reached(materialize(lookup(weighed, sizes, "basket").withColumnRenamed("kind", "item")))
@@ -94,22 +110,30 @@ def pagerank(members: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     An item hands the same portion to each other member of each of its baskets. So it receives the sum of all
     portions in each basket, less its own. A private hub per item takes those back, so that an iteration reads the
-    scores only once and several iterations can share one plan and its shuffles of the links.
+    scores only once and several iterations can share one plan and its shuffles of the links. The smallest baskets
+    need no hub: their portions go straight to the private hubs of the other members.
     """
-    shared = members.where("size > 1")
-    degrees = shared.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"))
+    shared, is_pooled = members.where("size > 1"), F.col("size") > _PAIRED_SIZE
+    degrees = shared.groupBy("item").agg(F.count_if(is_pooled).alias("pools"), F.sum(F.col("size") - 1).alias("weight"))
     nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()))
     hubs = materialize(shared.select("basket").distinct().withColumn("hub", F.monotonically_increasing_id()))
-    to_baskets = lookup(lookup(shared, nodes, "item"), hubs, "basket").selectExpr("node", "hub", "weight", "1 AS times")
-    links = materialize(to_baskets.union(nodes.selectExpr("node", "-1 - node", "weight", "-baskets")))
+    placed = materialize(lookup(lookup(shared, nodes, "item"), hubs, "basket").select("node", "hub", "weight", "size"))
+    large, small = placed.where(is_pooled), placed.where(~is_pooled)
+    pairs = small.join(small.selectExpr("hub", "node AS partner"), "hub").where("node != partner")
+    outward = materialize(
+        large.selectExpr("node", "hub", "weight", "1 AS times")
+        .union(nodes.where("pools > 0").selectExpr("node", "-1 - node", "weight", "-pools"))
+        .union(pairs.groupBy("node", -1 - F.col("partner"), "weight").count())
+    )
+    back = large.select("hub", "node").union(nodes.selectExpr("-1 - node", "node"))
     node_count = max(nodes.count(), 1)
 
-    pool = F.sum(F.col("score") / F.col("weight")).alias("pool")
-    score = ((1 - damping) / node_count + damping * F.sum(F.col("pool") * F.col("times"))).alias("score")
+    pool = F.sum(F.col("score") / F.col("weight") * F.col("times")).alias("pool")
+    score = ((1 - damping) / node_count + damping * F.sum("pool")).alias("score")
     scores, steps = nodes.select("node", F.lit(1 / node_count).alias("score")), ScratchChain()
     for iteration in range(1, iterations + 1):
-        pooled = lookup(links, scores, "node").groupBy("hub").agg(pool)
-        scores = lookup(links, pooled, "hub").groupBy("node").agg(score)
+        pooled = lookup(outward, scores, "node").groupBy("hub").agg(pool)
+        scores = lookup(back, pooled, "hub").groupBy("node").agg(score)
         if iteration % _ITERATIONS_PER_CUT == 0:
             scores = steps.advance(scores)
     return scores.join(nodes, "node").select("item", "score")

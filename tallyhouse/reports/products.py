@@ -110,6 +110,7 @@ def product_affinity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     Products are neighbours if they share an order, weighted by how many they share. Those without a neighbour are
     left out, and the scores of the others add up to 1.
     """
-    members = baskets.memberships(open_star(spark, data_dir)["stg_order_items"], "order_id", "product_id")
-    ranked = baskets.neighbour_counts(members).join(baskets.pagerank(members), "item")
-    return ranked.toDF("product_id", "neighbour_count", "affinity_score")
+    numbers, names = baskets.numbered(open_star(spark, data_dir)["stg_order_items"], "order_id", "product_id")
+    members = baskets.memberships(numbers, "basket", "item")
+    ranked = baskets.neighbour_counts(members).join(baskets.pagerank(members), "item").join(names, "item")
+    return ranked.select("name", "neighbours", "score").toDF("product_id", "neighbour_count", "affinity_score")

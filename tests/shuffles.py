@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.landing import with_related_rows
+from tallyhouse.operators.baskets import memberships, pagerank
 from tallyhouse.operators.history import HistoryTable, snapshot
 from tallyhouse.operators.merge import merge
 from tallyhouse.session import build_session
@@ -71,11 +72,17 @@ def _landing(spark: SparkSession, folder: str) -> Step:
     return rows, lambda: with_related_rows(orders, dict.fromkeys(RELATED_KEYS, rows))["order_items"].collect()
 
 
+def _pagerank(spark: SparkSession, folder: str) -> Step:
+    members = memberships(_table(spark, "n DIV 2 AS cart", "pmod(hash(n), 2000) AS thing"), "cart", "thing")
+    return members, lambda: pagerank(members, iterations=8).collect()
+
+
 STEPS = {
     "merge": _merge,
     "snapshot": _snapshot,
     "batch_lookup": _batch_lookup,
     "landing": _landing,
+    "pagerank": _pagerank,
 }
 
 

@@ -83,3 +83,10 @@ def test_components_equal_flooding_the_graph(spark):
             least[a] = least[b] = min(least[a], least[b])
     roots = component_roots(frame(spark, [*edges, edges[0], (5, None)], "a int, b int"))
     assert by_key(roots, "node", "root") == {node: root for node, root in least.items() if root < node}
+
+
+def test_numbered_members_have_the_same_neighbours_under_their_names(members, weights):
+    numbers, names = baskets.numbered(members.withColumn("thing", F.concat(F.lit("thing "), "item")), "basket", "thing")
+    assert {kind for _, kind in numbers.dtypes} == {"bigint"}
+    counts = baskets.neighbour_counts(baskets.memberships(numbers, "basket", "item")).join(names, "item")
+    assert by_key(counts, "name", "neighbours") == Counter(f"thing {a}" for a, _ in weights)
