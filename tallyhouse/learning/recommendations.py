@@ -31,13 +31,19 @@ BESTSELLER = "bestseller"
 # How far below its observed count a chance is put.
 STANDARD_ERRORS = 3
 
+# Up to this many products of one buyer are held in a single row.
+FEW_PRODUCTS = 32
+
 
 def purchased_products(star: Star) -> DataFrame:
     """Each person and catalogue product they bought, with the first such purchase's time and the highest price."""
     sales = orders_of_people(star).where(is_sale()).select("order_id", PERSON, PURCHASED)
     items = lookup(star["stg_order_items"], sales, "order_id", "inner")
-    bought = items.groupBy(PERSON, "product_id").agg(F.min(PURCHASED).alias(PURCHASED), F.max("price").alias("price"))
-    return lookup(bought, star["dim_products"].select("product_id", "product_category"), "product_id", "inner")
+    # The join brings each product's rows together, so grouping them afterwards takes no shuffle of its own.
+    listed = lookup(items, star["dim_products"].select("product_id", "product_category"), "product_id", "inner")
+    bought = listed.groupBy("product_id", PERSON, "product_category")
+    firsts = bought.agg(F.min(PURCHASED).alias(PURCHASED), F.max("price").alias("price"))
+    return firsts.select("product_id", PERSON, PURCHASED, "price", "product_category")
 
 
 def learn_chances(purchases: DataFrame) -> DataFrame:
@@ -64,8 +70,43 @@ def suggest(purchases: DataFrame, chances: DataFrame, top: int) -> DataFrame:
     """Each buyer's ``top`` products among those they have not bought.
 
     Whoever owns n products finds ``top`` new ones within the first ``top + n`` places of any list, and whatever
-    lies deeper is beaten by all of those. Looking no deeper is therefore exact. The lists are read in pages that
-    double in length, so that a buyer asks for a handful of pages however deep they must look.
+    lies deeper is beaten by all of those. Looking no deeper is therefore exact.
+    """
+    big = materialize(purchases.groupBy(PERSON).count().where(F.col("count") > FEW_PRODUCTS).select(PERSON))
+    of_few, of_many = (lookup(purchases, big, PERSON, how) for how in ("left_anti", "left_semi"))
+    return _from_shared_lists(of_few, chances, top).unionByName(_from_own_lists(of_many, chances, top))
+
+
+def _from_shared_lists(purchases: DataFrame, chances: DataFrame, top: int) -> DataFrame:
+    """Buyers with the same main product have the same cues, so they pick from one list, which is merged once."""
+    buyers = materialize(
+        purchases.groupBy(PERSON).agg(F.collect_list("product_id").alias("owned"), _main_product().alias("main"))
+    )
+    depth = F.size("owned") + top
+    lists = _merged_lists(buyers.groupBy("main").agg(F.max(depth).alias("depth")), chances, FEW_PRODUCTS + top)
+    new = F.filter(F.slice("entries", 1, depth), lambda entry: ~F.array_contains("owned", entry["product_id"]))
+    picked = lookup(buyers, lists, "main").select(PERSON, F.posexplode(F.slice(new, 1, top)).alias("index", "entry"))
+    return picked.select(PERSON, (F.col("index") + 1).alias("suggestion_rank"), "entry.*")
+
+
+def _merged_lists(mains: DataFrame, chances: DataFrame, deepest: int) -> DataFrame:
+    """Each ``main`` with the ``entries`` of its ``depth`` best products, each under its best cue."""
+    entry, found = F.struct("product_id", "score", "reason").alias("entry"), F.col("found")
+    in_place = F.sort_array(F.collect_list(F.struct("place", entry)))["entry"]
+    heads = chances.where(F.col("place") <= deepest).groupBy(*CUE).agg(in_place.alias("head"))
+    cued = lookup(_per_cue(mains, F.col("main")), heads, CUE, "inner")
+    best_first = F.sort_array(F.flatten(F.collect_list(F.slice("head", 1, F.col("depth")))), asc=False)
+    best = F.filter(found, lambda entry, at: ~entry["product_id"].eqNullSafe(F.get(found, at - 1)["product_id"]))
+    ranked = F.sort_array(F.transform(best, lambda entry: F.struct(-entry["score"], entry.alias("entry"))))["entry"]
+    merged = cued.groupBy("main", "depth").agg(best_first.alias("found"))
+    return merged.select("main", F.slice(ranked, 1, F.col("depth")).alias("entries"))
+
+
+def _from_own_lists(purchases: DataFrame, chances: DataFrame, top: int) -> DataFrame:
+    """With one row per buyer and candidate, which holds however much a buyer owns.
+
+    The lists are read in pages that double in length, so that a buyer asks for a handful of pages however deep they
+    must look.
     """
     buyers = purchases.groupBy(PERSON).agg((F.count("*") + top).alias("depth"), _main_product().alias("main"))
     pages = F.explode(F.sequence(F.lit(1), _page("depth")))

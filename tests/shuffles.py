@@ -16,7 +16,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.rules import PERSON, PURCHASED
 from tallyhouse.jobs.landing import with_related_rows
+from tallyhouse.learning.recommendations import learn_chances, suggest
 from tallyhouse.operators.baskets import memberships, pagerank
 from tallyhouse.operators.history import HistoryTable, snapshot
 from tallyhouse.operators.merge import merge
@@ -77,12 +79,20 @@ def _pagerank(spark: SparkSession, folder: str) -> Step:
     return members, lambda: pagerank(members, iterations=8).collect()
 
 
+def _suggestions(spark: SparkSession, folder: str) -> Step:
+    bought = ("md5(string(n % 200)) AS product_id", "'toys' AS product_category", "1 AS price")
+    rows = _table(spark, f"md5(string(n)) AS {PERSON}", f"timestamp_ntz'2017-01-01' AS {PURCHASED}", *bought)
+    chances = materialize(learn_chances(rows))
+    return rows, lambda: suggest(rows, chances, 10).write.format("noop").mode("append").save()
+
+
 STEPS = {
     "merge": _merge,
     "snapshot": _snapshot,
     "batch_lookup": _batch_lookup,
     "landing": _landing,
     "pagerank": _pagerank,
+    "suggestions": _suggestions,
 }
 
 

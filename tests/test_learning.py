@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import PERSON, PURCHASED
 from tallyhouse.learning import clusters, delivery, demand, recommendations, reviews
@@ -147,6 +148,23 @@ def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
     assert_same_rows([row[:3] for row in found.collect()], [("most", 1, "p67"), ("most", 2, "p68")])
 
 
+def test_buyers_who_share_a_list_get_what_lists_of_their_own_would_give(spark, monkeypatch):
+    sequences = {f"a{n}": [*(f"p{(n + step) % 9}" for step in range(n % 6)), "printer", "ink"] for n in range(30)}
+    sequences |= {f"b{n}": [*(f"p{step}" for step in range(n)), "printer"] for n in range(9)}
+    category = F.when(F.col("product_id") != "ink", "office")
+    purchases = materialize(purchases_of(spark, sequences).withColumn("product_category", category))
+    chances = materialize(recommendations.learn_chances(purchases))
+
+    def suggested(few: int) -> list:
+        monkeypatch.setattr(recommendations, "FEW_PRODUCTS", few)
+        return recommendations.suggest(purchases, chances, 3).collect()
+
+    own = suggested(0)
+    assert {row[PERSON] for row in own} == set(sequences)
+    assert_same_rows(suggested(4), own)
+    assert_same_rows(suggested(100), own)
+
+
 def test_suggestions_are_no_worse_than_bestsellers_on_later_purchases(spark, data_root, record_property):
     purchases = materialize(recommendations.purchased_products(open_star(spark, str(data_root / "sf0.1"))))
     rates = recommendations.hit_rates(purchases, TRAINED_UNTIL)
