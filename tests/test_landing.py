@@ -1,4 +1,5 @@
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,12 +7,13 @@ import pytest
 
 from tallyhouse.functions.csv_text import NULL_TOKENS
 from tallyhouse.jobs.landing import bootstrap, land_day, land_days
+from tallyhouse.operators.bloom import might_match
 from tallyhouse.quality import loads
 from tallyhouse.sources.raw_zone import RawZone
 from tallyhouse.sources.schemas import COLUMNS, DAILY_TABLES, RAW_TABLES, RELATED_KEYS
 from tests.compare import assert_same_rows
 from tests.helpers import data_files
-from tests.marketplace import clean_tables, order, write_csv
+from tests.marketplace import clean_tables, item, order, write_csv
 
 
 @pytest.fixture
@@ -48,6 +50,23 @@ def test_a_range_lands_what_slicing_each_day_would(zone, awkward, tmp_path):
         assert Counter(map(tuple, zone.read(table).collect())) == expected
 
 
+@pytest.mark.parametrize(("last", "is_thinned"), [(1, True), (4, False)], ids=["few orders", "most orders"])
+def test_only_a_range_with_few_of_the_orders_builds_filters_of_its_keys(zone, tmp_path, last, is_thinned):
+    orders = [order(f"o{day}", f"2017-05-0{day}") for day in range(1, 6)]
+    source = write_csv(tmp_path / "csv", {"orders": 2 * orders, "order_items": [item(f"o{day}") for day in range(7)]})
+    with patch("tallyhouse.jobs.landing.might_match", wraps=might_match) as thinning:
+        land_days(zone, source, "2017-05-01", f"2017-05-0{last}")
+    landed = zone.read("order_items").select("order_id", "ingestion_date")
+    assert_same_rows(landed.collect(), [(f"o{day}", f"2017-05-0{day}") for day in range(1, last + 1)])
+    assert thinning.called == is_thinned
+
+
+def test_exports_without_a_byte_land_nothing(zone, tmp_path):
+    for table in DAILY_TABLES:
+        (tmp_path / f"{table}.csv").touch()
+    assert land_day(zone, str(tmp_path), "2017-05-01") == {}
+
+
 def test_a_rerun_replaces_its_own_day_and_skips_empty_slices(zone, source, tmp_path):
     land_days(zone, source, "2017-04-30", "2017-05-01")
     before = data_files(tmp_path / "raw")
